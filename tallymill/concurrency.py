@@ -1,0 +1,22 @@
+"""Submitting independent Spark actions together, so that small jobs do not queue behind each other."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run the actions at once and return their results in order.
+
+    A failure is raised only after all actions have ended, so nothing is still writing by then.
+    """
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

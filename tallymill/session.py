@@ -1,0 +1,26 @@
+"""The Spark session that the command line uses."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution splits the partition of a hot join key, and broadcasts a side only after
+    # measuring it. The library gives no broadcast hints of its own.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Sizing and ``spark.checkpoint.dir`` are left to the cluster."""
+    builder = SparkSession.builder.appName("tallymill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,63 @@
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A result that several branches or actions need is written there once. Unlike a cache, the table
+outlives a lost executor, and its real size tells Spark whether it may be broadcast.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache, partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.concurrency import together
+from tallymill.sinks.storage import Storage
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tallymill-")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _local_root()
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _write_all(frames: Sequence[DataFrame], folder: str) -> list[DataFrame]:
+    writes = [partial(_write_and_read, frame, f"{folder}/{number}") for number, frame in enumerate(frames)]
+    return together(frames[0].sparkSession, *writes)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and return it as a table that lasts until the application ends."""
+    folder = new_folder(frame.sparkSession, "scratch")
+    try:
+        return _write_and_read(frame, folder)
+    finally:
+        Storage(frame.sparkSession, folder).remove_at_exit(folder)
+
+
+@contextmanager
+def staged(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Compute the frames together and lend them out as tables that last until the block ends."""
+    spark = frames[0].sparkSession
+    folder = new_folder(spark, "scratch")
+    try:
+        yield _write_all(frames, folder)
+    finally:
+        Storage(spark, folder).remove(folder)

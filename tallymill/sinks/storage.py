@@ -1,0 +1,48 @@
+"""Small file operations on whatever file system the cluster uses, through Hadoop's client."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Storage:
+    """The file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file to a name that is still free."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        self._fs.deleteOnExit(self._path(folder))
