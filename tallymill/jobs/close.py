@@ -29,7 +29,7 @@ from tallymill.plans.planning import flash_from
 from tallymill.policy import STANDARD, Policy
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, MATERIAL, QUOTA, Assumptions, Threshold
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
-from tallymill.sinks.scratch import new_folder, staged
+from tallymill.sinks.scratch import materialize_all, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +88,7 @@ class MonthlyClose:
     assumptions: Assumptions = BASE_CASE
     budget: DataFrame | None = None
 
+    @scratch_scope()
     def run(self, phases: Sequence[str], output: str | None) -> Edition:
         """Publish the phases in order. If the same request stopped earlier, go on after its last finished phase."""
         spark = self.books.spark
@@ -97,12 +98,11 @@ class MonthlyClose:
         pending = (notes.get("request") == request and notes["pending"]) or list(phases)
 
         shared = self._shared_inputs(pending)
-        with staged(*shared.values()) as tables:
-            inputs = dict(zip(shared, tables, strict=True))
-            for done, phase in enumerate(pending, 1):
-                with folder.publish(request=request, pending=pending[done:]) as package:
-                    _write_checked(package, phase, self.datasets(phase, inputs))
-                log.info("published phase %s of %s", phase, self.month.label)
+        inputs = dict(zip(shared, materialize_all(*shared.values()), strict=True))
+        for done, phase in enumerate(pending, 1):
+            with folder.publish(request=request, pending=pending[done:]) as package:
+                _write_checked(package, phase, self.datasets(phase, inputs))
+            log.info("published phase %s of %s", phase, self.month.label)
         return folder.current()
 
     def _shared_inputs(self, phases: Sequence[str]) -> dict[str, DataFrame]:

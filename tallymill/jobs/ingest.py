@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.controls import control_figures, require_tie
 from tallymill.plans.books import Books
 from tallymill.sinks.outputs import Dataset, OutputFolder
-from tallymill.sinks.scratch import staged
+from tallymill.sinks.scratch import materialize, scratch_scope
 from tallymill.sources import budget_sheets, pages
 
 ERP_ITEM_COLUMNS = (
@@ -18,30 +18,31 @@ ERP_ITEM_COLUMNS = (
 )
 
 
+@scratch_scope()
 def erp_page_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn raw ERP result pages into a table of transaction headers, setting aside bad pages and items.
 
     Returns all items; ``problem`` is null for those that went into the table.
     """
-    parsed = Books(spark, data_dir).pages(pages.ERP_OBJECT)
-    with staged(pages.standing_pages(parsed)) as (standing,), OutputFolder(spark, output).publish() as load:
-        items = pages.erp_items(standing)
+    standing = materialize(pages.standing_pages(Books(spark, data_dir).pages(pages.ERP_OBJECT)))
+    items = pages.erp_items(standing)
+    items_read = standing.where("problem IS NULL").selectExpr("array_size(entries) AS row_count")
+    with OutputFolder(spark, output).publish() as load:
         load.write(
             transactions=items.where("problem IS NULL").select(*ERP_ITEM_COLUMNS),
-            invalid_items=items.where("problem IS NOT NULL").select(*ERP_ITEM_COLUMNS),
-            quarantine=pages.quarantine(parsed, items),
+            invalid_items=items.where("problem IS NOT NULL AND position IS NOT NULL").select(*ERP_ITEM_COLUMNS),
+            quarantine=pages.quarantine(items),
         )
         written = load.read("transactions").union(load.read("invalid_items"))
-        require_tie("the ERP items", standing.selectExpr("array_size(entries) AS row_count"), control_figures(written))
+        require_tie("the ERP items", items_read, control_figures(written))
     return written
 
 
 def _ingest_crm_objects(books: Books, output: str | None, object_type: str, properties: Sequence[str]) -> DataFrame:
-    parsed = books.pages(object_type)
-    records = pages.crm_records(parsed)
+    records = pages.crm_records(books.pages(object_type))
     table = pages.latest_records(records).select("id", *pages.property_columns(properties), "fetched_at")
     with OutputFolder(books.spark, output).publish() as load:
-        load.write(**{object_type: table}, quarantine=pages.quarantine(parsed, records))
+        load.write(**{object_type: table}, quarantine=pages.quarantine(records))
     return load.read(object_type)
 
 

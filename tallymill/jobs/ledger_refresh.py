@@ -11,10 +11,12 @@ from tallymill.concurrency import together
 from tallymill.functions.dates import epoch_micros
 from tallymill.operators.controls import require_tie
 from tallymill.operators.ledger import account_activity
+from tallymill.operators.matching import in_key_range
 from tallymill.operators.series import add_up
 from tallymill.plans.books import Books
 from tallymill.sinks.merging import merge_into
 from tallymill.sinks.outputs import Edition, OutputFolder
+from tallymill.sinks.scratch import scratch_scope
 
 TABLE = "monthly_actuals"
 KEY = ("account_id", "month")
@@ -27,9 +29,11 @@ def _postings(books: Books, entered_from: int | None, entered_before: int) -> Da
     entered = transactions.where(f"created_at < timestamp_micros({entered_before:d})")
     if entered_from is not None:
         entered = entered.where(f"created_at >= timestamp_micros({entered_from:d})")
+    lines = in_key_range(lines, entered, "transaction_id")
     return account_activity(lines, entered, accounts, periods).select(*KEY, "line_count", "amount")
 
 
+@scratch_scope()
 def load_postings(books: Books, folder: OutputFolder, entered_before: int) -> Edition:
     """Add the transactions entered since the last load and before the given instant, in microseconds.
 

@@ -18,7 +18,7 @@ from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, CLOSE_QUARTER, QUOTA
 from tallymill.sinks.outputs import Dataset, OutputFolder
-from tallymill.sinks.scratch import staged
+from tallymill.sinks.scratch import materialize, materialize_all, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ DEAL_DETAIL_COLUMNS = (
 )
 
 
+@scratch_scope()
 def financial_statements_job(
     spark: SparkSession,
     data_dir: str,
@@ -43,9 +44,9 @@ def financial_statements_job(
     assumptions and the unmapped accounts are published alongside. Returns the lines of both statements.
     """
     months = Period.between(start, end) if start else Period.year_to_date(end)
-    books = Books(spark, data_dir, policy)
-    with staged(books.activity(months, by=SUBSIDIARY)) as (activity,), OutputFolder(spark, output).publish() as report:
-        lines = statements.with_subtotals(statements.statement_lines(activity))
+    activity = materialize(Books(spark, data_dir, policy).activity(months, by=SUBSIDIARY))
+    lines = statements.with_subtotals(statements.statement_lines(activity))
+    with OutputFolder(spark, output).publish() as report:
         report.write(
             income_statement=statements.in_statement_order(lines.where("statement = 'PL'")),
             balance_sheet=statements.in_statement_order(lines.where("statement = 'BS'")),
@@ -61,6 +62,7 @@ def financial_statements_job(
     return report.read("income_statement").union(report.read("balance_sheet"))
 
 
+@scratch_scope()
 def saas_metrics_job(
     spark: SparkSession,
     data_dir: str,
@@ -75,12 +77,10 @@ def saas_metrics_job(
     Returns the one row of headline metrics.
     """
     books, span = Books(spark, data_dir, policy), Period.parse(period, as_of)
-    inputs = (
-        books.invoiced_arr(span),
-        books.sales_spend(span),
-        deals.sales_summary(books.deals(), QUOTA),
+    billed, spend, sales = materialize_all(
+        books.invoiced_arr(span), books.sales_spend(span), deals.sales_summary(books.deals(), QUOTA)
     )
-    with staged(*inputs) as (billed, spend, sales), OutputFolder(spark, output).publish(period=span.label) as report:
+    with OutputFolder(spark, output).publish(period=span.label) as report:
         report.write(
             waterfall=arr.with_total_row(arr.waterfall(billed)).orderBy(F.asc_nulls_last("month")),
             cohorts=segments.cohort_retention(books.recurring_arr(), span.last_month).orderBy("cohort", "age"),
@@ -92,6 +92,7 @@ def saas_metrics_job(
     return report.read("summary").select(*efficiency.HEADLINE_COLUMNS)
 
 
+@scratch_scope()
 def deal_report_job(
     spark: SparkSession,
     data_dir: str,
@@ -109,9 +110,10 @@ def deal_report_job(
     stages, owners, chosen = books.stages(), books.owners(), books.deals().select(*deals.DEAL_COLUMNS)
     if sales_process is not None:
         chosen = chosen.where(F.col("pipeline_id") == sales_process)
-    with staged(chosen) as (typed,), OutputFolder(spark, output).publish(as_of=as_of) as report:
-        if typed.isEmpty():
-            log.warning("there are no deals; the report is empty")
+    typed = materialize(chosen)
+    if typed.isEmpty():
+        log.warning("there are no deals; the report is empty")
+    with OutputFolder(spark, output).publish(as_of=as_of) as report:
         report.write(
             summary=deals.sales_summary(typed, quota),
             stage_funnel=deals.stage_funnel(typed, stages).orderBy("display_order", "stage_id"),
@@ -127,10 +129,11 @@ def deal_detail(spark: SparkSession, data_dir: str, output: str | None = None) -
     labelled = deals.with_labels(books.deals(), books.stages(), books.owners()).select("deal_id", *DEAL_DETAIL_COLUMNS)
     soonest_first = [F.asc_nulls_last("closed_at"), F.asc("deal_id")]
     with numbered(labelled, soonest_first) as rows, OutputFolder(spark, output).publish() as export:
-        export.write(deal_detail=Dataset(rows.select("deal_id", "row_no", *DEAL_DETAIL_COLUMNS).orderBy("row_no"), "csv"))
+        export.write(deal_detail=Dataset(rows.select("deal_id", "row_no", *DEAL_DETAIL_COLUMNS), "csv"))
     return export.read("deal_detail")
 
 
+@scratch_scope()
 def quarterly_board_package(
     spark: SparkSession,
     data_dir: str,

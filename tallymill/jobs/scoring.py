@@ -14,7 +14,7 @@ from tallymill.plans.books import Books
 from tallymill.policy import STANDARD, Policy
 from tallymill.settings import AS_OF, CLOSE_MONTH
 from tallymill.sinks.outputs import OutputFolder
-from tallymill.sinks.scratch import staged
+from tallymill.sinks.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ def _publish_scores(folder: OutputFolder, training: DataFrame, scored: DataFrame
     return run.read("scores")
 
 
+@scratch_scope()
 def deal_win_model(
     spark: SparkSession, data_dir: str, output: str | None = None, *, test_from: date = START_OF_YEAR
 ) -> DataFrame:
@@ -39,13 +40,14 @@ def deal_win_model(
     Deals closed before ``test_from`` train the model. Those closed since, which test it, and all open deals
     are scored.
     """
-    with staged(features.deal_examples(Books(spark, data_dir).deals(), test_from)) as (examples,):
-        training = examples.where("split = 'train'")
-        scored = classifier.predict(training, examples.where("split <> 'train'"), features.DEAL_FEATURES)
-        scores = scored.select("deal_id", "split", "label", "score")
-        return _publish_scores(OutputFolder(spark, output), training, scores, label="label", score="win_probability")
+    examples = materialize(features.deal_examples(Books(spark, data_dir).deals(), test_from))
+    training = examples.where("split = 'train'")
+    scored = classifier.predict(training, examples.where("split <> 'train'"), features.DEAL_FEATURES)
+    scores = scored.select("deal_id", "split", "label", "score")
+    return _publish_scores(OutputFolder(spark, output), training, scores, label="label", score="win_probability")
 
 
+@scratch_scope()
 def churn_risk_model(
     spark: SparkSession,
     data_dir: str,
@@ -63,10 +65,10 @@ def churn_risk_model(
     books, current = Books(spark, data_dir, policy), first_day(month)
     test_month = shift_month(current, -horizon)
     history = features.churn_examples(books.recurring_arr(), books.table("erp_transactions"), books.segments(), horizon)
-    with staged(history) as (examples,):
-        when = F.col("month")
-        training = examples.where(when <= shift_month(test_month, -horizon))
-        scored = classifier.predict(training, examples.where(when.isin(test_month, current)), features.CHURN_FEATURES)
-        known_outcome = F.when(when == test_month, F.col("label")).alias("label")
-        scores = scored.select("customer_id", "month", "arr", known_outcome, "score")
-        return _publish_scores(OutputFolder(spark, output), training, scores, label="churned", score="churn_probability")
+    examples = materialize(history)
+    when = F.col("month")
+    training = examples.where(when <= shift_month(test_month, -horizon))
+    scored = classifier.predict(training, examples.where(when.isin(test_month, current)), features.CHURN_FEATURES)
+    known_outcome = F.when(when == test_month, F.col("label")).alias("label")
+    scores = scored.select("customer_id", "month", "arr", known_outcome, "score")
+    return _publish_scores(OutputFolder(spark, output), training, scores, label="churned", score="churn_probability")

@@ -15,11 +15,13 @@ from tallymill.functions.columns import named
 from tallymill.functions.text import parse_digits
 from tallymill.operators.controls import require_tie
 from tallymill.operators.deals import parse_deals
+from tallymill.operators.matching import count_distinct_keys
+from tallymill.operators.series import stack
 from tallymill.operators.versions import latest_rows, merge_newer
 from tallymill.plans.books import Books
 from tallymill.sinks.merging import id_block, partitions_of
 from tallymill.sinks.outputs import Dataset, Draft, OutputFolder
-from tallymill.sinks.scratch import staged
+from tallymill.sinks.scratch import materialize, scratch_scope
 from tallymill.sources import pages
 
 TRANSACTION_COLUMNS = ("transaction_id", "tran_type", "tran_date", "customer_id", "subsidiary_id", "modified_at")
@@ -40,30 +42,27 @@ class VersionedTable:
 
     def upsert(self, folder: OutputFolder, initial: DataFrame, incoming: DataFrame, quarantine: DataFrame) -> DataFrame:
         """Publish the merged table and return it, with what this merge did to each row as ``action``."""
+        changes = materialize(incoming.withColumn("block", id_block(self.key)))
         with folder.publish() as edition:
+            stored, blocks = initial, None
             if self.name in edition.datasets:
-                with staged(incoming.withColumn("block", id_block(self.key))) as (changes,):
-                    blocks = partitions_of(changes, "block")
-                    stored = edition.read(self.name, blocks).select(*initial.columns)
-                    self._merge(edition, stored, changes, quarantine, blocks)
-            else:
-                self._merge(edition, initial, incoming, quarantine, None)
+                blocks = partitions_of(changes, "block")
+                stored = edition.read(self.name, blocks).select(*initial.columns)
+            merged = merge_newer(stored, changes, self.key, self.version, self.on_newer).withColumns(
+                {"merged_in": F.lit(edition.number), "block": id_block(self.key)}
+            )
+            edition.write(**{self.name: Dataset(merged, partition_by="block", replacing=blocks)}, quarantine=quarantine)
+            self._check(stored, edition.read(self.name, blocks))
         action = F.when(F.col("merged_in") == edition.number, F.col("action")).otherwise("kept")
         return edition.read(self.name).select(*initial.columns, *named(action=action))
 
-    def _merge(self, edition: Draft, stored: DataFrame, incoming: DataFrame, quarantine: DataFrame, blocks: list | None) -> None:
-        merged = merge_newer(stored, incoming, self.key, self.version, self.on_newer).withColumns(
-            {"merged_in": F.lit(edition.number), "block": id_block(self.key)}
-        )
-        edition.write(**{self.name: Dataset(merged, partition_by="block", replacing=blocks)}, quarantine=quarantine)
-        # Less the inserts, there must be as many rows and as many different ids as there were rows before.
-        inserts = "count_if(action = 'inserted')"
+    def _check(self, before: DataFrame, after: DataFrame) -> None:
+        """The table must have grown by exactly the inserts, in rows and in distinct keys."""
+        earlier_and_new = before.select(self.key).union(after.where("action = 'inserted'").select(self.key))
         require_tie(
             f"the table {self.name}",
-            stored.agg(*named(earlier_rows="count(*)", earlier_ids="count(*)")),
-            edition.read(self.name, blocks).agg(
-                *named(earlier_rows=f"count(*) - {inserts}", earlier_ids=f"count(DISTINCT {self.key}) - {inserts}")
-            ),
+            earlier_and_new.selectExpr("1 AS row_count", "1 AS distinct_keys"),
+            stack(after.selectExpr("1 AS row_count"), count_distinct_keys(after, self.key)),
         )
 
 
@@ -71,29 +70,27 @@ TRANSACTIONS = VersionedTable("transactions", key="transaction_id", version="mod
 DEALS = VersionedTable("deals", key="deal_id", version="seen_at", on_newer="replaced")
 
 
+@scratch_scope()
 def transaction_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly pulled ERP transaction headers into a stored table, keeping the last edit of each."""
     books = Books(spark, data_dir)
-    parsed = books.pages(pages.ERP_OBJECT)
-    items = pages.erp_items(pages.standing_pages(parsed))
+    items = pages.erp_items(materialize(pages.standing_pages(books.pages(pages.ERP_OBJECT))))
     newest = latest_rows(items.where("problem IS NULL"), ["transaction_id"], ["modified_at", "pull_id", "page_no", "position"])
     return TRANSACTIONS.upsert(
         OutputFolder(spark, output),
         initial=books.table("erp_transactions").select(*TRANSACTION_COLUMNS),
         incoming=newest.select(*TRANSACTION_COLUMNS),
-        quarantine=pages.quarantine(parsed, items),
+        quarantine=pages.quarantine(items),
     )
 
 
+@scratch_scope()
 def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly fetched CRM deal pages into a stored table that holds the newest version of each deal."""
     books = Books(spark, data_dir)
-    parsed = books.pages("deals")
-    unusable = "CASE WHEN deal_id IS NULL THEN 'id_not_a_number' WHEN properties IS NULL THEN 'no_properties' END"
-    records = (
-        pages.crm_records(parsed)
-        .withColumn("deal_id", parse_digits("id"))
-        .withColumn("problem", F.expr(f"nvl(problem, {unusable})"))
+    records = pages.flag_problem(
+        pages.crm_records(books.pages("deals")).withColumn("deal_id", parse_digits("id")),
+        "CASE WHEN deal_id IS NULL THEN 'id_not_a_number' WHEN properties IS NULL THEN 'no_properties' END",
     )
     newest = latest_rows(records.where("problem IS NULL"), ["deal_id"], pages.RECORD_ORDER).selectExpr(
         "deal_id", "fetched_at AS seen_at", *(f"properties['{name}'] AS {name}" for name in DEAL_PROPERTIES)
@@ -102,5 +99,5 @@ def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
         OutputFolder(spark, output),
         initial=books.deals().withColumnRenamed("pulled_at", "seen_at").select(*DEAL_COLUMNS),
         incoming=parse_deals(newest).select(*DEAL_COLUMNS),
-        quarantine=pages.quarantine(parsed, records),
+        quarantine=pages.quarantine(records),
     )

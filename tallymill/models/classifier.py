@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.functions.measures import ratio
+from tallymill.sinks.scratch import materialize
 
 # Hashing fixes the model's size whatever the number of reps or industries, and accepts nulls and unseen values.
 _HASHED_FEATURES = 2**14
@@ -25,13 +26,19 @@ def predict(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> Da
 
     Text and boolean features are categories, and numeric ones should be of a size near 1. Until both outcomes
     have been seen there is nothing to tell apart, and every row gets the smoothed base rate.
+
+    Equal examples are merged into one with a weight. That gives the same model, and with coarse numeric
+    features the cost of an iteration stops growing with the data.
     """
     examples, positives = training.selectExpr("count(*)", "count_if(label)").first()
     if positives in (0, examples):
         return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=40, tol=1e-5)
-    model = regression.fit(hasher.transform(training).selectExpr("features", "double(label) AS label"))
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=50, tol=1e-4
+    )
+    weighted = materialize(training.groupBy(*features, F.col("label").cast("double").alias("label")).count())
+    model = regression.fit(hasher.transform(weighted))
     return hasher.transform(rows).select(*rows.columns, _probability(model).alias("score"))
 
 

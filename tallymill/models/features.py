@@ -21,6 +21,11 @@ CHURN_FEATURES = (
 _TYPICAL_AMOUNT = 5_000
 
 
+def _rough_log(value: str, steps: int) -> Column:
+    """The natural logarithm to the nearest ``1 / steps``; finer values would only keep like examples apart."""
+    return F.expr(f"rint(ln({value}) * {steps}) / {steps}")
+
+
 def deal_examples(deals: DataFrame, test_from: date) -> DataFrame:
     """Deals with their features and ``split``: ``open``, or by close date ``train`` or ``test``.
 
@@ -33,7 +38,7 @@ def deal_examples(deals: DataFrame, test_from: date) -> DataFrame:
         split=split,
         label="CASE WHEN NOT is_open THEN is_won END",
         has_amount="amount > 0",
-        log_amount=f"IF(amount > 0, ln(double(amount) / {_TYPICAL_AMOUNT}), 0)",
+        log_amount=_rough_log(f"IF(amount > 0, double(amount) / {_TYPICAL_AMOUNT}, 1)", steps=4),
     )
     return deals.select("*", *derived).select("deal_id", "split", "label", *DEAL_FEATURES).where("split IS NOT NULL")
 
@@ -67,7 +72,7 @@ def churn_examples(arr: DataFrame, transactions: DataFrame, segments: DataFrame,
 
     derived = named(
         label=F.nvl(arr_after(horizon), F.lit(0)) <= 0,
-        log_tenure=F.log1p(F.col("month_no") - F.min("month_no").over(so_far)),
+        tenure=F.col("month_no") - F.min("month_no").over(so_far) + 1,
         since_last_month=direction_since(1),
         since_last_quarter=direction_since(3),
         credit_notes=_level(F.sum("credited").over(quarter), 2),
@@ -75,11 +80,16 @@ def churn_examples(arr: DataFrame, transactions: DataFrame, segments: DataFrame,
         unpaid_quarter=_level(F.sum("unpaid").over(quarter), 3),
         unpaid_ever=_level(F.sum("unpaid").over(so_far), 5),
     )
+    profile = named(
+        subsidiary="string(subsidiary_id)",
+        log_arr=_rough_log(f"double(arr) / {_TYPICAL_AMOUNT}", steps=2),
+        log_tenure=_rough_log("tenure", steps=1),
+    )
     return (
         monthly.withColumn("month_no", month_index("month"))
         .select("customer_id", "month", "arr", *derived)
         .where("arr > 0")
         .join(segments, "customer_id")
-        .select("*", *named(subsidiary="string(subsidiary_id)", log_arr=f"ln(double(arr) / {_TYPICAL_AMOUNT})"))
+        .select("*", *profile)
         .select("customer_id", "month", "arr", "label", *CHURN_FEATURES)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import first_match, literal_rows
+from tallymill.functions.columns import fields_once, first_match, literal_rows
 from tallymill.functions.text import mentions
 from tallymill.policy import (
     BS_SECTIONS,
@@ -15,6 +15,8 @@ from tallymill.policy import (
     PL_SECTIONS,
     STANDARD,
     UNMAPPED,
+    AccountOverride,
+    AccountRange,
     Policy,
 )
 
@@ -26,16 +28,13 @@ def account_code() -> Column:
     return F.expr("try_cast(left(regexp_replace(account_number, '[^0-9]', ''), 4) AS int)")
 
 
-def _section_facts() -> Column:
-    sections = [(name, "PL") for name in PL_SECTIONS] + [(name, "BS") for name in BS_SECTIONS]
-    rows = [(*section, place) for place, section in enumerate(sections, 1)]
-    table = literal_rows(rows, section="string", statement="string", place="int")
-    return first_match(table, lambda row: row.section == F.col("section"))
-
-
 def section_order() -> Column:
     """The place of ``section`` in the statements, from 1."""
-    return _section_facts().place
+    return F.array_position(F.lit([*PL_SECTIONS, *BS_SECTIONS]), F.col("section")).cast("int")
+
+
+def _placement(rule: AccountRange | AccountOverride) -> dict[str, str]:
+    return {"section": rule.section, "line_item": rule.line_item, "statement": "PL" if rule.section in PL_SECTIONS else "BS"}
 
 
 def classify_accounts(accounts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -44,23 +43,15 @@ def classify_accounts(accounts: DataFrame, policy: Policy = STANDARD) -> DataFra
     An exact override beats the ranges, and among ranges the first wins. An account that nothing
     covers goes to the section ``Unmapped`` under its own name.
     """
-    line = {"section": "string", "line_item": "string"}
-    overrides = literal_rows(policy.overrides, account_number="string", **line)
-    ranges = literal_rows(policy.ranges, low="int", high="int", **line)
-    matches = {
-        "exact": first_match(overrides, lambda rule: rule.account_number == F.col("account_number")),
-        "ranged": first_match(ranges, lambda rule: F.col("code").between(rule.low, rule.high)),
-    }
-    return (
-        accounts.withColumn("code", account_code())
-        .withColumns(matches)
-        .selectExpr(
-            "* EXCEPT (exact, ranged)",
-            f"coalesce(exact.section, ranged.section, '{UNMAPPED}') AS section",
-            "coalesce(exact.line_item, ranged.line_item, account_name) AS line_item",
-        )
-        .withColumn("statement", _section_facts().statement)
+    line = "struct<section string, line_item string, statement string>"
+    overrides = literal_rows([(rule.account_number, _placement(rule)) for rule in policy.overrides], number="string", line=line)
+    ranges = literal_rows([(rule.low, rule.high, _placement(rule)) for rule in policy.ranges], low="int", high="int", line=line)
+    placement = F.coalesce(
+        first_match(overrides, lambda rule: rule.number == F.col("account_number")).line,
+        first_match(ranges, lambda rule: F.col("code").between(rule.low, rule.high)).line,
+        F.expr(f"struct('{UNMAPPED}' AS section, account_name AS line_item, string(NULL) AS statement)"),
     )
+    return accounts.withColumn("code", account_code()).select("*", fields_once(placement))
 
 
 def addback(policy: Policy = STANDARD) -> Column:

@@ -1,9 +1,9 @@
 """How annual recurring revenue (ARR) moves.
 
-The input is sparse: ``customer_id``, ``month`` and ``arr``, where a missing row means 0. It is never
-widened to all customers and months. Instead each row is also sent ahead to the month that will look
-back on it, so churn appears where nothing meets it. Columns in ``by`` must be the same on all rows
-of a customer, as industry and home subsidiary are.
+The input is sparse: one row of ``arr`` per ``customer_id`` and ``month``, where a missing row means 0.
+It is never widened to all customers and months; a row without a successor supplies the month in which
+its customer churns. The calendar bounds a customer's window, however much that customer is billed.
+Columns in ``by`` must be the same on all rows of a customer, as industry and home subsidiary are.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named, one_of
-from tallymill.functions.measures import ratio, total
+from tallymill.functions.dates import month_index
+from tallymill.functions.measures import money, ratio, total
 from tallymill.operators.series import each_period, fill_gaps, over_time, stack
 from tallymill.periods import Period
 
@@ -35,14 +36,22 @@ def _classified(pairs: DataFrame) -> DataFrame:
     return pairs.select("*", *named(change="current_arr - previous_arr", movement=_MOVEMENT))
 
 
-def _lined_up(arr: DataFrame, by: Sequence[str], **seen_from: str) -> DataFrame:
-    """One row per customer and month, with a column per keyword.
-
-    Each keyword gives, as SQL, the month in which a row's ARR appears under that name; null for none.
-    """
-    sent = arr.selectExpr("*", f"posexplode(array({', '.join(seen_from.values())})) AS (slot, target)")
-    columns = {name: total("arr", where=f"slot = {slot}") for slot, name in enumerate(seen_from)}
-    return sent.where("target IS NOT NULL").groupBy(*by, "customer_id", *named(month="target")).agg(*named(**columns))
+def _month_on_month(arr: DataFrame) -> DataFrame:
+    """Classified changes, from rows that name the ``next_month`` that looks back on them, or null for none."""
+    history = over_time(["customer_id"], "month_no")
+    neighbours = {
+        "arr_before": F.when(F.lag("next_month").over(history) == F.col("month"), F.lag("arr").over(history)),
+        "goes_on": F.lead("month").over(history) == F.col("next_month"),
+    }
+    changes = """inline(array(
+        struct(month AS change_month, nvl(arr_before, 0) AS previous_arr, arr AS current_arr),
+        struct(IF(goes_on, NULL, next_month) AS change_month, arr AS previous_arr, 0 AS current_arr)))"""
+    return _classified(
+        arr.withColumns(neighbours)
+        .selectExpr("* EXCEPT (month)", changes)
+        .where("change_month IS NOT NULL")
+        .withColumnRenamed("change_month", "month")
+    )
 
 
 def _moved(movement: str) -> Column:
@@ -67,8 +76,14 @@ def monthly_movements(arr: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The input is read twice, once for its months, so hand in a stored table if it is costly to compute.
     """
-    calendar = arr.select("month").distinct().withColumn("next_month", F.lead("month").over(over_time([])))
-    return _classified(_lined_up(arr.join(calendar, "month"), by, previous_arr="next_month", current_arr="month"))
+    in_order = over_time([])
+    calendar = (
+        arr.select("month")
+        .distinct()
+        .withColumns({"month_no": F.row_number().over(in_order), "next_month": F.lead("month").over(in_order)})
+    )
+    movements = _month_on_month(arr.join(calendar, "month"))
+    return movements.select(*by, "customer_id", "month", "previous_arr", "current_arr", "change", "movement")
 
 
 def period_movements(arr: DataFrame, periods: Sequence[Period], by: Sequence[str] = ()) -> DataFrame:
@@ -103,14 +118,18 @@ def with_total_row(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stack(months, waterfall_total(months, by))
 
 
+def _on_calendar(arr: DataFrame) -> DataFrame:
+    return arr.withColumns({"month_no": month_index("month"), "next_month": F.add_months("month", 1)})
+
+
 def _calendar_bridge(
-    pairs: DataFrame, first_invoices: DataFrame, through: date, by: Sequence[str], **further: Column
+    arr: DataFrame, first_invoices: DataFrame, through: date, by: Sequence[str], **further: Column
 ) -> DataFrame:
     returned = "movement = 'new' AND trunc(first_invoice_date, 'month') IS DISTINCT FROM month"
     sums = {**movement_totals(), "reactivated_arr": _moved("reactivated")}
     columns = {name: sums[name] for name in ("beginning_arr", *BRIDGE_MOVEMENTS, "ending_arr")}
     monthly = (
-        _classified(pairs)
+        _month_on_month(arr)
         .join(first_invoices.select("customer_id", "first_invoice_date"), "customer_id", "left")
         .withColumn("movement", F.expr(f"IF({returned}, 'reactivated', movement)"))
         .groupBy(*by, "month")
@@ -124,10 +143,9 @@ def bridge(arr: DataFrame, first_invoices: DataFrame, through: date, by: Sequenc
 
     ``residual`` is what the movements leave unexplained, which takes a customer with negative ARR.
     """
-    pairs = _lined_up(arr, by, previous_arr="add_months(month, 1)", current_arr="month")
     explained = "beginning_arr + new_arr + reactivated_arr + expansion_arr - contraction_arr - churned_arr"
     shares = {name.replace("_arr", "_pct"): ratio(name, "beginning_arr") for name in BRIDGE_MOVEMENTS}
-    months = _calendar_bridge(pairs, first_invoices, through, by)
+    months = _calendar_bridge(_on_calendar(arr), first_invoices, through, by)
     return months.select("*", *named(residual=f"ending_arr - ({explained})", **shares))
 
 
@@ -138,17 +156,15 @@ def rolling_bridge(
 
     Retention compares each customer once across the span, so customers won and lost within it do not count.
     """
-    pairs = _lined_up(
-        arr, by, opening_arr=f"add_months(month, {months:d})", previous_arr="add_months(month, 1)", current_arr="month"
-    )
-    in_base = "opening_arr > 0 AND current_arr >= 0"
+    a_span_later = over_time(["customer_id"], "month_no").rangeBetween(months, months)
+    in_base = "current_arr > 0 AND later_arr >= 0"
     monthly = _calendar_bridge(
-        pairs,
+        _on_calendar(arr).withColumn("later_arr", money(F.first("arr").over(a_span_later))),
         first_invoices,
         through,
         by,
-        lost=total("greatest(opening_arr - current_arr, 0)", where=in_base),
-        gained=total("greatest(current_arr - opening_arr, 0)", where=in_base),
+        will_lose=total("current_arr - later_arr", where=f"{in_base} AND later_arr < current_arr"),
+        will_gain=total("later_arr - current_arr", where=f"{in_base} AND later_arr > current_arr"),
     )
     span = over_time(by).rowsBetween(1 - months, 0)
     spans = monthly.withColumns(
@@ -156,6 +172,8 @@ def rolling_bridge(
             "months_covered": F.count("month").over(span).cast("int"),
             "beginning_arr": F.first("beginning_arr").over(span),
             **{name: F.sum(name).over(span) for name in BRIDGE_MOVEMENTS},
+            "lost": F.lag("will_lose", months).over(over_time(by)),
+            "gained": F.lag("will_gain", months).over(over_time(by)),
         }
     )
     retention = named(

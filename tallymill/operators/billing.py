@@ -16,6 +16,7 @@ from tallymill.functions.dates import month_of, within
 from tallymill.functions.measures import total
 from tallymill.functions.text import folded, mentions
 from tallymill.operators.accounts import account_code
+from tallymill.operators.matching import in_key_range
 from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
 
@@ -47,6 +48,13 @@ def document_totals(lines: DataFrame) -> DataFrame:
     return detail_lines(lines).groupBy("transaction_id").agg(*named(line_count="count(*)", amount="sum(amount)"))
 
 
+def _with_totals(transactions: DataFrame, lines: DataFrame, types: Sequence[str], during: Sequence[Period]) -> DataFrame:
+    headers = documents(transactions, types, during)
+    if during:
+        lines = in_key_range(lines, headers, "transaction_id")
+    return headers.join(document_totals(lines), "transaction_id")
+
+
 def customer_revenue(
     transactions: DataFrame, lines: DataFrame, customers: DataFrame, during: Sequence[Period] = ()
 ) -> DataFrame:
@@ -55,8 +63,7 @@ def customer_revenue(
     Customers are looked up after the sum, when even the largest has only one row per month.
     """
     return (
-        invoices(transactions, during)
-        .join(document_totals(lines), "transaction_id")
+        _with_totals(transactions, lines, [INVOICE], during)
         .groupBy("customer_id", "month")
         .agg(*named(invoice_count="count(*)", revenue=total("amount"), last_entered_at="max(created_at)"))
         .join(customers.select("customer_id", "customer_name"), "customer_id")
@@ -107,8 +114,7 @@ def sales_spend(
     departments = units.where("kind = 'department'").where(mentions("unit_name", policy.sales_department_names))
     charged = lines.join(departments.selectExpr("unit_id AS department_id"), "department_id", "left_semi")
     return (
-        documents(transactions, SPEND_DOCUMENTS, during)
-        .join(document_totals(charged), "transaction_id")
+        _with_totals(transactions, charged, SPEND_DOCUMENTS, during)
         .groupBy(*by, "month")
         .agg(*named(line_count="sum(line_count)", net_amount=total("amount")))
         .withColumn("spend", F.abs("net_amount"))

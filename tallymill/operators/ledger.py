@@ -12,6 +12,7 @@ from tallymill.functions.columns import named
 from tallymill.functions.dates import within
 from tallymill.functions.measures import total
 from tallymill.operators.accounts import classify_accounts
+from tallymill.operators.matching import having_match, in_key_range
 from tallymill.periods import Period
 from tallymill.policy import Policy
 
@@ -49,14 +50,14 @@ def account_activity(
     """The ``line_totals`` of posted lines per account, period and ``by``, with all account columns and the month.
 
     A line is posted if its transaction, account and ordinary period exist. Lines are summed on their
-    integer keys before accounts are attached, so a busy account is reduced within each task. The test
-    for a header is the only large join; it is a semi join, whose hot keys adaptive execution splits.
+    integer keys before accounts are attached, so a busy account is reduced within each task, and as long
+    as few lines lack a header the ledger itself is never shuffled.
     """
     months = posting_periods(periods, during)
     if during:
-        lines = lines.join(months, "period_id", "left_semi")
+        lines = in_key_range(lines, months, "period_id").join(months, "period_id", "left_semi")
     return (
-        lines.join(transactions, "transaction_id", "left_semi")
+        having_match(lines, transactions, "transaction_id")
         .groupBy(*by, "account_id", "period_id")
         .agg(*line_totals())
         .join(months, "period_id")

@@ -14,6 +14,7 @@ from tallymill.functions.dates import add_business_days, utc_date
 from tallymill.functions.measures import money, total
 from tallymill.operators.billing import document_totals, invoices
 from tallymill.operators.ledger import IS_POSTING_PERIOD, line_totals, posting_periods
+from tallymill.operators.matching import with_presence
 from tallymill.policy import REVENUE, STANDARD, Policy
 
 REPORTED_DISPOSITIONS = ("unmapped", "balance_sheet", "profit_and_loss")
@@ -21,16 +22,15 @@ REPORTED_DISPOSITIONS = ("unmapped", "balance_sheet", "profit_and_loss")
 
 def line_dispositions(lines: DataFrame, transactions: DataFrame, accounts: DataFrame, periods: DataFrame) -> DataFrame:
     """Account for every ledger line: the statement that it reaches, or the first reason why it reaches none."""
-    headers = transactions.selectExpr("transaction_id", "true AS has_header")
     totals = (
-        lines.join(headers, "transaction_id", "left")
+        with_presence(lines, transactions, "transaction_id", "has_header")
         .groupBy("has_header", "account_id", "period_id")
         .agg(*line_totals(), *named(null_amounts="count_if(amount IS NULL)"))
         .join(accounts.selectExpr("account_id", "true AS has_account", "statement"), "account_id", "left")
         .join(periods.selectExpr("period_id", f"nvl({IS_POSTING_PERIOD}, false) AS is_posting"), "period_id", "left")
     )
     disposition = """CASE
-        WHEN has_header IS NULL THEN 'no_transaction'
+        WHEN NOT has_header THEN 'no_transaction'
         WHEN has_account IS NULL THEN 'no_account'
         WHEN is_posting IS NULL THEN 'no_period'
         WHEN NOT is_posting THEN 'excluded_period'

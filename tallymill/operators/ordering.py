@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
-from tallymill.sinks.scratch import staged
+from tallymill.functions.columns import literal_rows
+
+# The lower 33 bits of monotonically_increasing_id count the rows within a partition.
+_PLACE_IN_PARTITION = 2**33 - 1
 
 
 @contextmanager
 def numbered(rows: DataFrame, order: Sequence[Column]) -> Iterator[DataFrame]:
-    """Lend out the rows with ``row_no``, from 1 and without gaps, in an order that has no ties.
+    """Lend out the rows sorted by an order that has no ties, with ``row_no`` from 1 and without gaps.
 
-    A global ``row_number`` would pass everything through one task. Here each sorted range numbers its
-    own rows and adds the size of the ranges before it. The ranges are stored first, because their
-    bounds come from a sample and would differ between two evaluations.
+    A global ``row_number`` would pass everything through one task. Here each sorted range numbers its own
+    rows and adds the sizes of the ranges before it. Persisting pins the sampled bounds of the ranges, so
+    one that is lost with its executor comes back with the same rows.
     """
-    ranges = rows.orderBy(*order).withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    with staged(ranges) as (stored,):
-        rows_before = F.sum("size").over(Window.orderBy("range_no")) - F.col("size")
-        shifts = (
-            stored.groupBy("range_no")
-            .agg(*named(size="count(*)", first_serial="min(serial)"))
-            .select("range_no", *named(shift=rows_before - F.col("first_serial") + 1))
-        )
-        yield stored.join(shifts, "range_no").select(*named(row_no="serial + shift"), *rows.columns)
+    ranges = rows.orderBy(*order).persist()
+    try:
+        sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
+        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+        first_row_no = literal_rows(zip(starts), start="bigint")[F.spark_partition_id()]["start"]
+        yield ranges.withColumn("row_no", first_row_no + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION))
+    finally:
+        ranges.unpersist()

@@ -4,44 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import quoted
-
-
-def latest_values(columns: Sequence[str], order_by: Sequence[str]) -> list[Column]:
-    """Aggregates: each column's value, null or not, in the row that comes last by ``order_by``."""
-    order = ", ".join(map(quoted, order_by))
-    return [F.expr(f"max_by({name}, ({order})) AS {name}") for name in map(quoted, columns)]
+from tallymill.operators.matching import with_presence
 
 
 def latest_rows(versions: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order_by``. Rows that tie are taken to be copies.
 
-    This is an aggregation and not a window: every task reduces its own versions before the shuffle,
-    so a key with very many versions costs no more than others. Columns that nobody uses are not read.
+    A hot key does not land in one task: Spark plans this filter as a partial top-1 (``WindowGroupLimit``)
+    ahead of the shuffle, so each task sends on one row per key. Unlike with ``max_by`` over a struct,
+    columns that nobody uses are still not read.
     """
-    values = [name for name in versions.columns if name not in keys]
-    return versions.groupBy(*keys).agg(*latest_values(values, order_by)).select(*map(quoted, versions.columns))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order_by))
+    return versions.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
 
 
 def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, version: str, on_newer: str) -> DataFrame:
     """Upsert whole rows; both sides have the same columns and one row per key.
 
     An incoming row wins only if its ``version`` is strictly later. The added ``action`` is
-    ``inserted``, ``on_newer`` or ``kept``.
+    ``inserted``, ``on_newer`` or ``kept``. This is no full outer join, which would have to shuffle the
+    stored table however few rows come in.
     """
-    old = stored.select(key, F.struct(*stored.columns).alias("old"))
-    new = incoming.select(key, F.struct(*stored.columns).alias("new"))
-    action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.col("new")[version] > F.col("old")[version], on_newer)
-        .otherwise("kept")
-    )
-    return (
-        old.join(new, key, "full")
-        .withColumn("action", action)
-        .selectExpr("IF(action = 'kept', old, new) AS winner", "action")
-        .select("winner.*", "action")
+    columns = stored.columns
+    candidates = incoming.select(key, F.struct(*columns).alias("candidate"))
+    is_newer = F.col("candidate")[version] > F.col(version)
+    known = stored.join(candidates, key, "left").select(
+        *(F.when(is_newer, F.col("candidate")[name]).otherwise(F.col(name)).alias(name) for name in columns),
+        F.when(is_newer, on_newer).otherwise("kept").alias("action"),
     )
+    unseen = with_presence(incoming, stored, key, "is_stored").where("NOT is_stored")
+    return known.union(unseen.select(*columns, F.lit("inserted")))

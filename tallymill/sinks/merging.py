@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Expr, as_column
 from tallymill.sinks.outputs import Dataset, Draft
-from tallymill.sinks.scratch import staged
+from tallymill.sinks.scratch import materialize
 
 # Stored tables are laid out by these two values; changing them means rebuilding the tables.
 _IDS_PER_RUN_BITS = 20
@@ -41,10 +41,10 @@ def merge_into(
     if name not in draft.datasets:
         draft.write(**{name: Dataset(combine(rows), partition_by=partition_by)})
         return
-    with staged(combine(rows)) as (changes,):
-        touched = partitions_of(changes, partition_by)
-        merged = combine(draft.read(name, touched).unionByName(changes))
-        draft.write(**{name: Dataset(merged, partition_by=partition_by, replacing=touched)})
+    changes = materialize(combine(rows))
+    touched = partitions_of(changes, partition_by)
+    merged = combine(draft.read(name, touched).unionByName(changes))
+    draft.write(**{name: Dataset(merged, partition_by=partition_by, replacing=touched)})
 
 
 def append_unseen(draft: Draft, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -52,6 +52,6 @@ def append_unseen(draft: Draft, name: str, rows: DataFrame, partition_by: str |
     if name not in draft.datasets:
         draft.write(**{name: Dataset(rows.distinct(), partition_by=partition_by)})
         return
-    with staged(rows.distinct()) as (candidates,):
-        unseen = candidates.subtract(draft.read(name, partitions_of(candidates, partition_by)))
-        draft.write(**{name: Dataset(unseen, partition_by=partition_by, replacing=())})
+    candidates = materialize(rows.distinct())
+    unseen = candidates.subtract(draft.read(name, partitions_of(candidates, partition_by)))
+    draft.write(**{name: Dataset(unseen, partition_by=partition_by, replacing=())})

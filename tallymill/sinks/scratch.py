@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.concurrency import together
 from tallymill.sinks.storage import Storage
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
+
 
 @cache
 def _local_root() -> str:
@@ -33,31 +36,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def _write_all(frames: Sequence[DataFrame], folder: str) -> list[DataFrame]:
-    writes = [partial(_write_and_read, frame, f"{folder}/{number}") for number, frame in enumerate(frames)]
-    return together(frames[0].sparkSession, *writes)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized inside a block, or a decorated job, when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and return it as a table that lasts until the application ends."""
-    folder = new_folder(frame.sparkSession, "scratch")
+    """Compute a frame now, as a table that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, "scratch")
+    storage = Storage(spark, folder)
     try:
-        return _write_and_read(frame, folder)
+        frame.write.parquet(folder)
     finally:
-        Storage(frame.sparkSession, folder).remove_at_exit(folder)
+        if scope := _open_scope.get():
+            scope.callback(storage.remove, folder)
+        else:
+            storage.remove_at_exit(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def staged(*frames: DataFrame) -> Iterator[list[DataFrame]]:
-    """Compute the frames together and lend them out as tables that last until the block ends."""
-    spark = frames[0].sparkSession
-    folder = new_folder(spark, "scratch")
-    try:
-        yield _write_all(frames, folder)
-    finally:
-        Storage(spark, folder).remove(folder)
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import fields_once, named
+from tallymill.functions.columns import Expr, as_column, fields_once, named
 from tallymill.functions.text import parse_date, parse_digits, parse_money, parse_timestamp
 from tallymill.operators.versions import latest_rows
 from tallymill.sources.schemas import CRM_RECORD, ERP_ITEM, PAGE_BODY
@@ -61,22 +61,27 @@ def read_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def readable(pages: DataFrame) -> DataFrame:
-    return pages.where("problem IS NULL")
+def _entries(pages: DataFrame, schema: str) -> DataFrame:
+    """One row per list entry with its fields; an unreadable page passes through as one row without a ``position``."""
+    listed = pages.selectExpr("*", "posexplode_outer(IF(problem IS NULL, entries, NULL)) AS (position, entry)")
+    return listed.where("position IS NOT NULL OR problem IS NOT NULL").select(
+        *_ORIGIN, "position", "problem", *named(payload="nvl(entry, unreadable_body)"), fields_once(F.from_json("entry", schema))
+    )
 
 
-def _entries(pages: DataFrame, schema: str) -> DataFrame:
-    listed = pages.select(*_ORIGIN, F.posexplode("entries").alias("position", "payload"))
-    return listed.select("*", fields_once(F.from_json("payload", schema)))
+def flag_problem(entries: DataFrame, problem: Expr) -> DataFrame:
+    """Give a further reason to set rows aside; a row keeps the first reason that was found."""
+    return entries.withColumn("problem", F.coalesce("problem", as_column(problem)))
 
 
 def standing_pages(pages: DataFrame) -> DataFrame:
-    """The last readable response for each page of each pull, so that a retry counts once."""
-    return latest_rows(readable(pages).select(*_ORIGIN, "entries"), ["pull_id", "page_no"], ["response_id"])
+    """The last readable response for each page of each pull, so that a retry counts once, and the unreadable ones."""
+    keyed = pages.withColumn("failure", F.expr("IF(problem IS NULL, NULL, response_id)"))
+    return latest_rows(keyed, ["pull_id", "page_no", "failure"], ["response_id"]).drop("failure")
 
 
 def erp_items(pages: DataFrame) -> DataFrame:
-    """The typed transaction headers on readable pages; ``problem`` names the first required field that is unusable."""
+    """The typed transaction headers on the pages; ``problem`` names the first required field that is unusable."""
     typed = _entries(pages, ERP_ITEM).withColumns(
         {
             "transaction_id": parse_digits("transaction_id"),
@@ -86,12 +91,12 @@ def erp_items(pages: DataFrame) -> DataFrame:
             "modified_at": parse_timestamp("modified_at"),
         }
     )
-    return typed.withColumn("problem", F.coalesce(*(F.when(F.isnull(name), name) for name in _REQUIRED_ITEM_FIELDS)))
+    return flag_problem(typed, F.coalesce(*(F.when(F.isnull(name), name) for name in _REQUIRED_ITEM_FIELDS)))
 
 
 def crm_records(pages: DataFrame) -> DataFrame:
-    """Every record on the readable pages, repeats included, with its ``id`` and ``properties`` map."""
-    return _entries(readable(pages), CRM_RECORD).withColumn("problem", F.when(F.expr("nvl(id, '') = ''"), "no_id"))
+    """Every record on the pages, repeats included, with its ``id`` and ``properties`` map."""
+    return flag_problem(_entries(pages, CRM_RECORD), "CASE WHEN nvl(id, '') = '' THEN 'no_id' END")
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -106,11 +111,9 @@ def property_columns(names: Sequence[str]) -> list[Column]:
     return named(**{name: _PROPERTY_READERS.get(name, lambda text: text)(text) for name, text in texts.items()})
 
 
-def quarantine(pages: DataFrame, entries: DataFrame) -> DataFrame:
-    """Unreadable pages and unusable entries, once each, with the reason and the text as it arrived."""
-    columns = (*_ORIGIN, "position", "problem AS reason", "payload")
-    bad_pages = pages.selectExpr("*", "CAST(NULL AS int) AS position", "unreadable_body AS payload")
-    return bad_pages.selectExpr(*columns).union(entries.selectExpr(*columns)).where("reason IS NOT NULL").distinct()
+def quarantine(entries: DataFrame) -> DataFrame:
+    """Unreadable pages and unusable entries, once each, with the reason and their text."""
+    return entries.where("problem IS NOT NULL").selectExpr(*_ORIGIN, "position", "problem AS reason", "payload").distinct()
 
 
 def resume_points(pages: DataFrame) -> DataFrame:

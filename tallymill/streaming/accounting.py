@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.columns import named
 from tallymill.functions.measures import total
 from tallymill.operators import billing, close_tasks, ledger
+from tallymill.operators.matching import in_key_range
 from tallymill.operators.series import add_up
 from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.sinks.merging import id_block, merge_into
 from tallymill.sinks.outputs import Draft
-from tallymill.streaming.runner import CATCH_UP, Pace, follow, in_id_range_of
+from tallymill.streaming.runner import CATCH_UP, Pace, follow
 
 
 def stream_trial_balance(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
@@ -19,7 +20,7 @@ def stream_trial_balance(spark: SparkSession, data_dir: str, output: str | None
     books, key = Books(spark, data_dir), (*SUBSIDIARY, "account_id", "month")
 
     def post(lines: DataFrame, edition: Draft) -> None:
-        headers = in_id_range_of(lines, books.table("erp_transactions"), "transaction_id")
+        headers = in_key_range(books.table("erp_transactions"), lines, "transaction_id")
         activity = ledger.account_activity(lines, headers, *books.tables("gl_accounts", "accounting_periods"), SUBSIDIARY)
         # Accounts that net to zero leave the trial balance, but their turnover is needed if they come back.
         merge_into(edition, "turnover", activity.select(*key, "line_count", "debits", "credits"), lambda rows: add_up(key, rows))
@@ -46,7 +47,7 @@ def stream_customer_revenue(
     books = Books(spark, data_dir)
 
     def bill(headers: DataFrame, edition: Draft) -> None:
-        lines = in_id_range_of(headers, books.table("transaction_lines"), "transaction_id")
+        lines = in_key_range(books.table("transaction_lines"), headers, "transaction_id")
         revenue = billing.customer_revenue(headers, lines, books.table("erp_customers"))
         merge_into(edition, "customer_revenue", revenue, _per_customer_month, partition_by="month")
 

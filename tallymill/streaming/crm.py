@@ -9,7 +9,6 @@ from tallymill.concurrency import together
 from tallymill.functions.columns import named, one_of
 from tallymill.functions.text import parse_digits
 from tallymill.operators import deals, stages
-from tallymill.operators.versions import latest_values
 from tallymill.plans.books import Books
 from tallymill.sinks.merging import append_unseen, id_block, merge_into
 from tallymill.sinks.outputs import Draft
@@ -43,8 +42,10 @@ def stream_stage_changes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _newest_with_first_sighting(records: DataFrame) -> DataFrame:
-    newest = latest_values([*pages.RECORD_ORDER, "properties"], pages.RECORD_ORDER)
-    return records.groupBy(*pages.RECORD_KEY, "block").agg(*newest, *named(first_fetched_at="min(first_fetched_at)"))
+    key, order = (*pages.RECORD_KEY, "block"), F.struct(*pages.RECORD_ORDER)
+    newest = F.max_by(order.withField("properties", F.col("properties")), order)
+    reduced = records.groupBy(*key).agg(*named(newest=newest, first_fetched_at="min(first_fetched_at)"))
+    return reduced.select(*key, "newest.*", "first_fetched_at")
 
 
 def stream_crm_ingest(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
@@ -54,15 +55,14 @@ def stream_crm_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     """
 
     def land(responses: DataFrame, edition: Draft) -> None:
-        parsed = pages.read_pages(responses.where(one_of("object_type", pages.CRM_OBJECTS)))
-        records = pages.crm_records(parsed)
+        records = pages.crm_records(pages.read_pages(responses.where(one_of("object_type", pages.CRM_OBJECTS))))
         usable = records.where("problem IS NULL").withColumns(
             {"first_fetched_at": F.col("fetched_at"), "block": id_block(F.nvl(parse_digits("id"), F.xxhash64("id")))}
         )
         together(
             spark,
             lambda: merge_into(edition, "records", usable, _newest_with_first_sighting, partition_by="block"),
-            lambda: append_unseen(edition, "quarantine", pages.quarantine(parsed, records)),
+            lambda: append_unseen(edition, "quarantine", pages.quarantine(records)),
         )
 
     landed = follow(Books(spark, data_dir), "api_pages", output, land, pace).read("records")

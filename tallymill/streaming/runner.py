@@ -6,10 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.plans.books import Books
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
+from tallymill.sinks.scratch import scratch_scope
 from tallymill.sources.extracts import read_stream
 
 
@@ -37,7 +37,7 @@ def follow(books: Books, table: str, output: str | None, apply: Callable[[DataFr
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > folder.current().notes.get("batch_id", -1):
-            with folder.publish(batch_id=batch_id) as edition:
+            with scratch_scope(), folder.publish(batch_id=batch_id) as edition:
                 apply(batch, edition)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -58,12 +58,3 @@ def follow(books: Books, table: str, output: str | None, apply: Callable[[DataFr
         with folder.publish() as edition:
             apply(books.table(table).limit(0), edition)
     return folder.current()
-
-
-def in_id_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The part of a large standing table that a batch can match.
-
-    Extracts are written in order of entry, so the bounds let the scan skip nearly all of its files.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(lowest, highest))
