@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
@@ -27,8 +28,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """Text as a constant that is safe in SQL text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a constant that is safe in SQL text, where Spark would also expand ``${...}``."""
+    return "'" + re.sub(r"['\\$]", lambda special: rf"\u{ord(special[0]):04x}", text) + "'"
 
 
 def one_of(column: str, values: Iterable[str]) -> str:

@@ -176,16 +176,18 @@ def post_close_job(
     output: str | None = None,
     *,
     month: str = CLOSE_MONTH,
-    budget: DataFrame | None = None,
+    budget: DataFrame | str | None = None,
     material: Threshold = MATERIAL,
     quota: Decimal = QUOTA,
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Publish a month's budget-versus-actual report, with material variances flagged, and its finance flash.
 
-    ``budget`` has the columns of ``load_budget`` and defaults to the planning sheets of the data folder.
-    Returns the budget-versus-actual report.
+    ``budget`` is the result of ``load_budget`` or its output folder. It defaults to the planning sheets in the
+    data folder, and if there are none the comparison is left blank. Returns the budget-versus-actual report.
     """
+    if isinstance(budget, str):
+        budget = OutputFolder(spark, budget).read("budget")
     books = Books(spark, data_dir, policy)
     cycle = MonthlyClose(books, Period.month(month), quota=quota, material=material, budget=budget)
     return cycle.run(["post-close"], output).read("bva")

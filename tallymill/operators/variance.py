@@ -38,15 +38,13 @@ def _compared(actuals: DataFrame, budget: DataFrame, keys: Sequence[str]) -> Dat
     return sides.groupBy(*account).agg(*sums).selectExpr("*", "actual - budget AS variance")
 
 
-def budget_vs_actual(trial_balance: DataFrame, budget: DataFrame | None, material: Threshold = MATERIAL) -> DataFrame:
+def budget_vs_actual(trial_balance: DataFrame, budget: DataFrame, material: Threshold = MATERIAL) -> DataFrame:
     """One month's trial balance against its budget per account number, with material variances flagged.
 
     ``OVER`` and ``UNDER`` follow the ledger's sign, so revenue above plan is ``UNDER``. A zero budget is never
     flagged. Without any budget rows the comparison is null, not zero; without any balances there is no report.
     """
     actuals = trial_balance.withColumnRenamed("balance", "amount")
-    if budget is None:
-        budget = actuals.limit(0)
     direction = F.expr("IF(variance > 0, 'OVER', 'UNDER')")
     return (
         _compared(actuals, budget, [])

@@ -16,7 +16,7 @@ from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
 from tallymill.sources import crm_catalog
 from tallymill.sources.budget_sheets import monthly_budget
-from tallymill.sources.extracts import read_table
+from tallymill.sources.extracts import read_optional_table, read_table
 from tallymill.sources.pages import read_pages
 
 SUBSIDIARY = ("subsidiary_id",)
@@ -70,7 +70,7 @@ class Books:
         return billing.sales_spend(*tables, by, during, self.policy)
 
     def budget(self, during: Period | None = None) -> DataFrame:
-        return monthly_budget(self.table("budget_lines"), during)
+        return monthly_budget(read_optional_table(self.spark, self.data_dir, "budget_lines"), during)
 
     def tasks(self, as_of: date) -> DataFrame:
         latest = close_tasks.latest_updates(self.table("close_task_log"))

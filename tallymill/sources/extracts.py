@@ -15,6 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Storage(spark, data_dir).exists(f"{data_dir}/{name}.parquet")
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An extract that a company may not have yet; it is then empty."""
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else spark.createDataFrame([], SCHEMAS[name])
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of an extract as they arrive."""
     # The file source refuses a plain path to a single file; a glob takes a file and a folder alike.
@@ -28,8 +37,7 @@ def erp_sql(spark: SparkSession, data_dir: str, query: str, parameters: Mapping[
     The text runs as a subquery. A command there is a syntax error, so it cannot change anything, and
     the session's own views stay as they are.
     """
-    present = Storage(spark, data_dir).names(data_dir)
-    tables = {name: read_table(spark, data_dir, name) for name in ERP_SCHEMAS if f"{name}.parquet" in present}
+    tables = {name: read_table(spark, data_dir, name) for name in ERP_SCHEMAS if has_table(spark, data_dir, name)}
     if not tables:
         raise FileNotFoundError(f"there are no ERP extracts in {data_dir}")
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
