@@ -15,15 +15,19 @@ from pyspark.sql import SparkSession
 
 from tallymill.catalog import entry_points
 from tallymill.policy import AccountOverride, Policy
-from tallymill.session import build_session
+from tallymill.runtime.session import build_session
 from tallymill.settings import BASE_CASE, Threshold
-from tallymill.sinks.outputs import FILE_FORMATS, Dataset, OutputFolder
+from tallymill.sinks.outputs import Dataset, OutputFolder
+from tallymill.sources.formats import FILE_FORMATS
 from tallymill.streaming.runner import Pace
 
 # How the text of each option is read, and what it holds.
 _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "as_of": (date.fromisoformat, "the reporting date, YYYY-MM-DD"),
-    "assumptions": (lambda text: BASE_CASE._replace(**json.loads(text)), "JSON object of rates that differ from the base case"),
+    "assumptions": (
+        lambda text: BASE_CASE._replace(**json.loads(text)),
+        "JSON object of rates that differ from the base case",
+    ),
     "budget": (str, "output folder of load_budget"),
     "control_sql": (str, "SQL that returns the expected row_count or control_total"),
     "end": (str, "last month, YYYY-MM"),
@@ -35,7 +39,10 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "material": (lambda text: Threshold(*map(Decimal, text.split(","))), "AMOUNT,SHARE such as 5000,0.10"),
     "month": (str, "the last closed month, YYYY-MM"),
     "months": (int, "number of trailing months"),
-    "overrides": (lambda text: [AccountOverride(**item) for item in json.loads(text)], "JSON list of account assignments"),
+    "overrides": (
+        lambda text: [AccountOverride(**item) for item in json.loads(text)],
+        "JSON list of account assignments",
+    ),
     "pace": (lambda text: Pace(**json.loads(text)), 'JSON object such as {"interval": "5 minutes"}'),
     "parameters": (json.loads, "JSON object of values for :name markers"),
     "period": (str, "TTM, YYYY-Qn, YYYY-MM or YYYY-MM:YYYY-MM"),
@@ -82,7 +89,8 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
         command.add_argument("--file-format", choices=FILE_FORMATS)
     for parameter in parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            default = f" (default: {parameter.default})" if isinstance(parameter.default, str | int | date | Decimal) else ""
+            is_plain = isinstance(parameter.default, str | int | date | Decimal)
+            default = f" (default: {parameter.default})" if is_plain else ""
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, type=_reader(parameter.name), help=_OPTIONS[parameter.name][1] + default)
 

@@ -13,7 +13,8 @@ from pathlib import Path
 from string import Template
 
 _IS_NUMBER = r"regexp_full_match(@, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
-_IS_TIME = r"""regexp_full_match(@, ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)? *')"""
+_TIME_OF_DAY = r"[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?"
+_IS_TIME = rf"regexp_full_match(@, ' *\d\d\d\d-\d\d-\d\d({_TIME_OF_DAY})? *')"
 READERS = {
     "money": f"CASE WHEN {_IS_NUMBER} THEN try_cast(trim(@, ' ') AS decimal(18, 2)) END",
     "double": f"CASE WHEN {_IS_NUMBER} AND isfinite(try_cast(@ AS double)) THEN try_cast(@ AS double) END",

@@ -27,9 +27,9 @@ from tallymill.periods import Period
 from tallymill.plans.books import Books
 from tallymill.plans.planning import flash_from
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.scratch import materialize_all, new_folder, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, MATERIAL, QUOTA, Assumptions, Threshold
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
-from tallymill.sinks.scratch import materialize_all, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,11 @@ class Phase(NamedTuple):
 
 
 PHASES = {
-    "close": Phase(("activity",), {"checklist": None, "trial_balance": "balance"}),
-    "post-close": Phase(("activity", "budget", "deals"), {"bva": "actual", "flash": None}),
-    "reforecast": Phase(("activity", "budget", "deals"), {"deal_snapshot": "amount", "reforecast": "budget_revenue"}),
+    "close": Phase(("activity", "checklist"), {"checklist": None, "trial_balance": "balance"}),
+    "post-close": Phase(("activity", "budget"), {"bva": "actual", "flash": None}),
+    "reforecast": Phase(
+        ("activity", "budget", "open_deals"), {"deal_snapshot": "amount", "reforecast": "budget_revenue"}
+    ),
 }
 
 
@@ -101,7 +103,7 @@ class MonthlyClose:
         inputs = dict(zip(shared, materialize_all(*shared.values()), strict=True))
         for done, phase in enumerate(pending, 1):
             with folder.publish(request=request, pending=pending[done:]) as package:
-                _write_checked(package, phase, self.datasets(phase, inputs))
+                _write_checked(package, phase, self._datasets(phase, inputs))
             log.info("published phase %s of %s", phase, self.month.label)
         return folder.current()
 
@@ -112,19 +114,19 @@ class MonthlyClose:
         readers = {
             "activity": lambda: books.activity() if "post-close" in phases else books.activity(span),
             "budget": lambda: books.budget(span) if self.budget is None else self.budget,
-            "deals": lambda: books.deals().select(*deals.DEAL_COLUMNS),
+            "checklist": lambda: self._this_month(books.tasks(self.as_of)),
+            "open_deals": lambda: books.deals().where("is_open").select(*deals.DEAL_COLUMNS),
         }
         return {name: read() for name, read in readers.items() if any(name in PHASES[phase].inputs for phase in phases)}
 
-    def datasets(self, phase: str, inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def _datasets(self, phase: str, inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         build = {"close": self._close, "post-close": self._post_close, "reforecast": self._reforecast}[phase]
         return build(*(inputs[name] for name in PHASES[phase].inputs))
 
     def _this_month(self, rows: DataFrame) -> DataFrame:
         return rows.where(within("month", [self.month]))
 
-    def _close(self, activity: DataFrame) -> dict[str, DataFrame]:
-        checklist = self._this_month(self.books.tasks(self.as_of))
+    def _close(self, activity: DataFrame, checklist: DataFrame) -> dict[str, DataFrame]:
         by_due_date = (F.asc_nulls_last("due_date"), "task_id")
         return {
             "trial_balance": ledger.trial_balance(self._this_month(activity)).orderBy(*ledger.ACCOUNT_LABELS),
@@ -132,18 +134,19 @@ class MonthlyClose:
             "open_items": checklist.where("is_open").orderBy(F.expr("status <=> 'blocked'").desc(), *by_due_date),
         }
 
-    def _post_close(self, activity: DataFrame, budget: DataFrame, typed_deals: DataFrame) -> dict[str, DataFrame]:
+    def _post_close(self, activity: DataFrame, budget: DataFrame) -> dict[str, DataFrame]:
         balances = ledger.trial_balance(self._this_month(activity))
+        compared = variance.budget_vs_actual(balances, self._this_month(budget), self.material)
         return {
-            "bva": variance.budget_vs_actual(balances, self._this_month(budget), self.material).orderBy("account_number"),
-            "flash": flash_from(self.books, activity, typed_deals, self.month.label, self.quota),
+            "bva": compared.orderBy("account_number"),
+            "flash": flash_from(self.books, activity, self.month.label, self.quota),
         }
 
-    def _reforecast(self, activity: DataFrame, budget: DataFrame, typed_deals: DataFrame) -> dict[str, DataFrame]:
+    def _reforecast(self, activity: DataFrame, budget: DataFrame, open_deals: DataFrame) -> dict[str, DataFrame]:
         books = self.books
-        full_year = forecast.reforecast(activity, typed_deals, budget, self.month.start, self.assumptions, books.policy)
+        full_year = forecast.reforecast(activity, open_deals, budget, self.month.start, self.assumptions, books.policy)
         return {
-            "deal_snapshot": deals.deal_aging(typed_deals, books.stages(), books.owners(), self.as_of),
+            "deal_snapshot": deals.deal_aging(open_deals, books.stages(), books.owners(), self.as_of),
             "reforecast": full_year.orderBy("month"),
         }
 

@@ -13,7 +13,11 @@ from tallymill.sinks.outputs import OutputFolder
 from tallymill.sources import crm_catalog
 from tallymill.sources.pages import CRM_OBJECTS, crm_records
 
-PROPERTY_DICTIONARIES = {"deal_properties": "deals", "contact_properties": "contacts", "company_properties": "companies"}
+PROPERTY_DICTIONARIES = {
+    "deal_properties": "deals",
+    "contact_properties": "contacts",
+    "company_properties": "companies",
+}
 
 
 def erp_discovery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,12 +40,19 @@ def erp_discovery_job(spark: SparkSession, data_dir: str, output: str | None = N
     read, tree = dictionary.read, ("parent_id", "is_inactive")
     return stack(
         read("account").selectExpr(
-            "'account' AS dataset", "string(account_id) AS entry", "account_name AS name", "account_number", "account_type", *tree
+            "'account' AS dataset",
+            "string(account_id) AS entry",
+            "account_name AS name",
+            "account_number",
+            "account_type",
+            *tree,
         ),
         stack(*map(read, profiling.UNIT_KINDS)).selectExpr(
             "kind AS dataset", "string(unit_id) AS entry", "unit_name AS name", *tree, "country"
         ),
-        read("transaction_type").selectExpr("'transaction_type' AS dataset", "tran_type AS entry", "* EXCEPT (tran_type)"),
+        read("transaction_type").selectExpr(
+            "'transaction_type' AS dataset", "tran_type AS entry", "* EXCEPT (tran_type)"
+        ),
         read("summary").selectExpr("'summary' AS dataset", "dataset AS entry", "entry_count AS record_count"),
     )
 

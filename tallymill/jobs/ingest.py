@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.controls import control_figures, require_tie
 from tallymill.plans.books import Books
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.sinks.outputs import Dataset, OutputFolder
-from tallymill.sinks.scratch import materialize, scratch_scope
 from tallymill.sources import budget_sheets, pages
 
 ERP_ITEM_COLUMNS = (
@@ -47,14 +47,22 @@ def _ingest_crm_objects(books: Books, output: str | None, object_type: str, prop
 
 
 def contacts_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, properties: Sequence[str] = pages.CONTACT_PROPERTIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    properties: Sequence[str] = pages.CONTACT_PROPERTIES,
 ) -> DataFrame:
     """Flatten raw CRM contact pages into a table with one current row per contact."""
     return _ingest_crm_objects(Books(spark, data_dir), output, "contacts", properties)
 
 
 def companies_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, properties: Sequence[str] = pages.COMPANY_PROPERTIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    properties: Sequence[str] = pages.COMPANY_PROPERTIES,
 ) -> DataFrame:
     """Flatten raw CRM company pages into a table with one typed current row per company."""
     return _ingest_crm_objects(Books(spark, data_dir), output, "companies", properties).drop("fetched_at")

@@ -7,16 +7,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.concurrency import together
 from tallymill.functions.dates import epoch_micros
 from tallymill.operators.controls import require_tie
 from tallymill.operators.ledger import account_activity
 from tallymill.operators.matching import in_key_range
 from tallymill.operators.series import add_up
 from tallymill.plans.books import Books
+from tallymill.runtime.concurrency import together
+from tallymill.runtime.scratch import scratch_scope
 from tallymill.sinks.merging import merge_into
 from tallymill.sinks.outputs import Edition, OutputFolder
-from tallymill.sinks.scratch import scratch_scope
 
 TABLE = "monthly_actuals"
 KEY = ("account_id", "month")
@@ -25,11 +25,11 @@ FIRST_LOAD_BEFORE = date(2026, 4, 4)
 
 def _postings(books: Books, entered_from: int | None, entered_before: int) -> DataFrame:
     """Monthly totals of the posted lines whose transactions were entered between two instants, in microseconds."""
-    lines, transactions, accounts, periods = books.tables("ledger_lines", "erp_transactions", "gl_accounts", "accounting_periods")
+    transactions, accounts, periods = books.tables("erp_transactions", "gl_accounts", "accounting_periods")
     entered = transactions.where(f"created_at < timestamp_micros({entered_before:d})")
     if entered_from is not None:
         entered = entered.where(f"created_at >= timestamp_micros({entered_from:d})")
-    lines = in_key_range(lines, entered, "transaction_id")
+    lines = in_key_range(books.table("ledger_lines"), entered, "transaction_id")
     return account_activity(lines, entered, accounts, periods).select(*KEY, "line_count", "amount")
 
 
@@ -57,7 +57,11 @@ def load_postings(books: Books, folder: OutputFolder, entered_before: int) -> Ed
 
 
 def ledger_month_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, first_load_before: date | datetime = FIRST_LOAD_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    first_load_before: date | datetime = FIRST_LOAD_BEFORE,
 ) -> DataFrame:
     """Bring the table of monthly account actuals up to date, replacing only the months that late postings touch.
 

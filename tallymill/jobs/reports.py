@@ -16,9 +16,9 @@ from tallymill.operators.series import each_period
 from tallymill.periods import Period
 from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.scratch import materialize, materialize_all, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, CLOSE_QUARTER, QUOTA
 from tallymill.sinks.outputs import Dataset, OutputFolder
-from tallymill.sinks.scratch import materialize, materialize_all, scratch_scope
 
 log = logging.getLogger(__name__)
 

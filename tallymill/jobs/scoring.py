@@ -12,9 +12,9 @@ from tallymill.models import classifier, features
 from tallymill.periods import first_day, shift_month
 from tallymill.plans.books import Books
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.settings import AS_OF, CLOSE_MONTH
 from tallymill.sinks.outputs import OutputFolder
-from tallymill.sinks.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -7,10 +7,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tallymill.concurrency import together
 from tallymill.functions.columns import named, quoted
 from tallymill.functions.measures import total
 from tallymill.operators.controls import ControlError
+from tallymill.runtime.concurrency import together
 from tallymill.sinks.outputs import Dataset, OutputFolder
 from tallymill.sources.extracts import erp_sql
 
@@ -40,8 +40,8 @@ WHERE is_inactive = 'F'
 BILLING_CONTROL = """
 WITH active AS (SELECT customer_id FROM erp_customers WHERE is_inactive = 'F')
 SELECT (SELECT count(*) FROM active) AS row_count, nvl(sum(amount), 0) AS control_total
-FROM transaction_lines
-WHERE is_mainline = 'F' AND transaction_id IN (
+FROM (SELECT transaction_id, sum(amount) AS amount FROM transaction_lines WHERE is_mainline = 'F' GROUP BY ALL)
+WHERE transaction_id IN (
     SELECT transaction_id FROM erp_transactions LEFT SEMI JOIN active USING (customer_id) WHERE tran_type = :tran_type
 )
 """

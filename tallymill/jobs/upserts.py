@@ -19,9 +19,9 @@ from tallymill.operators.matching import count_distinct_keys
 from tallymill.operators.series import stack
 from tallymill.operators.versions import latest_rows, merge_newer
 from tallymill.plans.books import Books
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.sinks.merging import id_block, partitions_of
-from tallymill.sinks.outputs import Dataset, Draft, OutputFolder
-from tallymill.sinks.scratch import materialize, scratch_scope
+from tallymill.sinks.outputs import Dataset, OutputFolder
 from tallymill.sources import pages
 
 TRANSACTION_COLUMNS = ("transaction_id", "tran_type", "tran_date", "customer_id", "subsidiary_id", "modified_at")
@@ -75,7 +75,9 @@ def transaction_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """Merge newly pulled ERP transaction headers into a stored table, keeping the last edit of each."""
     books = Books(spark, data_dir)
     items = pages.erp_items(materialize(pages.standing_pages(books.pages(pages.ERP_OBJECT))))
-    newest = latest_rows(items.where("problem IS NULL"), ["transaction_id"], ["modified_at", "pull_id", "page_no", "position"])
+    newest = latest_rows(
+        items.where("problem IS NULL"), ["transaction_id"], ["modified_at", "pull_id", "page_no", "position"]
+    )
     return TRANSACTIONS.upsert(
         OutputFolder(spark, output),
         initial=books.table("erp_transactions").select(*TRANSACTION_COLUMNS),

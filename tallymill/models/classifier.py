@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.functions.measures import ratio
-from tallymill.sinks.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # Hashing fixes the model's size whatever the number of reps or industries, and accepts nulls and unseen values.
 _HASHED_FEATURES = 2**14
@@ -22,7 +22,7 @@ _SCORE_DIGITS = 4
 
 
 def predict(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit a logistic regression on the boolean ``label`` of ``training``, and add its probability to ``rows`` as ``score``.
+    """Fit a logistic regression on the boolean ``label`` of ``training``, and give ``rows`` its ``score``.
 
     Text and boolean features are categories, and numeric ones should be of a size near 1. Until both outcomes
     have been seen there is nothing to tell apart, and every row gets the smoothed base rate.

@@ -34,7 +34,11 @@ def section_order() -> Column:
 
 
 def _placement(rule: AccountRange | AccountOverride) -> dict[str, str]:
-    return {"section": rule.section, "line_item": rule.line_item, "statement": "PL" if rule.section in PL_SECTIONS else "BS"}
+    return {
+        "section": rule.section,
+        "line_item": rule.line_item,
+        "statement": "PL" if rule.section in PL_SECTIONS else "BS",
+    }
 
 
 def classify_accounts(accounts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -44,8 +48,12 @@ def classify_accounts(accounts: DataFrame, policy: Policy = STANDARD) -> DataFra
     covers goes to the section ``Unmapped`` under its own name.
     """
     line = "struct<section string, line_item string, statement string>"
-    overrides = literal_rows([(rule.account_number, _placement(rule)) for rule in policy.overrides], number="string", line=line)
-    ranges = literal_rows([(rule.low, rule.high, _placement(rule)) for rule in policy.ranges], low="int", high="int", line=line)
+    overrides = literal_rows(
+        [(rule.account_number, _placement(rule)) for rule in policy.overrides], number="string", line=line
+    )
+    ranges = literal_rows(
+        [(rule.low, rule.high, _placement(rule)) for rule in policy.ranges], low="int", high="int", line=line
+    )
     placement = F.coalesce(
         first_match(overrides, lambda rule: rule.number == F.col("account_number")).line,
         first_match(ranges, lambda rule: F.col("code").between(rule.low, rule.high)).line,

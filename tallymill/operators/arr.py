@@ -76,13 +76,12 @@ def monthly_movements(arr: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The input is read twice, once for its months, so hand in a stored table if it is costly to compute.
     """
-    in_order = over_time([])
-    calendar = (
-        arr.select("month")
-        .distinct()
-        .withColumns({"month_no": F.row_number().over(in_order), "next_month": F.lead("month").over(in_order)})
+    calendar = arr.selectExpr("array_sort(collect_set(month))").scalar()
+    movements = _month_on_month(
+        arr.withColumn("calendar", calendar).selectExpr(
+            "*", "int(array_position(calendar, month)) AS month_no", "get(calendar, month_no) AS next_month"
+        )
     )
-    movements = _month_on_month(arr.join(calendar, "month"))
     return movements.select(*by, "customer_id", "month", "previous_arr", "current_arr", "change", "movement")
 
 
@@ -97,6 +96,13 @@ def period_movements(arr: DataFrame, periods: Sequence[Period], by: Sequence[str
     )
 
 
+def quarter_end_arr(arr: DataFrame) -> DataFrame:
+    """The rows of each quarter's last month, as ``quarter`` and ``ending_arr``."""
+    return arr.where("month(month) IN (3, 6, 9, 12)").selectExpr(
+        "trunc(month, 'quarter') AS quarter", "arr AS ending_arr"
+    )
+
+
 def waterfall(arr: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``monthly_movements`` summed per month. With ``unclassified_arr`` for negative ARR, every row balances."""
     return monthly_movements(arr, by).groupBy(*by, "month").agg(*named(**movement_totals()))
@@ -130,7 +136,7 @@ def _calendar_bridge(
     columns = {name: sums[name] for name in ("beginning_arr", *BRIDGE_MOVEMENTS, "ending_arr")}
     monthly = (
         _month_on_month(arr)
-        .join(first_invoices.select("customer_id", "first_invoice_date"), "customer_id", "left")
+        .join(first_invoices, "customer_id", "left")
         .withColumn("movement", F.expr(f"IF({returned}, 'reactivated', movement)"))
         .groupBy(*by, "month")
         .agg(*named(**columns, **further))
@@ -141,7 +147,8 @@ def _calendar_bridge(
 def bridge(arr: DataFrame, first_invoices: DataFrame, through: date, by: Sequence[str] = ()) -> DataFrame:
     """The waterfall by calendar month over all history, with returning customers apart from first-time ones.
 
-    ``residual`` is what the movements leave unexplained, which takes a customer with negative ARR.
+    ``residual`` is what the movements leave unexplained, which takes a customer with negative ARR. Columns in
+    ``by`` may come with either input; they are cheaper to attach to ``first_invoices``, with its one row per customer.
     """
     explained = "beginning_arr + new_arr + reactivated_arr + expansion_arr - contraction_arr - churned_arr"
     shares = {name.replace("_arr", "_pct"): ratio(name, "beginning_arr") for name in BRIDGE_MOVEMENTS}

@@ -38,17 +38,15 @@ def invoices(transactions: DataFrame, during: Sequence[Period] = ()) -> DataFram
     return documents(transactions, [INVOICE], during)
 
 
-def detail_lines(lines: DataFrame) -> DataFrame:
-    """Document lines without the header line, which repeats the total with tax."""
-    return lines.where("is_mainline = 'F'")
-
-
 def document_totals(lines: DataFrame) -> DataFrame:
-    """``line_count`` and ``amount`` of the detail lines of each document that has any."""
-    return detail_lines(lines).groupBy("transaction_id").agg(*named(line_count="count(*)", amount="sum(amount)"))
+    """``line_count`` and ``amount`` of each document's lines, without the header line that repeats the total."""
+    details = lines.where("is_mainline = 'F'")
+    return details.groupBy("transaction_id").agg(*named(line_count="count(*)", amount="sum(amount)"))
 
 
-def _with_totals(transactions: DataFrame, lines: DataFrame, types: Sequence[str], during: Sequence[Period]) -> DataFrame:
+def _with_totals(
+    transactions: DataFrame, lines: DataFrame, types: Sequence[str], during: Sequence[Period]
+) -> DataFrame:
     headers = documents(transactions, types, during)
     if during:
         lines = in_key_range(lines, headers, "transaction_id")
@@ -110,7 +108,7 @@ def sales_spend(
     during: Sequence[Period] = (),
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Monthly bills, journals and expense reports charged to departments with a sales name; ``by`` names header columns."""
+    """Monthly bills, journals and expense reports charged to sales departments; ``by`` names header columns."""
     departments = units.where("kind = 'department'").where(mentions("unit_name", policy.sales_department_names))
     charged = lines.join(departments.selectExpr("unit_id AS department_id"), "department_id", "left_semi")
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.functions.dates import add_business_days, month_of
+from tallymill.functions.dates import add_business_days, month_of, utc_date
 from tallymill.functions.text import folded
 from tallymill.operators.versions import latest_rows
 
@@ -21,7 +21,9 @@ def latest_updates(log: DataFrame) -> DataFrame:
 
 def _with_status(tasks: DataFrame) -> DataFrame:
     status = folded("status")
-    return tasks.withColumns({"month": month_of("close_month"), "status": status, "is_open": ~status.eqNullSafe("complete")})
+    return tasks.withColumns(
+        {"month": month_of("close_month"), "status": status, "is_open": ~status.eqNullSafe("complete")}
+    )
 
 
 def _business_days_after_month_end() -> Column:
@@ -31,6 +33,11 @@ def _business_days_after_month_end() -> Column:
     return F.when(rule.rlike(r"(?i)\AEOM\z"), 0).when(rule.rlike(r"(?i)\A(EOM-|BD\+)0*[1-9]\d?\z"), signed_days)
 
 
+def _with_due_date(tasks: DataFrame, holidays: Sequence[date]) -> DataFrame:
+    due_date = add_business_days("last_day(close_month)", F.col("due_in"), holidays)
+    return tasks.withColumn("due_in", _business_days_after_month_end()).withColumn("due_date", due_date)
+
+
 def task_status(tasks: DataFrame, as_of: date, holidays: Sequence[date] = ()) -> DataFrame:
     """Resolve the due date of each task's latest update, and rate the task.
 
@@ -43,9 +50,7 @@ def task_status(tasks: DataFrame, as_of: date, holidays: Sequence[date] = ()) ->
         .otherwise("Green")
     )
     return (
-        _with_status(tasks)
-        .withColumn("due_in", _business_days_after_month_end())
-        .withColumn("due_date", add_business_days("last_day(month)", F.col("due_in"), holidays))
+        _with_due_date(_with_status(tasks), holidays)
         .select("task_id", "subsidiary_id", "month", "phase", "task_name", "status", "is_open", "due_date")
         .withColumn("rag", rating)
     )
@@ -66,3 +71,31 @@ def close_progress(tasks: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def close_timeline(log: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
+    """Per subsidiary, month and phase: the first work on any task, the last due date, and the end.
+
+    A phase has ended once all its tasks are complete; one reopened task takes that back. A task is late if
+    it was completed on a later day (UTC) than it was due.
+    """
+    state = F.struct("subsidiary_id", "close_month", "phase", "due_rule", "status", "updated_at")
+    worked_at = F.when(folded("status").isin("in progress", "blocked", "complete"), F.col("updated_at"))
+    tasks = (
+        log.groupBy("task_id")
+        .agg(*named(state=F.max_by(state, F.struct("updated_at", "update_id")), started_at=F.min(worked_at)))
+        .select("state.*", "started_at")
+    )
+    return (
+        _with_due_date(_with_status(tasks), holidays)
+        .groupBy("subsidiary_id", "month", "phase")
+        .agg(
+            *named(
+                task_count="count(*)",
+                started_at="min(started_at)",
+                due_date="max(due_date)",
+                ended_at="IF(bool_or(is_open), NULL, max(updated_at))",
+                late_count=F.count_if(~F.col("is_open") & (utc_date("updated_at") > F.col("due_date"))),
+            )
+        )
+    )

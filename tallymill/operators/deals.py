@@ -173,7 +173,9 @@ def stage_funnel(deals: DataFrame, stages: DataFrame, by: Sequence[str] = ()) ->
         "stage_probability",
         "deal_count",
         "total_amount",
-        *named(avg_amount=ratio("total_amount", "deal_count"), weighted_amount="total_amount * stage_probability / 100"),
+        *named(
+            avg_amount=ratio("total_amount", "deal_count"), weighted_amount="total_amount * stage_probability / 100"
+        ),
     )
 
 

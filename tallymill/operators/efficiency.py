@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import named, one_of
 from tallymill.functions.measures import money, ratio, ratio_or_zero, relative_change, trend
 from tallymill.functions.text import mentions
-from tallymill.operators.arr import movement_totals, period_movements, waterfall_total
-from tallymill.operators.series import add_up, as_metrics, each_period, label_periods
+from tallymill.operators.arr import movement_totals, period_movements, quarter_end_arr, waterfall_total
+from tallymill.operators.series import add_up, as_metrics, each_period, fill_gaps, label_periods, over_time
 from tallymill.periods import Period
 from tallymill.policy import COST_OF_REVENUE, REVENUE, STANDARD, Policy
 
@@ -72,7 +73,8 @@ def unit_economics(
 
     A figure with a zero denominator is null, and so is everything derived from it.
     """
-    implements = F.col("code").between(*policy.implementation_codes) & mentions("account_name", policy.implementation_names)
+    in_range = F.col("code").between(*policy.implementation_codes)
+    implements = in_range & mentions("account_name", policy.implementation_names)
     ledger = label_periods(activity.drop("period_start"), "month", periods).select(
         *by,
         "period",
@@ -94,6 +96,30 @@ def unit_economics(
     return growth.select("*", *figures).select(*by, "period", *UNIT_ECONOMICS_COLUMNS)
 
 
+def magic_number_trend(arr: DataFrame, spend: DataFrame, last_quarter: date) -> DataFrame:
+    """Each quarter's net new ARR per unit of its own sales spend, and per unit of the quarter before's.
+
+    Both definitions are in use; the lagged one allows for the time that spend takes to become revenue. The
+    series starts with the first quarter that has closing ARR or spend.
+    """
+    totals = add_up(
+        ["quarter"], quarter_end_arr(arr), spend.selectExpr("trunc(month, 'quarter') AS quarter", "net_amount")
+    )
+    in_order = over_time([], "quarter")
+    quarters = fill_gaps(totals, [], last_quarter, axis="quarter", step=3).select(
+        "quarter",
+        "ending_arr",
+        *named(
+            net_new_arr=F.col("ending_arr") - F.lag("ending_arr", default=0).over(in_order),
+            spend="abs(net_amount)",
+            prior_spend=F.lag(F.abs("net_amount")).over(in_order),
+        ),
+    )
+    return quarters.withColumns(
+        {"magic_number": ratio("net_new_arr", "spend"), "lagged_magic_number": ratio("net_new_arr", "prior_spend")}
+    )
+
+
 def _rating(figure: str, boundaries: Sequence[float], ratings: Sequence[str]) -> Column:
     """A value on a boundary gets the better rating, except that the best one has to be exceeded."""
     value = F.col(figure)
@@ -141,7 +167,9 @@ def headline_metrics(
     efficiency takes an opening ARR of 1 and the given margin and customer count as placeholders. Zero
     denominators give 0. For decisions, prefer ``unit_economics``.
     """
-    bridge = waterfall_total(waterfall, retention_base="IF(count(*) > 1, min_by(ending_arr, month), 1)", opening_arr="1")
+    bridge = waterfall_total(
+        waterfall, retention_base="IF(count(*) > 1, min_by(ending_arr, month), 1)", opening_arr="1"
+    )
     margin = F.lit(gross_margin)
     figures = named(
         mrr=money("ending_arr / 12"),

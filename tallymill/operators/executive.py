@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import named
 from tallymill.functions.dates import month_of, quarter_of, utc_date
 from tallymill.functions.measures import ratio, relative_change, total
+from tallymill.operators.arr import quarter_end_arr
 from tallymill.operators.deals import quarterly_outcomes
 from tallymill.operators.series import add_up, as_metrics, fill_gaps, over_time, stack
 from tallymill.periods import shift_month
@@ -71,17 +72,16 @@ def top_movers(activity: DataFrame, arr: DataFrame, deals: DataFrame, month: dat
 
 def board_figures(results: DataFrame, arr: DataFrame, deals: DataFrame, last_quarter: date) -> DataFrame:
     """Quarterly results, cash, ARR and wins from the first posted quarter on, each against the quarter before."""
-    quarter = quarter_of("month").alias("quarter")
     ledger = ("revenue", "gross_margin", "ebitda", "net_income", "cash_movement")
     so_far = over_time([], "quarter")
     totals = add_up(
         ["quarter"],
-        results.select(quarter, *ledger, F.lit(1).alias("posted_months")),
-        arr.where("month(month) IN (3, 6, 9, 12)").select(quarter, *named(ending_arr="arr")),
+        results.select(*ledger, *named(quarter=quarter_of("month"), posted_months="1")),
+        quarter_end_arr(arr),
         quarterly_outcomes(deals).select("quarter", "won_amount", "won_count", "lost_count"),
     )
-    since_first_posting = totals.withColumn("posted_months", F.sum("posted_months").over(so_far)).where("posted_months > 0")
-    return fill_gaps(since_first_posting, [], last_quarter, axis="quarter", step=3).select(
+    started = totals.withColumn("posted_months", F.sum("posted_months").over(so_far)).where("posted_months > 0")
+    return fill_gaps(started, [], last_quarter, axis="quarter", step=3).select(
         "quarter",
         "revenue",
         ratio("gross_margin", "revenue").alias("gross_margin_pct"),

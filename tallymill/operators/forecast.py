@@ -12,7 +12,7 @@ from tallymill.functions.columns import literal_rows, named
 from tallymill.functions.dates import month_index, month_of, utc_date
 from tallymill.functions.measures import ratio
 from tallymill.operators.accounts import classify_accounts
-from tallymill.operators.series import add_up, over_time
+from tallymill.operators.series import add_up, fill_gaps, over_time
 from tallymill.operators.statements import income_statement
 from tallymill.periods import shift_month
 from tallymill.policy import STANDARD, Policy
@@ -48,33 +48,64 @@ def _down_to_net_income(rows: DataFrame) -> DataFrame:
     )
 
 
-def starting_points(income: DataFrame, through: date, by: Sequence[str] = ()) -> DataFrame:
-    """The last actual month up to ``through`` and its revenue, as ``base_month`` and ``base_revenue``."""
-    latest = named(base_month="max(month)", base_revenue="max_by(revenue, month)")
-    return income.where(F.col("month") <= through).groupBy(*by).agg(*latest).where("base_month IS NOT NULL")
-
-
-def project(starts: DataFrame, horizon: int, by: Sequence[str] = ()) -> DataFrame:
-    """The P&L of the next ``horizon`` months for ``starting_points`` that carry the fields of ``Assumptions``."""
+def forecast_pl(
+    income: DataFrame, through: date, scenarios: Sequence[Assumptions], horizon: int = 12, by: Sequence[str] = ()
+) -> DataFrame:
+    """Project each group's P&L for ``horizon`` months from its last actual month, under every scenario."""
     if horizon < 1:
         raise ValueError("the horizon must be at least one month")
-    months = starts.selectExpr("*", f"explode(sequence(1, {horizon:d})) AS months_ahead").selectExpr(
-        "*", "add_months(base_month, months_ahead) AS month", f"{_GROWN_REVENUE} AS revenue"
+    months = (
+        income.where(F.col("month") <= through)
+        .groupBy(*by)
+        .agg(*named(base_month="max(month)", base_revenue="max_by(revenue, month)"))
+        .where("base_month IS NOT NULL")
+        .select("*", each_scenario(scenarios))
+        .selectExpr("*", f"explode(sequence(1, {horizon:d})) AS months_ahead")
+        .selectExpr("*", "add_months(base_month, months_ahead) AS month", f"{_GROWN_REVENUE} AS revenue")
     )
     return _down_to_net_income(months).select(*by, "scenario", "month", *PROJECTED_COLUMNS)
 
 
-def forecast_pl(
-    income: DataFrame, through: date, scenarios: Sequence[Assumptions], horizon: int = 12, by: Sequence[str] = ()
+def _booked(income: DataFrame, last_closed: date, by: Sequence[str] = ()) -> DataFrame:
+    """The closed months of the year, with each P&L figure as ``booked_<name>``."""
+    this_year = income.where(F.col("month").between(last_closed.replace(month=1), last_closed))
+    return this_year.select(*by, "month", *named(**{f"booked_{name}": name for name in PROJECTED_COLUMNS}))
+
+
+def _lock_and_project(
+    months: DataFrame, last_closed: date, assumptions: Assumptions, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Project each group's P&L from its last actual month, under every scenario."""
-    return project(starting_points(income, through, by).select("*", each_scenario(scenarios)), horizon, by)
+    """Keep booked figures through ``last_closed``; after it, grow that month's revenue and add ``deal_revenue``."""
+    closed = F.lit(last_closed)
+    inputs = months.withColumns(
+        {
+            "months_ahead": month_index("month") - month_index(closed),
+            "base_revenue": F.max(F.when(F.col("month") == closed, F.col("booked_revenue"))).over(over_time(by)),
+        }
+    ).select("*", each_scenario([assumptions]))
+    projected = _down_to_net_income(inputs.selectExpr("*", f"{_GROWN_REVENUE} + deal_revenue AS revenue"))
+    figures = {name: F.expr(f"IF(months_ahead > 0, {name}, booked_{name})") for name in PROJECTED_COLUMNS}
+    return projected.withColumns({**figures, "basis": F.expr("IF(months_ahead > 0, 'forecast', 'actual')")})
+
+
+def full_year_outlook(
+    income: DataFrame, last_closed: date, assumptions: Assumptions, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's P&L from its first posted month of the year through December, on an actual or forecast ``basis``."""
+    december = last_closed.replace(month=12)
+    year = fill_gaps(_booked(income, last_closed, by), by, december).withColumn("deal_revenue", F.lit(0))
+    return _lock_and_project(year, last_closed, assumptions, by).select(*by, "month", "basis", *PROJECTED_COLUMNS)
 
 
 def fit_assumptions(income: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Estimate the forecast rates from months with revenue: growth by a log-linear fit, the rest as ratios of sums."""
     slope = F.regr_slope(F.log("revenue"), month_index("month"))
-    shares = {"gross_margin_pct": "gross_margin", "sm_pct": "sales_marketing", "rd_pct": "research", "ga_pct": "general_admin"}
+    shares = {
+        "gross_margin_pct": "gross_margin",
+        "sm_pct": "sales_marketing",
+        "rd_pct": "research",
+        "ga_pct": "general_admin",
+    }
     return (
         income.where("revenue > 0")
         .groupBy(*by)
@@ -102,9 +133,9 @@ def reforecast(
     On top of organic growth, each open deal adds a twelfth of its weighted amount to every month from its
     expected close on. Overdue deals count from the first projected month, and undated ones not at all.
     """
-    closed = F.lit(last_closed)
-    year = activity.sparkSession.range(1, 13, numPartitions=1).selectExpr(f"make_date({last_closed.year}, id, 1) AS month")
-    booked = income_statement(activity).where(F.col("month") <= closed)
+    year = activity.sparkSession.range(1, 13, numPartitions=1).selectExpr(
+        f"make_date({last_closed.year}, id, 1) AS month"
+    )
     planned = income_statement(classify_accounts(budget, policy))
     expected = deals.where("is_open AND closed_at IS NOT NULL").select(
         *named(
@@ -115,32 +146,19 @@ def reforecast(
     months = add_up(
         ["month"],
         year,
-        booked.selectExpr("month", "revenue AS booked_revenue", "net_income AS booked_net_income"),
+        _booked(income_statement(activity), last_closed),
         planned.selectExpr("month", "revenue AS budget_revenue", "net_income AS budget_net_income"),
         expected,
     ).where(F.year("month") == last_closed.year)
-
-    so_far = over_time([])
-    inputs = months.withColumns(
-        {
-            "months_ahead": month_index("month") - month_index(closed),
-            "base_revenue": F.max(F.when(F.col("month") == closed, F.col("booked_revenue"))).over(so_far),
-            "deal_revenue": F.sum("starting_deals").over(so_far),
-        }
-    ).select("*", each_scenario([assumptions]))
-    revenue = f"IF(months_ahead > 0, {_GROWN_REVENUE} + deal_revenue, booked_revenue) AS revenue"
-    return (
-        _down_to_net_income(inputs.selectExpr("*", revenue))
-        .withColumn("net_income", F.expr("IF(months_ahead > 0, net_income, booked_net_income)"))
-        .selectExpr(
-            "month",
-            "IF(months_ahead > 0, 'forecast', 'actual') AS basis",
-            "revenue",
-            "deal_revenue",
-            "net_income",
-            "budget_revenue",
-            "budget_net_income",
-            "revenue - budget_revenue AS revenue_variance",
-            "net_income - budget_net_income AS net_income_variance",
-        )
+    with_deals = months.withColumn("deal_revenue", F.sum("starting_deals").over(over_time([])))
+    return _lock_and_project(with_deals, last_closed, assumptions).selectExpr(
+        "month",
+        "basis",
+        "revenue",
+        "deal_revenue",
+        "net_income",
+        "budget_revenue",
+        "budget_net_income",
+        "revenue - budget_revenue AS revenue_variance",
+        "net_income - budget_net_income AS net_income_variance",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.columns import named
 from tallymill.functions.measures import ratio, total
-from tallymill.sinks.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 _DOUBLINGS_PER_PASS = 2
 
@@ -26,7 +26,9 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return (
         walks.selectExpr("*", "nvl(next_id, node_id) AS via")
         .join(onward, ["dimension", "via"], "left")
-        .selectExpr("dimension", "node_id", "nvl(array_union(chain, onward_chain), chain) AS chain", "onward_next AS next_id")
+        .selectExpr(
+            "dimension", "node_id", "nvl(array_union(chain, onward_chain), chain) AS chain", "onward_next AS next_id"
+        )
     )
 
 

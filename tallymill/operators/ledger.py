@@ -106,5 +106,7 @@ def restate_with_overrides(activity: DataFrame, policy: Policy) -> DataFrame:
         classify_accounts(before, policy)
         .selectExpr("month", "amount", both)
         .groupBy("section", "line_item", "month")
-        .agg(*named(amount_before=total("amount", where="NOT restated"), amount_after=total("amount", where="restated")))
+        .agg(
+            *named(amount_before=total("amount", where="NOT restated"), amount_after=total("amount", where="restated"))
+        )
     )

@@ -72,7 +72,7 @@ def unbalanced_transactions(lines: DataFrame, transactions: DataFrame) -> DataFr
 def cutoff_findings(
     lines: DataFrame, transactions: DataFrame, accounts: DataFrame, periods: DataFrame, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Postings in another month than their document (``shifted``), or entered after the month's lock (``backdated``)."""
+    """Postings in another month than their document (``shifted``), or entered after its lock (``backdated``)."""
     lock_day = add_business_days("last_day(month)", policy.lock_business_day, policy.holidays)
     months = posting_periods(periods).select("period_id", *named(posted_month="month", lock_day=lock_day))
     finding = F.when(F.expr("posted_month <> trunc(tran_date, 'month')"), "shifted").when(
@@ -84,7 +84,9 @@ def cutoff_findings(
         .groupBy("transaction_id", "posted_month", "lock_day")
         .agg(*line_totals())
         .join(transactions, "transaction_id")
-        .select("transaction_id", "posted_month", "tran_type", "tran_date", "created_at", *named(finding=finding), "debits")
+        .select(
+            "transaction_id", "posted_month", "tran_type", "tran_date", "created_at", *named(finding=finding), "debits"
+        )
         .where("finding IS NOT NULL")
     )
 

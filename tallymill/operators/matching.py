@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.sinks.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -28,6 +28,8 @@ def numbered(rows: DataFrame, order: Sequence[Column]) -> Iterator[DataFrame]:
         sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
         starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
         first_row_no = literal_rows(zip(starts), start="bigint")[F.spark_partition_id()]["start"]
-        yield ranges.withColumn("row_no", first_row_no + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION))
+        yield ranges.withColumn(
+            "row_no", first_row_no + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+        )
     finally:
         ranges.unpersist()

@@ -72,7 +72,8 @@ def property_profile(records: DataFrame, declared: DataFrame, threshold: float =
     """The same profile for CRM records, over every property that a record has or the catalog declares."""
     field = ["object_type", "property_name"]
     # Each record is counted on its first property, or on a nameless one if it has none, so one pass gives both counts.
-    values = records.selectExpr("object_type", "posexplode_outer(properties) AS (slot, property_name, value)").selectExpr(
+    cells = records.selectExpr("object_type", "posexplode_outer(properties) AS (slot, property_name, value)")
+    values = cells.selectExpr(
         *field,
         "CAST(nvl(slot, 0) = 0 AS int) AS records",
         "CAST(trim(value) = '' AS int) AS blank_count",

@@ -46,14 +46,18 @@ def stays(deals: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def stage_aging(deals: DataFrame, as_of: date | datetime) -> DataFrame:
-    """Open deals with the days in their current stage, judged against the median of that stage."""
-    waiting = (
+def current_stays(deals: DataFrame, as_of: date | datetime) -> DataFrame:
+    """The stage that each open deal entered last, and the days that it has been waiting there."""
+    return (
         stays(deals.where("is_open"), "owner_id", "amount")
         .where("left_at IS NULL")
         .withColumn("days_in_stage", elapsed_days("entered_at", instant(as_of)))
         .select("deal_id", "stage_id", "owner_id", "amount", "entered_at", "days_in_stage")
     )
+
+
+def stage_aging(waiting: DataFrame) -> DataFrame:
+    """``current_stays`` judged against the median of their own stage. The input is read twice."""
     medians = waiting.groupBy("stage_id").agg(*named(stage_median_days="median(days_in_stage)"))
     return waiting.join(medians, "stage_id").selectExpr(
         *waiting.columns, "stage_median_days", f"days_in_stage > {STALE_FACTOR} * stage_median_days AS is_stale"

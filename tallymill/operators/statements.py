@@ -76,7 +76,9 @@ def monthly_results(
     """The income statement with ``ebitda``, its add-backs as ``added_<kind>``, and ``cash_movement``."""
     added = {f"added_{kind}": total("amount", where=one_of("addback", [kind])) for kind in ADDBACKS}
     cash = total("amount", where=_line(chart.CASH))
-    results = _monthly_income(activity.withColumn("addback", addback(policy)), by, cash_movement=cash, **added, **further_sums)
+    results = _monthly_income(
+        activity.withColumn("addback", addback(policy)), by, cash_movement=cash, **added, **further_sums
+    )
     return results.selectExpr("*", f"net_income + {' + '.join(added)} AS ebitda")
 
 

@@ -85,7 +85,12 @@ def variance_review(
             "actual",
             "budget",
             "variance",
-            *named(variance_pct=ratio("variance", "budget"), severity=severity, is_favorable="variance < 0", comment=comment),
+            *named(
+                variance_pct=ratio("variance", "budget"),
+                severity=severity,
+                is_favorable="variance < 0",
+                comment=comment,
+            ),
         )
         .where("severity IS NOT NULL")
     )

@@ -25,9 +25,10 @@ RECORD_TYPES = {
 }
 
 
-def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stage of every sales process, with its order and probability."""
-    return crm_catalog.stages(Books(spark, data_dir).table("crm_catalog"))
+def stage_catalog(spark: SparkSession, data_dir: str, *, sales_process: str | None = None) -> DataFrame:
+    """Every stage of every sales process, or of one, with its order and probability."""
+    stages = crm_catalog.stages(Books(spark, data_dir).table("crm_catalog"))
+    return stages if sales_process is None else stages.where(F.col("pipeline_id") == sales_process)
 
 
 def property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ def erp_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CRM properties are really filled, including undeclared ones and declared ones that nobody uses."""
     records = latest_records(crm_records(Books(spark, data_dir).pages(*CRM_OBJECTS)))
-    return profiling.property_profile(records, property_catalog(spark, data_dir).where(one_of("object_type", CRM_OBJECTS)))
+    return profiling.property_profile(
+        records, property_catalog(spark, data_dir).where(one_of("object_type", CRM_OBJECTS))
+    )
 
 
 def approx_crm_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,13 +75,17 @@ def ebitda_addbacks(spark: SparkSession, data_dir: str, *, policy: Policy = STAN
     return statements.ebitda_addbacks(Books(spark, data_dir, policy).activity(by=SUBSIDIARY), SUBSIDIARY, policy)
 
 
-def balance_sheet(spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD) -> DataFrame:
+def balance_sheet(
+    spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD
+) -> DataFrame:
     """Each subsidiary's month-end balances per balance-sheet line, carried through quiet months."""
     activity = Books(spark, data_dir, policy).activity(by=SUBSIDIARY)
     return statements.balance_sheet(activity, first_day(month), SUBSIDIARY)
 
 
-def balance_check(spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD) -> DataFrame:
+def balance_check(
+    spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD
+) -> DataFrame:
     """Whether each subsidiary's assets equal its liabilities and equity at every month end."""
     activity = Books(spark, data_dir, policy).activity(by=SUBSIDIARY)
     return statements.balance_check(activity, first_day(month), SUBSIDIARY)

@@ -8,20 +8,37 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators import efficiency, executive, forecast, statements, variance
+from tallymill.operators import close_tasks, efficiency, executive, forecast, statements, variance
 from tallymill.operators.deals import sales_summary
 from tallymill.periods import Period, first_day
 from tallymill.plans.books import DEPARTMENT, SUBSIDIARY, Books
 from tallymill.plans.ledger import income_statement
 from tallymill.policy import STANDARD, Policy
-from tallymill.settings import AS_OF, CLOSE_MONTH, MATERIAL, QUOTA, SCENARIOS, SIGNIFICANT, Assumptions, Threshold
-
-
-def close_task_status(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, policy: Policy = STANDARD) -> DataFrame:
+from tallymill.settings import (
+    AS_OF,
+    BASE_CASE,
+    CLOSE_MONTH,
+    MATERIAL,
+    QUOTA,
+    SCENARIOS,
+    SIGNIFICANT,
+    Assumptions,
+    Threshold,
+)
+
+
+def close_task_status(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, policy: Policy = STANDARD
+) -> DataFrame:
     """Every close task with its due date and a red, amber or green rating."""
     return Books(spark, data_dir, policy).tasks(as_of)
 
 
+def close_timeline(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
+    """When each phase of each subsidiary's close started, was due and ended, and how many of its tasks ran late."""
+    return close_tasks.close_timeline(Books(spark, data_dir).table("close_task_log"), policy.holidays)
+
+
 def variance_review(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +73,21 @@ def forecast_pl(
     return forecast.forecast_pl(income, first_day(month), scenarios, horizon, SUBSIDIARY)
 
 
+def full_year_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = CLOSE_MONTH,
+    assumptions: Assumptions = BASE_CASE,
+    policy: Policy = STANDARD,
+) -> DataFrame:
+    """Each subsidiary's monthly P&L for the year: actuals through the last closed month, and forecast after it."""
+    activity = Books(spark, data_dir, policy).activity(Period.year_to_date(month), by=SUBSIDIARY)
+    return forecast.full_year_outlook(
+        statements.income_statement(activity, SUBSIDIARY), first_day(month), assumptions, SUBSIDIARY
+    )
+
+
 def fitted_assumptions(
     spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, months: int = 12, policy: Policy = STANDARD
 ) -> DataFrame:
@@ -64,12 +96,14 @@ def fitted_assumptions(
     return forecast.fit_assumptions(statements.income_statement(activity, SUBSIDIARY), SUBSIDIARY)
 
 
-def flash_from(books: Books, activity: DataFrame, deals: DataFrame, month: str, quota: Decimal) -> DataFrame:
-    """The finance flash from account activity of all history and typed deals that the caller already has."""
+def flash_from(books: Books, activity: DataFrame, month: str, quota: Decimal) -> DataFrame:
+    """The finance flash from account activity of all history that the caller already has."""
     trailing = Period.ending(month, 12)
-    growth = efficiency.growth_efficiency(books.recurring_arr(*trailing.edges()), books.sales_spend(trailing), [trailing])
+    growth = efficiency.growth_efficiency(
+        books.recurring_arr(*trailing.edges()), books.sales_spend(trailing), [trailing]
+    )
     results = statements.monthly_results(activity, policy=books.policy)
-    return executive.finance_flash(results, growth, sales_summary(deals, quota), first_day(month))
+    return executive.finance_flash(results, growth, sales_summary(books.deals(), quota), first_day(month))
 
 
 def finance_flash(
@@ -77,7 +111,7 @@ def finance_flash(
 ) -> DataFrame:
     """The executive summary of a month: thirteen figures from the ledger, subscriptions and open deals."""
     books = Books(spark, data_dir, policy)
-    return flash_from(books, books.activity(), books.deals(), month, quota)
+    return flash_from(books, books.activity(), month, quota)
 
 
 def flash_top_movers(
@@ -85,4 +119,6 @@ def flash_top_movers(
 ) -> DataFrame:
     """The accounts, customers and reps that changed most in the month: the facts behind the summary's callouts."""
     books, both = Books(spark, data_dir, policy), Period.ending(month, 2)
-    return executive.top_movers(books.activity(both), books.recurring_arr(both), books.deals(), first_day(month), places)
+    return executive.top_movers(
+        books.activity(both), books.recurring_arr(both), books.deals(), first_day(month), places
+    )

@@ -12,6 +12,7 @@ from tallymill.functions.columns import Expr
 from tallymill.operators import deals, stages
 from tallymill.periods import first_day
 from tallymill.plans.books import SALES_PROCESS, Books
+from tallymill.runtime.scratch import materialize
 from tallymill.settings import AS_OF, CLOSE_MONTH, QUOTA
 from tallymill.sources import crm_catalog
 
@@ -40,6 +41,11 @@ def crm_search(
     return deals.search(Books(spark, data_dir).deals(), filter_groups, properties)
 
 
+def sales_process_summary(spark: SparkSession, data_dir: str, *, quota: Decimal = QUOTA) -> DataFrame:
+    """The sales report's summary for every sales process side by side, each set against the quota."""
+    return deals.sales_summary(Books(spark, data_dir).deals(), quota, SALES_PROCESS)
+
+
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value of the open deals in each stage, weighted by the stage's probability."""
     books = Books(spark, data_dir)
@@ -55,7 +61,9 @@ def deal_aging(spark: SparkSession, data_dir: str, *, as_of: date | datetime = A
 def rep_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open value, wins, losses and sales cycle per rep, largest weighted value first."""
     books = Books(spark, data_dir)
-    return deals.rep_scorecard(books.deals(), books.owners()).orderBy(["weighted_amount", "owner_id"], ascending=[False, True])
+    return deals.rep_scorecard(books.deals(), books.owners()).orderBy(
+        ["weighted_amount", "owner_id"], ascending=[False, True]
+    )
 
 
 def forecast_categories(spark: SparkSession, data_dir: str, *, quota: Decimal = QUOTA) -> DataFrame:
@@ -80,7 +88,7 @@ def deal_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_aging(spark: SparkSession, data_dir: str, *, as_of: date | datetime = AS_OF) -> DataFrame:
     """Open deals with the days in their current stage, flagged stale against that stage's median."""
-    return stages.stage_aging(Books(spark, data_dir).deals(), as_of)
+    return stages.stage_aging(materialize(stages.current_stays(Books(spark, data_dir).deals(), as_of)))
 
 
 def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

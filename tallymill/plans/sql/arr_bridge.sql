@@ -1,23 +1 @@
-WITH pairs AS (
-    SELECT customer_id, month, coalesce(a.arr, 0) AS c, coalesce(b.arr, 0) AS p
-    FROM $recurring_revenue a
-    FULL JOIN (SELECT customer_id, (month + INTERVAL 1 MONTH)::date AS month, arr FROM $recurring_revenue) b USING (customer_id, month)
-)
-SELECT
-    month,
-    coalesce(sum(p), 0) AS beginning_arr,
-    sum(if(p = 0 AND c > 0 AND date_trunc('month', first_invoice_date) = month, c, 0)) AS new_arr,
-    sum(if(p = 0 AND c > 0 AND date_trunc('month', first_invoice_date) <> month, c, 0)) AS reactivated_arr,
-    sum(if(0 < p AND p < c, c - p, 0)) AS expansion_arr,
-    sum(if(0 < c AND c < p, p - c, 0)) AS contraction_arr,
-    sum(if(c = 0 AND p > 0, p, 0)) AS churned_arr,
-    coalesce(sum(c), 0) AS ending_arr,
-    sum(if(c < 0 OR p < 0, c - p, 0)) AS residual,
-    new_arr / nullif(beginning_arr, 0) AS new_pct,
-    reactivated_arr / nullif(beginning_arr, 0) AS reactivated_pct,
-    expansion_arr / nullif(beginning_arr, 0) AS expansion_pct,
-    contraction_arr / nullif(beginning_arr, 0) AS contraction_pct,
-    churned_arr / nullif(beginning_arr, 0) AS churned_pct
-FROM $closed_months LEFT JOIN pairs USING (month) LEFT JOIN $first_invoice USING (customer_id)
-WHERE month >= (SELECT min(month) FROM $recurring_revenue)
-GROUP BY month
+SELECT * EXCLUDE (is_total, industry) FROM $bridge_by_scope WHERE is_total

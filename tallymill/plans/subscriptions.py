@@ -12,8 +12,8 @@ from tallymill.operators.series import label_periods
 from tallymill.periods import Period, first_day
 from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.scratch import materialize
 from tallymill.settings import AS_OF, CLOSE_MONTH, CLOSE_QUARTER
-from tallymill.sinks.scratch import materialize
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,15 @@ def arr_bridge(spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH,
     return arr.bridge(books.recurring_arr(), books.first_invoices(), first_day(month))
 
 
+def arr_bridge_by_industry(
+    spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD
+) -> DataFrame:
+    """The monthly ARR bridge of each customer industry, which shows where growth and churn come from."""
+    books = Books(spark, data_dir, policy)
+    customers = books.first_invoices().join(books.segments(), "customer_id")
+    return arr.bridge(books.recurring_arr(), customers, first_day(month), ["industry"])
+
+
 def rolling_arr(
     spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, months: int = 12, policy: Policy = STANDARD
 ) -> DataFrame:
@@ -90,7 +99,9 @@ def retention_by_industry(
     return segments.segment_retention(books.recurring_arr(*span.edges()), books.segments(), span, ["industry"])
 
 
-def arpu_segments(spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD) -> DataFrame:
+def arpu_segments(
+    spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD
+) -> DataFrame:
     """Average ARR per paying customer: overall, and by industry, size band and sign-up cohort."""
     books, span = Books(spark, data_dir, policy), Period.month(month)
     return segments.arpu(books.recurring_arr(span), books.segments(), books.first_invoices(), span.start)
@@ -126,6 +137,14 @@ def efficiency_bands(
     return efficiency.efficiency_bands(subsidiaries.join(economics, list(SUBSIDIARY), "left"), SUBSIDIARY)
 
 
+def magic_number_trend(
+    spark: SparkSession, data_dir: str, *, quarter: str = CLOSE_QUARTER, policy: Policy = STANDARD
+) -> DataFrame:
+    """The magic number of every quarter, on the same quarter's sales spend and on that of the quarter before."""
+    books = Books(spark, data_dir, policy)
+    return efficiency.magic_number_trend(books.recurring_arr(), books.sales_spend(), Period.quarter(quarter).start)
+
+
 def saas_period_comparison(
     spark: SparkSession, data_dir: str, *, period: str = "TTM", as_of: date = AS_OF, policy: Policy = STANDARD
 ) -> DataFrame:

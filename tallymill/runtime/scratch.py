@@ -15,8 +15,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.concurrency import together
-from tallymill.sinks.storage import Storage
+from tallymill.runtime.concurrency import together
+from tallymill.runtime.storage import Storage
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 

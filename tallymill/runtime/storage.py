@@ -41,8 +41,8 @@ class Storage:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
-    def remove(self, folder: str) -> None:
-        self._fs.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
 
     def remove_at_exit(self, folder: str) -> None:
         self._fs.deleteOnExit(self._path(folder))

@@ -37,7 +37,9 @@ class Assumptions(NamedTuple):
 
 
 # Default planning rates.
-BASE_CASE = Assumptions("base", growth=0.20, gross_margin_pct=0.70, sm_pct=0.40, rd_pct=0.20, ga_pct=0.15, tax_rate=0.25)
+BASE_CASE = Assumptions(
+    "base", growth=0.20, gross_margin_pct=0.70, sm_pct=0.40, rd_pct=0.20, ga_pct=0.15, tax_rate=0.25
+)
 SCENARIOS = (
     BASE_CASE._replace(scenario="bear", growth=0.10, gross_margin_pct=0.65),
     BASE_CASE,

@@ -1 +1 @@
-"""Writing to shared storage: published outputs and intermediate tables."""
+"""Publishing results: output folders, and merging rows into the tables in them."""

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Expr, as_column
+from tallymill.runtime.scratch import materialize
 from tallymill.sinks.outputs import Dataset, Draft
-from tallymill.sinks.scratch import materialize
 
 # Stored tables are laid out by these two values; changing them means rebuilding the tables.
 _IDS_PER_RUN_BITS = 20

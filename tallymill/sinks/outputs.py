@@ -23,23 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.concurrency import together
-from tallymill.sinks.scratch import new_folder
-from tallymill.sinks.storage import Storage
-
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_EXACT_CSV = {
-    **_EXACT_TIMES,
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _EXACT_CSV, "json": _EXACT_TIMES}
-# With any other null marker than its default, the CSV reader keeps an empty field apart from "".
-_READ_OPTIONS = {**_WRITE_OPTIONS, "csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "\0null\0"}}
-FILE_FORMATS = tuple(_WRITE_OPTIONS)
+from tallymill.runtime.concurrency import together
+from tallymill.runtime.scratch import new_folder
+from tallymill.runtime.storage import Storage
+from tallymill.sources.formats import FILE_FORMATS, READ_OPTIONS, WRITE_OPTIONS
 
 _WHOLE = ""
 
@@ -79,11 +66,14 @@ class Edition:
         wanted = parts.keys() if partitions is None else parts.keys() & set(map(str, partitions))
         return [f"{self.root}/{folder}" for key in sorted(wanted) for folder in parts[key]]
 
+    def all_paths(self) -> list[str]:
+        return [path for name in self.datasets for path in self.paths(name)]
+
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         file_format = self.datasets[name]["format"]
         schema = StructType.fromJson(self.datasets[name]["schema"])
         if paths := self.paths(name, partitions):
-            return self.spark.read.load(paths, file_format, schema, **_READ_OPTIONS[file_format])
+            return self.spark.read.load(paths, file_format, schema, **READ_OPTIONS[file_format])
         return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
@@ -106,11 +96,15 @@ class Draft(Edition):
             parts = {key: folders for key, folders in self.datasets[name]["parts"].items() if key not in replaced}
         for key, folder in self._write_files(dataset, f"{self.folder}/{name}").items():
             parts[key] = [*parts.get(key, []), folder]
-        self.datasets[name] = {"format": dataset.file_format, "schema": dataset.frame.schema.jsonValue(), "parts": parts}
+        self.datasets[name] = {
+            "format": dataset.file_format,
+            "schema": dataset.frame.schema.jsonValue(),
+            "parts": parts,
+        }
 
     def _write_files(self, dataset: Dataset, folder: str) -> dict[str, str]:
         """Write under a new folder and return where each partition went."""
-        path, options = f"{self.root}/{folder}", _WRITE_OPTIONS[dataset.file_format]
+        path, options = f"{self.root}/{folder}", WRITE_OPTIONS[dataset.file_format]
         if dataset.partition_by is None:
             dataset.frame.write.save(path, dataset.file_format, **options)
             return {_WHOLE: folder}
@@ -130,17 +124,22 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root or new_folder(spark, "output")).rstrip("/")
         self._storage = Storage(spark, self.root)
+        self._own_paths: set[str] = set()
 
     def _index_path(self, number: int) -> str:
         return f"{self.root}/_editions/{number:08d}.json"
 
+    def _numbers(self) -> list[int]:
+        names = self._storage.names(f"{self.root}/_editions")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def _edition(self, number: int) -> Edition:
+        return Edition(self.spark, self.root, number, **json.loads(self._storage.read_text(self._index_path(number))))
+
     def current(self) -> Edition:
         """The edition published last; an empty one before the first."""
-        indexes = [name for name in self._storage.names(f"{self.root}/_editions") if name.endswith(".json")]
-        if not indexes:
-            return Edition(self.spark, self.root, 0, {}, {})
-        number = int(max(indexes).removesuffix(".json"))
-        return Edition(self.spark, self.root, number, **json.loads(self._storage.read_text(self._index_path(number))))
+        numbers = self._numbers()
+        return self._edition(numbers[-1]) if numbers else Edition(self.spark, self.root, 0, {}, {})
 
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
@@ -159,3 +158,17 @@ class OutputFolder:
         index = f"{draft_folder}/_index.json"
         self._storage.create_text(index, json.dumps({"datasets": draft.datasets, "notes": draft.notes}, default=str))
         self._storage.move(index, self._index_path(draft.number))
+        written = {path for path in draft.all_paths() if path.startswith(f"{draft_folder}/")}
+        self._own_paths |= {*written, draft_folder, self._index_path(draft.number)}
+
+    def retire_own(self, keep: int) -> None:
+        """Remove what this very object published and the last ``keep`` editions no longer use.
+
+        This keeps a long-running stream from filling its storage. What earlier runs wrote is never removed.
+        """
+        kept = self._numbers()[-keep:]
+        in_use = {path for number in kept for path in (*self._edition(number).all_paths(), self._index_path(number))}
+        in_use |= {f"{self.root}/{path.removeprefix(self.root).split('/')[1]}" for path in in_use}
+        for path in self._own_paths - in_use:
+            self._storage.remove(path)
+        self._own_paths &= in_use

@@ -1,4 +1,4 @@
-"""Access to a data folder, in which each extract is a Parquet file or folder named ``<table>.parquet``."""
+"""Access to a data folder. Each extract is a file or folder named ``<table>.parquet``, ``.csv`` or ``.json``."""
 
 from __future__ import annotations
 
@@ -7,37 +7,52 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sinks.storage import Storage
+from tallymill.runtime.storage import Storage
+from tallymill.sources.formats import FILE_FORMATS, READ_OPTIONS
 from tallymill.sources.schemas import ERP_SCHEMAS, SCHEMAS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _stored_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    storage = Storage(spark, data_dir)
+    return next((suffix for suffix in FILE_FORMATS if storage.exists(f"{data_dir}/{name}.{suffix}")), None)
+
 
+def _required_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    if file_format := _stored_format(spark, data_dir, name):
+        return file_format
+    raise FileNotFoundError(f"there is no extract {name} in {data_dir} as any of {', '.join(FILE_FORMATS)}")
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Storage(spark, data_dir).exists(f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    file_format = _required_format(spark, data_dir, name)
+    return spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, SCHEMAS[name], **READ_OPTIONS[file_format])
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An extract that a company may not have yet; it is then empty."""
-    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else spark.createDataFrame([], SCHEMAS[name])
+    if _stored_format(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return spark.createDataFrame([], SCHEMAS[name])
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of an extract as they arrive."""
+    file_format = _required_format(spark, data_dir, name)
     # The file source refuses a plain path to a single file; a glob takes a file and a folder alike.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    path = f"{data_dir}/{{{name}.{file_format}}}"
+    # By default it would also skip a late file whose time stamp is a week older than the newest one's.
+    options = {**READ_OPTIONS[file_format], "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(path, file_format, SCHEMAS[name], **options)
 
 
 def erp_sql(spark: SparkSession, data_dir: str, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """A query in Spark SQL that sees each ERP table under its own name.
 
-    The text runs as a subquery. A command there is a syntax error, so it cannot change anything, and
-    the session's own views stay as they are.
+    The text runs as a subquery. A command there is a syntax error, so it cannot change a table, and the
+    session's own views stay as they are. This guards against mistakes and is no sandbox: a query can still
+    read whatever the session can.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in ERP_SCHEMAS if has_table(spark, data_dir, name)}
+    tables = {name: read_table(spark, data_dir, name) for name in ERP_SCHEMAS if _stored_format(spark, data_dir, name)}
     if not tables:
         raise FileNotFoundError(f"there are no ERP extracts in {data_dir}")
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

@@ -65,7 +65,11 @@ def _entries(pages: DataFrame, schema: str) -> DataFrame:
     """One row per list entry with its fields; an unreadable page passes through as one row without a ``position``."""
     listed = pages.selectExpr("*", "posexplode_outer(IF(problem IS NULL, entries, NULL)) AS (position, entry)")
     return listed.where("position IS NOT NULL OR problem IS NOT NULL").select(
-        *_ORIGIN, "position", "problem", *named(payload="nvl(entry, unreadable_body)"), fields_once(F.from_json("entry", schema))
+        *_ORIGIN,
+        "position",
+        "problem",
+        *named(payload="nvl(entry, unreadable_body)"),
+        fields_once(F.from_json("entry", schema)),
     )
 
 
@@ -113,7 +117,8 @@ def property_columns(names: Sequence[str]) -> list[Column]:
 
 def quarantine(entries: DataFrame) -> DataFrame:
     """Unreadable pages and unusable entries, once each, with the reason and their text."""
-    return entries.where("problem IS NOT NULL").selectExpr(*_ORIGIN, "position", "problem AS reason", "payload").distinct()
+    unusable = entries.where("problem IS NOT NULL")
+    return unusable.selectExpr(*_ORIGIN, "position", "problem AS reason", "payload").distinct()
 
 
 def resume_points(pages: DataFrame) -> DataFrame:
@@ -150,7 +155,8 @@ def resume_points(pages: DataFrame) -> DataFrame:
             failed_responses="sum(failed)",
             good_pages="count_if(is_good)",
             record_count="nvl(sum(records), 0)",
-            first_gap="IF(bool_or(is_good AND page_no = 0), min(page_no) FILTER (WHERE page_no > 0 AND NOT is_good), 0)",
+            first_gap="""CASE WHEN NOT bool_or(is_good AND page_no = 0) THEN 0
+                              ELSE min(page_no) FILTER (WHERE page_no > 0 AND NOT is_good) END""",
             final_page="min(page_no) FILTER (WHERE page_no >= 0 AND is_final)",
         )
     )

@@ -15,16 +15,27 @@ from tallymill.sinks.outputs import Draft
 from tallymill.streaming.runner import CATCH_UP, Pace, follow
 
 
-def stream_trial_balance(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_trial_balance(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a trial balance per subsidiary and month current as ledger lines arrive."""
     books, key = Books(spark, data_dir), (*SUBSIDIARY, "account_id", "month")
 
     def post(lines: DataFrame, edition: Draft) -> None:
         headers = in_key_range(books.table("erp_transactions"), lines, "transaction_id")
-        activity = ledger.account_activity(lines, headers, *books.tables("gl_accounts", "accounting_periods"), SUBSIDIARY)
+        activity = ledger.account_activity(
+            lines, headers, *books.tables("gl_accounts", "accounting_periods"), SUBSIDIARY
+        )
         # Accounts that net to zero leave the trial balance, but their turnover is needed if they come back.
-        merge_into(edition, "turnover", activity.select(*key, "line_count", "debits", "credits"), lambda rows: add_up(key, rows))
-        edition.write(trial_balance=edition.read("turnover").selectExpr("*", "debits - credits AS balance").where("balance <> 0"))
+        merge_into(
+            edition,
+            "turnover",
+            activity.select(*key, "line_count", "debits", "credits"),
+            lambda rows: add_up(key, rows),
+        )
+        edition.write(
+            trial_balance=edition.read("turnover").selectExpr("*", "debits - credits AS balance").where("balance <> 0")
+        )
 
     return follow(books, "ledger_lines", output, post, pace).read("trial_balance")
 
@@ -54,7 +65,9 @@ def stream_customer_revenue(
     return follow(books, "erp_transactions", output, bill, pace).read("customer_revenue")
 
 
-def stream_close_progress(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_close_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the progress of the close per subsidiary, month and phase current as task updates arrive."""
 
     def track(updates: DataFrame, edition: Draft) -> None:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.concurrency import together
 from tallymill.functions.columns import named, one_of
 from tallymill.functions.text import parse_digits
 from tallymill.operators import deals, stages
 from tallymill.plans.books import Books
+from tallymill.runtime.concurrency import together
 from tallymill.sinks.merging import append_unseen, id_block, merge_into
 from tallymill.sinks.outputs import Draft
 from tallymill.sources import pages
@@ -18,7 +18,9 @@ from tallymill.streaming.runner import CATCH_UP, Pace, follow
 _DEAL_STATE = ("deal_id", "pulled_at", "owner_id", "stage_id", "amount", "probability", "is_open")
 
 
-def stream_open_deals(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_open_deals(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep open count and value per rep and stage current as pulls arrive, taking back deals that move or close."""
 
     def track(pulls: DataFrame, edition: Draft) -> None:
@@ -31,7 +33,9 @@ def stream_open_deals(spark: SparkSession, data_dir: str, output: str | None = N
     return follow(Books(spark, data_dir), "crm_deals", output, track, pace).read("open_deals")
 
 
-def stream_stage_changes(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_stage_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Turn overlapping deal pulls into an append-only log that holds each stage change exactly once."""
 
     def record(pulls: DataFrame, edition: Draft) -> None:
@@ -48,7 +52,9 @@ def _newest_with_first_sighting(records: DataFrame) -> DataFrame:
     return reduced.select(*key, "newest.*", "first_fetched_at")
 
 
-def stream_crm_ingest(spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_crm_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Land raw CRM pages into a table with the newest version of every deal, contact and company.
 
     The table keeps all properties as a map; the result describes each record in it.

@@ -8,23 +8,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallymill.plans.books import Books
+from tallymill.runtime.scratch import scratch_scope
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
-from tallymill.sinks.scratch import scratch_scope
 from tallymill.sources.extracts import read_stream
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up, or for good with one batch every ``interval`` such as ``5 minutes``."""
+    """How a stream runs: until it has caught up, or for good with a batch every ``interval``, such as ``5 minutes``.
+
+    Files that a batch supersedes stay for ``editions_kept`` batches, which is how long a reader may take.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    editions_kept: int = 10
+
+    def __post_init__(self) -> None:
+        if min(self.files_per_batch, self.editions_kept) < 1:
+            raise ValueError("files_per_batch and editions_kept must be at least 1")
 
 
 CATCH_UP = Pace()
 
 
-def follow(books: Books, table: str, output: str | None, apply: Callable[[DataFrame, Draft], None], pace: Pace) -> Edition:
+def follow(
+    books: Books, table: str, output: str | None, apply: Callable[[DataFrame, Draft], None], pace: Pace
+) -> Edition:
     """Hand each batch of an extract's new files to ``apply``, and publish what it wrote as one edition.
 
     An edition records the batch that made it. If the stream stops after publishing but before Spark has
@@ -39,6 +49,7 @@ def follow(books: Books, table: str, output: str | None, apply: Callable[[DataFr
         if batch_id > folder.current().notes.get("batch_id", -1):
             with scratch_scope(), folder.publish(batch_id=batch_id) as edition:
                 apply(batch, edition)
+            folder.retire_own(pace.editions_kept)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

@@ -79,14 +79,18 @@ class Company:
         amount = None if amount is None else Decimal(amount)
         self.add("ledger_lines", transaction_id=transaction_id, line_no=next(self._ids), amount=amount, **row)
 
-    def post(self, month: str, debit: str | None, credit: str, amount, transaction_id: int | None = None, **fields) -> int:
+    def post(
+        self, month: str, debit: str | None, credit: str, amount, transaction_id: int | None = None, **fields
+    ) -> int:
         """A balanced journal entry between two account numbers."""
         transaction_id = transaction_id or self.header("Journal", month)
         self.line(transaction_id, month, debit, amount, **fields)
         self.line(transaction_id, month, credit, -Decimal(amount), **fields)
         return transaction_id
 
-    def document(self, tran_type: str, dated: str, amount, number: str, department_id: int | None = None, **fields) -> int:
+    def document(
+        self, tran_type: str, dated: str, amount, number: str, department_id: int | None = None, **fields
+    ) -> int:
         """A document with a header line that repeats the amount, and one detail line."""
         transaction_id = self.header(tran_type, dated, **fields)
         for line_no, is_mainline in enumerate("TF"):
@@ -108,7 +112,9 @@ class Company:
         return self.document("VendBill", dated, amount, "6000", self.unit(department), **fields)
 
     def budget(self, number: str | None, month: str, cell, **fields) -> None:
-        self.add("budget_lines", account_number=number, fiscal_year=int(month[:4]), **{f"m{month[5:]}": str(cell)}, **fields)
+        self.add(
+            "budget_lines", account_number=number, fiscal_year=int(month[:4]), **{f"m{month[5:]}": str(cell)}, **fields
+        )
 
     def deal(self, deal_id: int, pulled: str = "2026-05-01", history=(), **properties) -> None:
         """One pull of a deal; ``history`` holds pairs of stage and time, oldest first."""
@@ -117,7 +123,12 @@ class Company:
 
     def sales_process(self, pipeline_id: str, **probabilities: str) -> None:
         stages = [
-            {"stage_id": stage, "stage_label": stage.upper(), "display_order": order, "metadata": {"probability": chance}}
+            {
+                "stage_id": stage,
+                "stage_label": stage.upper(),
+                "display_order": order,
+                "metadata": {"probability": chance},
+            }
             for order, (stage, chance) in enumerate(probabilities.items())
         ]
         self.add("crm_catalog", entry_id=next(self._ids), pipeline_def={"pipeline_id": pipeline_id, "stages": stages})
@@ -126,8 +137,15 @@ class Company:
         definition = {"owner_id": owner_id, "first_name": first_name, "last_name": last_name}
         self.add("crm_catalog", entry_id=next(self._ids), owner_def=definition)
 
-    def task(self, task_id: int, due_rule: str | None, status: str | None, updated: str = "2026-05-01", **fields) -> None:
-        row = {"update_id": next(self._ids), "subsidiary_id": 1, "close_month": day("2026-04"), "phase": "Close"} | fields
+    def task(
+        self, task_id: int, due_rule: str | None, status: str | None, updated: str = "2026-05-01", **fields
+    ) -> None:
+        row = {
+            "update_id": next(self._ids),
+            "subsidiary_id": 1,
+            "close_month": day("2026-04"),
+            "phase": "Close",
+        } | fields
         self.add("close_task_log", task_id=task_id, due_rule=due_rule, status=status, updated_at=at(updated), **row)
 
     def page(self, object_type: str, body: dict | str | None, fetched: str = "2026-05-02", **fields) -> None:

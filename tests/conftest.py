@@ -8,7 +8,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from tallymill.session import build_session
+    from tallymill.runtime.session import build_session
 
     session = build_session(
         "local[*]",

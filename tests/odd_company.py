@@ -23,22 +23,70 @@ ACCOUNT_NUMBERS = (
     "3150", "3249", "4000", "4000", "4010", "4010-01", "R4099", "40100", "4100", "4299", "4300", "5000", "5110", "5500",
     "6000", "6000 ", "6300", "6700", "6999", "7000", "7099", "7100", "8000", "9000", "TEMP", "400", "٤٠٠٠", "", None,
 )
-ACCOUNT_NAMES = ("Plain", "Plain", "Other", "Depr. & amort.", "AMORTIZED fees", "Stock-Based pay", "sbc", "Implementation", "")
+ACCOUNT_NAMES = (
+    "Plain",
+    "Plain",
+    "Other",
+    "Depr. & amort.",
+    "AMORTIZED fees",
+    "Stock-Based pay",
+    "sbc",
+    "Implementation",
+    "",
+)
 AMOUNTS = (None, "0", "100", "100", "100", "-100", "250.50", "-0.01", "5000", "5000.01", "-2500", "55000", "-60000")
 NUMBER_TEXTS = (
-    None, "", " ", "0", "100", " 4200 ", "50000", "-5000", "25000", "+7", ".5", "5.", "0.005", "-0.005", "1.5e4", "2E-1",
+    None,
+    "",
+    " ",
+    "0",
+    "100",
+    " 4200 ",
+    "50000",
+    "-5000",
+    "25000",
+    "+7",
+    ".5",
+    "5.",
+    "0.005",
+    "-0.005",
+    "1.5e4",
+    "2E-1",
     "1e17", "1e400", "NaN", "Infinity", "12,500", "(350)", "50%", "1d", "0x10", "1_000", "\t5", "5\n", "١٢",
 )
 PROBABILITIES = (None, "0", "49.99", "50", "79.5", "80", "100", "150", "-10", "high", "8e1", "1e400", "inf")
 TIME_TEXTS = (
-    None, "", "soon", "2026", "2026-4-1", "2026-02-30", "2026-04-01T24:00:00Z", "2026-04-01T10:00", "2026-04-01T10:00:00 UTC",
-    "2025-12-31T23:30:00-02:00", "2026-01-01T00:30:00+0200", "2026-03-31T23:59:59.999999Z", " 2026-04-15 ", "2026-04-01",
+    None,
+    "",
+    "soon",
+    "2026",
+    "2026-4-1",
+    "2026-02-30",
+    "2026-04-01T24:00:00Z",
+    "2026-04-01T10:00",
+    "2026-04-01T10:00:00 UTC",
+    "2025-12-31T23:30:00-02:00",
+    "2026-01-01T00:30:00+0200",
+    "2026-03-31T23:59:59.999999Z",
+    " 2026-04-15 ",
+    "2026-04-01",
     "2026-05-04 22:00:00", "2026-05-05T00:00:00.000Z", "2026-05-05T02:00:00", "2026-09-10", "2027-01-01", "2025-06-30",
     "1969-12-31T23:00:00Z",
 )
 FLAGS = (None, "true", "TRUE", "True", "false", "false", " true", "yes", "")
 TEXTS = (
-    None, "", " ", "Acme", " acme ", "Ácme", "An ADD-ON", 'say "hi", then\nleave', "a\r\nb\rc", "back\\slash\\", "#1", '""',
+    None,
+    "",
+    " ",
+    "Acme",
+    " acme ",
+    "Ácme",
+    "An ADD-ON",
+    'say "hi", then\nleave',
+    "a\r\nb\rc",
+    "back\\slash\\",
+    "#1",
+    '""',
     "null", "確認 😀",
 )
 STAGES = (None, "", "a", "A", "b", "c", "won", "é", "gone")
@@ -46,7 +94,14 @@ PROCESSES = (None, "direct", "direct", "resale", "")
 OWNERS = (None, "", "1", "2", "3", "10", "unknown")
 RECORD_IDS = (None, "", "1", "01", "2", "3", "4", "5", "900", "x-1", " 6", "99999999999999999999")
 BROKEN_BODIES = (
-    None, "", "null", "[]", "<html>fault</html>", '{"status":"error"}', '{"results":null,"items":null}', '{"results":{},"items":7}',
+    None,
+    "",
+    "null",
+    "[]",
+    "<html>fault</html>",
+    '{"status":"error"}',
+    '{"results":null,"items":null}',
+    '{"results":{},"items":7}',
     '{"results":[],"items":[]} tail', "{'results':[],'items':[]}", '[{"results":[],"items":[]}]',
 )
 SUBSIDIARIES = (None, 1, 2, 3, 4, 77)
@@ -86,14 +141,27 @@ class OddCompany:
             parent = pick((None, 999, account_id, *[account_id - 1] * 9, self.random.randint(1, 44)))
             self.add("gl_accounts", account_id=account_id, **labels, is_inactive=pick(flag), parent_id=parent)
         for period_id, month in enumerate(MONTHS * 2, 1):
-            flags = {name: pick("FFFFFFFFFFTf") if period_id > 15 else "F" for name in ("is_adjust", "is_quarter", "is_year")}
+            flags = {
+                name: pick("FFFFFFFFFFTf") if period_id > 15 else "F" for name in ("is_adjust", "is_quarter", "is_year")
+            }
             start = day(month).replace(day=pick((1, 1, 28)))
             self.add("accounting_periods", period_id=period_id, period_name=month, start_date=start, **flags)
         names = {11: "Presales", 12: "Inside SALES", 13: "Marketing", 21: "Sales"}
-        kinds = {"subsidiary": range(1, 7), "department": range(11, 15), "class": [21], "Location": [31], "account": [999]}
+        kinds = {
+            "subsidiary": range(1, 7),
+            "department": range(11, 15),
+            "class": [21],
+            "Location": [31],
+            "account": [999],
+        }
         for kind, ids in kinds.items():
             for unit_id in ids:
-                unit = {"unit_id": unit_id, "kind": kind, "unit_name": names.get(unit_id, "Unit"), "country": pick(TEXTS)}
+                unit = {
+                    "unit_id": unit_id,
+                    "kind": kind,
+                    "unit_name": names.get(unit_id, "Unit"),
+                    "country": pick(TEXTS),
+                }
                 self.add("org_units", **unit, parent_id=pick((None, 11, unit_id - 1, *ids)), is_inactive=pick(flag))
         for customer_id in range(1, 12):
             profile = {"industry": pick(TEXTS), "subsidiary_id": pick((*SUBSIDIARIES, 5)), "is_inactive": pick(flag)}
@@ -107,39 +175,104 @@ class OddCompany:
             if self.random.random() < 0.93:
                 header = {"tran_type": pick(types), "tran_date": dated.date(), "customer_id": pick(self.customers)}
                 times = {"created_at": self.moment([f"{dated:%Y-%m}"]), "modified_at": at("2026-04-01")}
-                self.add("erp_transactions", transaction_id=transaction_id, **header, **times, subsidiary_id=pick(SUBSIDIARIES), memo=pick(TEXTS))
+                self.add(
+                    "erp_transactions",
+                    transaction_id=transaction_id,
+                    **header,
+                    **times,
+                    subsidiary_id=pick(SUBSIDIARIES),
+                    memo=pick(TEXTS),
+                )
             for line_no in range(pick((0, 1, 1, 2, 3))):
-                line = {"is_mainline": pick("FFFFFTf"), "account_id": pick((17, 19, pick(accounts))), "amount": self.amount()}
-                self.add("transaction_lines", transaction_id=transaction_id, line_no=line_no, **line, department_id=pick(DEPARTMENTS))
+                line = {
+                    "is_mainline": pick("FFFFFTf"),
+                    "account_id": pick((17, 19, pick(accounts))),
+                    "amount": self.amount(),
+                }
+                self.add(
+                    "transaction_lines",
+                    transaction_id=transaction_id,
+                    line_no=line_no,
+                    **line,
+                    department_id=pick(DEPARTMENTS),
+                )
             own_period = next((n for n, month in enumerate(MONTHS, 1) if month == f"{dated:%Y-%m}"), None)
             for line_no in range(pick((0, 1, 2, 4))):
-                line = {"account_id": pick(accounts), "period_id": pick((own_period, self.random.randint(1, 32))), "amount": self.amount()}
+                line = {
+                    "account_id": pick(accounts),
+                    "period_id": pick((own_period, self.random.randint(1, 32))),
+                    "amount": self.amount(),
+                }
                 units = {"subsidiary_id": pick(SUBSIDIARIES), "department_id": pick(DEPARTMENTS)}
                 self.add("ledger_lines", transaction_id=transaction_id, line_no=line_no, **line, **units)
 
     def budget_and_tasks(self):
         pick = self.pick
         for _ in range(90):
-            row = {"account_number": pick((*ACCOUNT_NUMBERS, "6555")), "account_name": pick(TEXTS), "department_id": pick(DEPARTMENTS)}
+            row = {
+                "account_number": pick((*ACCOUNT_NUMBERS, "6555")),
+                "account_name": pick(TEXTS),
+                "department_id": pick(DEPARTMENTS),
+            }
             cells = {name: pick(NUMBER_TEXTS) for name in MONTH_COLUMNS}
-            self.add_with_copies("budget_lines", **row, fiscal_year=pick((None, 26, 3000, 2025, 2026, 2026, 2026, 2027)), **cells)
-        rules = (None, "EOM", " e o m", "EOM - 2", "EOM-99", "EOM-0", "EOM+1", "BD +1", "bd+2", "BD +3", "BD+04", "BD +5", "BD+100", "BD", "x")
+            self.add_with_copies(
+                "budget_lines", **row, fiscal_year=pick((None, 26, 3000, 2025, 2026, 2026, 2026, 2027)), **cells
+            )
+        rules = (
+            None,
+            "EOM",
+            " e o m",
+            "EOM - 2",
+            "EOM-99",
+            "EOM-0",
+            "EOM+1",
+            "BD +1",
+            "bd+2",
+            "BD +3",
+            "BD+04",
+            "BD +5",
+            "BD+100",
+            "BD",
+            "x",
+        )
         statuses = (None, "Complete", " COMPLETE ", "Blocked", "In Progress", "Not Started", "complete\t", "")
         for update_id in range(160):
-            task = {"task_id": self.random.randint(1, 90), "subsidiary_id": pick(SUBSIDIARIES), "task_name": pick(TEXTS)}
+            task = {
+                "task_id": self.random.randint(1, 90),
+                "subsidiary_id": pick(SUBSIDIARIES),
+                "task_name": pick(TEXTS),
+            }
             month = day(pick(("2026-04", "2026-04-17", "2026-04", "2026-01-31", "2026-05", "2024-02", "1969-11")))
             state = {"phase": pick((None, "Close", "close")), "due_rule": pick(rules), "status": pick(statuses)}
-            self.add_with_copies("close_task_log", update_id=update_id, **task, **state, close_month=month, updated_at=self.moment(["2026-05"]))
+            self.add_with_copies(
+                "close_task_log",
+                update_id=update_id,
+                **task,
+                **state,
+                close_month=month,
+                updated_at=self.moment(["2026-05"]),
+            )
 
     def catalog(self):
         pick = self.pick
         for entry_id in range(0, 36, 3):
             stages = [pick((None, *[self.stage()] * 6)) for _ in range(pick((0, 3, 6)))]
-            process = {"pipeline_id": pick(PROCESSES), "pipeline_label": pick(TEXTS), "stages": pick((None, stages, stages, stages))}
+            process = {
+                "pipeline_id": pick(PROCESSES),
+                "pipeline_label": pick(TEXTS),
+                "stages": pick((None, stages, stages, stages)),
+            }
             owner = {"owner_id": pick(OWNERS[:-1]), "first_name": pick(TEXTS), "last_name": pick(TEXTS)}
             choices = pick((None, [], [{"choice_label": pick(TEXTS)}, None, {"choice_label": pick(TEXTS)}]))
-            field = {"object_type": pick((None, "deals", "contacts", "companies", "Deals")), "hidden": pick((None, True))}
-            field |= {"property_name": pick((None, "name", "amount", "unused", "")), "description": pick(TEXTS), "choices": choices}
+            field = {
+                "object_type": pick((None, "deals", "contacts", "companies", "Deals")),
+                "hidden": pick((None, True)),
+            }
+            field |= {
+                "property_name": pick((None, "name", "amount", "unused", "")),
+                "description": pick(TEXTS),
+                "choices": choices,
+            }
             self.add("crm_catalog", entry_id=entry_id, pipeline_def=process)
             self.add("crm_catalog", entry_id=entry_id + 1, owner_def=pick((None, owner, owner, owner)))
             self.add("crm_catalog", entry_id=entry_id + 2, property_def=field)
@@ -147,7 +280,12 @@ class OddCompany:
     def stage(self):
         pick = self.pick
         metadata = pick((None, {"probability": pick(PROBABILITIES)}, {"probability": "25"}))
-        return {"stage_id": pick(STAGES[:-1]), "stage_label": pick(TEXTS), "display_order": pick((None, 0, 1, 2)), "metadata": metadata}
+        return {
+            "stage_id": pick(STAGES[:-1]),
+            "stage_label": pick(TEXTS),
+            "display_order": pick((None, 0, 1, 2)),
+            "metadata": metadata,
+        }
 
     def deal_properties(self):
         pick = self.pick
@@ -168,16 +306,27 @@ class OddCompany:
         pick = self.pick
         for deal_id in (-5, 2**50, *range(1, 150)):
             for pulled_at in sorted({self.moment() for _ in range(pick((1, 1, 2, 4)))}):
-                entries = [{"stage_id": pick(STAGES), "entered_at": self.moment(MONTHS[-5:])} for _ in range(pick((0, 2, 9)))]
+                entries = [
+                    {"stage_id": pick(STAGES), "entered_at": self.moment(MONTHS[-5:])} for _ in range(pick((0, 2, 9)))
+                ]
                 history = pick((None, entries, entries, [None, {"stage_id": "a", "entered_at": None}, *entries]))
                 extras = {"next_step": pick(TEXTS), "customer_id": pick(self.customers), "stage_history": history}
-                self.add_with_copies("crm_deals", deal_id=deal_id, pulled_at=pulled_at, **self.deal_properties(), **extras)
+                self.add_with_copies(
+                    "crm_deals", deal_id=deal_id, pulled_at=pulled_at, **self.deal_properties(), **extras
+                )
 
     def entry(self, object_type):
         pick = self.pick
         if object_type == "transaction":
-            item = {"transaction_id": pick((*RECORD_IDS, *map(str, range(100, 112)))), "tran_type": pick((None, "", "Journal", "Journal"))}
-            item |= {"tran_date": pick((*["2026-04-01"] * 30, *TIME_TEXTS)), "modified_at": pick(TIME_TEXTS), "customer_id": pick(RECORD_IDS)}
+            item = {
+                "transaction_id": pick((*RECORD_IDS, *map(str, range(100, 112)))),
+                "tran_type": pick((None, "", "Journal", "Journal")),
+            }
+            item |= {
+                "tran_date": pick((*["2026-04-01"] * 30, *TIME_TEXTS)),
+                "modified_at": pick(TIME_TEXTS),
+                "customer_id": pick(RECORD_IDS),
+            }
             return {name: value for name, value in item.items() if value is not None}
         properties = {name: pick(TEXTS) for name in ("name", "email", "firstname", "a.b", "Name") if pick((0, 1, 1))}
         properties |= {"employees": pick(("7", "50-100", "3000000000")), "annual_revenue": pick(NUMBER_TEXTS)}
@@ -191,9 +340,19 @@ class OddCompany:
             object_type = object_types[pull_id % 5]
             entries = [pick((None, 7, "text", *[self.entry(object_type)] * 20)) for _ in range(pick((0, 1, 4)))]
             paging = pick((None, {}, {"next": {"after": ""}}, {"next": {"after": "9"}}, {"next": {"after": "9"}}))
-            page = {"items": entries, "hasMore": pick((None, False, True))} if pull_id % 5 == 0 else {"results": entries, "paging": paging}
+            page = {"items": entries, "hasMore": pick((None, False, True))} if pull_id % 5 == 0 else {
+                "results": entries,
+                "paging": paging,
+            }
             text = json.dumps(page, indent=pick((None, 1)), ensure_ascii=pick((True, False)))
             body = pick((pick(BROKEN_BODIES), text[: self.random.randrange(len(text))], text[:-1], *[text] * 9))
-            origin = {"response_id": response_id, "pull_id": pull_id, "object_type": object_type, "page_no": pick((-1, 0, 0, 0, 1, 1, 2, 4, 2**31 - 1))}
+            origin = {
+                "response_id": response_id,
+                "pull_id": pull_id,
+                "object_type": object_type,
+                "page_no": pick((-1, 0, 0, 0, 1, 1, 2, 4, 2**31 - 1)),
+            }
             status = pick((None, 429, *[200] * 14))
-            self.add_with_copies("api_pages", **origin, fetched_at=self.moment(MONTHS[-4:]), http_status=status, body=body)
+            self.add_with_copies(
+                "api_pages", **origin, fetched_at=self.moment(MONTHS[-4:]), http_status=status, body=body
+            )

@@ -65,10 +65,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     rough = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
 
     def in_order(table: pa.Table) -> list[dict]:
-        return sorted(table.to_pylist(), key=lambda row: _nulls_first(v for name, v in row.items() if name not in rough))
+        return sorted(
+            table.to_pylist(), key=lambda row: _nulls_first(v for name, v in row.items() if name not in rough)
+        )
 
     for got, wanted in zip(in_order(actual), in_order(expected), strict=True):
-        close = {name: pytest.approx(float(wanted[name]), rel=1e-9, abs=1e-9) for name in rough if wanted[name] is not None}
+        close = {
+            name: pytest.approx(float(wanted[name]), rel=1e-9, abs=1e-9) for name in rough if wanted[name] is not None
+        }
         assert got == wanted | close
 
 

@@ -19,7 +19,9 @@ def test_every_entry_point_is_a_documented_command(capsys):
 
 def test_a_job_runs_with_its_options_and_its_datasets_can_be_listed(spark, company, output, capsys):
     company.deal(1, amount="300")
-    main(["deal_report_job", "--data-dir", company.save(), "--output", output, "--quota", "200", "--as-of", "2026-06-01"])
+    main(
+        ["deal_report_job", "--data-dir", company.save(), "--output", output, "--quota", "200", "--as-of", "2026-06-01"]
+    )
     assert one(OutputFolder(spark, output).read("summary"))["coverage"] == 1.5
     capsys.readouterr()
     main(["datasets", "--output", output])
@@ -32,12 +34,16 @@ def test_a_query_takes_a_policy_file_and_is_saved_as_csv(spark, company, output,
     company.bill("Marketing", "2026-04", 50)
     policy = tmp_path / "policy.json"
     policy.write_text(json.dumps({"sales_department_names": ["marketing"]}))
-    main(["sm_spend", "--data-dir", company.save(), "--output", output, "--file-format", "csv", "--policy", f"@{policy}"])
+    main(
+        ["sm_spend", "--data-dir", company.save(), "--output", output, "--file-format", "csv", "--policy", f"@{policy}"]
+    )
     (file,) = Path(output).rglob("part-*.csv")
     assert file.read_text() == "month,line_count,net_amount,spend\n2026-04-01,1,50.00,50.00\n"
 
 
-@pytest.mark.parametrize("option", [["--quota", "lots"], ["--material", "5000"], ["--policy", '{"colour": 1}'], ["--policy", "@missing"]])
+@pytest.mark.parametrize(
+    "option", [["--quota", "lots"], ["--material", "5000"], ["--policy", '{"colour": 1}'], ["--policy", "@missing"]]
+)
 def test_unreadable_options_are_explained(option, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["post_close_job", "--data-dir", "in", "--output", "out", *option])

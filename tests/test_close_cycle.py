@@ -54,7 +54,11 @@ def test_the_close_window_drops_zero_balances_and_lists_blockers_first(spark, ap
 def test_variances_are_flagged_only_beyond_both_limits(spark, april, tmp_path):
     data_dir = with_budget(april)
     load_budget(spark, data_dir, str(tmp_path / "budget"))
-    assert keyed(close.post_close_job(spark, data_dir, budget=str(tmp_path / "budget")), "account_number", "variance variance_pct flag") == {
+    assert keyed(
+        close.post_close_job(spark, data_dir, budget=str(tmp_path / "budget")),
+        "account_number",
+        "variance variance_pct flag",
+    ) == {
         "6000": (10000, 0.2, "OVER"),
         "6300": (5000, 0.1, None),
         "6600": (9000, 0, None),
@@ -70,7 +74,11 @@ def test_a_company_without_planning_sheets_gets_a_blank_comparison(spark, april)
 
 def test_the_reforecast_locks_actuals_and_adds_deals_from_their_close_month(spark, april):
     flat = BASE_CASE._replace(growth=0.0, sm_pct=0.25)
-    year = keyed(close.reforecast_job(spark, with_budget(april), assumptions=flat), "month", "basis revenue net_income revenue_variance")
+    year = keyed(
+        close.reforecast_job(spark, with_budget(april), assumptions=flat),
+        "month",
+        "basis revenue net_income revenue_variance",
+    )
     assert year[day("2026-04")] == ("actual", 124000, 0, 24000)
     assert year[day("2026-06")] == ("forecast", 125000, approx(9375), 125000)
     assert year[day("2026-07")] == ("forecast", 126000, approx(9450), 126000)

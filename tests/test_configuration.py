@@ -44,8 +44,12 @@ def test_the_preceding_period_is_adjacent_and_equally_long(last, months):
 
 def test_a_policy_file_changes_only_what_it_names():
     override = {"account_number": "9000", "section": "Equity", "line_item": "Suspense"}
-    policy = Policy.from_json(json.dumps({"overrides": [override], "holidays": ["2026-05-01"], "recurring_codes": [4000, 4199]}))
-    assert policy == Policy(overrides=(AccountOverride(**override),), holidays=(day("2026-05"),), recurring_codes=(4000, 4199))
+    policy = Policy.from_json(
+        json.dumps({"overrides": [override], "holidays": ["2026-05-01"], "recurring_codes": [4000, 4199]})
+    )
+    assert policy == Policy(
+        overrides=(AccountOverride(**override),), holidays=(day("2026-05"),), recurring_codes=(4000, 4199)
+    )
     assert policy.ranges == STANDARD.ranges
 
 

@@ -11,7 +11,11 @@ from tests.odd_company import OddCompany
 from tests.support import assert_same_rows, session_settings, stated_in_sql
 
 ESTIMATES = {
-    "approx_billed_customers", "approx_crm_counts", "approx_customer_arr_quantiles", "churn_risk_model", "deal_win_model",
+    "approx_billed_customers",
+    "approx_crm_counts",
+    "approx_customer_arr_quantiles",
+    "churn_risk_model",
+    "deal_win_model",
 }
 
 # Nothing may be broadcast, which sends small inputs down the paths for large ones; nor is the zone UTC.
@@ -35,7 +39,9 @@ def runs(request, spark, sample_data, tmp_path_factory):
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     with session_settings(spark, UNHELPFUL_SESSION if request.param == "odd" else {}):
         pool = ThreadPoolExecutor(4)
-        yield data_dir, {case["name"]: pool.submit(run, case["name"]) for case in cases if case["runs"] == request.param}
+        yield data_dir, {
+            case["name"]: pool.submit(run, case["name"]) for case in cases if case["runs"] == request.param
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -41,9 +41,12 @@ def test_trailing_customers_count_once_and_leave_after_twelve_calendar_months(sp
     billed = defaultdict(list)
     for row in records(invoices.dropna()):
         billed[shift_month(row["tran_date"], 0)].append(row["customer_id"])
-    trailing = {month: set().union(*(billed.get(shift_month(month, -back), ()) for back in range(12))) for month in billed}
+    trailing = {
+        month: set().union(*(billed.get(shift_month(month, -back), ()) for back in range(12))) for month in billed
+    }
     assert keyed(estimates.billed_customers(invoices), "month", "invoice_count month_customers ttm_customers") == {
-        month: (len(customers), about(len(set(customers))), about(len(trailing[month]))) for month, customers in billed.items()
+        month: (len(customers), about(len(set(customers))), about(len(trailing[month])))
+        for month, customers in billed.items()
     }
 
 

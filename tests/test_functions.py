@@ -18,7 +18,14 @@ def applied(spark, reader, texts) -> dict:
 
 
 def test_money_rounds_halves_away_from_zero_and_rejects_all_that_is_not_a_plain_number(spark):
-    readable = {" 4200 ": "4200", "1.5e4": "15000", "0.005": "0.01", "-0.005": "-0.01", "+.5": "0.5", "9" * 16: "9" * 16}
+    readable = {
+        " 4200 ": "4200",
+        "1.5e4": "15000",
+        "0.005": "0.01",
+        "-0.005": "-0.01",
+        "+.5": "0.5",
+        "9" * 16: "9" * 16,
+    }
     unreadable = [None, "", "12,500", "(350)", "NaN", "1d", "$9", "5\n", "1e16", "9" * 16 + ".995", "1e-999999999"]
     expected = {value: Decimal(number) for value, number in readable.items()} | dict.fromkeys(unreadable)
     assert applied(spark, text.parse_money, expected) == expected
@@ -45,7 +52,9 @@ def test_times_default_to_utc_in_any_session_zone(spark, zone):
     }
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert applied(spark, text.parse_timestamp, expected) == expected
-        assert one(spark.range(1).select(dates.utc_date(dates.instant(day("2026-01"))).alias("day"))) == {"day": day("2026-01")}
+        assert one(
+            spark.range(1).select(dates.utc_date(dates.instant(day("2026-01"))).alias("day"))
+        ) == {"day": day("2026-01")}
 
 
 def test_flags(spark):
@@ -78,20 +87,33 @@ def test_instants_respect_a_given_zone():
     assert dates.epoch_micros(datetime(1970, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))) == 0
 
 
-@pytest.mark.parametrize("holidays", [(), (day("2026-04-30"), day("2026-05-01"), day("2026-05-02"), day("2026-05-04"), day("2026-04-22"))])
+@pytest.mark.parametrize(
+    "holidays", [(), (day("2026-04-30"), day("2026-05-01"), day("2026-05-02"), day("2026-05-04"), day("2026-04-22"))]
+)
 def test_business_days_equal_stepping_through_the_calendar(spark, holidays):
     calendar = [date(2026, 3, 1) + timedelta(days=n) for n in range(120)]
     open_days = [each for each in calendar if each.weekday() < 5 and each not in holidays]
-    cases = spark.createDataFrame([(start, n) for start in calendar[50:70] for n in range(-12, 13)], "start date, n int")
+    cases = spark.createDataFrame(
+        [(start, n) for start in calendar[50:70] for n in range(-12, 13)], "start date, n int"
+    )
     for row in records(cases.withColumn("end", dates.add_business_days("start", F.col("n"), holidays))):
         position = sum(each <= row["start"] for each in open_days) - 1
         assert row["end"] == open_days[position + row["n"]]
 
 
 def test_a_gap_must_exceed_both_limits_strictly(spark):
-    cases = {("5000", "1"): False, ("5000.01", "1"): True, ("7000.07", "70000.70"): False, ("-7000.08", "-70000.70"): True}
-    frame = spark.createDataFrame([tuple(map(Decimal, case)) for case in cases], "gap decimal(38,2), base decimal(38,2)")
-    assert [row["over"] for row in records(frame.withColumn("over", exceeds("gap", "base", MATERIAL)))] == list(cases.values())
+    cases = {
+        ("5000", "1"): False,
+        ("5000.01", "1"): True,
+        ("7000.07", "70000.70"): False,
+        ("-7000.08", "-70000.70"): True,
+    }
+    frame = spark.createDataFrame(
+        [tuple(map(Decimal, case)) for case in cases], "gap decimal(38,2), base decimal(38,2)"
+    )
+    assert [
+        row["over"] for row in records(frame.withColumn("over", exceeds("gap", "base", MATERIAL)))
+    ] == list(cases.values())
 
 
 def test_totals_stay_exact_beyond_64_bits(spark):
@@ -100,5 +122,7 @@ def test_totals_stay_exact_beyond_64_bits(spark):
 
 
 def test_a_smaller_loss_is_a_rise(spark):
-    changes = spark.range(1).select(relative_change("-50", "-100").alias("loss"), relative_change("5", "0").alias("from_zero"))
+    changes = spark.range(1).select(
+        relative_change("-50", "-100").alias("loss"), relative_change("5", "0").alias("from_zero")
+    )
     assert one(changes) == {"loss": 0.5, "from_zero": None}

@@ -4,11 +4,15 @@ from tests.support import keyed
 
 
 def links(spark, parents: dict):
-    return spark.createDataFrame([("unit", *link) for link in parents.items()], "dimension string, node_id long, parent_id long")
+    return spark.createDataFrame(
+        [("unit", *link) for link in parents.items()], "dimension string, node_id long, parent_id long"
+    )
 
 
 def test_depth_has_no_limit(spark):
-    placed = keyed(positions(ancestry(links(spark, {node: node - 1 for node in range(300)}))), "node_id", "root_id depth path")
+    placed = keyed(
+        positions(ancestry(links(spark, {node: node - 1 for node in range(300)}))), "node_id", "root_id depth path"
+    )
     assert placed == {node: (0, node, "/".join(map(str, range(node + 1)))) for node in range(300)}
 
 
@@ -24,5 +28,7 @@ def test_members_of_a_loop_count_once_in_each_others_totals(spark, company):
     for unit_id, parent_id in {1001: 1002, 1002: 1001, 1003: 1002}.items():
         company.add("org_units", unit_id=unit_id, kind="subsidiary", unit_name="Entity", parent_id=parent_id)
         company.post("2026-04", "1100", "4000", 10 ** (unit_id - 1001), subsidiary_id=unit_id)
-    totals = keyed(ledger.subsidiary_consolidation(spark, company.save()), "subsidiary_id", "reporting_entities revenue")
+    totals = keyed(
+        ledger.subsidiary_consolidation(spark, company.save()), "subsidiary_id", "reporting_entities revenue"
+    )
     assert totals == {1001: (3, 111), 1002: (3, 111), 1003: (1, 100)}

@@ -17,7 +17,9 @@ amounts = st.decimals(0, 10**12, places=2)
 
 
 @few_large_examples
-@given(st.lists(st.tuples(months, accounts, accounts, amounts, st.sampled_from(ACCOUNT_NAMES)), min_size=40, max_size=80))
+@given(
+    st.lists(st.tuples(months, accounts, accounts, amounts, st.sampled_from(ACCOUNT_NAMES)), min_size=40, max_size=80)
+)
 def test_balanced_entries_give_balanced_statements(spark, tmp_path_factory, entries):
     company = Company(tmp_path_factory.mktemp("books"))
     for month, debit, credit, amount, name in entries:
@@ -25,7 +27,9 @@ def test_balanced_entries_give_balanced_statements(spark, tmp_path_factory, entr
         company.post(month, debit, credit, amount)
     data_dir = company.save()
     assert {row["unexplained"] for row in records(ledger.balance_check(spark, data_dir))} == {0}
-    assert {row["net_change"] - row["unmapped"] - row["cash_movement"] for row in records(ledger.cash_flow(spark, data_dir))} == {0}
+    assert {
+        row["net_change"] - row["unmapped"] - row["cash_movement"] for row in records(ledger.cash_flow(spark, data_dir))
+    } == {0}
 
 
 @few_large_examples

@@ -13,7 +13,12 @@ from tests.support import Stop, keyed, losing_a_row_of, one, pick, stopping_afte
 
 
 def item(transaction_id, modified="2026-04-01", **fields) -> dict:
-    return {"transaction_id": str(transaction_id), "tran_type": "Journal", "tran_date": "2026-04-01", "modified_at": modified} | fields
+    return {
+        "transaction_id": str(transaction_id),
+        "tran_type": "Journal",
+        "tran_date": "2026-04-01",
+        "modified_at": modified,
+    } | fields
 
 
 def test_erp_items_are_split_into_a_table_and_a_quarantine(spark, company, output):
@@ -66,14 +71,26 @@ FAR_ID = 5_000_000
 def edits(spark, company):
     for transaction_id in (1, 2, 3, FAR_ID):
         company.header("CustInvc", "2026-04-01", transaction_id=transaction_id, customer_id=7)
-    incoming = [item(1, "2026-04-02"), item(2, "2026-04-01"), item(3, "2026-03-01"), item(4), item(FAR_ID, "2026-04-02")]
+    incoming = [
+        item(1, "2026-04-02"),
+        item(2, "2026-04-01"),
+        item(3, "2026-03-01"),
+        item(4),
+        item(FAR_ID, "2026-04-02"),
+    ]
     company.page("transaction", {"items": incoming})
     return company
 
 
 def test_only_strictly_newer_edits_win_and_they_win_whole(spark, edits, output):
     merged = keyed(upserts.transaction_upsert(spark, edits.save(), output), "transaction_id", "customer_id action")
-    assert merged == {1: (None, "updated"), 2: (7, "kept"), 3: (7, "kept"), 4: (None, "inserted"), FAR_ID: (None, "updated")}
+    assert merged == {
+        1: (None, "updated"),
+        2: (7, "kept"),
+        3: (7, "kept"),
+        4: (None, "inserted"),
+        FAR_ID: (None, "updated"),
+    }
     again = keyed(upserts.transaction_upsert(spark, edits.save(), output), "transaction_id", "customer_id action")
     assert again == {key: (customer_id, "kept") for key, (customer_id, _) in merged.items()}
 
@@ -105,7 +122,10 @@ def test_fetched_deals_replace_older_pulls_and_unusable_records_are_set_aside(sp
     company.records("deals", "2026-05-02", {"01": {"amount": "11"}, "2": {"amount": "22"}, "3": {}, "4": None, "x": {}})
     merged = keyed(upserts.deal_upsert(spark, company.save(), output), "deal_id", "amount action")
     assert merged == {1: (11, "replaced"), 2: (20, "kept"), 3: (0, "inserted")}
-    assert values(OutputFolder(spark, output).read("quarantine"), "reason") == [("id_not_a_number",), ("no_properties",)]
+    assert values(OutputFolder(spark, output).read("quarantine"), "reason") == [
+        ("id_not_a_number",),
+        ("no_properties",),
+    ]
 
 
 def post_late(company, month, entered, amount) -> int:

@@ -14,7 +14,9 @@ from tests.support import keyed, one, values
 
 def area_under_curve(outcomes: list[tuple[bool, float]]) -> float:
     negatives = sorted(score for label, score in outcomes if not label)
-    beaten = [(bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for label, score in outcomes if label]
+    beaten = [
+        (bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for label, score in outcomes if label
+    ]
     return mean(beaten) / len(negatives)
 
 
@@ -61,7 +63,11 @@ def test_later_transactions_change_the_outcome_but_not_the_churn_probability(spa
             company.invoice(f"C{customer}", str(shift_month(day("2025-01"), age)), 100 * (customer + 1))
 
     def january():
-        return keyed(churn_risk_model(spark, company.save()).where("month = '2026-01-01'"), "customer_id", "churned churn_probability")
+        return keyed(
+            churn_risk_model(spark, company.save()).where("month = '2026-01-01'"),
+            "customer_id",
+            "churned churn_probability",
+        )
 
     before, stays = january(), company.customer("C19")
     company.invoice("C19", "2026-02", 5)

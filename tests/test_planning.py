@@ -29,7 +29,9 @@ def test_due_rules_and_ratings_for_april(spark, company):
 
 def test_holidays_move_due_dates_and_amber_reaches_over_them(spark, company):
     company.task(1, "BD +1", "Not Started")
-    rated = planning.close_task_status(spark, company.save(), as_of=day("2026-04-30"), policy=Policy(holidays=(day("2026-05-01"),)))
+    rated = planning.close_task_status(
+        spark, company.save(), as_of=day("2026-04-30"), policy=Policy(holidays=(day("2026-05-01"),))
+    )
     assert pick(one(rated), "due_date rag") == (day("2026-05-04"), "Amber")
 
 
@@ -66,6 +68,12 @@ def test_fitted_growth_recovers_a_compound_rate_across_a_gap(spark, company):
 
 
 def test_top_movers_rank_by_size_of_change_and_break_ties_by_id(spark, company):
-    for deal_id, (owner, closed, amount) in enumerate([("9", "04", 5), ("10", "03", 5), ("2", "04", 7), ("3", "04", 1)]):
+    for deal_id, (owner, closed, amount) in enumerate(
+        [("9", "04", 5), ("10", "03", 5), ("2", "04", 7), ("3", "04", 1)]
+    ):
         company.deal(deal_id, owner_id=owner, closed_at=f"2026-{closed}-15", amount=str(amount), is_won="true")
-    assert values(planning.flash_top_movers(spark, company.save()), "place entity change") == [(1, "2", 7), (2, "10", -5), (3, "9", 5)]
+    assert values(planning.flash_top_movers(spark, company.save()), "place entity change") == [
+        (1, "2", 7),
+        (2, "10", -5),
+        (3, "9", 5),
+    ]

@@ -12,7 +12,7 @@ from tallymill.plans.discovery import record_lookup
 from tallymill.settings import Threshold
 from tallymill.sinks.outputs import OutputFolder
 from tests.company import day
-from tests.support import keyed, losing_a_row_of, one, pick, records, session_settings, values
+from tests.support import keyed, losing_a_row_of, one, pick, records, session_settings
 
 
 def test_statements_are_published_in_statement_order_with_unmapped_accounts_for_review(spark, company, output, caplog):
@@ -24,8 +24,12 @@ def test_statements_are_published_in_statement_order_with_unmapped_accounts_for_
     report, january, february = OutputFolder(spark, output).current(), day("2026-01"), day("2026-02")
     lines = [pick(row, "line_item month amount") for row in records(report.read("income_statement"))]
     assert lines[:10] == [
-        ("Professional Services", january, 30), ("Professional Services", february, 0), ("Professional Services", None, 30),
-        ("Subscription Revenue", january, 100), ("Subscription Revenue", february, 0), ("Subscription Revenue", None, 100),
+        ("Professional Services", january, 30),
+        ("Professional Services", february, 0),
+        ("Professional Services", None, 30),
+        ("Subscription Revenue", january, 100),
+        ("Subscription Revenue", february, 0),
+        ("Subscription Revenue", None, 100),
         (None, january, 130), (None, february, 0), (None, None, 130),
         ("Hosting & Infrastructure", january, 30),
     ]
@@ -71,7 +75,10 @@ def test_dictionaries_have_every_dataset_even_where_a_system_has_no_entries(spar
     discovery.erp_discovery_job(spark, data_dir, str(tmp_path / "erp"))
     discovery.crm_discovery_job(spark, data_dir, str(tmp_path / "crm"))
     erp, crm = (OutputFolder(spark, tmp_path / name).current() for name in ("erp", "crm"))
-    assert [pick(row, "account_number general_rate") for row in records(erp.read("account"))] == [("1", None), ("2", "Current")]
+    assert [pick(row, "account_number general_rate") for row in records(erp.read("account"))] == [
+        ("1", None),
+        ("2", "Current"),
+    ]
     assert erp.read("location").isEmpty() and crm.read("company_properties").isEmpty()
     assert pick(one(crm.read("owners")), "owner_id email first_name last_name") == ("7", "", "", "Bose")
     assert keyed(crm.read("record_counts"), "dataset", "entry_count") == {"deals": 0, "contacts": 0, "companies": 0}
@@ -81,15 +88,22 @@ def test_any_record_type_can_be_looked_up_by_a_table_of_ids(spark, company):
     known = company.account("4000", is_inactive="T")
     ids = spark.createDataFrame([(known,), (known,), (999,), (None,)], "account_id long")
     found = record_lookup(spark, company.save(), record_type="account", ids=ids)
-    assert keyed(found, "account_id", "found account_number is_inactive") == {known: (True, "4000", True), 999: (False, None, None)}
+    assert keyed(found, "account_id", "found account_number is_inactive") == {
+        known: (True, "4000", True),
+        999: (False, None, None),
+    }
 
 
 @pytest.fixture
 def bookings(spark, company) -> str:
-    for deal_id, (name, won, booked) in enumerate([("same", 100, 104), ("gap", 60000, 50000), ("crm", 5, None), ("erp", None, 6)]):
+    for deal_id, (name, won, booked) in enumerate(
+        [("same", 100, 104), ("gap", 60000, 50000), ("crm", 5, None), ("erp", None, 6)]
+    ):
         customer_id = company.customer(name)
         if won:
-            company.deal(deal_id, amount=str(won), is_won="true", closed_at="2026-04-30T23:00:00Z", customer_id=customer_id)
+            company.deal(
+                deal_id, amount=str(won), is_won="true", closed_at="2026-04-30T23:00:00Z", customer_id=customer_id
+            )
         if booked:
             company.document("SalesOrd", "2026-04", booked, "4000", customer_id=customer_id)
     company.post("2026-04", "1100", "4000", 12, company.invoice("same", "2026-04", 12))
@@ -124,10 +138,13 @@ def test_a_result_that_lost_a_row_fails_its_control_and_is_not_published(spark,
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_an_analysts_request_takes_parameters_and_any_format(spark, bookings, output, file_format):
     request = """WITH lines AS (SELECT * FROM transaction_lines WHERE is_mainline = 'F')
-        SELECT '{' || tran_type || '}' AS kind, sum(amount) AS total FROM erp_transactions JOIN lines USING (transaction_id)
+        SELECT '{' || tran_type || '}' AS kind, sum(amount) AS total
+        FROM erp_transactions JOIN lines USING (transaction_id)
         WHERE tran_type = :kind GROUP BY ALL;"""
     options = {"sql": request, "total_column": "total", "file_format": file_format}
-    assert records(erp_sql_pull_job(spark, bookings, output, parameters={"kind": "CustInvc"}, **options)) == [{"kind": "{CustInvc}", "total": 12}]
+    assert records(erp_sql_pull_job(spark, bookings, output, parameters={"kind": "CustInvc"}, **options)) == [
+        {"kind": "{CustInvc}", "total": 12}
+    ]
     nothing = erp_sql_pull_job(spark, bookings, output, parameters={"kind": "' OR ''='"}, **options)
     assert nothing.isEmpty() and nothing.columns == ["kind", "total"]
     assert list(Path(output).rglob(f"part-*.{file_format}"))
@@ -136,10 +153,14 @@ def test_an_analysts_request_takes_parameters_and_any_format(spark, bookings, ou
 def test_a_request_that_fans_out_fails_its_control_query(spark, bookings):
     fanned_out = "SELECT transaction_id FROM erp_transactions JOIN transaction_lines USING (transaction_id)"
     with pytest.raises(ControlError):
-        erp_sql_pull_job(spark, bookings, sql=fanned_out, control_sql="SELECT count(*) AS row_count FROM erp_transactions")
+        erp_sql_pull_job(
+            spark, bookings, sql=fanned_out, control_sql="SELECT count(*) AS row_count FROM erp_transactions"
+        )
 
 
-@pytest.mark.parametrize("command", ["DROP VIEW gl_accounts", "SET a = 1", "INSERT INTO gl_accounts SELECT * FROM gl_accounts"])
+@pytest.mark.parametrize(
+    "command", ["DROP VIEW gl_accounts", "SET a = 1", "INSERT INTO gl_accounts SELECT * FROM gl_accounts"]
+)
 def test_requests_cannot_change_anything(spark, company, command):
     with pytest.raises(ParseException):
         erp_sql_pull_job(spark, company.save(), sql=command)

@@ -19,10 +19,14 @@ def seven_deals(spark, company) -> str:
     company.owner("o2", None, "Bose")
     company.deal(1, amount="1000", stage_id="s1", owner_id="o1", probability="20", modified_at="2026-03-30")
     company.deal(2, amount="2000", stage_id="s2", owner_id="o1", probability="50", modified_at="2026-03-22")
-    company.deal(3, amount="3000", stage_id="s2", owner_id="o2", probability="80", modified_at="2026-03-02", pipeline_id="direct")
+    company.deal(
+        3, amount="3000", stage_id="s2", owner_id="o2", probability="80", modified_at="2026-03-02", pipeline_id="direct"
+    )
     company.deal(3, pulled="2026-01-01", amount="99999", stage_id="s1", owner_id="o1")
     company.deal(4, amount="n/a", stage_id="sX")
-    company.deal(5, amount="4000", owner_id="o1", created_at="2026-01-01 23:00:00", closed_at="2026-01-31 01:00:00", **WON)
+    company.deal(
+        5, amount="4000", owner_id="o1", created_at="2026-01-01 23:00:00", closed_at="2026-01-31 01:00:00", **WON
+    )
     company.deal(6, amount="6000", owner_id="o9", created_at="2026-01-01", closed_at="2026-01-22", **WON)
     company.deal(7, amount="500", stage_id="lost", owner_id="o2", is_closed="true", is_won="false")
     return company.save()
@@ -37,9 +41,22 @@ def test_the_sales_report(spark, seven_deals, output):
     def dataset(name, columns):
         return [pick(record, columns) for record in records(OutputFolder(spark, output).read(name))]
 
-    assert dataset("stage_funnel", "stage_label display_order deal_count weighted_amount") == [("S1", 0, 1, 100), ("S2", 1, 2, 3000), ("sX", 99, 1, 0)]
-    assert dataset("rep_scorecard", "owner_name open_amount won_count lost_count") == [("Ada Ames", 3000, 1, 0), ("Bose", 3000, 0, 1), ("Unassigned", 0, 1, 0)]
-    assert dataset("deal_aging", "deal_id days_idle median_days is_stale") == [(3, 30, 6, True), (2, 10, 6, False), (1, 2, 6, False), (4, 0, 6, False)]
+    assert dataset("stage_funnel", "stage_label display_order deal_count weighted_amount") == [
+        ("S1", 0, 1, 100),
+        ("S2", 1, 2, 3000),
+        ("sX", 99, 1, 0),
+    ]
+    assert dataset("rep_scorecard", "owner_name open_amount won_count lost_count") == [
+        ("Ada Ames", 3000, 1, 0),
+        ("Bose", 3000, 0, 1),
+        ("Unassigned", 0, 1, 0),
+    ]
+    assert dataset("deal_aging", "deal_id days_idle median_days is_stale") == [
+        (3, 30, 6, True),
+        (2, 10, 6, False),
+        (1, 2, 6, False),
+        (4, 0, 6, False),
+    ]
 
 
 def test_a_rerun_for_one_process_without_a_quota_replaces_the_report(spark, seven_deals, output):
@@ -71,7 +88,14 @@ def test_a_search_returns_each_match_once_and_ignores_older_pulls(spark, seven_d
 @pytest.fixture
 def histories(spark, company) -> str:
     company.sales_process("direct", a="10", b="50", c="90")
-    back_and_forth = [("a", "2026-04-01"), ("a", "2026-04-03"), ("b", "2026-04-05"), ("a", "2026-04-05"), (None, "2026-04-06"), ("b", "2026-04-15")]
+    back_and_forth = [
+        ("a", "2026-04-01"),
+        ("a", "2026-04-03"),
+        ("b", "2026-04-05"),
+        ("a", "2026-04-05"),
+        (None, "2026-04-06"),
+        ("b", "2026-04-15"),
+    ]
     company.deal(1, pipeline_id="direct", history=back_and_forth)
     company.deal(2, pipeline_id="direct", history=[("a", "2026-04-01"), ("c", "2026-04-02")])
     company.deal(3, pipeline_id="direct", history=[("b", "2026-05-04"), ("b", "2026-05-05")])
@@ -91,7 +115,10 @@ def test_repeats_form_one_stay_and_a_return_forms_another(spark, histories):
 
 def test_stage_flow_counts_deals_once_and_stays_each_time(spark, histories):
     assert keyed(sales.stage_conversion(spark, histories), "stage_id", "entered advanced") == {"a": (2, 1), "b": (3, 0)}
-    assert keyed(sales.stage_duration(spark, histories), "stage_id", "stay_count deal_count median_days") == {"a": (3, 2, 4), "b": (1, 1, 0)}
+    assert keyed(sales.stage_duration(spark, histories), "stage_id", "stay_count deal_count median_days") == {
+        "a": (3, 2, 4),
+        "b": (1, 1, 0),
+    }
 
 
 def test_deals_are_stale_against_their_own_stage(spark, histories):

@@ -45,19 +45,26 @@ def shuffled_rows(frame) -> int:
         if node.nodeName() == "Exchange":
             sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
         children = node.children()
-        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else map(
+            children.apply, range(children.size())
+        )
     return max(sizes)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, name):
-    assert not re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD", plan_of(QUERIES[name](spark, data_dir)))
+    assert not re.findall(
+        r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD",
+        plan_of(QUERIES[name](spark, data_dir)),
+    )
 
 
 def test_the_ledger_is_not_shuffled_to_find_its_headers(spark, data_dir):
     with session_settings(spark, AS_IF_LARGE):
         assert not matching.fits_broadcast(Books(spark, data_dir).table("erp_transactions").select("transaction_id"))
-        assert shuffled_rows(ledger.gl_actuals(spark, data_dir)) < Books(spark, data_dir).table("ledger_lines").count() / 10
+        assert shuffled_rows(
+            ledger.gl_actuals(spark, data_dir)
+        ) < Books(spark, data_dir).table("ledger_lines").count() / 10
 
 
 def test_a_month_reaches_the_scans_of_tables_that_have_no_date(spark, data_dir):
@@ -73,7 +80,13 @@ def test_scans_read_only_the_columns_in_use(spark, data_dir):
     def columns(table, frame):
         return set(re.findall(r"(\w+):", scan_of(table, plan_of(frame)).split("ReadSchema: ")[1]))
 
-    assert columns("crm_deals", sales.stage_funnel(spark, data_dir)) == {"deal_id", "pulled_at", "amount", "stage_id", "is_closed"}
+    assert columns("crm_deals", sales.stage_funnel(spark, data_dir)) == {
+        "deal_id",
+        "pulled_at",
+        "amount",
+        "stage_id",
+        "is_closed",
+    }
     assert columns("erp_transactions", ledger.income_statement(spark, data_dir)) == {"transaction_id"}
     assert columns("erp_customers", subscriptions.recurring_revenue(spark, data_dir)) == {"customer_id"}
 
@@ -87,7 +100,9 @@ def test_stage_histories_reuse_the_shuffle_that_finds_the_latest_pull(spark, dat
 
 
 def test_a_hot_key_is_reduced_to_one_row_per_task_before_any_shuffle(spark):
-    hot = spark.range(100_000, numPartitions=4).selectExpr("id DIV 100000 AS transaction_id", "id AS amount", "'F' AS is_mainline")
+    hot = spark.range(100_000, numPartitions=4).selectExpr(
+        "id DIV 100000 AS transaction_id", "id AS amount", "'F' AS is_mainline"
+    )
     assert shuffled_rows(latest_rows(hot, ["transaction_id"], ["amount"])) == 4
     assert shuffled_rows(document_totals(hot)) == 4
 
@@ -98,17 +113,23 @@ def test_bit_sets_agree_with_plain_sets_at_the_edges_of_words_and_of_the_id_rang
     held = [*asked[::2], 5, 2**40]
     rows, table = (spark.range(1).select(F.explode(F.lit(ids)).alias("key")) for ids in (asked, held))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert keyed(matching.with_presence(rows, table, "key", "found"), "key", "found") == {key: key in held for key in asked}
+        assert keyed(matching.with_presence(rows, table, "key", "found"), "key", "found") == {
+            key: key in held for key in asked
+        }
     assert one(matching.count_distinct_keys(rows.union(table), "key")) == {"distinct_keys": len({*asked, *held})}
 
 
 def test_row_numbers_are_spread_over_tasks_and_survive_losing_the_cached_ranges(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, NULL, pmod(hash(id), 50)) AS due")
     due = keyed(rows, "id", "due")
-    expected = {key: place for place, key in enumerate(sorted(due, key=lambda key: (due[key] is None, due[key], key)), 1)}
+    expected = {
+        key: place for place, key in enumerate(sorted(due, key=lambda key: (due[key] is None, due[key], key)), 1)
+    }
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings), numbered(rows, [F.asc_nulls_last("due"), F.asc("id")]) as result:
-        assert max(keyed(result.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count").values()) < 6_000
+        assert max(
+            keyed(result.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count").values()
+        ) < 6_000
         assert keyed(result, "id", "row_no") == expected
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached.id(), True)

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallymill.concurrency import together
-from tallymill.sinks.outputs import FILE_FORMATS, Dataset, OutputFolder
-from tallymill.sinks.scratch import materialize_all, new_folder, scratch_scope
+from tallymill.runtime.concurrency import together
+from tallymill.runtime.scratch import materialize_all, new_folder, scratch_scope
+from tallymill.sinks.outputs import Dataset, OutputFolder
+from tallymill.sources.formats import FILE_FORMATS
 from tests.company import at, day
 from tests.odd_company import TEXTS
 from tests.support import Stop, records, values
@@ -38,6 +39,21 @@ def test_publishing_leaves_other_datasets_and_foreign_files_alone(spark, output)
     assert Path(output, "notes.txt").read_text() == "not ours"
 
 
+def test_only_a_runs_own_superseded_files_are_retired(spark, output):
+    with OutputFolder(spark, output).publish() as earlier_run:
+        earlier_run.write(table=Dataset(spark.range(2), partition_by="id"))
+    folder, editions = OutputFolder(spark, output), []
+    for ids in ([0, 1], [0], [0], [0]):
+        with folder.publish() as edition:
+            edition.write(table=Dataset(spark.range(len(ids)), partition_by="id", replacing=ids))
+        folder.retire_own(keep=2)
+        editions.append(edition)
+    present = [[Path(path).exists() for path in edition.paths("table")] for edition in (earlier_run, *editions)]
+    assert present == [[True, True], [False, True], [False, True], [True, True], [True, True]]
+    assert not Path(output, editions[1].folder).exists()
+    assert values(folder.read("table"), "id") == [(0,), (1,)]
+
+
 def test_the_slower_of_two_writers_fails(spark, output):
     folder = OutputFolder(spark, output)
     with pytest.raises(FileExistsError), folder.publish(writer="slow"):
@@ -51,15 +67,35 @@ def test_replaced_partitions_may_end_up_empty(spark, output):
     with folder.publish() as edition:
         edition.write(table=Dataset(spark.range(3).selectExpr("id", "'old' AS age"), partition_by="id"))
     with folder.publish() as edition:
-        edition.write(table=Dataset(spark.range(1).selectExpr("id", "'new' AS age"), partition_by="id", replacing=[0, 1]))
+        edition.write(
+            table=Dataset(spark.range(1).selectExpr("id", "'new' AS age"), partition_by="id", replacing=[0, 1])
+        )
     assert values(folder.read("table"), "id age") == [(0, "new"), (2, "old")]
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_reads_back_exactly(spark, output, file_format):
-    texts = [*TEXTS, "\n", "\r", "ends in\r\n", "\ttab", "\\N", '\\"', "nul\0inside", "\0", "\u2028", "\ufeffmarked", "x" * 100_000]
-    rows = [(text, n, Decimal("-0.01"), 0.1 + 0.2, at("1500-03-01 01:02:03.000004"), day("2026-04"), n % 2 == 0) for n, text in enumerate(texts)]
-    frame = spark.createDataFrame([*rows, (None, -1, *[None] * 5)], "t string, n int, m decimal(18,2), d double, at timestamp, on date, b boolean")
+    texts = [
+        *TEXTS,
+        "\n",
+        "\r",
+        "ends in\r\n",
+        "\ttab",
+        "\\N",
+        '\\"',
+        "nul\0inside",
+        "\0",
+        "\u2028",
+        "\ufeffmarked",
+        "x" * 100_000,
+    ]
+    rows = [
+        (text, n, Decimal("-0.01"), 0.1 + 0.2, at("1500-03-01 01:02:03.000004"), day("2026-04"), n % 2 == 0)
+        for n, text in enumerate(texts)
+    ]
+    frame = spark.createDataFrame(
+        [*rows, (None, -1, *[None] * 5)], "t string, n int, m decimal(18,2), d double, at timestamp, on date, b boolean"
+    )
     with OutputFolder(spark, output).publish() as edition:
         edition.write(rows=Dataset(frame, file_format))
     assert records(edition.read("rows").orderBy("n")) == records(frame.orderBy("n"))

@@ -23,7 +23,9 @@ def test_the_three_statements_of_one_month_agree(spark, one_month):
     income = one(ledger.income_statement(spark, one_month))
     assert pick(income, "revenue gross_margin gross_margin_pct ebit ebt net_income") == (1000, 700, 0.7, 400, 410, 320)
     assert pick(one(ledger.ebitda(spark, one_month)), "depreciation net_interest tax ebitda") == (100, -10, 90, 500)
-    assert pick(one(ledger.balance_check(spark, one_month)), "assets liabilities equity is_balanced") == (5710, 390, 5320, True)
+    assert pick(
+        one(ledger.balance_check(spark, one_month)), "assets liabilities equity is_balanced"
+    ) == (5710, 390, 5320, True)
     cash = one(ledger.cash_flow(spark, one_month))
     assert pick(cash, "operating investing financing net_change cash_movement") == (-190, -1200, 5000, 3610, 3610)
 
@@ -48,7 +50,10 @@ def test_an_override_beats_the_first_range_which_beats_later_ones(spark, company
         ranges=(AccountRange(4000, 4010, "Revenue", "Core"), *STANDARD_RANGES),
         overrides=(AccountOverride("4010", "Cost of Revenue", "Rebates"),),
     )
-    ids = {company.account(number): line for number, line in {"4010": "Rebates", "4010-01": "Core", "4011": "Subscription Revenue"}.items()}
+    ids = {
+        company.account(number): line
+        for number, line in {"4010": "Rebates", "4010-01": "Core", "4011": "Subscription Revenue"}.items()
+    }
     assert keyed(ledger.classify_accounts(spark, company.save(), policy=policy), "account_id", "line_item") == ids
 
 
@@ -97,7 +102,10 @@ def test_the_books_lock_at_the_end_of_the_third_business_day(spark, company):
     entry("2026-03-31", "2026-04-03 23:59")
     late, shifted = entry("2026-03-31", "2026-04-04"), entry("2026-02-28", "2026-03-01")
     data_dir = company.save()
-    assert keyed(ledger.cutoff_review(spark, data_dir), "transaction_id", "finding") == {late: "backdated", shifted: "shifted"}
+    assert keyed(ledger.cutoff_review(spark, data_dir), "transaction_id", "finding") == {
+        late: "backdated",
+        shifted: "shifted",
+    }
     with_holiday = ledger.cutoff_review(spark, data_dir, policy=Policy(holidays=(day("2026-04-03"),)))
     assert keyed(with_holiday, "transaction_id", "finding") == {shifted: "shifted"}
 
@@ -113,4 +121,7 @@ def test_audit_lists_name_the_transactions_that_do_not_tie(spark, company):
         deferred: (60, "amount_differs"),
         unposted: (70, "not_posted"),
     }
-    assert keyed(ledger.unbalanced_transactions(spark, data_dir), "transaction_id", "has_header") == {deferred: True, 987654: False}
+    assert keyed(ledger.unbalanced_transactions(spark, data_dir), "transaction_id", "has_header") == {
+        deferred: True,
+        987654: False,
+    }

@@ -20,7 +20,9 @@ def bill_monthly(company, months: str, **revenue_by_customer) -> None:
 
 @pytest.fixture
 def one_quarter(spark, company) -> str:
-    bill_monthly(company, "2026-01 2026-02 2026-03", A=(100, 150, 150), B=(200, 130, None), C=(40, None, 60), D=(None, 80, 100))
+    bill_monthly(
+        company, "2026-01 2026-02 2026-03", A=(100, 150, 150), B=(200, 130, None), C=(40, None, 60), D=(None, 80, 100)
+    )
     company.bill("Sales", "2026-02", 1000)
     company.bill("Marketing", "2026-02", 777)
     return company.save()
@@ -38,7 +40,9 @@ def test_waterfall_of_one_quarter(spark, one_quarter):
 def test_headline_metrics_of_one_quarter(spark, one_quarter):
     summary = one(saas_metrics_job(spark, one_quarter, period="2026-Q1"))
     assert pick(summary, "ending_arr mrr spend") == (3720, 310, 1000)
-    assert pick(summary, "grr nrr magic_number ltv payback_months") == approx((0.294118, 0.5, 3.719, 1.604167, 4.608295), abs=1e-6)
+    assert pick(summary, "grr nrr magic_number ltv payback_months") == approx(
+        (0.294118, 0.5, 3.719, 1.604167, 4.608295), abs=1e-6
+    )
 
 
 def test_a_single_month_retains_everything(spark, one_quarter):
@@ -46,7 +50,11 @@ def test_a_single_month_retains_everything(spark, one_quarter):
 
 
 def test_the_bridge_tells_returning_customers_from_new_ones(spark, one_quarter):
-    bridge = keyed(subscriptions.arr_bridge(spark, one_quarter, month="2026-05"), "month", "new_arr reactivated_arr churned_arr ending_arr")
+    bridge = keyed(
+        subscriptions.arr_bridge(spark, one_quarter, month="2026-05"),
+        "month",
+        "new_arr reactivated_arr churned_arr ending_arr",
+    )
     assert bridge[day("2026-03")] == (0, 720, 1560, 3720)
     assert bridge[day("2026-04")] == (0, 0, 3720, 0)
     assert bridge[day("2026-05")] == (0, 0, 0, 0)
@@ -55,13 +63,18 @@ def test_the_bridge_tells_returning_customers_from_new_ones(spark, one_quarter):
 def test_a_month_without_any_billing_is_skipped_by_movements_but_not_by_the_bridge(spark, company):
     bill_monthly(company, "2026-01 2026-03", A=(10, 10))
     data_dir = company.save()
-    assert keyed(subscriptions.arr_movements(spark, data_dir), "month", "movement") == {day("2026-01"): "new", day("2026-03"): "flat"}
+    assert keyed(subscriptions.arr_movements(spark, data_dir), "month", "movement") == {
+        day("2026-01"): "new",
+        day("2026-03"): "flat",
+    }
     assert keyed(subscriptions.arr_bridge(spark, data_dir), "month", "churned_arr")[day("2026-02")] == 120
 
 
 def test_negative_revenue_is_unclassified_and_the_waterfall_still_balances(spark, company):
     bill_monthly(company, "2026-01 2026-02 2026-03", A=(10, -5, 10))
-    waterfall = keyed(subscriptions.arr_waterfall(spark, company.save()), "month", "beginning_arr unclassified_arr ending_arr")
+    waterfall = keyed(
+        subscriptions.arr_waterfall(spark, company.save()), "month", "beginning_arr unclassified_arr ending_arr"
+    )
     assert (waterfall[day("2026-02")], waterfall[day("2026-03")]) == ((120, -180, -60), (-60, 180, 120))
 
 
@@ -83,7 +96,9 @@ def test_the_policy_decides_what_recurs_and_who_sells(spark, company):
     company.invoice("A", "2026-04", 30, number="4100")
     company.bill("Presales", "2026-04", -7)
     company.bill("Marketing", "2026-04", 50)
-    data_dir, wider = company.save(), Policy(recurring_codes=(4000, 4199), sales_department_names=("sales", "marketing"))
+    data_dir, wider = company.save(), Policy(
+        recurring_codes=(4000, 4199), sales_department_names=("sales", "marketing")
+    )
     assert one(subscriptions.recurring_revenue(spark, data_dir))["arr"] == 1200
     assert one(subscriptions.recurring_revenue(spark, data_dir, policy=wider))["arr"] == 1560
     assert pick(one(subscriptions.sm_spend(spark, data_dir)), "net_amount spend") == (-7, 7)
@@ -98,11 +113,15 @@ def test_unit_economics_from_real_opening_arr_margin_and_customers(spark, compan
     company.post("2026-02", "5110", "2000", 100)
     quarter = one(subscriptions.unit_economics(spark, company.save(), periods=["2026-Q1"]))
     assert pick(quarter, "beginning_arr ending_arr new_customers active_customers") == (3000, 3600, 1, 3)
-    assert pick(quarter, "grr nrr gross_margin_pct magic_number ltv cac payback_months") == approx((0.6, 0.8, 0.8, 1.2, 3600, 600, 7.5))
+    assert pick(quarter, "grr nrr gross_margin_pct magic_number ltv cac payback_months") == approx(
+        (0.6, 0.8, 0.8, 1.2, 3600, 600, 7.5)
+    )
 
 
 def test_a_rating_boundary_belongs_to_the_better_band_except_the_last(spark):
-    figures = spark.createDataFrame([(0.49, 0.9), (0.5, 1.0), (0.75, 3.0), (1.0, 5.0), (1.01, None)], ["magic_number", "ltv_cac"])
+    figures = spark.createDataFrame(
+        [(0.49, 0.9), (0.5, 1.0), (0.75, 3.0), (1.0, 5.0), (1.01, None)], ["magic_number", "ltv_cac"]
+    )
     assert keyed(efficiency_bands(figures, []), "magic_number", "magic_band ltv_cac_band") == {
         0.49: ("inefficient", "losing money"),
         0.5: ("acceptable", "needs improvement"),
