@@ -7,13 +7,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tallymill.catalog import entry_points
+from tallymill.periods import shift_month
 from tallymill.policy import AccountOverride, Policy
 from tallymill.runtime.session import build_session
 from tallymill.settings import BASE_CASE, Threshold
@@ -21,23 +22,32 @@ from tallymill.sinks.outputs import Dataset, OutputFolder
 from tallymill.sources.formats import FILE_FORMATS
 from tallymill.streaming.runner import Pace
 
+
+def _day(text: str) -> date:
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
+def _month(text: str) -> str:
+    return f"{shift_month(_day('today'), -1):%Y-%m}" if text == "last" else text
+
+
 # How the text of each option is read, and what it holds.
 _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
-    "as_of": (date.fromisoformat, "the reporting date, YYYY-MM-DD"),
+    "as_of": (_day, "the reporting date, YYYY-MM-DD or 'today'"),
     "assumptions": (
         lambda text: BASE_CASE._replace(**json.loads(text)),
         "JSON object of rates that differ from the base case",
     ),
     "budget": (str, "output folder of load_budget"),
     "control_sql": (str, "SQL that returns the expected row_count or control_total"),
-    "end": (str, "last month, YYYY-MM"),
+    "end": (_month, "final month, YYYY-MM or 'last'"),
     "file_format": (str, ", ".join(FILE_FORMATS)),
     "filter_groups": (json.loads, "JSON list of lists of SQL conditions"),
     "first_load_before": (datetime.fromisoformat, "ISO 8601 date or time"),
     "horizon": (int, "months ahead"),
     "ids": (str, "name of the extract that holds the ids"),
     "material": (lambda text: Threshold(*map(Decimal, text.split(","))), "AMOUNT,SHARE such as 5000,0.10"),
-    "month": (str, "the last closed month, YYYY-MM"),
+    "month": (_month, "the month to close or report through, YYYY-MM or 'last'"),
     "months": (int, "number of trailing months"),
     "overrides": (
         lambda text: [AccountOverride(**item) for item in json.loads(text)],
@@ -100,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     listing = commands.add_parser("datasets", help="List the current datasets of an output folder and where they lie.")
     listing.add_argument("--output", required=True)
+    listing.add_argument("--superseded", action="store_true", help="list the folders that are no longer in use instead")
     for name, function in sorted(entry_points().items()):
         _add_command(commands, name, function)
     return parser
@@ -132,7 +143,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     command = options.pop("command")
-    if command == "datasets":
-        _print_datasets(build_session(), options["output"])
-    else:
+    if command != "datasets":
         _run(build_session(), command, options)
+    elif options["superseded"]:
+        for path in OutputFolder(build_session(), options["output"]).superseded_paths():
+            print(path)
+    else:
+        _print_datasets(build_session(), options["output"])

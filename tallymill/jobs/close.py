@@ -14,19 +14,20 @@ from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.functions.dates import within
 from tallymill.functions.measures import MONEY, total
-from tallymill.operators import deals, forecast, ledger, variance
+from tallymill.operators import deals, executive, forecast, ledger, variance
 from tallymill.operators.controls import ControlError
-from tallymill.operators.series import stack
+from tallymill.operators.series import add_up, stack
 from tallymill.periods import Period
 from tallymill.plans.books import Books
 from tallymill.plans.planning import flash_from
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.concurrency import together
 from tallymill.runtime.scratch import materialize_all, new_folder, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, MATERIAL, QUOTA, Assumptions, Threshold
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
@@ -50,32 +51,34 @@ PHASES = {
 }
 
 
-def _controls(column: str | None) -> list[Column]:
-    return named(row_count="count(*)", control_total=total(f"abs({column})") if column else f"CAST(NULL AS {MONEY})")
+class Deliverable(NamedTuple):
+    """What is written, and the rows whose count and control total it must match."""
+
+    rows: DataFrame
+    source: DataFrame | None = None
+
+
+def _measured(phase: str, name: str, rows: DataFrame) -> DataFrame:
+    column = PHASES[phase].deliverables[name]
+    control_total = total(f"abs({column})") if column else f"CAST(NULL AS {MONEY})"
+    return rows.agg(
+        *named(deliverable=F.lit(name), phase=F.lit(phase), row_count="count(*)", control_total=control_total)
+    )
 
 
 def package_contents(package: Edition, phases: Sequence[str] = tuple(PHASES)) -> DataFrame:
     """Row count and control total of each deliverable that a package holds, measured on its files."""
-    return stack(
-        *(
-            package.read(name).agg(*named(deliverable=F.lit(name), phase=F.lit(phase)), *_controls(column))
-            for phase in phases
-            for name, column in PHASES[phase].deliverables.items()
-            if name in package.datasets
-        )
-    )
+    held = [(phase, name) for phase in phases for name in PHASES[phase].deliverables if name in package.datasets]
+    return stack(*(_measured(phase, name, package.read(name)) for phase, name in held))
 
 
-def _write_checked(package: Draft, phase: str, datasets: Mapping[str, DataFrame]) -> None:
-    """Write a phase's datasets. Sources are measured as they stream into the writer, so they are computed once."""
-    columns = PHASES[phase].deliverables
-    sources = {name: Observation() for name in columns}
-    observed = {name: datasets[name].observe(sources[name], *_controls(column)) for name, column in columns.items()}
-    package.write(**{**datasets, **observed})
-    for name, _, row_count, control_total in package_contents(package, [phase]).collect():
-        written = {"row_count": row_count, "control_total": control_total}
-        if written != sources[name].get:
-            raise ControlError(f"{name} does not tie to its source: wrote {written}, expected {sources[name].get}")
+def _write_checked(package: Draft, phase: str, outputs: Mapping[str, Deliverable]) -> None:
+    sources = stack(*(_measured(phase, name, outputs[name].source) for name in PHASES[phase].deliverables))
+    datasets = {name: output.rows for name, output in outputs.items()}
+    expected, _ = together(package.spark, sources.collect, lambda: package.write(**datasets))
+    written = package_contents(package, [phase]).collect()
+    if set(written) != set(expected):
+        raise ControlError(f"wrote {set(written) - set(expected)}, but the source has {set(expected) - set(written)}")
 
 
 @dataclass(frozen=True)
@@ -119,35 +122,40 @@ class MonthlyClose:
         }
         return {name: read() for name, read in readers.items() if any(name in PHASES[phase].inputs for phase in phases)}
 
-    def _datasets(self, phase: str, inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def _datasets(self, phase: str, inputs: Mapping[str, DataFrame]) -> dict[str, Deliverable]:
         build = {"close": self._close, "post-close": self._post_close, "reforecast": self._reforecast}[phase]
         return build(*(inputs[name] for name in PHASES[phase].inputs))
 
     def _this_month(self, rows: DataFrame) -> DataFrame:
         return rows.where(within("month", [self.month]))
 
-    def _close(self, activity: DataFrame, checklist: DataFrame) -> dict[str, DataFrame]:
-        by_due_date = (F.asc_nulls_last("due_date"), "task_id")
+    def _close(self, activity: DataFrame, checklist: DataFrame) -> dict[str, Deliverable]:
+        balances = ledger.trial_balance(self._this_month(activity))
+        blockers_first, by_due_date = F.expr("status <=> 'blocked'").desc(), (F.asc_nulls_last("due_date"), "task_id")
         return {
-            "trial_balance": ledger.trial_balance(self._this_month(activity)).orderBy(*ledger.ACCOUNT_LABELS),
-            "checklist": checklist.orderBy("subsidiary_id", *by_due_date),
-            "open_items": checklist.where("is_open").orderBy(F.expr("status <=> 'blocked'").desc(), *by_due_date),
+            "trial_balance": Deliverable(balances.orderBy(*ledger.ACCOUNT_LABELS), source=balances),
+            "checklist": Deliverable(checklist.orderBy("subsidiary_id", *by_due_date), source=checklist),
+            "open_items": Deliverable(checklist.where("is_open").orderBy(blockers_first, *by_due_date)),
         }
 
-    def _post_close(self, activity: DataFrame, budget: DataFrame) -> dict[str, DataFrame]:
+    def _post_close(self, activity: DataFrame, budget: DataFrame) -> dict[str, Deliverable]:
         balances = ledger.trial_balance(self._this_month(activity))
         compared = variance.budget_vs_actual(balances, self._this_month(budget), self.material)
+        every_metric = self.books.spark.range(sum(map(len, executive.FLASH_METRICS.values())), numPartitions=1)
         return {
-            "bva": compared.orderBy("account_number"),
-            "flash": flash_from(self.books, activity, self.month.label, self.quota),
+            "bva": Deliverable(compared.orderBy("account_number"), source=compared),
+            "flash": Deliverable(flash_from(self.books, activity, self.month.label, self.quota), source=every_metric),
         }
 
-    def _reforecast(self, activity: DataFrame, budget: DataFrame, open_deals: DataFrame) -> dict[str, DataFrame]:
+    def _reforecast(self, activity: DataFrame, budget: DataFrame, open_deals: DataFrame) -> dict[str, Deliverable]:
         books = self.books
-        full_year = forecast.reforecast(activity, open_deals, budget, self.month.start, self.assumptions, books.policy)
+        planned = forecast.planned_income(budget, books.policy).where(F.year("month") == self.month.start.year)
+        full_year = forecast.reforecast(activity, open_deals, planned, self.month.start, self.assumptions)
+        every_month = add_up(["month"], forecast.months_of(books.spark, self.month.start.year), planned)
+        snapshot = deals.deal_aging(open_deals, books.stages(), books.owners(), self.as_of)
         return {
-            "deal_snapshot": deals.deal_aging(open_deals, books.stages(), books.owners(), self.as_of),
-            "reforecast": full_year.orderBy("month"),
+            "deal_snapshot": Deliverable(snapshot, source=open_deals),
+            "reforecast": Deliverable(full_year.orderBy("month"), source=every_month),
         }
 
 

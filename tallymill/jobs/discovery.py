@@ -11,7 +11,7 @@ from tallymill.operators.series import add_up, stack
 from tallymill.plans.books import Books
 from tallymill.sinks.outputs import OutputFolder
 from tallymill.sources import crm_catalog
-from tallymill.sources.pages import CRM_OBJECTS, crm_records
+from tallymill.sources.pages import CRM_OBJECTS, record_ids
 
 PROPERTY_DICTIONARIES = {
     "deal_properties": "deals",
@@ -59,7 +59,7 @@ def erp_discovery_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 def _crm_record_counts(books: Books) -> DataFrame:
     """Distinct records per object type: deals from their extract, the others from the readable pages."""
-    paged = crm_records(books.pages("contacts", "companies")).where("problem IS NULL").select("object_type", "id")
+    paged = record_ids(books.pages("contacts", "companies"))
     deals = books.table("crm_deals").selectExpr("'deals' AS object_type", "string(deal_id) AS id")
     every_type = books.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(CRM_OBJECTS))).alias("dataset"))
     records = paged.union(deals).distinct().selectExpr("object_type AS dataset", "1 AS entry_count")

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.columns import named, quoted
-from tallymill.functions.measures import total
-from tallymill.operators.controls import ControlError
-from tallymill.runtime.concurrency import together
+from tallymill.functions.columns import quoted
+from tallymill.operators.controls import control_figures, require_tie
 from tallymill.sinks.outputs import Dataset, OutputFolder
 from tallymill.sources.extracts import erp_sql
 
@@ -60,25 +58,19 @@ def erp_sql_pull_job(
 ) -> DataFrame:
     """Answer a read-only SQL request over the ERP tables, check the answer and publish it.
 
-    ``parameters`` fill ``:name`` markers. Before publishing, the files are read back: their row count and
-    the sum of ``total_column`` must equal those of the query's result. ``control_sql`` checks the request
-    itself, by computing ``row_count``, ``control_total`` or both from the source in another way. Without
-    ``sql`` the job answers the standing request, billing per active customer.
+    ``parameters`` fill ``:name`` markers. Before publishing, the files are read back, and their row count and
+    the sum of ``total_column`` must equal what the source gives. By default the request itself is asked for
+    these. ``control_sql`` is the stronger check: it computes ``row_count``, ``control_total`` or both in another
+    way, and so also catches a wrong request. Without ``sql`` the job answers the standing request, billing per
+    active customer.
     """
     if sql is None:
         sql, control_sql, total_column = BILLING_PER_CUSTOMER, BILLING_CONTROL, "invoiced_amount"
         parameters = {"tran_type": "CustInvc", **(parameters or {})}
-    figures = named(row_count="count(*)", control_total=total(quoted(total_column) if total_column else "0"))
-    computed = Observation()
-    answer = Dataset(erp_sql(spark, data_dir, sql, parameters).observe(computed, *figures), file_format)
-
-    def control() -> dict:
-        return erp_sql(spark, data_dir, control_sql, parameters).first().asDict() if control_sql else {}
-
+    amount = quoted(total_column) if total_column else None
+    answer = erp_sql(spark, data_dir, sql, parameters)
+    expected = erp_sql(spark, data_dir, control_sql, parameters) if control_sql else control_figures(answer, amount)
     with OutputFolder(spark, output).publish(sql=sql, parameters=parameters) as pull:
-        _, controlled = together(spark, lambda: pull.write(answer=answer), control)
-        written = pull.read("answer").agg(*figures).first().asDict()
-        for expected in (computed.get, controlled):
-            if not expected.items() <= written.items():
-                raise ControlError(f"the answer does not tie to its source: wrote {written}, expected {expected}")
+        pull.write(answer=Dataset(answer, file_format), source_totals=expected)
+        require_tie("the answer", pull.read("source_totals"), control_figures(pull.read("answer"), amount))
     return pull.read("answer")

@@ -46,7 +46,7 @@ def _probability(model: LogisticRegressionModel) -> Column:
     """The model as an expression over the sparse vector ``features``.
 
     ``model.transform`` would ship the training summary, and the session with it, to every task. That fails
-    in a session that has used an ``Observation``, as several jobs do.
+    in any session that has used an ``Observation``.
     """
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
     vector = F.unwrap_udt("features")

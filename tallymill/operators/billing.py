@@ -19,6 +19,7 @@ from tallymill.operators.accounts import account_code
 from tallymill.operators.matching import in_key_range
 from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.sizing import broadcast_if_small
 
 # The ERP's codes for document types.
 INVOICE = "CustInvc"
@@ -83,7 +84,7 @@ def recurring_revenue(
 ) -> DataFrame:
     """``mrr`` and ``arr`` per customer and month from subscription fees only, without services or one-time charges."""
     subscription_accounts = accounts.where(account_code().between(*policy.recurring_codes))
-    fees = lines.join(subscription_accounts, "account_id", "left_semi")
+    fees = lines.join(broadcast_if_small(subscription_accounts), "account_id", "left_semi")
     return annualized(customer_revenue(transactions, fees, customers, during))
 
 
@@ -109,8 +110,9 @@ def sales_spend(
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Monthly bills, journals and expense reports charged to sales departments; ``by`` names header columns."""
-    departments = units.where("kind = 'department'").where(mentions("unit_name", policy.sales_department_names))
-    charged = lines.join(departments.selectExpr("unit_id AS department_id"), "department_id", "left_semi")
+    is_sales = F.expr("kind = 'department'") & mentions("unit_name", policy.sales_department_names)
+    departments = units.where(is_sales).selectExpr("unit_id AS department_id")
+    charged = lines.join(broadcast_if_small(departments), "department_id", "left_semi")
     return (
         _with_totals(transactions, charged, SPEND_DOCUMENTS, during)
         .groupBy(*by, "month")

@@ -13,6 +13,8 @@ from tallymill.functions.dates import add_business_days, month_of, utc_date
 from tallymill.functions.text import folded
 from tallymill.operators.versions import latest_rows
 
+PHASE_KEY = ("subsidiary_id", "month", "phase")
+
 
 def latest_updates(log: DataFrame) -> DataFrame:
     """Each task's newest update, whenever it arrived."""
@@ -56,11 +58,11 @@ def task_status(tasks: DataFrame, as_of: date, holidays: Sequence[date] = ()) ->
     )
 
 
-def close_progress(tasks: DataFrame) -> DataFrame:
+def close_progress(tasks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many tasks are done, blocked and open per subsidiary, month and phase, from their latest updates."""
     return (
         _with_status(tasks)
-        .groupBy("subsidiary_id", "month", "phase")
+        .groupBy(*by, *PHASE_KEY)
         .agg(
             *named(
                 task_count="count(*)",
@@ -73,6 +75,12 @@ def close_progress(tasks: DataFrame) -> DataFrame:
     )
 
 
+def total_progress(parts: DataFrame) -> DataFrame:
+    """Combine the ``close_progress`` of separate sets of tasks."""
+    counts = {name: f"sum({name})" for name in parts.columns if name.endswith("_count")}
+    return parts.groupBy(*PHASE_KEY).agg(*named(**counts, last_update_at="max(last_update_at)"))
+
+
 def close_timeline(log: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
     """Per subsidiary, month and phase: the first work on any task, the last due date, and the end.
 
@@ -88,7 +96,7 @@ def close_timeline(log: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
     )
     return (
         _with_due_date(_with_status(tasks), holidays)
-        .groupBy("subsidiary_id", "month", "phase")
+        .groupBy(*PHASE_KEY)
         .agg(
             *named(
                 task_count="count(*)",

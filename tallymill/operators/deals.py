@@ -18,6 +18,7 @@ from tallymill.functions.text import crm_flag, parse_double, parse_money, parse_
 from tallymill.operators.series import add_up, over_time
 from tallymill.operators.versions import latest_rows
 from tallymill.periods import shift_month
+from tallymill.runtime.sizing import broadcast_if_small
 
 DEAL_COLUMNS = (
     "deal_id", "deal_name", "amount", "probability", "stage_id", "pipeline_id", "owner_id", "customer_id",
@@ -139,12 +140,12 @@ def closed_deal_analysis(deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_owner_name(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    return rows.join(owners, "owner_id", "left").fillna(UNASSIGNED, ["owner_name"])
+    return rows.join(broadcast_if_small(owners), "owner_id", "left").fillna(UNASSIGNED, ["owner_name"])
 
 
 def _with_stage(rows: DataFrame, stages: DataFrame) -> DataFrame:
     """A stage that the catalog lacks is labelled with its id; one that it leaves unlabelled stays so."""
-    return rows.join(stages, "stage_id", "left").withColumns(
+    return rows.join(broadcast_if_small(stages), "stage_id", "left").withColumns(
         {
             "stage_label": F.expr("IF(display_order IS NULL, stage_id, stage_label)"),
             "display_order": F.expr(f"nvl(display_order, {UNKNOWN_STAGE_ORDER})"),

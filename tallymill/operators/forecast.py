@@ -120,23 +120,24 @@ def fit_assumptions(income: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def months_of(spark: SparkSession, year: int) -> DataFrame:
+    return spark.range(1, 13, numPartitions=1).selectExpr(f"make_date({year:d}, id, 1) AS month")
+
+
+def planned_income(budget: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """``budget_revenue`` and ``budget_net_income`` per month: the income statement of the budget."""
+    statement = income_statement(classify_accounts(budget, policy))
+    return statement.selectExpr("month", "revenue AS budget_revenue", "net_income AS budget_net_income")
+
+
 def reforecast(
-    activity: DataFrame,
-    deals: DataFrame,
-    budget: DataFrame,
-    last_closed: date,
-    assumptions: Assumptions,
-    policy: Policy = STANDARD,
+    activity: DataFrame, deals: DataFrame, planned: DataFrame, last_closed: date, assumptions: Assumptions
 ) -> DataFrame:
-    """The calendar year of ``last_closed``: closed months as booked, the rest projected, all against the budget.
+    """The calendar year of ``last_closed``: closed months as booked, the rest projected, against ``planned_income``.
 
     On top of organic growth, each open deal adds a twelfth of its weighted amount to every month from its
     expected close on. Overdue deals count from the first projected month, and undated ones not at all.
     """
-    year = activity.sparkSession.range(1, 13, numPartitions=1).selectExpr(
-        f"make_date({last_closed.year}, id, 1) AS month"
-    )
-    planned = income_statement(classify_accounts(budget, policy))
     expected = deals.where("is_open AND closed_at IS NOT NULL").select(
         *named(
             month=F.greatest(month_of(utc_date("closed_at")), F.lit(shift_month(last_closed, 1))),
@@ -145,9 +146,9 @@ def reforecast(
     )
     months = add_up(
         ["month"],
-        year,
+        months_of(activity.sparkSession, last_closed.year),
         _booked(income_statement(activity), last_closed),
-        planned.selectExpr("month", "revenue AS budget_revenue", "net_income AS budget_net_income"),
+        planned,
         expected,
     ).where(F.year("month") == last_closed.year)
     with_deals = months.withColumn("deal_revenue", F.sum("starting_deals").over(over_time([])))

@@ -15,6 +15,7 @@ from tallymill.operators.accounts import classify_accounts
 from tallymill.operators.matching import having_match, in_key_range
 from tallymill.periods import Period
 from tallymill.policy import Policy
+from tallymill.runtime.sizing import broadcast_if_small
 
 ACCOUNT_LABELS = ("account_number", "account_name", "account_type")
 IS_POSTING_PERIOD = "is_adjust = 'F' AND is_quarter = 'F' AND is_year = 'F'"
@@ -53,7 +54,7 @@ def account_activity(
     integer keys before accounts are attached, so a busy account is reduced within each task, and as long
     as few lines lack a header the ledger itself is never shuffled.
     """
-    months = posting_periods(periods, during)
+    months = broadcast_if_small(posting_periods(periods, during))
     if during:
         lines = in_key_range(lines, months, "period_id").join(months, "period_id", "left_semi")
     return (
@@ -61,7 +62,7 @@ def account_activity(
         .groupBy(*by, "account_id", "period_id")
         .agg(*line_totals())
         .join(months, "period_id")
-        .join(accounts, "account_id")
+        .join(broadcast_if_small(accounts), "account_id")
     )
 
 
@@ -87,7 +88,7 @@ def unmapped_accounts(activity: DataFrame) -> DataFrame:
                 month_count="count(DISTINCT month)",
                 first_month="min(month)",
                 last_month="max(month)",
-                net_amount=total("amount"),
+                net_amount=total("debits - credits"),
                 gross_amount=total("debits + credits"),
             )
         )

@@ -16,6 +16,7 @@ from tallymill.operators.billing import document_totals, invoices
 from tallymill.operators.ledger import IS_POSTING_PERIOD, line_totals, posting_periods
 from tallymill.operators.matching import with_presence
 from tallymill.policy import REVENUE, STANDARD, Policy
+from tallymill.runtime.sizing import broadcast_if_small
 
 REPORTED_DISPOSITIONS = ("unmapped", "balance_sheet", "profit_and_loss")
 
@@ -79,8 +80,8 @@ def cutoff_findings(
         utc_date("created_at") > F.col("lock_day"), "backdated"
     )
     return (
-        lines.join(accounts, "account_id", "left_semi")
-        .join(months, "period_id")
+        lines.join(broadcast_if_small(accounts), "account_id", "left_semi")
+        .join(broadcast_if_small(months), "period_id")
         .groupBy("transaction_id", "posted_month", "lock_day")
         .agg(*line_totals())
         .join(transactions, "transaction_id")
@@ -97,7 +98,7 @@ def revenue_tie_out(
     """Invoices whose billed total is not the revenue that the ledger holds for them."""
     revenue_accounts = accounts.where(F.col("section") == REVENUE).selectExpr("account_id", "true AS is_revenue")
     posted = (
-        ledger_lines.join(revenue_accounts, "account_id", "left")
+        ledger_lines.join(broadcast_if_small(revenue_accounts), "account_id", "left")
         .groupBy("transaction_id")
         .agg(*named(posted=total("-amount", where="is_revenue")))
     )

@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.runtime.scratch import materialize
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of a frame's size is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+from tallymill.runtime.sizing import broadcast_if_small, fits_broadcast
 
 
 def in_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -44,8 +39,8 @@ def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Dat
     """Add the boolean ``flag``: whether ``table`` has the row's key. Keys are not null, and unique in ``table``.
 
     A join would shuffle every row only to learn that nearly all of them match. Instead each task reduces both
-    sides to bit sets, which a hot key does not enlarge, and only the keys without a match are stored. Spark
-    broadcasts those if their files are small enough, and joins by shuffling otherwise.
+    sides to bit sets, which a hot key does not enlarge, and only the keys without a match are stored. Those
+    are broadcast if their files are small enough, and joined by shuffling otherwise.
     """
     if fits_broadcast(table.select(key)):
         return rows.join(table.selectExpr(key, f"true AS {flag}"), key, "left").withColumn(flag, F.isnotnull(flag))
@@ -58,7 +53,7 @@ def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Dat
         .where("missing <> 0")
     )
     return (
-        rows.join(unmatched, F.expr(f"{word} = word"), "left")
+        rows.join(broadcast_if_small(unmatched), F.expr(f"{word} = word"), "left")
         .withColumn(flag, F.expr(f"nvl(missing & {bit}, 0) = 0"))
         .drop("word", "missing")
     )

@@ -12,6 +12,7 @@ from tallymill.functions.dates import elapsed_days, instant
 from tallymill.functions.measures import ratio
 from tallymill.operators.deals import STALE_FACTOR
 from tallymill.operators.versions import latest_rows
+from tallymill.runtime.sizing import broadcast_if_small
 
 STAY_COLUMNS = ("deal_id", "stay_no", "stage_id", "entered_at", "left_at", "next_stage_id", "days")
 
@@ -56,10 +57,14 @@ def current_stays(deals: DataFrame, as_of: date | datetime) -> DataFrame:
     )
 
 
-def stage_aging(waiting: DataFrame) -> DataFrame:
-    """``current_stays`` judged against the median of their own stage. The input is read twice."""
-    medians = waiting.groupBy("stage_id").agg(*named(stage_median_days="median(days_in_stage)"))
-    return waiting.join(medians, "stage_id").selectExpr(
+def median_waits(waiting: DataFrame) -> DataFrame:
+    """The exact median of ``current_stays`` per stage; tasks exchange a count per number of days, not the deals."""
+    return waiting.groupBy("stage_id").agg(*named(stage_median_days="median(days_in_stage)"))
+
+
+def stage_aging(waiting: DataFrame, medians: DataFrame) -> DataFrame:
+    """``current_stays`` judged against the ``median_waits`` of their own stage."""
+    return waiting.join(broadcast_if_small(medians), "stage_id").selectExpr(
         *waiting.columns, "stage_median_days", f"days_in_stage > {STALE_FACTOR} * stage_median_days AS is_stale"
     )
 
@@ -95,7 +100,7 @@ def stage_conversion(deals: DataFrame, catalog_stages: DataFrame) -> DataFrame:
     )
     counts = (
         stays(deals, "pipeline_id")
-        .join(steps, stage)
+        .join(broadcast_if_small(steps), stage)
         .groupBy("deal_id", *stage)
         .agg(*named(moved_on="bool_or(next_stage_id = successor)"))
         .groupBy(*stage)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.matching import with_presence
+from tallymill.runtime.sizing import broadcast_if_small
 
 
 def latest_rows(versions: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, version: str,
     columns = stored.columns
     candidates = incoming.select(key, F.struct(*columns).alias("candidate"))
     is_newer = F.col("candidate")[version] > F.col(version)
-    known = stored.join(candidates, key, "left").select(
+    known = stored.join(broadcast_if_small(candidates), key, "left").select(
         *(F.when(is_newer, F.col("candidate")[name]).otherwise(F.col(name)).alias(name) for name in columns),
         F.when(is_newer, on_newer).otherwise("kept").alias("action"),
     )

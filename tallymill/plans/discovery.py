@@ -11,7 +11,7 @@ from tallymill.operators.reconciliation import compare_customer_lists
 from tallymill.operators.series import stack
 from tallymill.plans.books import Books
 from tallymill.sources import crm_catalog
-from tallymill.sources.pages import CRM_OBJECTS, crm_records, latest_records, property_columns
+from tallymill.sources.pages import CRM_OBJECTS, crm_records, latest_records, property_columns, record_ids
 
 PROFILED_TABLES = ("erp_transactions", "transaction_lines", "ledger_lines", "erp_customers")
 
@@ -73,7 +73,7 @@ def crm_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_crm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct records each CRM object type has, straight from the raw pages."""
-    return estimates.distinct_records(crm_records(Books(spark, data_dir).pages(*CRM_OBJECTS)).where("problem IS NULL"))
+    return estimates.distinct_records(record_ids(Books(spark, data_dir).pages(*CRM_OBJECTS)))
 
 
 def customer_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def deal_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_aging(spark: SparkSession, data_dir: str, *, as_of: date | datetime = AS_OF) -> DataFrame:
     """Open deals with the days in their current stage, flagged stale against that stage's median."""
-    return stages.stage_aging(materialize(stages.current_stays(Books(spark, data_dir).deals(), as_of)))
+    waiting = materialize(stages.current_stays(Books(spark, data_dir).deals(), as_of))
+    return stages.stage_aging(waiting, materialize(stages.median_waits(waiting)))
 
 
 def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

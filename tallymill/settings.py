@@ -1,4 +1,4 @@
-"""Run parameters and their defaults. Nothing in the library reads the clock, so reruns agree."""
+"""Run parameters and their defaults. No calculation reads the clock, so reruns agree."""
 
 from __future__ import annotations
 

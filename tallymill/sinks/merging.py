@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +32,29 @@ def partitions_of(rows: DataFrame, partition_by: str | None) -> list | None:
 
 def merge_into(
     draft: Draft, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partition_by: str | None = None
-) -> None:
-    """Fold ``rows`` into the table ``name``, creating it if need be.
+) -> list | None:
+    """Fold ``rows`` into the table ``name``, creating it if need be, and return the partitions written; None is all.
 
     ``combine`` reduces rows that share a key to one row, and must give the same result in any grouping
     and order, as sums and latest versions do. A key always lies in one partition.
     """
-    if name not in draft.datasets:
-        draft.write(**{name: Dataset(combine(rows), partition_by=partition_by)})
-        return
-    changes = materialize(combine(rows))
-    touched = partitions_of(changes, partition_by)
-    merged = combine(draft.read(name, touched).unionByName(changes))
+    merged, touched = combine(rows), None
+    if name in draft.datasets:
+        changes = materialize(merged)
+        touched = partitions_of(changes, partition_by)
+        merged = combine(draft.read(name, touched).unionByName(changes))
     draft.write(**{name: Dataset(merged, partition_by=partition_by, replacing=touched)})
+    return touched
+
+
+def refresh_subtotals(
+    draft: Draft, table: str, blocks: list | None, subtotal: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Keep subtotals per id block beside a table, so that totalling it takes reading only the blocks that changed."""
+    name = f"{table}_subtotals"
+    changed = subtotal(draft.read(table, blocks), ["block"])
+    draft.write(**{name: Dataset(changed, partition_by="block", replacing=blocks)})
+    return draft.read(name).drop("block")
 
 
 def append_unseen(draft: Draft, name: str, rows: DataFrame, partition_by: str | None = None) -> None:

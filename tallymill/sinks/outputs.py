@@ -161,6 +161,11 @@ class OutputFolder:
         written = {path for path in draft.all_paths() if path.startswith(f"{draft_folder}/")}
         self._own_paths |= {*written, draft_folder, self._index_path(draft.number)}
 
+    def superseded_paths(self) -> list[str]:
+        """The dataset folders of earlier editions that are still there, but that the current one does not use."""
+        earlier = {path for number in self._numbers() for path in self._edition(number).all_paths()}
+        return sorted(filter(self._storage.exists, earlier - set(self.current().all_paths())))
+
     def retire_own(self, keep: int) -> None:
         """Remove what this very object published and the last ``keep`` editions no longer use.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import Expr, as_column, fields_once, named
 from tallymill.functions.text import parse_date, parse_digits, parse_money, parse_timestamp
 from tallymill.operators.versions import latest_rows
-from tallymill.sources.schemas import CRM_RECORD, ERP_ITEM, PAGE_BODY
+from tallymill.sources.schemas import CRM_RECORD, CRM_RECORD_ID, ERP_ITEM, PAGE_BODY
 
 ERP_OBJECT = "transaction"
 CRM_OBJECTS = ("deals", "contacts", "companies")
@@ -103,6 +103,11 @@ def crm_records(pages: DataFrame) -> DataFrame:
     return flag_problem(_entries(pages, CRM_RECORD), "CASE WHEN nvl(id, '') = '' THEN 'no_id' END")
 
 
+def record_ids(pages: DataFrame) -> DataFrame:
+    """Object type and id of every usable record, repeats included, without the cost of reading properties."""
+    return _entries(pages, CRM_RECORD_ID).where("id <> ''").select(*RECORD_KEY)
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """The newest version of each record. It counts whole: older versions never fill its gaps."""
     usable = records.where("problem IS NULL").select(*RECORD_KEY, *RECORD_ORDER, "properties")

@@ -61,3 +61,4 @@ ERP_ITEM = """
     transaction_id string, tran_type string, tran_date string, customer_id string, subsidiary_id string,
     modified_at string"""
 CRM_RECORD = "id string, properties map<string, string>"
+CRM_RECORD_ID = "id string"

@@ -10,7 +10,7 @@ from tallymill.operators import billing, close_tasks, ledger
 from tallymill.operators.matching import in_key_range
 from tallymill.operators.series import add_up
 from tallymill.plans.books import SUBSIDIARY, Books
-from tallymill.sinks.merging import id_block, merge_into
+from tallymill.sinks.merging import id_block, merge_into, refresh_subtotals
 from tallymill.sinks.outputs import Draft
 from tallymill.streaming.runner import CATCH_UP, Pace, follow
 
@@ -72,7 +72,8 @@ def stream_close_progress(
 
     def track(updates: DataFrame, edition: Draft) -> None:
         states = updates.drop("notes").withColumn("block", id_block("task_id"))
-        merge_into(edition, "tasks", states, close_tasks.latest_updates, partition_by="block")
-        edition.write(progress=close_tasks.close_progress(edition.read("tasks")))
+        blocks = merge_into(edition, "tasks", states, close_tasks.latest_updates, partition_by="block")
+        subtotals = refresh_subtotals(edition, "tasks", blocks, close_tasks.close_progress)
+        edition.write(progress=close_tasks.total_progress(subtotals))
 
     return follow(Books(spark, data_dir), "close_task_log", output, track, pace).read("progress")

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named, one_of
 from tallymill.functions.text import parse_digits
 from tallymill.operators import deals, stages
+from tallymill.operators.series import add_up
 from tallymill.plans.books import Books
 from tallymill.runtime.concurrency import together
-from tallymill.sinks.merging import append_unseen, id_block, merge_into
+from tallymill.sinks.merging import append_unseen, id_block, merge_into, refresh_subtotals
 from tallymill.sinks.outputs import Draft
 from tallymill.sources import pages
 from tallymill.streaming.runner import CATCH_UP, Pace, follow
 
 _DEAL_STATE = ("deal_id", "pulled_at", "owner_id", "stage_id", "amount", "probability", "is_open")
+_REP_AND_STAGE = ("owner_id", "stage_id")
+
+
+def _open_figures(states: DataFrame, by: Sequence[str]) -> DataFrame:
+    return states.where("is_open").groupBy(*by, *_REP_AND_STAGE).agg(*deals.figures(*deals.OPEN_FIGURES))
 
 
 def stream_open_deals(
@@ -26,9 +34,8 @@ def stream_open_deals(
     def track(pulls: DataFrame, edition: Draft) -> None:
         # Closed deals stay in the state, or an older pull that arrives late would open them again.
         states = deals.parse_deals(pulls).select(*_DEAL_STATE, *named(block=id_block("deal_id")))
-        merge_into(edition, "deals", states, deals.latest_pulls, partition_by="block")
-        still_open = edition.read("deals").where("is_open")
-        edition.write(open_deals=still_open.groupBy("owner_id", "stage_id").agg(*deals.figures(*deals.OPEN_FIGURES)))
+        blocks = merge_into(edition, "deals", states, deals.latest_pulls, partition_by="block")
+        edition.write(open_deals=add_up(_REP_AND_STAGE, refresh_subtotals(edition, "deals", blocks, _open_figures)))
 
     return follow(Books(spark, data_dir), "crm_deals", output, track, pace).read("open_deals")
 

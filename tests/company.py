@@ -44,7 +44,8 @@ class Company:
             if rows or not table.exists():
                 table.mkdir(parents=True, exist_ok=True)
                 schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-                pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{next(self._ids):06d}.parquet")
+                pq.write_table(pa.Table.from_pylist(rows, schema), table / "_arriving")
+                (table / "_arriving").rename(table / f"part-{next(self._ids):06d}.parquet")
                 rows.clear()
         return str(self.folder)
 

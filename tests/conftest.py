@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },

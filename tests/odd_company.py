@@ -238,7 +238,7 @@ class OddCompany:
         statuses = (None, "Complete", " COMPLETE ", "Blocked", "In Progress", "Not Started", "complete\t", "")
         for update_id in range(160):
             task = {
-                "task_id": self.random.randint(1, 90),
+                "task_id": self.random.randint(1, 90) * 100_000,
                 "subsidiary_id": pick(SUBSIDIARIES),
                 "task_name": pick(TEXTS),
             }

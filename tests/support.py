@@ -13,9 +13,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.crosscheck import sql_for
+from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING
 from tallymill.sinks.outputs import Draft
 from tallymill.sources.schemas import SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", LOOKUP_BYTES_SETTING: "-1"}
+
 
 def records(frame: DataFrame) -> list[dict]:
     """The rows in their order, with timestamps in UTC."""
@@ -78,14 +81,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stop(Exception):

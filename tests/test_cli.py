@@ -17,6 +17,11 @@ def test_every_entry_point_is_a_documented_command(capsys):
         assert "--data-dir" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_entry_point():
+    readme = Path(__file__).parent.with_name("README.md").read_text()
+    assert [name for name in entry_points() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_runs_with_its_options_and_its_datasets_can_be_listed(spark, company, output, capsys):
     company.deal(1, amount="300")
     main(

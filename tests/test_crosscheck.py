@@ -8,7 +8,7 @@ from tallymill.catalog import entry_points
 from tallymill.crosscheck import statements
 from tests.company import Company
 from tests.odd_company import OddCompany
-from tests.support import assert_same_rows, session_settings, stated_in_sql
+from tests.support import NO_BROADCASTS, assert_same_rows, session_settings, stated_in_sql
 
 ESTIMATES = {
     "approx_billed_customers",
@@ -19,7 +19,7 @@ ESTIMATES = {
 }
 
 # Nothing may be broadcast, which sends small inputs down the paths for large ones; nor is the zone UTC.
-UNHELPFUL_SESSION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Chatham"}
+UNHELPFUL_SESSION = {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Chatham"}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])

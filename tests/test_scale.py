@@ -14,7 +14,8 @@ from tallymill.operators.versions import latest_rows
 from tallymill.periods import Period
 from tallymill.plans import ledger, sales, subscriptions
 from tallymill.plans.books import Books
-from tests.support import keyed, one, session_settings
+from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING, fits_broadcast
+from tests.support import NO_BROADCASTS, keyed, one, session_settings
 
 QUERIES = {name: query for name, query in entry_points().items() if "output" not in inspect.signature(query).parameters}
 
@@ -61,7 +62,7 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, name):
 
 def test_the_ledger_is_not_shuffled_to_find_its_headers(spark, data_dir):
     with session_settings(spark, AS_IF_LARGE):
-        assert not matching.fits_broadcast(Books(spark, data_dir).table("erp_transactions").select("transaction_id"))
+        assert not fits_broadcast(Books(spark, data_dir).table("erp_transactions").select("transaction_id"))
         assert shuffled_rows(
             ledger.gl_actuals(spark, data_dir)
         ) < Books(spark, data_dir).table("ledger_lines").count() / 10
@@ -107,6 +108,26 @@ def test_a_hot_key_is_reduced_to_one_row_per_task_before_any_shuffle(spark):
     assert shuffled_rows(document_totals(hot)) == 4
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [("1000000", 2), ("10", 0)])
+def test_lookups_are_broadcast_only_within_their_limit(spark, data_dir, limit, broadcasts):
+    with session_settings(spark, NO_BROADCASTS | {LOOKUP_BYTES_SETTING: limit}):
+        assert plan_of(sales.deal_aging(spark, data_dir)).count("BroadcastHashJoin") == broadcasts
+
+
+def test_a_hot_transaction_is_split_when_the_unmatched_ids_are_too_many_to_broadcast(spark):
+    lines = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS amount")
+    headers = spark.range(0, 90_000, 2).toDF("key")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with session_settings(spark, NO_BROADCASTS | scaled_down):
+        matched = matching.having_match(lines, headers, "key").selectExpr("count(*)", "max(amount)")
+        assert matched.collect()[0][0] == 60_000
+        assert "skew=true" in plan_of(matched)
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_bit_sets_agree_with_plain_sets_at_the_edges_of_words_and_of_the_id_range(spark, threshold):
     asked = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**32, 2**32 + 1, 2**63 - 1]

@@ -32,10 +32,11 @@ def test_publishing_leaves_other_datasets_and_foreign_files_alone(spark, output)
     folder = OutputFolder(spark, output)
     with folder.publish() as edition:
         edition.write(a=spark.range(1), b=spark.range(2))
-    earlier_reader = folder.read("a")
+    earlier_reader, earlier_paths = folder.read("a"), edition.paths("a")
     with folder.publish() as edition:
         edition.write(a=spark.range(3))
     assert [frame.count() for frame in (earlier_reader, folder.read("a"), folder.read("b"))] == [1, 3, 2]
+    assert folder.superseded_paths() == earlier_paths
     assert Path(output, "notes.txt").read_text() == "not ours"
 
 
