@@ -14,11 +14,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallymill.catalog import entry_points
+from tallymill.operators.controls import ControlError
 from tallymill.periods import shift_month
 from tallymill.policy import AccountOverride, Policy
 from tallymill.runtime.session import build_session
 from tallymill.settings import BASE_CASE, Threshold
-from tallymill.sinks.outputs import Dataset, OutputFolder
+from tallymill.sinks.outputs import OutputFolder
 from tallymill.sources.formats import FILE_FORMATS
 from tallymill.streaming.runner import Pace
 
@@ -133,8 +134,8 @@ def _run(spark: SparkSession, name: str, options: dict) -> None:
     if output is None:
         result.show()
         return
-    with OutputFolder(spark, output).publish() as edition:
-        edition.write(**{name: Dataset(result, file_format)})
+    with OutputFolder(spark, output, file_format).publish() as edition:
+        edition.write(**{name: result})
     _print_datasets(spark, output)
 
 
@@ -144,7 +145,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     command = options.pop("command")
     if command != "datasets":
-        _run(build_session(), command, options)
+        try:
+            _run(build_session(), command, options)
+        except (ControlError, FileNotFoundError, ValueError) as error:
+            raise SystemExit(f"tallymill {command}: {error}") from error
     elif options["superseded"]:
         for path in OutputFolder(build_session(), options["output"]).superseded_paths():
             print(path)

@@ -94,10 +94,10 @@ class MonthlyClose:
     budget: DataFrame | None = None
 
     @scratch_scope()
-    def run(self, phases: Sequence[str], output: str | None) -> Edition:
+    def run(self, phases: Sequence[str], output: str | None, file_format: str) -> Edition:
         """Publish the phases in order. If the same request stopped earlier, go on after its last finished phase."""
         spark = self.books.spark
-        folder = OutputFolder(spark, f"{output or new_folder(spark, 'output')}/{self.month.label}")
+        folder = OutputFolder(spark, f"{output or new_folder(spark, 'output')}/{self.month.label}", file_format)
         request = repr((list(phases), self, self.books.data_dir, self.books.policy))
         notes = folder.current().notes
         pending = (notes.get("request") == request and notes["pending"]) or list(phases)
@@ -167,13 +167,14 @@ def close_window_job(
     month: str = CLOSE_MONTH,
     as_of: date = AS_OF,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish a month's soft-close trial balance, its rated checklist and the open items, blockers first.
 
     Returns the trial balance.
     """
-    package = MonthlyClose(Books(spark, data_dir, policy), Period.month(month), as_of).run(["close"], output)
-    balances = package.read("trial_balance")
+    cycle = MonthlyClose(Books(spark, data_dir, policy), Period.month(month), as_of)
+    balances = cycle.run(["close"], output, file_format).read("trial_balance")
     if accounts := balances.count():
         log.info("%s has %d accounts with activity", month, accounts)
     else:
@@ -191,6 +192,7 @@ def post_close_job(
     material: Threshold = MATERIAL,
     quota: Decimal = QUOTA,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish a month's budget-versus-actual report, with material variances flagged, and its finance flash.
 
@@ -201,7 +203,7 @@ def post_close_job(
         budget = OutputFolder(spark, budget).read("budget")
     books = Books(spark, data_dir, policy)
     cycle = MonthlyClose(books, Period.month(month), quota=quota, material=material, budget=budget)
-    return cycle.run(["post-close"], output).read("bva")
+    return cycle.run(["post-close"], output, file_format).read("bva")
 
 
 def reforecast_job(
@@ -213,13 +215,14 @@ def reforecast_job(
     assumptions: Assumptions = BASE_CASE,
     as_of: date = AS_OF,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the full-year reforecast after the last closed month, and the snapshot of open deals behind it.
 
     Returns the reforecast, with its variance from budget.
     """
     cycle = MonthlyClose(Books(spark, data_dir, policy), Period.month(month), as_of, assumptions=assumptions)
-    return cycle.run(["reforecast"], output).read("reforecast")
+    return cycle.run(["reforecast"], output, file_format).read("reforecast")
 
 
 def close_cycle_job(
@@ -234,6 +237,7 @@ def close_cycle_job(
     material: Threshold = MATERIAL,
     assumptions: Assumptions = BASE_CASE,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Run one phase or all phases of a month into its package, picking up after a stop.
 
@@ -242,4 +246,4 @@ def close_cycle_job(
     if phase != "all" and phase not in PHASES:
         raise ValueError(f"unknown phase {phase!r}; choose from {(*PHASES, 'all')}")
     cycle = MonthlyClose(Books(spark, data_dir, policy), Period.month(month), as_of, quota, material, assumptions)
-    return package_contents(cycle.run(list(PHASES) if phase == "all" else [phase], output))
+    return package_contents(cycle.run(list(PHASES) if phase == "all" else [phase], output, file_format))

@@ -20,7 +20,9 @@ PROPERTY_DICTIONARIES = {
 }
 
 
-def erp_discovery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def erp_discovery_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Publish the ERP's dictionary: chart of accounts, the four dimensions, transaction types and a summary.
 
     Returns all entries as one list, in which columns that do not apply to a dataset are null.
@@ -33,7 +35,7 @@ def erp_discovery_job(spark: SparkSession, data_dir: str, output: str | None = N
         **{kind: units.where(one_of("kind", [kind])).orderBy("unit_name", "unit_id") for kind in profiling.UNIT_KINDS},
         "transaction_type": types.orderBy(F.desc("record_count"), "tran_type"),
     }
-    with OutputFolder(spark, output).publish() as dictionary:
+    with OutputFolder(spark, output, file_format).publish() as dictionary:
         dictionary.write(**datasets)
         dictionary.write(summary=profiling.record_counts({name: dictionary.read(name) for name in datasets}))
 
@@ -66,7 +68,9 @@ def _crm_record_counts(books: Books) -> DataFrame:
     return add_up(["dataset"], every_type, records)
 
 
-def crm_discovery_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def crm_discovery_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, file_format: str = "parquet"
+) -> DataFrame:
     """Publish the CRM's dictionary: stages, the properties of each object type, owners and record counts.
 
     Returns the summary: the number of entries in each part and of records of each type.
@@ -79,7 +83,7 @@ def crm_discovery_job(spark: SparkSession, data_dir: str, output: str | None = N
         **{name: properties.where(one_of("object_type", [kind])) for name, kind in PROPERTY_DICTIONARIES.items()},
         "owners": crm_catalog.owners(catalog),
     }
-    with OutputFolder(spark, output).publish() as dictionary:
+    with OutputFolder(spark, output, file_format).publish() as dictionary:
         dictionary.write(**definitions, record_counts=_crm_record_counts(books))
         defined = profiling.record_counts({name: dictionary.read(name) for name in definitions})
         dictionary.write(summary=defined.union(dictionary.read("record_counts")))

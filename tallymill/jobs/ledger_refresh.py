@@ -39,20 +39,23 @@ def load_postings(books: Books, folder: OutputFolder, entered_before: int) -> Ed
 
     Only months with new lines are rewritten. The mark of how far the table is loaded is published in the
     same step as those months, so a restart can neither skip nor repeat a line. If lines that were loaded
-    earlier have changed since, the table no longer ties to the ledger and nothing is published.
+    earlier have changed since, the table no longer ties to the ledger. Nothing is published then, and the
+    table has to be rebuilt in a new folder.
     """
-    loaded_before = folder.current().notes.get("loaded_before")
+    current = folder.current()
+    loaded_before = current.notes.get("loaded_before")
     if loaded_before is not None and entered_before <= loaded_before:
-        return folder.current()
-    new_postings = _postings(books, loaded_before, entered_before)
-    ledger_total = add_up([], _postings(books, None, entered_before).drop(*KEY))
+        require_tie(TABLE, _postings(books, None, loaded_before).drop(*KEY), current.read(TABLE))
+        return current
+    all_postings = _postings(books, None, entered_before)
+    new_postings = all_postings if loaded_before is None else _postings(books, loaded_before, entered_before)
     with folder.publish(loaded_before=entered_before) as edition:
         together(
             books.spark,
             lambda: merge_into(edition, TABLE, new_postings, lambda rows: add_up(KEY, rows), partition_by="month"),
-            lambda: edition.write(ledger_total=ledger_total),
+            lambda: edition.write(ledger_total=add_up([], all_postings.drop(*KEY))),
         )
-        require_tie("the table of monthly actuals", edition.read("ledger_total"), edition.read(TABLE))
+        require_tie(TABLE, edition.read("ledger_total"), edition.read(TABLE))
     return edition
 
 

@@ -18,7 +18,7 @@ from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
 from tallymill.runtime.scratch import materialize, materialize_all, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, CLOSE_QUARTER, QUOTA
-from tallymill.sinks.outputs import Dataset, OutputFolder
+from tallymill.sinks.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ def financial_statements_job(
     start: str | None = None,
     end: str = CLOSE_MONTH,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the P&L with subtotals, balance-sheet movements and cash flow for a range of months.
 
@@ -46,7 +47,7 @@ def financial_statements_job(
     months = Period.between(start, end) if start else Period.year_to_date(end)
     activity = materialize(Books(spark, data_dir, policy).activity(months, by=SUBSIDIARY))
     lines = statements.with_subtotals(statements.statement_lines(activity))
-    with OutputFolder(spark, output).publish() as report:
+    with OutputFolder(spark, output, file_format).publish() as report:
         report.write(
             income_statement=statements.in_statement_order(lines.where("statement = 'PL'")),
             balance_sheet=statements.in_statement_order(lines.where("statement = 'BS'")),
@@ -71,6 +72,7 @@ def saas_metrics_job(
     period: str = "TTM",
     as_of: date = AS_OF,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the subscription report of a period: headline metrics, ARR waterfall and cohort curves.
 
@@ -80,7 +82,7 @@ def saas_metrics_job(
     billed, spend, sales = materialize_all(
         books.invoiced_arr(span), books.sales_spend(span), deals.sales_summary(books.deals(), QUOTA)
     )
-    with OutputFolder(spark, output).publish(period=span.label) as report:
+    with OutputFolder(spark, output, file_format).publish(period=span.label) as report:
         report.write(
             waterfall=arr.with_total_row(arr.waterfall(billed)).orderBy(F.asc_nulls_last("month")),
             cohorts=segments.cohort_retention(books.recurring_arr(), span.last_month).orderBy("cohort", "age"),
@@ -101,6 +103,7 @@ def deal_report_job(
     quota: Decimal = QUOTA,
     as_of: date | datetime = AS_OF,
     sales_process: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the sales report: summary, stage funnel, deal aging and rep results.
 
@@ -113,7 +116,7 @@ def deal_report_job(
     typed = materialize(chosen)
     if typed.isEmpty():
         log.warning("there are no deals; the report is empty")
-    with OutputFolder(spark, output).publish(as_of=as_of) as report:
+    with OutputFolder(spark, output, file_format).publish(as_of=as_of) as report:
         report.write(
             summary=deals.sales_summary(typed, quota),
             stage_funnel=deals.stage_funnel(typed, stages).orderBy("display_order", "stage_id"),
@@ -128,8 +131,8 @@ def deal_detail(spark: SparkSession, data_dir: str, output: str | None = None) -
     books = Books(spark, data_dir)
     labelled = deals.with_labels(books.deals(), books.stages(), books.owners()).select("deal_id", *DEAL_DETAIL_COLUMNS)
     soonest_first = [F.asc_nulls_last("closed_at"), F.asc("deal_id")]
-    with numbered(labelled, soonest_first) as rows, OutputFolder(spark, output).publish() as export:
-        export.write(deal_detail=Dataset(rows.select("deal_id", "row_no", *DEAL_DETAIL_COLUMNS), "csv"))
+    with numbered(labelled, soonest_first) as rows, OutputFolder(spark, output, "csv").publish() as export:
+        export.write(deal_detail=rows.select("deal_id", "row_no", *DEAL_DETAIL_COLUMNS))
     return export.read("deal_detail")
 
 
@@ -141,11 +144,12 @@ def quarterly_board_package(
     *,
     quarter: str = CLOSE_QUARTER,
     policy: Policy = STANDARD,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the board's figures for every quarter through the given one, each against the quarter before."""
     books = Books(spark, data_dir, policy)
     results = statements.monthly_results(books.activity(), policy=policy)
     figures = executive.board_figures(results, books.recurring_arr(), books.deals(), Period.quarter(quarter).start)
-    with OutputFolder(spark, output).publish(quarter=quarter) as package:
+    with OutputFolder(spark, output, file_format).publish(quarter=quarter) as package:
         package.write(board_figures=figures.orderBy("quarter"))
     return package.read("board_figures")

@@ -25,10 +25,7 @@ from tallymill.sinks.outputs import Dataset, OutputFolder
 from tallymill.sources import pages
 
 TRANSACTION_COLUMNS = ("transaction_id", "tran_type", "tran_date", "customer_id", "subsidiary_id", "modified_at")
-DEAL_COLUMNS = ("deal_id", "amount", "probability", "stage_id", "owner_id", "closed_at", "is_open", "is_won", "seen_at")
-DEAL_PROPERTIES = (
-    "amount", "probability", "stage_id", "owner_id", "closed_at", "created_at", "modified_at", "is_won", "is_closed",
-)
+DEAL_STATE = ("deal_id", "amount", "probability", "stage_id", "owner_id", "closed_at", "is_open", "is_won", "seen_at")
 
 
 @dataclass(frozen=True)
@@ -88,18 +85,19 @@ def transaction_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
 @scratch_scope()
 def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge newly fetched CRM deal pages into a stored table that holds the newest version of each deal."""
+    """Merge newly fetched CRM deal pages into a stored table that holds the newest version of each deal.
+
+    The table has all default properties; the result shows each deal's state and what the merge did to it.
+    """
     books = Books(spark, data_dir)
     records = pages.flag_problem(
         pages.crm_records(books.pages("deals")).withColumn("deal_id", parse_digits("id")),
         "CASE WHEN deal_id IS NULL THEN 'id_not_a_number' WHEN properties IS NULL THEN 'no_properties' END",
     )
     newest = latest_rows(records.where("problem IS NULL"), ["deal_id"], pages.RECORD_ORDER).selectExpr(
-        "deal_id", "fetched_at AS seen_at", *(f"properties['{name}'] AS {name}" for name in DEAL_PROPERTIES)
-    )
-    return DEALS.upsert(
-        OutputFolder(spark, output),
-        initial=books.deals().withColumnRenamed("pulled_at", "seen_at").select(*DEAL_COLUMNS),
-        incoming=parse_deals(newest).select(*DEAL_COLUMNS),
-        quarantine=pages.quarantine(records),
+        "deal_id", "fetched_at AS seen_at", *(f"properties['{name}'] AS {name}" for name in pages.DEAL_PROPERTIES)
     )
+    fetched = parse_deals(newest)
+    stored = books.deals().withColumnRenamed("pulled_at", "seen_at").select(*fetched.columns)
+    merged = DEALS.upsert(OutputFolder(spark, output), stored, fetched, pages.quarantine(records))
+    return merged.select(*DEAL_STATE, "action")

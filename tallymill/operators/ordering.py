@@ -9,10 +9,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import literal_rows
+from tallymill.functions.columns import literal_rows, named
 
 # The lower 33 bits of monotonically_increasing_id count the rows within a partition.
-_PLACE_IN_PARTITION = 2**33 - 1
+_PLACE_IN_RANGE = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 @contextmanager
@@ -21,15 +21,16 @@ def numbered(rows: DataFrame, order: Sequence[Column]) -> Iterator[DataFrame]:
 
     A global ``row_number`` would pass everything through one task. Here each sorted range numbers its own
     rows and adds the sizes of the ranges before it. Persisting pins the sampled bounds of the ranges, so
-    one that is lost with its executor comes back with the same rows.
+    one that is lost with its executor comes back with the same rows. If somebody clears the session's cache
+    meanwhile and the bounds move, reading fails instead of giving wrong numbers.
     """
     ranges = rows.orderBy(*order).persist()
     try:
-        sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
-        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-        first_row_no = literal_rows(zip(starts), start="bigint")[F.spark_partition_id()]["start"]
-        yield ranges.withColumn(
-            "row_no", first_row_no + F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-        )
+        counted = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
+        sizes = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+        extents = literal_rows(zip(sizes, accumulate(sizes), strict=True), size="bigint", last_no="bigint")
+        placed = ranges.select("*", *named(extent=F.get(extents, F.spark_partition_id()), place=_PLACE_IN_RANGE))
+        row_no = "IF(place < extent.size, extent.last_no - extent.size + place + 1, raise_error('sorted ranges moved'))"
+        yield placed.select(*rows.columns, *named(row_no=row_no))
     finally:
         ranges.unpersist()

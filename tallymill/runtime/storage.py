@@ -42,6 +42,7 @@ class Storage:
             raise FileExistsError(target)
 
     def remove(self, path: str) -> None:
+        """Only for a path that the caller itself named and created in this run."""
         self._fs.delete(self._path(path), True)
 
     def remove_at_exit(self, folder: str) -> None:

@@ -27,7 +27,9 @@ def id_block(numeric_id: Expr) -> Column:
 
 def partitions_of(rows: DataFrame, partition_by: str | None) -> list | None:
     """The values of a partition column: months or id blocks, so never more than a short list. None means all."""
-    return partition_by and [row[0] for row in rows.select(partition_by).distinct().collect()]
+    if partition_by is None:
+        return None
+    return [row[0] for row in rows.select(F.col(partition_by).cast("string")).distinct().collect()]
 
 
 def merge_into(

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tallymill.runtime.concurrency import together
 from tallymill.runtime.scratch import new_folder
 from tallymill.runtime.storage import Storage
-from tallymill.sources.formats import FILE_FORMATS, READ_OPTIONS, WRITE_OPTIONS
+from tallymill.sources.formats import READ_OPTIONS, WRITE_OPTIONS, known_format
 
 _WHOLE = ""
 
@@ -46,8 +46,7 @@ class Dataset:
     replacing: Collection | None = None
 
     def __post_init__(self) -> None:
-        if self.file_format not in FILE_FORMATS:
-            raise ValueError(f"unknown file format {self.file_format!r}; choose from {FILE_FORMATS}")
+        known_format(self.file_format)
 
 
 class Edition:
@@ -80,16 +79,17 @@ class Edition:
 class Draft(Edition):
     """The next edition. It starts as the current one, and can be read back and checked before it is published."""
 
-    def __init__(self, current: Edition):
+    def __init__(self, current: Edition, file_format: str):
         super().__init__(current.spark, current.root, current.number + 1, dict(current.datasets), dict(current.notes))
         self.folder = f"edition-{self.number}-{uuid.uuid4().hex[:12]}"
+        self.file_format = file_format
 
     def write(self, **datasets: DataFrame | Dataset) -> None:
         """Write datasets together, each replacing its earlier version."""
-        specs = {name: data if isinstance(data, Dataset) else Dataset(data) for name, data in datasets.items()}
-        together(self.spark, *(partial(self._write, name, spec) for name, spec in specs.items()))
+        together(self.spark, *(partial(self._write, name, data) for name, data in datasets.items()))
 
-    def _write(self, name: str, dataset: Dataset) -> None:
+    def _write(self, name: str, data: DataFrame | Dataset) -> None:
+        dataset = data if isinstance(data, Dataset) else Dataset(data, self.file_format)
         parts = {}
         if dataset.replacing is not None:
             replaced = set(map(str, dataset.replacing))
@@ -118,10 +118,14 @@ class Draft(Edition):
 
 
 class OutputFolder:
-    """The place where one job publishes; without a ``root``, a new folder under ``spark.checkpoint.dir``."""
+    """The place where one job publishes; without a ``root``, a new folder under ``spark.checkpoint.dir``.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``file_format`` applies to frames that are written without a ``Dataset`` of their own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
+        self.file_format = known_format(file_format)
         self.root = str(root or new_folder(spark, "output")).rstrip("/")
         self._storage = Storage(spark, self.root)
         self._own_paths: set[str] = set()
@@ -147,7 +151,7 @@ class OutputFolder:
     @contextmanager
     def publish(self, **notes) -> Iterator[Draft]:
         """Open the next edition; it is published when the block ends, and discarded if the block fails."""
-        draft = Draft(self.current())
+        draft = Draft(self.current(), self.file_format)
         draft.notes.update(notes)
         draft_folder = f"{self.root}/{draft.folder}"
         try:

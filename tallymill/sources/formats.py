@@ -31,3 +31,9 @@ READ_OPTIONS = {
 }
 
 FILE_FORMATS = tuple(WRITE_OPTIONS)
+
+
+def known_format(file_format: str) -> str:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unknown file format {file_format!r}; choose from {FILE_FORMATS}")
+    return file_format

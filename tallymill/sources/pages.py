@@ -21,6 +21,10 @@ RECORD_KEY = ("object_type", "id")
 RECORD_ORDER = ("fetched_at", "response_id", "position")
 
 # The properties that are pulled by default.
+DEAL_PROPERTIES = (
+    "deal_name", "amount", "probability", "stage_id", "pipeline_id", "owner_id", "lead_source", "closed_at",
+    "created_at", "modified_at", "is_won", "is_closed",
+)
 CONTACT_PROPERTIES = ("firstname", "lastname", "email", "company", "lifecyclestage", "created_at", "modified_at")
 COMPANY_PROPERTIES = (
     "name", "domain", "industry", "employees", "annual_revenue", "customer_id", "created_at", "modified_at",

@@ -18,7 +18,10 @@ from tallymill.streaming.runner import CATCH_UP, Pace, follow
 def stream_trial_balance(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a trial balance per subsidiary and month current as ledger lines arrive."""
+    """Keep a trial balance per subsidiary and month current as ledger lines arrive.
+
+    A transaction's header must be stored before its lines arrive; lines without one are not posted.
+    """
     books, key = Books(spark, data_dir), (*SUBSIDIARY, "account_id", "month")
 
     def post(lines: DataFrame, edition: Draft) -> None:
@@ -54,7 +57,10 @@ def _per_customer_month(rows: DataFrame) -> DataFrame:
 def stream_customer_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each customer's monthly revenue and ARR current as invoices arrive, backdated ones included."""
+    """Keep each customer's monthly revenue and ARR current as invoices arrive, backdated ones included.
+
+    An invoice's lines and customer must be stored before its header arrives.
+    """
     books = Books(spark, data_dir)
 
     def bill(headers: DataFrame, edition: Draft) -> None:

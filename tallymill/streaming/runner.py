@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.plans.books import Books
 from tallymill.runtime.scratch import scratch_scope
+from tallymill.runtime.storage import Storage
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
 from tallymill.sources.extracts import read_stream
 
@@ -44,6 +45,9 @@ def follow(
     in the stored tables, on shared storage, and not in executor memory.
     """
     folder = OutputFolder(books.spark, output)
+    progress = f"{folder.root}/_progress"
+    if "batch_id" in folder.current().notes and not Storage(books.spark, progress).exists(progress):
+        raise FileNotFoundError(f"{progress} is gone, so it is unknown which files were read; start in a new folder")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > folder.current().notes.get("batch_id", -1):
@@ -55,7 +59,7 @@ def follow(
     query = (
         read_stream(books.spark, books.data_dir, table, pace.files_per_batch)
         .writeStream.foreachBatch(publish_batch)
-        .option("checkpointLocation", f"{folder.root}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

@@ -53,3 +53,8 @@ def test_unreadable_options_are_explained(option, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["post_close_job", "--data-dir", "in", "--output", "out", *option])
     assert f"argument {option[0]}: expected" in capsys.readouterr().err
+
+
+def test_a_bad_request_ends_with_one_line(spark, output):
+    with pytest.raises(SystemExit, match="tallymill close_cycle_job: expected a month as YYYY-MM"):
+        main(["close_cycle_job", "--data-dir", "in", "--output", output, "--month", "April"])

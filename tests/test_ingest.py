@@ -1,4 +1,4 @@
-"""Loading and merging. The damaged page bodies in these tests are made up."""
+"""Loading and merging. The contacts and damaged page bodies in these tests are made up."""
 
 from decimal import Decimal
 
@@ -158,6 +158,8 @@ def test_a_line_slipped_into_an_already_loaded_transaction_fails_the_refresh(spa
     loaded = post_late(company, "2026-01", "2026-01-31", 1)
     ledger_month_refresh(spark, company.save(), output)
     company.line(loaded, "2026-01", "6000", 5)
+    with pytest.raises(ControlError):
+        ledger_month_refresh(spark, company.save(), output)
     post_late(company, "2026-04", "2026-05-01", 1)
     with pytest.raises(ControlError):
         ledger_month_refresh(spark, company.save(), output)

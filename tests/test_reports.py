@@ -5,14 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import ParseException
 
-from tallymill.jobs import discovery, reconciliation, reports
+from tallymill.jobs import close, discovery, reconciliation, reports
 from tallymill.jobs.sql_pull import erp_sql_pull_job
 from tallymill.operators.controls import ControlError
 from tallymill.plans.discovery import record_lookup
 from tallymill.settings import Threshold
 from tallymill.sinks.outputs import OutputFolder
 from tests.company import day
-from tests.support import keyed, losing_a_row_of, one, pick, records, session_settings
+from tests.odd_company import OddCompany
+from tests.support import assert_same_rows, keyed, losing_a_row_of, one, pick, records, session_settings, stated_in_sql
 
 
 def test_statements_are_published_in_statement_order_with_unmapped_accounts_for_review(spark, company, output, caplog):
@@ -66,10 +67,19 @@ def test_the_deal_export_is_standard_csv_in_row_order_across_files(spark, compan
     ]
 
 
+@pytest.mark.parametrize("job", [reports.financial_statements_job, discovery.erp_discovery_job, close.close_cycle_job])
+def test_reports_for_spreadsheets_hold_the_same_as_csv(spark, company, output, job):
+    OddCompany(company, seed=4).fill()
+    data_dir = company.save()
+    assert_same_rows(job(spark, data_dir, output, file_format="csv").toArrow(), stated_in_sql(job.__name__, data_dir))
+    assert {file.suffix for file in Path(output).rglob("part-*")} == {".csv"}
+
+
 def test_dictionaries_have_every_dataset_even_where_a_system_has_no_entries(spark, company, tmp_path):
     company.account("2", general_rate="Current", description="Second")
     company.account("1")
     company.owner("7", None, "Bose")
+    # A cut-off response, made up for the test.
     company.page("contacts", '{"results": [{"id": "1"}, {"id"')
     data_dir = company.save()
     discovery.erp_discovery_job(spark, data_dir, str(tmp_path / "erp"))
