@@ -15,6 +15,7 @@ WITH versions AS (
 )
 SELECT
     deal_id, amount, probability, stage_id, owner_id, closed_at, is_open, is_won, seen_at,
-    CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER (PARTITION BY deal_id) THEN 'replaced' ELSE 'inserted' END AS action
+    CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER (PARTITION BY deal_id)
+        THEN 'replaced' ELSE 'inserted' END AS action
 FROM versions
 QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY seen_at DESC, stored DESC, response_id DESC, place DESC) = 1

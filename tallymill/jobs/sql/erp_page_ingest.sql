@@ -8,7 +8,8 @@ items AS (
         (place - 1)::int AS position,
         read_id(item ->> 'transaction_id') AS transaction_id,
         item ->> 'tran_type' AS tran_type,
-        CASE WHEN regexp_full_match(item ->> 'tran_date', '\d{4}-\d\d-\d\d') THEN try_cast(item ->> 'tran_date' AS date) END AS tran_date,
+        CASE WHEN regexp_full_match(item ->> 'tran_date', '\d{4}-\d\d-\d\d')
+            THEN try_cast(item ->> 'tran_date' AS date) END AS tran_date,
         read_id(item ->> 'customer_id') AS customer_id,
         read_id(item ->> 'subsidiary_id') AS subsidiary_id,
         read_time(item ->> 'modified_at') AS modified_at

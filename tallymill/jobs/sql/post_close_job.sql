@@ -1,5 +1,7 @@
-WITH booked AS (SELECT account_number, min(account_name) AS name, sum(balance) AS amount FROM $close_window_job GROUP BY ALL),
-planned AS (SELECT account_number, min(account_name) AS name, sum(amount) AS amount FROM $load_budget WHERE month = '2026-04-01' GROUP BY ALL),
+WITH booked AS (SELECT account_number, min(account_name) AS name, sum(balance) AS amount FROM $close_window_job
+    GROUP BY ALL),
+planned AS (SELECT account_number, min(account_name) AS name, sum(amount) AS amount FROM $load_budget
+    WHERE month = '2026-04-01' GROUP BY ALL),
 compared AS (
     SELECT
         coalesce(a.account_number, b.account_number) AS account_number,
@@ -13,5 +15,6 @@ SELECT
     *,
     actual - budget AS variance,
     if(budget = 0, 0, variance / budget) AS variance_pct,
-    CASE WHEN budget <> 0 AND 10 * abs(variance) > abs(budget) AND abs(variance) > 5000 THEN if(variance > 0, 'OVER', 'UNDER') END AS flag
+    CASE WHEN budget <> 0 AND 10 * abs(variance) > abs(budget) AND abs(variance) > 5000
+        THEN if(variance > 0, 'OVER', 'UNDER') END AS flag
 FROM compared

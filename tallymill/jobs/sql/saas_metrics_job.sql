@@ -8,7 +8,8 @@ WITH bridge AS (
         nullif(if(count(*) = 1, 1, list(beginning_arr ORDER BY month)[2]), 0) AS base
     FROM $arr_waterfall WHERE month IS NOT NULL
 ),
-selling AS (SELECT abs(coalesce(sum(net_amount), 0)) AS spend FROM $sm_spend WHERE month BETWEEN '2025-05-01' AND '2026-04-01')
+selling AS (SELECT abs(coalesce(sum(net_amount), 0)) AS spend FROM $sm_spend
+    WHERE month BETWEEN '2025-05-01' AND '2026-04-01')
 SELECT
     ending_arr,
     ((ending_arr * 100)::hugeint // 12)::decimal(36, 0) * 0.01 AS mrr,

@@ -5,6 +5,8 @@ WITH versions AS (
 )
 SELECT
     transaction_id, tran_type, tran_date, customer_id, subsidiary_id, modified_at,
-    CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER (PARTITION BY transaction_id) THEN 'updated' ELSE 'inserted' END AS action
+    CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER (PARTITION BY transaction_id)
+        THEN 'updated' ELSE 'inserted' END AS action
 FROM versions
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY modified_at DESC, stored DESC, pull_id DESC, page_no DESC, position DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY transaction_id
+    ORDER BY modified_at DESC, stored DESC, pull_id DESC, page_no DESC, position DESC) = 1

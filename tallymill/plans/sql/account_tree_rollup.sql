@@ -5,6 +5,7 @@ WITH RECURSIVE family (head, member) AS (
 )
 SELECT
     head AS account_id, month,
-    sum(if(member = head, amount, 0)) AS own_amount, sum(amount) AS total_amount, count(DISTINCT member) AS posting_accounts
+    sum(if(member = head, amount, 0)) AS own_amount, sum(amount) AS total_amount,
+    count(DISTINCT member) AS posting_accounts
 FROM family JOIN $posted_lines p ON p.account_id = member
 GROUP BY ALL

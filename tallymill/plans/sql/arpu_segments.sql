@@ -11,4 +11,5 @@ WITH memberships AS (
     FROM $recurring_revenue JOIN erp_customers USING (customer_id) JOIN $first_invoice USING (customer_id)
     WHERE month = '2026-04-01' AND arr > 0
 )
-SELECT dimension, segment, count(*) AS active_customers, sum(arr) AS ending_arr, avg(arr) AS arpu FROM memberships GROUP BY ALL
+SELECT dimension, segment, count(*) AS active_customers, sum(arr) AS ending_arr, avg(arr) AS arpu FROM memberships
+GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH billed AS (
-    SELECT *, dense_rank() OVER (ORDER BY month) AS n FROM $customer_revenue WHERE month BETWEEN '2025-05-01' AND '2026-04-01'
+    SELECT *, dense_rank() OVER (ORDER BY month) AS n FROM $customer_revenue
+    WHERE month BETWEEN '2025-05-01' AND '2026-04-01'
 ),
 pairs AS (
     SELECT coalesce(a.n, b.n + 1) AS n, 12 * coalesce(a.revenue, 0) AS c, 12 * coalesce(b.revenue, 0) AS p

@@ -3,7 +3,8 @@ WITH rules AS (
     UNION ALL SELECT 'EOM-' || n, -n FROM range(1, 100) AS numbers (n)
     UNION ALL SELECT 'BD+' || n, n FROM range(1, 100) AS numbers (n)
 ),
-month_ends AS (SELECT date_trunc('month', day)::date AS month, max(number) AS last_number FROM $business_days GROUP BY ALL)
+month_ends AS (SELECT date_trunc('month', day)::date AS month, max(number) AS last_number FROM $business_days
+    GROUP BY ALL)
 SELECT
     task_id, subsidiary_id, month, phase, task_name, status,
     status IS DISTINCT FROM 'complete' AS is_open,

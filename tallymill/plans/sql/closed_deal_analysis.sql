@@ -13,4 +13,5 @@ WITH quarters AS (
     GROUP BY ALL
 )
 SELECT q.*, p.win_rate AS prior_win_rate
-FROM quarters q LEFT JOIN quarters p ON p.pipeline_id IS NOT DISTINCT FROM q.pipeline_id AND p.quarter = q.quarter - INTERVAL 3 MONTH
+FROM quarters q LEFT JOIN quarters p
+    ON p.pipeline_id IS NOT DISTINCT FROM q.pipeline_id AND p.quarter = q.quarter - INTERVAL 3 MONTH

@@ -1,5 +1,6 @@
 WITH starts AS (
-    SELECT customer_id, min(month) AS start, first(arr ORDER BY month) AS first_arr, date_trunc('quarter', start)::date AS cohort
+    SELECT customer_id, min(month) AS start, first(arr ORDER BY month) AS first_arr,
+        date_trunc('quarter', start)::date AS cohort
     FROM $recurring_revenue WHERE arr > 0 AND month <= '2026-04-01'
     GROUP BY customer_id
 ),

@@ -19,5 +19,6 @@ SELECT
     count(*) FILTER (trim(value, ' ') <> '') AS populated_count,
     null_count / nullif(record_count, 0) AS null_share,
     2 * null_count > record_count AS is_flagged
-FROM (SELECT *, (properties::map(varchar, json))[property_name] ->> '$' AS value FROM names LEFT JOIN records USING (object_type))
+FROM (SELECT *, (properties::map(varchar, json))[property_name] ->> '$' AS value FROM names
+    LEFT JOIN records USING (object_type))
 GROUP BY 1, 2, 3

@@ -7,7 +7,8 @@ SELECT
         WHEN company_count = 0 THEN 'erp_only'
         WHEN count(e.customer_id) = 0 THEN 'crm_only'
         WHEN company_count > 1 THEN 'duplicate'
-        WHEN lower(trim(coalesce(customer_name, ''), ' ')) <> lower(trim(coalesce(crm_name, ''), ' ')) THEN 'name_differs'
+        WHEN lower(trim(coalesce(customer_name, ''), ' ')) <> lower(trim(coalesce(crm_name, ''), ' '))
+            THEN 'name_differs'
         ELSE 'matched'
     END AS status
 FROM erp_customers e FULL JOIN (FROM $companies_ingest WHERE customer_id IS NOT NULL) c ON c.customer_id = e.customer_id

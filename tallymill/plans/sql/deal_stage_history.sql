@@ -1,6 +1,8 @@
 WITH entries AS (
-    SELECT deal_id, entry.stage_id, entry.entered_at, row_number() OVER (PARTITION BY deal_id ORDER BY entry.entered_at, place DESC) AS n
-    FROM (SELECT deal_id, unnest(stage_history) AS entry, generate_subscripts(stage_history, 1) AS place FROM $current_deals)
+    SELECT deal_id, entry.stage_id, entry.entered_at,
+        row_number() OVER (PARTITION BY deal_id ORDER BY entry.entered_at, place DESC) AS n
+    FROM (SELECT deal_id, unnest(stage_history) AS entry, generate_subscripts(stage_history, 1) AS place
+        FROM $current_deals)
     WHERE entry.stage_id IS NOT NULL AND entry.entered_at IS NOT NULL
 )
 SELECT

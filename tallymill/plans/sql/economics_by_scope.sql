@@ -7,16 +7,20 @@ WITH periods (period, first_month, last_month) AS (VALUES
 facts AS (
     SELECT period FROM periods
     UNION ALL BY NAME
-    SELECT period, subsidiary_id, customer_id, sum(if(month < first_month, arr, 0)) AS p, sum(if(month = last_month, arr, 0)) AS c
+    SELECT period, subsidiary_id, customer_id, sum(if(month < first_month, arr, 0)) AS p,
+        sum(if(month = last_month, arr, 0)) AS c
     FROM $recurring_revenue JOIN erp_customers USING (customer_id)
     JOIN periods ON month IN (first_month - INTERVAL 1 MONTH, last_month)
     GROUP BY ALL
     UNION ALL BY NAME
-    SELECT period, subsidiary_id, revenue, gross_margin FROM $income_statement JOIN periods ON month BETWEEN first_month AND last_month
+    SELECT period, subsidiary_id, revenue, gross_margin
+    FROM $income_statement JOIN periods ON month BETWEEN first_month AND last_month
     UNION ALL BY NAME
-    SELECT period, subsidiary_id, amount AS selling FROM $sales_spend_lines JOIN periods ON month BETWEEN first_month AND last_month
+    SELECT period, subsidiary_id, amount AS selling
+    FROM $sales_spend_lines JOIN periods ON month BETWEEN first_month AND last_month
     UNION ALL BY NAME
-    SELECT period, subsidiary_id, amount AS implementing FROM $posted_lines JOIN periods ON month BETWEEN first_month AND last_month
+    SELECT period, subsidiary_id, amount AS implementing
+    FROM $posted_lines JOIN periods ON month BETWEEN first_month AND last_month
     WHERE code BETWEEN 5000 AND 6999 AND account_name ILIKE '%implementation%'
 )
 SELECT

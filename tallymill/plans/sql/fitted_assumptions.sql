@@ -1,7 +1,8 @@
 SELECT
     subsidiary_id,
     count(*)::int AS months_used,
-    if(count(*) > 1, exp(12 * regr_slope(ln(revenue), datediff('month', DATE '2025-05-01', month))) - 1, NULL) AS growth,
+    if(count(*) > 1, exp(12 * regr_slope(ln(revenue), datediff('month', DATE '2025-05-01', month))) - 1,
+        NULL) AS growth,
     sum(gross_margin) / sum(revenue) AS gross_margin_pct,
     sum(sales_marketing) / sum(revenue) AS sm_pct,
     sum(research) / sum(revenue) AS rd_pct,

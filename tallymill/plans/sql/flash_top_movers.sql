@@ -1,7 +1,8 @@
 WITH amounts AS (
     SELECT 'account' AS area, account_id::varchar AS entity, month, amount FROM $posted_lines WHERE in_pl
     UNION ALL SELECT 'customer', customer_id::varchar, month, arr FROM $recurring_revenue
-    UNION ALL SELECT 'owner', owner_id, date_trunc('month', close_date)::date, amount FROM $current_deals WHERE is_won AND owner_id IS NOT NULL
+    UNION ALL SELECT 'owner', owner_id, date_trunc('month', close_date)::date, amount FROM $current_deals
+    WHERE is_won AND owner_id IS NOT NULL
 ),
 changes AS (
     SELECT

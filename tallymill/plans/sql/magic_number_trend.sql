@@ -1,8 +1,10 @@
 WITH quarters AS (
     SELECT
         c.month AS quarter,
-        (SELECT coalesce(sum(arr), 0) FROM $recurring_revenue r WHERE r.month = c.month + INTERVAL 2 MONTH) AS ending_arr,
-        (SELECT abs(coalesce(sum(net_amount), 0)) FROM $sm_spend s WHERE date_trunc('quarter', s.month) = c.month) AS spend
+        (SELECT coalesce(sum(arr), 0) FROM $recurring_revenue r
+            WHERE r.month = c.month + INTERVAL 2 MONTH) AS ending_arr,
+        (SELECT abs(coalesce(sum(net_amount), 0)) FROM $sm_spend s
+            WHERE date_trunc('quarter', s.month) = c.month) AS spend
     FROM $closed_months c
     WHERE month(c.month) % 3 = 1 AND c.month <= '2026-01-01' AND c.month >= (
         SELECT date_trunc('quarter', min(month))

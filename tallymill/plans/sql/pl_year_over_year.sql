@@ -16,7 +16,9 @@ SELECT
     p.ytd_amount AS prior_ytd_amount,
     c.amount - p.amount AS change,
     change / nullif(abs(p.amount), 0) AS change_pct,
-    CASE sign(if(c.section = 'Revenue', change, -change)) WHEN 1 THEN 'improved' WHEN -1 THEN 'declined' WHEN 0 THEN 'flat' END AS trend
+    CASE sign(if(c.section = 'Revenue', change, -change)) WHEN 1 THEN 'improved' WHEN -1 THEN 'declined' WHEN 0
+        THEN 'flat' END AS trend
 FROM filled c
 LEFT JOIN filled p
-    ON p.department_id IS NOT DISTINCT FROM c.department_id AND p.section = c.section AND p.month = c.month - INTERVAL 1 YEAR
+    ON p.department_id IS NOT DISTINCT FROM c.department_id
+    AND p.section = c.section AND p.month = c.month - INTERVAL 1 YEAR

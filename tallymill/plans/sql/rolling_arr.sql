@@ -22,4 +22,5 @@ SELECT
     spans.*,
     (beginning_arr + coalesce(falls, 0)) / nullif(beginning_arr, 0) AS grr,
     (beginning_arr + coalesce(net, 0)) / nullif(beginning_arr, 0) AS nrr
-FROM spans LEFT JOIN (SELECT month, sum(least(change, 0)) AS falls, sum(change) AS net FROM changes GROUP BY month) USING (month)
+FROM spans LEFT JOIN (SELECT month, sum(least(change, 0)) AS falls, sum(change) AS net FROM changes
+    GROUP BY month) USING (month)

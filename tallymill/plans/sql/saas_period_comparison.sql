@@ -1,7 +1,8 @@
 WITH metrics AS (
     SELECT
         period,
-        unnest(['ending_arr', 'active_customers', 'grr', 'nrr', 'magic_number', 'ltv_cac', 'cac', 'payback_months']) AS metric,
+        unnest(['ending_arr', 'active_customers', 'grr', 'nrr', 'magic_number', 'ltv_cac', 'cac',
+            'payback_months']) AS metric,
         unnest([ending_arr::double, active_customers, grr, nrr, magic_number, ltv_cac, cac, payback_months]) AS value
     FROM $unit_economics
 )

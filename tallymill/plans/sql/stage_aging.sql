@@ -1,4 +1,5 @@
-SELECT *, median(days_in_stage::double) OVER (PARTITION BY stage_id) AS stage_median_days, days_in_stage > 2 * stage_median_days AS is_stale
+SELECT *, median(days_in_stage::double) OVER (PARTITION BY stage_id) AS stage_median_days,
+    days_in_stage > 2 * stage_median_days AS is_stale
 FROM (
     SELECT
         deal_id, h.stage_id, owner_id, amount, entered_at,

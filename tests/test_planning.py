@@ -5,7 +5,7 @@ from pytest import approx
 from tallymill.plans import planning
 from tallymill.policy import Policy
 from tallymill.settings import BASE_CASE, Threshold
-from tests.company import day
+from tests.company import at, day
 from tests.support import keyed, one, pick, values
 
 
@@ -35,6 +35,33 @@ def test_holidays_move_due_dates_and_amber_reaches_over_them(spark, company):
     assert pick(one(rated), "due_date rag") == (day("2026-05-04"), "Amber")
 
 
+def test_a_phase_ends_with_its_last_task_unless_one_is_reopened(spark, company):
+    company.task(1, "BD +1", "Not Started", updated="2026-04-20")
+    company.task(1, "BD +1", "In Progress", updated="2026-04-29")
+    company.task(1, "BD +1", "Complete", updated="2026-05-02")
+    company.task(2, "BD +2", "Complete", updated="2026-05-04 23:59")
+    columns = "started_at due_date ended_at late_count"
+    timeline = pick(one(planning.close_timeline(spark, company.save())), columns)
+    assert timeline == (at("2026-04-29"), day("2026-05-04"), at("2026-05-04 23:59"), 1)
+    company.task(1, "BD +1", "In Progress", updated="2026-05-05")
+    assert pick(one(planning.close_timeline(spark, company.save())), "ended_at late_count") == (None, 0)
+
+
+def test_the_outlook_keeps_closed_months_as_booked_and_projects_the_rest(spark, company):
+    company.post("2026-09", "1100", "4000", 50)
+    company.post("2026-11", "1100", "4000", 100)
+    company.post("2026-12", "1100", "4000", 7)
+    outlook = planning.full_year_outlook(
+        spark, company.save(), month="2026-11", assumptions=BASE_CASE._replace(growth=0.0)
+    )
+    assert keyed(outlook, "month", "basis revenue net_income") == {
+        day("2026-09"): ("actual", 50, 50),
+        day("2026-10"): ("actual", 0, 0),
+        day("2026-11"): ("actual", 100, 100),
+        day("2026-12"): ("forecast", 100, approx(-5)),
+    }
+
+
 def test_variance_review_words_revenue_the_way_people_read_it(spark, company):
     company.post("2026-03", "6000", "4000", 120000)
     company.budget("4000", "2026-03", -100000)

@@ -118,6 +118,18 @@ def test_unit_economics_from_real_opening_arr_margin_and_customers(spark, compan
     )
 
 
+def test_the_lagged_magic_number_credits_growth_to_the_spend_of_the_quarter_before(spark, company):
+    bill_monthly(company, "2025-12 2026-02 2026-03", A=(100, 999, 150))
+    company.bill("Sales", "2025-10", 300)
+    company.bill("Sales", "2026-03", 1200)
+    assert keyed(
+        subscriptions.magic_number_trend(spark, company.save()), "quarter", "magic_number lagged_magic_number"
+    ) == {
+        day("2025-10"): (4, None),
+        day("2026-01"): (0.5, 2),
+    }
+
+
 def test_a_rating_boundary_belongs_to_the_better_band_except_the_last(spark):
     figures = spark.createDataFrame(
         [(0.49, 0.9), (0.5, 1.0), (0.75, 3.0), (1.0, 5.0), (1.01, None)], ["magic_number", "ltv_cac"]
