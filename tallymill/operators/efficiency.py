@@ -33,7 +33,11 @@ LTV_CAC_SCALE = ((1.0, 3.0, 5.0), ("losing money", "needs improvement", "healthy
 
 
 def growth_efficiency(
-    arr: DataFrame, spend: DataFrame, periods: Sequence[Period], by: Sequence[str] = (), *further: DataFrame
+    arr: DataFrame,
+    spend: DataFrame,
+    periods: Sequence[Period],
+    by: Sequence[str] = (),
+    further: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """ARR movements, retention and the magic number per period, from real opening ARR.
 
@@ -92,7 +96,7 @@ def unit_economics(
         arpu=ratio("ending_arr", "active_customers"),
         payback_months=ratio("cac", "gross_margin_pct * arpu / 12"),
     )
-    growth = growth_efficiency(arr, spend, periods, by, ledger)
+    growth = growth_efficiency(arr, spend, periods, by, further=[ledger])
     return growth.select("*", *figures).select(*by, "period", *UNIT_ECONOMICS_COLUMNS)
 
 

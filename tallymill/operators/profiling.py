@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -12,6 +12,7 @@ from tallymill.functions.columns import named, quoted, text_literal
 from tallymill.functions.measures import ratio
 from tallymill.functions.text import erp_flag
 from tallymill.operators.series import add_up, stack
+from tallymill.runtime.scratch import materialize
 
 UNIT_KINDS = ("department", "class", "subsidiary", "location")
 MOSTLY_NULL = 0.5
@@ -69,7 +70,10 @@ def column_profile(table: DataFrame, threshold: float = MOSTLY_NULL) -> DataFram
 
 
 def property_profile(records: DataFrame, declared: DataFrame, threshold: float = MOSTLY_NULL) -> DataFrame:
-    """The same profile for CRM records, over every property that a record has or the catalog declares."""
+    """The same profile for CRM records, over every property that a record has or the catalog declares.
+
+    This runs at once: the counts per name are stored, because nothing limits how many names records bring along.
+    """
     field = ["object_type", "property_name"]
     # Each record is counted on its first property, or on a nameless one if it has none, so one pass gives both counts.
     cells = records.selectExpr("object_type", "posexplode_outer(properties) AS (slot, property_name, value)")
@@ -79,9 +83,10 @@ def property_profile(records: DataFrame, declared: DataFrame, threshold: float =
         "CAST(trim(value) = '' AS int) AS blank_count",
         "CAST(trim(value) <> '' AS int) AS populated_count",
     )
+    per_name = materialize(add_up(field, values, declared.selectExpr(*field, "1 AS declarations")))
+    per_type = per_name.groupBy("object_type").agg(*named(record_count="sum(records)"))
     counts = (
-        add_up(field, values, declared.selectExpr(*field, "1 AS declarations"))
-        .withColumn("record_count", F.sum("records").over(Window.partitionBy("object_type")))
+        per_name.join(per_type, "object_type")
         .where("property_name IS NOT NULL")
         .selectExpr(
             *field,

@@ -15,6 +15,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -38,9 +38,11 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of an extract as they arrive."""
     file_format = _required_format(spark, data_dir, name)
-    # The file source refuses a plain path to a single file; a glob takes a file and a folder alike.
-    path = f"{data_dir}/{{{name}.{file_format}}}"
-    # By default it would also skip a late file whose time stamp is a week older than the newest one's.
+    path = f"{data_dir}/{name}.{file_format}"
+    if Storage(spark, data_dir).is_file(path):
+        # The file source takes a single file only as a glob. On a folder, a glob would hide partition columns.
+        path = f"{data_dir}/{{{name}.{file_format}}}"
+    # By default a late file is skipped if its time stamp is a week older than the newest one's.
     options = {**READ_OPTIONS[file_format], "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.load(path, file_format, SCHEMAS[name], **options)
 

@@ -42,13 +42,16 @@ _ORIGIN = ("response_id", "pull_id", "object_type", "page_no", "fetched_at")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_pages(responses: DataFrame) -> DataFrame:
-    """One row per response, with its list ``entries`` as JSON texts, ``is_final`` and ``problem``."""
+def read_pages(responses: DataFrame, erp_objects: Sequence[str] = (ERP_OBJECT,)) -> DataFrame:
+    """One row per response, with its list ``entries`` as JSON texts, ``is_final`` and ``problem``.
+
+    Responses for ``erp_objects`` have the ERP's layout, and all others the CRM's.
+    """
     # from_json ignores whatever follows the first value. A marker behind the body is reached only
     # if the body is exactly one whole value, neither cut off nor followed by more text.
     marked = F.concat(F.lit('{"page":'), "body", F.lit(',"whole":true}'))
     parsed = F.from_json(marked, f"page struct<{PAGE_BODY}>, whole boolean", _STRICT_JSON)
-    is_erp = F.col("object_type") == ERP_OBJECT
+    is_erp = F.col("object_type").isin(*erp_objects)
     has_more = F.when(is_erp, F.expr("page.hasMore = 'true'")).otherwise(
         F.expr("get_json_object(page.paging, '$.next.after') <> ''")
     )
@@ -65,8 +68,8 @@ def read_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def _entries(pages: DataFrame, schema: str) -> DataFrame:
-    """One row per list entry with its fields; an unreadable page passes through as one row without a ``position``."""
+def page_entries(pages: DataFrame, schema: str) -> DataFrame:
+    """One row per list entry with the fields of ``schema``; an unreadable page stays one row without a ``position``."""
     listed = pages.selectExpr("*", "posexplode_outer(IF(problem IS NULL, entries, NULL)) AS (position, entry)")
     return listed.where("position IS NOT NULL OR problem IS NOT NULL").select(
         *_ORIGIN,
@@ -90,7 +93,7 @@ def standing_pages(pages: DataFrame) -> DataFrame:
 
 def erp_items(pages: DataFrame) -> DataFrame:
     """The typed transaction headers on the pages; ``problem`` names the first required field that is unusable."""
-    typed = _entries(pages, ERP_ITEM).withColumns(
+    typed = page_entries(pages, ERP_ITEM).withColumns(
         {
             "transaction_id": parse_digits("transaction_id"),
             "tran_date": parse_date("tran_date"),
@@ -104,12 +107,12 @@ def erp_items(pages: DataFrame) -> DataFrame:
 
 def crm_records(pages: DataFrame) -> DataFrame:
     """Every record on the pages, repeats included, with its ``id`` and ``properties`` map."""
-    return flag_problem(_entries(pages, CRM_RECORD), "CASE WHEN nvl(id, '') = '' THEN 'no_id' END")
+    return flag_problem(page_entries(pages, CRM_RECORD), "CASE WHEN nvl(id, '') = '' THEN 'no_id' END")
 
 
 def record_ids(pages: DataFrame) -> DataFrame:
     """Object type and id of every usable record, repeats included, without the cost of reading properties."""
-    return _entries(pages, CRM_RECORD_ID).where("id <> ''").select(*RECORD_KEY)
+    return page_entries(pages, CRM_RECORD_ID).where("id <> ''").select(*RECORD_KEY)
 
 
 def latest_records(records: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from py4j.protocol import Py4JJavaError
 from tallymill.jobs.ingest import load_budget
 from tallymill.plans.sales import deal_stage_history
 from tallymill.sources.extracts import read_table
+from tallymill.sources.pages import page_entries, read_pages
 from tallymill.sources.schemas import MONTH_COLUMNS
-from tallymill.streaming.crm import stream_stage_changes
+from tallymill.streaming.crm import stream_open_deals, stream_stage_changes
 from tests.company import at
 from tests.support import one, pick, values
 
@@ -48,6 +49,21 @@ def test_json_extracts_are_read_in_batch_and_as_a_stream_however_old_a_file_is(s
     assert values(stream_stage_changes(spark, str(tmp_path), output), "deal_id") == [(1,), (2,)]
 
 
+def test_a_stream_sees_the_columns_that_an_extract_is_partitioned_by(spark, tmp_path, output):
+    for deal_id, owner in enumerate("ab"):
+        folder = Path(tmp_path, "crm_deals.json", f"owner_id={owner}")
+        folder.mkdir(parents=True)
+        (folder / "pull.json").write_text(DEAL_AS_JSON % deal_id)
+        totals = stream_open_deals(spark, str(tmp_path), output)
+    assert values(totals, "owner_id open_count") == [("a", 1), ("b", 1)]
+
+
+def test_pages_of_any_erp_record_type_become_a_table(spark, company):
+    company.page("vendor", {"items": [{"id": "1", "terms": "net 30"}, {"id": "2"}], "hasMore": False})
+    pages = read_pages(read_table(spark, company.save(), "api_pages"), erp_objects=["vendor"])
+    assert values(page_entries(pages, "id string, terms string"), "id terms") == [("1", "net 30"), ("2", None)]
+
+
 def test_a_missing_extract_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="crm_deals"):
         deal_stage_history(spark, str(tmp_path))
