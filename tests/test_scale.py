@@ -15,6 +15,7 @@ from tallymill.periods import Period
 from tallymill.plans import ledger, sales, subscriptions
 from tallymill.plans.books import Books
 from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING, fits_broadcast
+from tallymill.sources import pages
 from tests.support import NO_BROADCASTS, keyed, one, session_settings
 
 QUERIES = {name: query for name, query in entry_points().items() if "output" not in inspect.signature(query).parameters}
@@ -92,8 +93,11 @@ def test_scans_read_only_the_columns_in_use(spark, data_dir):
     assert columns("erp_customers", subscriptions.recurring_revenue(spark, data_dir)) == {"customer_id"}
 
 
-def test_each_page_body_is_parsed_once(spark, data_dir):
-    assert plan_of(QUERIES["crm_property_profile"](spark, data_dir)).count('{"page":') == 1
+def test_each_page_body_and_each_entry_is_parsed_once(spark, data_dir):
+    parsed = Books(spark, data_dir).pages()
+    for frame in (pages.latest_records(pages.crm_records(parsed)), pages.quarantine(pages.erp_items(parsed))):
+        plan = plan_of(frame)
+        assert (plan.count('{"page":'), plan.count("from_json(")) == (1, 2)
 
 
 def test_stage_histories_reuse_the_shuffle_that_finds_the_latest_pull(spark, data_dir):
