@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ def named(**exprs: Expr) -> list[Column]:
     return [as_column(expr).alias(name) for name, expr in exprs.items()]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def quoted(name: str) -> str:
     """A column name that is safe in SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

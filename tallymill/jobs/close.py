@@ -8,7 +8,7 @@ its files, ties to its source.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
@@ -17,18 +17,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
+from tallymill.functions.columns import named, one_of
 from tallymill.functions.dates import within
 from tallymill.functions.measures import MONEY, total
-from tallymill.operators import deals, executive, forecast, ledger, variance
-from tallymill.operators.controls import ControlError
+from tallymill.operators import deals, executive, forecast, ledger, statements, variance
+from tallymill.operators.accounts import classify_accounts
+from tallymill.operators.controls import itemized, require_items_tie
 from tallymill.operators.series import add_up, stack
 from tallymill.periods import Period
 from tallymill.plans.books import Books
-from tallymill.plans.planning import flash_from
-from tallymill.policy import STANDARD, Policy
+from tallymill.plans.planning import trailing_growth
+from tallymill.policy import GENERAL_ADMIN, RESEARCH, REVENUE, SALES_MARKETING, STANDARD, Policy
 from tallymill.runtime.concurrency import together
-from tallymill.runtime.scratch import materialize_all, new_folder, scratch_scope
+from tallymill.runtime.scratch import materialize, new_folder, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, MATERIAL, QUOTA, Assumptions, Threshold
 from tallymill.sinks.outputs import Draft, Edition, OutputFolder
 
@@ -44,18 +45,27 @@ class Phase(NamedTuple):
 
 PHASES = {
     "close": Phase(("activity", "checklist"), {"checklist": None, "trial_balance": "balance"}),
-    "post-close": Phase(("activity", "budget"), {"bva": "actual", "flash": None}),
-    "reforecast": Phase(
-        ("activity", "budget", "open_deals"), {"deal_snapshot": "amount", "reforecast": "budget_revenue"}
-    ),
+    "post-close": Phase(("activity", "budget", "deals", "growth"), {"bva": "actual", "flash": None}),
+    "reforecast": Phase(("activity", "budget", "deals"), {"deal_snapshot": "amount", "reforecast": "budget_revenue"}),
 }
 
+_IS_REVENUE = one_of("section", [REVENUE])
+_IS_OPEX = one_of("section", [SALES_MARKETING, RESEARCH, GENERAL_ADMIN])
+
 
 class Deliverable(NamedTuple):
-    """What is written, and the rows whose count and control total it must match."""
+    """What is written, the figures that it must show, and how to take the same figures from its files.
+
+    The expected figures come straight from the posted sums and other inputs, not through the code that they check.
+    """
 
     rows: DataFrame
-    source: DataFrame | None = None
+    expected: Sequence[DataFrame]
+    measure: Callable[[DataFrame], Sequence[DataFrame]] = lambda written: ()
+
+
+def _row_count(rows: DataFrame) -> DataFrame:
+    return itemized(rows, row_count="1")
 
 
 def _measured(phase: str, name: str, rows: DataFrame) -> DataFrame:
@@ -72,13 +82,13 @@ def package_contents(package: Edition, phases: Sequence[str] = tuple(PHASES)) ->
     return stack(*(_measured(phase, name, package.read(name)) for phase, name in held))
 
 
-def _write_checked(package: Draft, phase: str, outputs: Mapping[str, Deliverable]) -> None:
-    sources = stack(*(_measured(phase, name, outputs[name].source) for name in PHASES[phase].deliverables))
-    datasets = {name: output.rows for name, output in outputs.items()}
-    expected, _ = together(package.spark, sources.collect, lambda: package.write(**datasets))
-    written = package_contents(package, [phase]).collect()
-    if set(written) != set(expected):
-        raise ControlError(f"wrote {set(written) - set(expected)}, but the source has {set(expected) - set(written)}")
+def _write_checked(package: Draft, outputs: Mapping[str, Deliverable]) -> None:
+    package.write(**{name: output.rows for name, output in outputs.items()})
+    controls = {}
+    for name, output in outputs.items():
+        written = package.read(name)
+        controls[name] = stack(*output.expected), stack(_row_count(written), *output.measure(written))
+    require_items_tie(controls)
 
 
 @dataclass(frozen=True)
@@ -102,25 +112,28 @@ class MonthlyClose:
         notes = folder.current().notes
         pending = (notes.get("request") == request and notes["pending"]) or list(phases)
 
-        shared = self._shared_inputs(pending)
-        inputs = dict(zip(shared, materialize_all(*shared.values()), strict=True))
+        inputs = self._shared_inputs(pending)
         for done, phase in enumerate(pending, 1):
             with folder.publish(request=request, pending=pending[done:]) as package:
-                _write_checked(package, phase, self._datasets(phase, inputs))
+                _write_checked(package, self._datasets(phase, inputs))
             log.info("published phase %s of %s", phase, self.month.label)
         return folder.current()
 
     def _shared_inputs(self, phases: Sequence[str]) -> dict[str, DataFrame]:
-        """What the phases need, reading no more of the ledger than that: only the cash balance takes all history."""
-        books, year = self.books, Period.year_of(self.month.label)
-        span = year if "reforecast" in phases else self.month
+        """What the phases need, stored once. Of the ledger, only the cash accounts are read for all history."""
+        books = self.books
+        span = Period.year_of(self.month.label) if "reforecast" in phases else self.month
+        balances = statements.IS_CASH if "post-close" in phases else None
         readers = {
-            "activity": lambda: books.activity() if "post-close" in phases else books.activity(span),
+            "activity": lambda: books.activity(Period("closed", span.start, self.month.end), history_of=balances),
             "budget": lambda: books.budget(span) if self.budget is None else self.budget,
             "checklist": lambda: self._this_month(books.tasks(self.as_of)),
-            "open_deals": lambda: books.deals().where("is_open").select(*deals.DEAL_COLUMNS),
+            "deals": lambda: books.deals().select(*deals.DEAL_COLUMNS),
+            "growth": lambda: trailing_growth(books, self.month.label),
         }
-        return {name: read() for name, read in readers.items() if any(name in PHASES[phase].inputs for phase in phases)}
+        names = [name for name in readers if any(name in PHASES[phase].inputs for phase in phases)]
+        tables = together(books.spark, *(lambda name=name: materialize(readers[name]()) for name in names))
+        return dict(zip(names, tables, strict=True))
 
     def _datasets(self, phase: str, inputs: Mapping[str, DataFrame]) -> dict[str, Deliverable]:
         build = {"close": self._close, "post-close": self._post_close, "reforecast": self._reforecast}[phase]
@@ -129,33 +142,80 @@ class MonthlyClose:
     def _this_month(self, rows: DataFrame) -> DataFrame:
         return rows.where(within("month", [self.month]))
 
+    def _moved_accounts(self, activity: DataFrame) -> DataFrame:
+        turnover = self._this_month(activity).select(*ledger.ACCOUNT_LABELS, "debits", "credits")
+        return add_up(ledger.ACCOUNT_LABELS, turnover).where("debits <> credits")
+
     def _close(self, activity: DataFrame, checklist: DataFrame) -> dict[str, Deliverable]:
-        balances = ledger.trial_balance(self._this_month(activity))
+        labels, open_items = ledger.ACCOUNT_LABELS, checklist.where("is_open")
         blockers_first, by_due_date = F.expr("status <=> 'blocked'").desc(), (F.asc_nulls_last("due_date"), "task_id")
+        moved = self._moved_accounts(activity)
         return {
-            "trial_balance": Deliverable(balances.orderBy(*ledger.ACCOUNT_LABELS), source=balances),
-            "checklist": Deliverable(checklist.orderBy("subsidiary_id", *by_due_date), source=checklist),
-            "open_items": Deliverable(checklist.where("is_open").orderBy(blockers_first, *by_due_date)),
+            "trial_balance": Deliverable(
+                ledger.trial_balance(self._this_month(activity)).orderBy(*labels),
+                [_row_count(moved), itemized(moved, labels, balance="debits - credits")],
+                lambda written: [itemized(written, labels, balance="balance")],
+            ),
+            "checklist": Deliverable(checklist.orderBy("subsidiary_id", *by_due_date), [_row_count(checklist)]),
+            "open_items": Deliverable(open_items.orderBy(blockers_first, *by_due_date), [_row_count(open_items)]),
         }
 
-    def _post_close(self, activity: DataFrame, budget: DataFrame) -> dict[str, Deliverable]:
-        balances = ledger.trial_balance(self._this_month(activity))
-        compared = variance.budget_vs_actual(balances, self._this_month(budget), self.material)
-        every_metric = self.books.spark.range(sum(map(len, executive.FLASH_METRICS.values())), numPartitions=1)
+    def _post_close(
+        self, activity: DataFrame, budget: DataFrame, typed_deals: DataFrame, growth: DataFrame
+    ) -> dict[str, Deliverable]:
         return {
-            "bva": Deliverable(compared.orderBy("account_number"), source=compared),
-            "flash": Deliverable(flash_from(self.books, activity, self.month.label, self.quota), source=every_metric),
+            "bva": self._bva(activity, self._this_month(budget)),
+            "flash": self._flash(activity, typed_deals, growth),
         }
 
-    def _reforecast(self, activity: DataFrame, budget: DataFrame, open_deals: DataFrame) -> dict[str, Deliverable]:
-        books = self.books
-        planned = forecast.planned_income(budget, books.policy).where(F.year("month") == self.month.start.year)
-        full_year = forecast.reforecast(activity, open_deals, planned, self.month.start, self.assumptions)
-        every_month = add_up(["month"], forecast.months_of(books.spark, self.month.start.year), planned)
-        snapshot = deals.deal_aging(open_deals, books.stages(), books.owners(), self.as_of)
+    def _bva(self, activity: DataFrame, budget: DataFrame) -> Deliverable:
+        compared = variance.budget_vs_actual(ledger.trial_balance(self._this_month(activity)), budget, self.material)
+        key, moved = ["account_number"], self._moved_accounts(activity)
+        both = add_up(key, moved.select(*key, "debits", "credits"), budget.where(moved.exists()).select(*key, "amount"))
+        return Deliverable(
+            compared.orderBy(*key),
+            [_row_count(both), itemized(both, key, actual="debits - credits", budget="amount")],
+            lambda written: [itemized(written, key, actual="actual", budget="budget")],
+        )
+
+    def _flash(self, activity: DataFrame, typed_deals: DataFrame, growth: DataFrame) -> Deliverable:
+        results = statements.monthly_results(activity, policy=self.books.policy)
+        in_month, to_date = within("month", [self.month]), F.col("month") < self.month.end
+        posted = {
+            "revenue": F.when(in_month & F.expr(_IS_REVENUE), F.expr("credits - debits")),
+            "opex": F.when(in_month & F.expr(_IS_OPEX), F.expr("debits - credits")),
+            "cash_balance": F.when(to_date & F.expr(statements.IS_CASH), F.expr("debits - credits")),
+        }
+        shown = {name: f"IF(metric = '{name}', value, 0)" for name in (*posted, "open_amount")}
+        every_metric = self.books.spark.range(sum(map(len, executive.FLASH_METRICS.values())), numPartitions=1)
+        open_amount = itemized(typed_deals.where("is_open"), open_amount="amount")
+        return Deliverable(
+            executive.finance_flash(results, growth, deals.sales_summary(typed_deals, self.quota), self.month.start),
+            [_row_count(every_metric), itemized(activity, **posted), open_amount],
+            lambda written: [itemized(written, **shown)],
+        )
+
+    def _reforecast(self, activity: DataFrame, budget: DataFrame, typed_deals: DataFrame) -> dict[str, Deliverable]:
+        books, open_deals = self.books, typed_deals.where("is_open")
+        this_year = within("month", [Period.year_of(self.month.label)])
+        planned = forecast.planned_income(budget.where(this_year), books.policy)
+        locked = {name: f"IF(basis = 'actual', {name}, 0)" for name in statements.EARNINGS}
+        budgeted = classify_accounts(budget.where(this_year), books.policy).where(_IS_REVENUE)
         return {
-            "deal_snapshot": Deliverable(snapshot, source=open_deals),
-            "reforecast": Deliverable(full_year.orderBy("month"), source=every_month),
+            "deal_snapshot": Deliverable(
+                deals.deal_aging(open_deals, books.stages(), books.owners(), self.as_of),
+                [itemized(open_deals, row_count="1", amount="abs(amount)")],
+                lambda written: [itemized(written, amount="abs(amount)")],
+            ),
+            "reforecast": Deliverable(
+                forecast.reforecast(activity, open_deals, planned, self.month.start, self.assumptions).orderBy("month"),
+                [
+                    _row_count(forecast.months_of(books.spark, self.month.start.year)),
+                    itemized(activity.where(this_year), ["month"], **statements.EARNINGS),
+                    itemized(budgeted, ["month"], budget="-amount"),
+                ],
+                lambda written: [itemized(written, ["month"], **locked, budget="budget_revenue")],
+            ),
         }
 
 

@@ -4,58 +4,47 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import epoch_micros
-from tallymill.operators.controls import require_tie
+from tallymill.functions.dates import instant
+from tallymill.operators.controls import compare_totals, require_tie
 from tallymill.operators.ledger import account_activity
-from tallymill.operators.matching import in_key_range
 from tallymill.operators.series import add_up
 from tallymill.plans.books import Books
-from tallymill.runtime.concurrency import together
-from tallymill.runtime.scratch import scratch_scope
-from tallymill.sinks.merging import merge_into
-from tallymill.sinks.outputs import Edition, OutputFolder
+from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.sinks.merging import partitions_of
+from tallymill.sinks.outputs import Dataset, Edition, OutputFolder
 
 TABLE = "monthly_actuals"
 KEY = ("account_id", "month")
 FIRST_LOAD_BEFORE = date(2026, 4, 4)
 
 
-def _postings(books: Books, entered_from: int | None, entered_before: int) -> DataFrame:
-    """Monthly totals of the posted lines whose transactions were entered between two instants, in microseconds."""
-    transactions, accounts, periods = books.tables("erp_transactions", "gl_accounts", "accounting_periods")
-    entered = transactions.where(f"created_at < timestamp_micros({entered_before:d})")
-    if entered_from is not None:
-        entered = entered.where(f"created_at >= timestamp_micros({entered_from:d})")
-    lines = in_key_range(books.table("ledger_lines"), entered, "transaction_id")
-    return account_activity(lines, entered, accounts, periods).select(*KEY, "line_count", "amount")
-
-
 @scratch_scope()
-def load_postings(books: Books, folder: OutputFolder, entered_before: int) -> Edition:
-    """Add the transactions entered since the last load and before the given instant, in microseconds.
+def load_postings(books: Books, folder: OutputFolder, entered_before: date | datetime | None = None) -> Edition:
+    """Make the table equal the posted lines, or those of the transactions entered before an instant.
 
-    Only months with new lines are rewritten. The mark of how far the table is loaded is published in the
-    same step as those months, so a restart can neither skip nor repeat a line. If lines that were loaded
-    earlier have changed since, the table no longer ties to the ledger. Nothing is published then, and the
-    table has to be rebuilt in a new folder.
+    Lines carry no time of their own and headers can be delivered out of order, so no mark could tell which are new.
+    Instead the ledger is summed in one pass, and only the months whose sums differ from the table's are rewritten.
+    A restart therefore cannot skip or repeat a line. The notes record the latest entry that the table holds.
     """
-    current = folder.current()
-    loaded_before = current.notes.get("loaded_before")
-    if loaded_before is not None and entered_before <= loaded_before:
-        require_tie(TABLE, _postings(books, None, loaded_before).drop(*KEY), current.read(TABLE))
-        return current
-    all_postings = _postings(books, None, entered_before)
-    new_postings = all_postings if loaded_before is None else _postings(books, loaded_before, entered_before)
-    with folder.publish(loaded_before=entered_before) as edition:
-        together(
-            books.spark,
-            lambda: merge_into(edition, TABLE, new_postings, lambda rows: add_up(KEY, rows), partition_by="month"),
-            lambda: edition.write(ledger_total=add_up([], all_postings.drop(*KEY))),
-        )
-        require_tie(TABLE, edition.read("ledger_total"), edition.read(TABLE))
+    lines, transactions, accounts, periods = books.ledger()
+    if entered_before is not None:
+        transactions = transactions.where(F.col("created_at") < instant(entered_before))
+    activity = account_activity(lines, transactions, accounts, periods)
+    posted = materialize(add_up(KEY, activity.select(*KEY, "line_count", "debits", "credits", "amount")))
+
+    current, months, changed = folder.current(), None, posted
+    if TABLE in current.datasets:
+        months = partitions_of(compare_totals(posted, current.read(TABLE), KEY).where("NOT ties"), "month")
+        if not months:
+            return current
+        changed = posted.where(F.col("month").isin(list(map(date.fromisoformat, months))))
+    last_entry = transactions.selectExpr("unix_micros(max(created_at))").first()[0]
+    with folder.publish(entered_through_micros=last_entry) as edition:
+        edition.write(**{TABLE: Dataset(changed, partition_by="month", replacing=months)})
+        require_tie(TABLE, posted.drop(*KEY), edition.read(TABLE))
     return edition
 
 
@@ -74,14 +63,15 @@ def ledger_month_refresh(
     books, folder = Books(spark, data_dir), OutputFolder(spark, output)
     before = folder.current()
     if TABLE not in before.datasets:
-        before = load_postings(books, folder, epoch_micros(first_load_before))
-    last_entry = books.table("erp_transactions").selectExpr("unix_micros(max(created_at))").first()[0]
-    after = before if last_entry is None else load_postings(books, folder, last_entry + 1)
+        before = load_postings(books, folder, first_load_before)
+    after = load_postings(books, folder)
 
     changes = add_up(
         KEY,
         before.read(TABLE).selectExpr(*KEY, "amount AS amount_before", "-line_count AS late_lines"),
         after.read(TABLE).selectExpr(*KEY, "amount AS amount_after", "line_count AS late_lines"),
     )
-    month_replaced = F.max("late_lines").over(Window.partitionBy("month")) > 0
+    months = {*before.partitions(TABLE), *after.partitions(TABLE)}
+    replaced = [month for month in months if before.paths(TABLE, [month]) != after.paths(TABLE, [month])]
+    month_replaced = F.col("month").cast("string").isin(replaced)
     return changes.select(*KEY, "amount_before", "amount_after", "late_lines", month_replaced.alias("month_replaced"))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.operators import arr, deals, efficiency, executive, forecast, ledger, segments, statements
+from tallymill.operators.billing import Measure, arr_from, spend_from
 from tallymill.operators.ordering import numbered
 from tallymill.operators.series import each_period
 from tallymill.periods import Period
 from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
-from tallymill.runtime.scratch import materialize, materialize_all, scratch_scope
+from tallymill.runtime.concurrency import together
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, CLOSE_QUARTER, QUOTA
 from tallymill.sinks.outputs import OutputFolder
 
@@ -79,13 +81,17 @@ def saas_metrics_job(
     Returns the one row of headline metrics.
     """
     books, span = Books(spark, data_dir, policy), Period.parse(period, as_of)
-    billed, spend, sales = materialize_all(
-        books.invoiced_arr(span), books.sales_spend(span), deals.sales_summary(books.deals(), QUOTA)
+    totals, sales = together(
+        spark,
+        lambda: books.billing_totals(billed=Measure.invoiced(span), fees=Measure.fees(), spend=Measure.sales_spend(span)),
+        lambda: materialize(deals.sales_summary(books.deals(), QUOTA)),
     )
+    billed, recurring = (arr_from(totals, measure, books.table("erp_customers")) for measure in ("billed", "fees"))
+    spend = spend_from(totals, "spend")
     with OutputFolder(spark, output, file_format).publish(period=span.label) as report:
         report.write(
             waterfall=arr.with_total_row(arr.waterfall(billed)).orderBy(F.asc_nulls_last("month")),
-            cohorts=segments.cohort_retention(books.recurring_arr(), span.last_month).orderBy("cohort", "age"),
+            cohorts=segments.cohort_retention(recurring, span.last_month).orderBy("cohort", "age"),
         )
         months = report.read("waterfall").where("month IS NOT NULL")
         report.write(summary=efficiency.headline_metrics(months, spend, sales).select(each_period([span]), "*"))

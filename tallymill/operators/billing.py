@@ -6,17 +6,18 @@ the sum costs no extra shuffle, and a document with very many lines arrives as o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named, one_of
+from tallymill.functions.columns import any_of, named, one_of
 from tallymill.functions.dates import month_of, within
 from tallymill.functions.measures import total
 from tallymill.functions.text import folded, mentions
 from tallymill.operators.accounts import account_code
-from tallymill.operators.matching import in_key_range
+from tallymill.operators.matching import covering, in_key_ranges
 from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
 from tallymill.runtime.sizing import broadcast_if_small
@@ -29,10 +30,13 @@ SALES_ORDER = "SalesOrd"
 SPEND_DOCUMENTS = ("VendBill", "Journal", "ExpRept")
 
 
+def _is_document(types: Sequence[str], during: Sequence[Period]) -> Column:
+    return F.expr(one_of("tran_type", types)) & within("tran_date", during)
+
+
 def documents(transactions: DataFrame, types: Sequence[str], during: Sequence[Period] = ()) -> DataFrame:
     """The headers of some document types, with the ``month`` that they are dated in."""
-    chosen = transactions.where(one_of("tran_type", types)).where(within("tran_date", during))
-    return chosen.withColumn("month", month_of("tran_date"))
+    return transactions.where(_is_document(types, during)).withColumn("month", month_of("tran_date"))
 
 
 def invoices(transactions: DataFrame, during: Sequence[Period] = ()) -> DataFrame:
@@ -50,7 +54,7 @@ def _with_totals(
 ) -> DataFrame:
     headers = documents(transactions, types, during)
     if during:
-        lines = in_key_range(lines, headers, "transaction_id")
+        lines = lines.where(in_key_ranges(headers, "transaction_id", per="month"))
     return headers.join(document_totals(lines), "transaction_id")
 
 
@@ -74,6 +78,17 @@ def annualized(revenue: DataFrame) -> DataFrame:
     return revenue.selectExpr("customer_id", "month", "revenue AS mrr", "revenue * 12 AS arr")
 
 
+def subscription_accounts(accounts: DataFrame, policy: Policy) -> DataFrame:
+    """A lookup of the ids of the accounts for recurring fees, each marked ``is_fee``."""
+    chosen = accounts.where(account_code().between(*policy.recurring_codes))
+    return broadcast_if_small(chosen.selectExpr("account_id", "true AS is_fee"))
+
+
+def _sales_departments(units: DataFrame, policy: Policy) -> DataFrame:
+    chosen = units.where(F.expr("kind = 'department'") & mentions("unit_name", policy.sales_department_names))
+    return broadcast_if_small(chosen.selectExpr("unit_id AS department_id", "true AS is_sales"))
+
+
 def recurring_revenue(
     transactions: DataFrame,
     lines: DataFrame,
@@ -83,8 +98,7 @@ def recurring_revenue(
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """``mrr`` and ``arr`` per customer and month from subscription fees only, without services or one-time charges."""
-    subscription_accounts = accounts.where(account_code().between(*policy.recurring_codes))
-    fees = lines.join(broadcast_if_small(subscription_accounts), "account_id", "left_semi")
+    fees = lines.join(subscription_accounts(accounts, policy), "account_id", "left_semi")
     return annualized(customer_revenue(transactions, fees, customers, during))
 
 
@@ -110,12 +124,73 @@ def sales_spend(
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Monthly bills, journals and expense reports charged to sales departments; ``by`` names header columns."""
-    is_sales = F.expr("kind = 'department'") & mentions("unit_name", policy.sales_department_names)
-    departments = units.where(is_sales).selectExpr("unit_id AS department_id")
-    charged = lines.join(broadcast_if_small(departments), "department_id", "left_semi")
+    charged = lines.join(_sales_departments(units, policy), "department_id", "left_semi")
     return (
         _with_totals(transactions, charged, SPEND_DOCUMENTS, during)
         .groupBy(*by, "month")
         .agg(*named(line_count="sum(line_count)", net_amount=total("amount")))
         .withColumn("spend", F.abs("net_amount"))
     )
+
+
+class Measure(NamedTuple):
+    """An amount to be summed: which detail lines count, and on which documents."""
+
+    lines: Column
+    headers: Column
+
+    @classmethod
+    def invoiced(cls, *during: Period) -> Measure:
+        return cls(F.lit(True), _is_document([INVOICE], during))
+
+    @classmethod
+    def fees(cls, *during: Period) -> Measure:
+        return cls(F.col("is_fee"), _is_document([INVOICE], during))
+
+    @classmethod
+    def sales_spend(cls, *during: Period) -> Measure:
+        return cls(F.col("is_sales"), _is_document(SPEND_DOCUMENTS, during))
+
+
+def monthly_totals(
+    transactions: DataFrame,
+    lines: DataFrame,
+    accounts: DataFrame,
+    units: DataFrame,
+    measures: Mapping[str, Measure],
+    policy: Policy = STANDARD,
+) -> DataFrame:
+    """Several measures per customer, subsidiary and month from one pass over the lines; null where one has no line.
+
+    One pass over the headers first finds each measure's range of ids in each month, and lines outside are not summed.
+    """
+    key = F.col("transaction_id")
+    headers = transactions.where(any_of(measure.headers for measure in measures.values()))
+    headers = headers.withColumn("month", month_of("tran_date"))
+    own_ids = {name: F.when(measure.headers, key) for name, measure in measures.items()}
+    bounds = {name: F.array(F.min(ids), F.max(ids)) for name, ids in own_ids.items()}
+    months = headers.groupBy("month").agg(*named(**bounds)).collect()
+    in_reach = {name: covering("transaction_id", (month[name] for month in months)) for name in measures}
+    counts = {name: measure.lines & in_reach[name] for name, measure in measures.items()}
+    per_document = (
+        lines.where(F.expr("is_mainline = 'F'") & any_of(in_reach.values()))
+        .join(subscription_accounts(accounts, policy), "account_id", "left")
+        .join(_sales_departments(units, policy), "department_id", "left")
+        .where(any_of(counts.values()))
+        .groupBy(key)
+        .agg(*named(**{name: F.sum(F.when(count, F.expr("nvl(amount, 0)"))) for name, count in counts.items()}))
+    )
+    sums = {name: F.sum(F.when(measure.headers, F.col(name))) for name, measure in measures.items()}
+    dated = headers.join(per_document, "transaction_id")
+    return dated.groupBy("customer_id", "subsidiary_id", "month").agg(*named(**sums))
+
+
+def arr_from(totals: DataFrame, measure: str, customers: DataFrame) -> DataFrame:
+    """One of the ``monthly_totals`` as ``mrr`` and ``arr`` per known customer and month."""
+    revenue = totals.dropna(subset=measure).groupBy("customer_id", "month").agg(*named(revenue=total(measure)))
+    return annualized(revenue.join(customers, "customer_id", "left_semi"))
+
+
+def spend_from(totals: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
+    """One of the ``monthly_totals`` as the ``net_amount`` per month."""
+    return totals.dropna(subset=measure).groupBy(*by, "month").agg(*named(net_amount=total(measure)))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Expr, named
-from tallymill.functions.measures import total
+from tallymill.functions.measures import money, total
 from tallymill.operators.series import add_up
 
 
@@ -37,3 +38,28 @@ def require_tie(subject: str, source: DataFrame, output: DataFrame) -> None:
     figures = compare_totals(source, output).first().asDict()
     if not figures.pop("ties"):
         raise ControlError(f"{subject} does not tie to its source: {figures}")
+
+
+def itemized(rows: DataFrame, by: Sequence[str] = (), **amounts: Expr) -> DataFrame:
+    """Amounts as rows of ``figure``, ``item`` (the values of ``by``) and ``amount``, for ``require_items_tie``."""
+    item = F.to_json(F.struct(*by)) if by else F.lit("")
+    figures = [F.struct(named(figure=F.lit(name), amount=money(amount))) for name, amount in amounts.items()]
+    return rows.select(item.alias("item"), F.inline(F.array(*figures)))
+
+
+def require_items_tie(controls: Mapping[str, tuple[DataFrame, DataFrame]]) -> None:
+    """Raise ``ControlError`` unless, for each subject, every ``itemized`` figure of its source and its output agree.
+
+    Errors that cancel out in a grand total do not pass. Amounts must agree to 15 digits, which is what an output in
+    floating point can hold.
+    """
+    sides = [
+        rows.select(F.lit(subject).alias("subject"), "figure", "item", F.col("amount").alias(side))
+        for subject, pair in controls.items()
+        for side, rows in zip(("source", "output"), pair, strict=True)
+    ]
+    compared = add_up(["subject", "figure", "item"], *sides)
+    gaps = compared.where("abs(source - output) > abs(source) * 1e-15")
+    n_gaps, example = gaps.agg(F.count("*"), F.min(F.to_json(F.struct("*")))).first()
+    if n_gaps:
+        raise ControlError(f"{n_gaps} figures do not tie to their source, such as {example}")

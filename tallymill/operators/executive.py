@@ -25,7 +25,7 @@ FLASH_METRICS = {
 def finance_flash(results: DataFrame, growth: DataFrame, sales: DataFrame, month: date) -> DataFrame:
     """The one-page summary of a month as rows of metric, section and value.
 
-    Takes ``statements.monthly_results`` over all history, and the single rows of
+    Takes ``statements.monthly_results`` over the month and all history of cash, and the single rows of
     ``efficiency.growth_efficiency`` and ``deals.sales_summary``.
     """
     posted = F.col("month")

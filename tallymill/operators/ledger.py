@@ -8,11 +8,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
+from tallymill.functions.columns import Expr, as_column, named
 from tallymill.functions.dates import within
 from tallymill.functions.measures import total
 from tallymill.operators.accounts import classify_accounts
-from tallymill.operators.matching import having_match, in_key_range
+from tallymill.operators.matching import having_match, in_key_ranges
 from tallymill.periods import Period
 from tallymill.policy import Policy
 from tallymill.runtime.sizing import broadcast_if_small
@@ -40,6 +40,15 @@ def line_totals() -> list[Column]:
     )
 
 
+def on_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The lines on some classified accounts, with bounds on their ids that reach the scan."""
+    return lines.where(_near_accounts(accounts)).join(broadcast_if_small(accounts), "account_id", "left_semi")
+
+
+def _near_accounts(accounts: DataFrame) -> Column:
+    return in_key_ranges(accounts, "account_id", per="code DIV 100")
+
+
 def account_activity(
     lines: DataFrame,
     transactions: DataFrame,
@@ -47,22 +56,32 @@ def account_activity(
     periods: DataFrame,
     by: Sequence[str] = (),
     during: Sequence[Period] = (),
+    history_of: Expr | None = None,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """The ``line_totals`` of posted lines per account, period and ``by``, with all account columns and the month.
 
-    A line is posted if its transaction, account and ordinary period exist. Lines are summed on their
-    integer keys before accounts are attached, so a busy account is reduced within each task, and as long
-    as few lines lack a header the ledger itself is never shuffled.
+    A line is posted if its transaction, account and ordinary period exist. The classified accounts that meet
+    ``history_of`` are exempt from ``during``, as balances need. Lines that are partly summed already bring their
+    own ``totals``.
+
+    The ledger is read once, and narrowed before it meets the headers. Lines are summed on their integer keys before
+    accounts are attached, so a busy account is reduced within each task.
     """
-    months = broadcast_if_small(posting_periods(periods, during))
+    wanted = within("period_start", during)
     if during:
-        lines = in_key_range(lines, months, "period_id").join(months, "period_id", "left_semi")
+        in_reach = in_key_ranges(posting_periods(periods, during), "period_id", per="month")
+        if history_of is not None:
+            in_reach |= _near_accounts(accounts.where(history_of))
+            wanted |= as_column(history_of)
+        lines = lines.where(in_reach)
     return (
         having_match(lines, transactions, "transaction_id")
         .groupBy(*by, "account_id", "period_id")
-        .agg(*line_totals())
-        .join(months, "period_id")
+        .agg(*totals or line_totals())
+        .join(broadcast_if_small(posting_periods(periods)), "period_id")
         .join(broadcast_if_small(accounts), "account_id")
+        .where(wanted)
     )
 
 

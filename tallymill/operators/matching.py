@@ -1,29 +1,39 @@
-"""Matching very large tables on an integer id while moving as few rows as possible.
+"""Matching very large tables on an integer id while reading and moving as few rows as possible.
 
-On inputs that Spark can broadcast these functions are plain, lazy joins. On larger ones they first run a
-small job of their own, which spares the main query most of its reading or shuffling. The result is the same.
+These functions first run a small job on the table that is matched against. The large side is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
+from tallymill.functions.columns import Expr, any_of, as_column, named
 from tallymill.runtime.scratch import materialize
-from tallymill.runtime.sizing import broadcast_if_small, fits_broadcast
+from tallymill.runtime.sizing import broadcast_if_small
+
+
+def covering(key: str, ranges: Iterable[Sequence[int | None]]) -> Column:
+    """Whether the key lies in any of some ranges, both ends included. A range of nulls is empty."""
+    merged: list[list[int]] = []
+    for low, high in sorted(tuple(span) for span in ranges if span[0] is not None):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return any_of(F.col(key).between(low, high) for low, high in merged)
 
 
-def in_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Leave out rows whose key lies outside the range of keys in ``wanted``, ahead of a join between the two.
+def in_key_ranges(wanted: DataFrame, key: str, per: Expr | None = None) -> Column:
+    """Whether a key lies within the range of keys in ``wanted``, or of those ``per`` month or other small grouping.
 
-    A join cannot skip files, but constant bounds can. Extracts are written in order of entry, so a few
-    months or one batch of a stream need only a sliver of them.
+    This goes ahead of a join with ``wanted``. A join cannot skip files, but constant bounds can. Extracts are
+    written in order of entry, so a few months or one batch of a stream need only a sliver of them.
     """
-    if fits_broadcast(rows):
-        return rows
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    groups = wanted.groupBy(*([] if per is None else [as_column(per)]))
+    return covering(key, (row[-2:] for row in groups.agg(F.min(key), F.max(key)).collect()))
 
 
 # Ids come in runs, so a set of them is held as words of 64 bits, one bit for each id.
@@ -35,27 +45,22 @@ def _bit(key: str) -> str:
     return f"shiftleft(1L, int({key} & 63))"
 
 
+def _bit_set(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(*named(word=_word(key))).agg(*named(held=f"bit_or({_bit(key)})"))
+
+
 def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``table`` has the row's key. Keys are not null, and unique in ``table``.
+    """Add the boolean ``flag``: whether ``table`` has the row's key. Keys may repeat, and null matches nothing.
 
-    A join would shuffle every row only to learn that nearly all of them match. Instead each task reduces both
-    sides to bit sets, which a hot key does not enlarge, and only the keys without a match are stored. Those
-    are broadcast if their files are small enough, and joined by shuffling otherwise.
+    The table's keys are stored as a bit set, which for ids in runs has a 64th of its rows. So the set can be
+    broadcast, and the rows stay where they are, for tables far too large to broadcast themselves. Beyond the size
+    limit the join shuffles, and adaptive execution splits the partition of a hot key.
     """
-    if fits_broadcast(table.select(key)):
-        return rows.join(table.selectExpr(key, f"true AS {flag}"), key, "left").withColumn(flag, F.isnotnull(flag))
-    word, bit = _word(key), _bit(key)
-    unmatched = materialize(
-        rows.selectExpr(f"{word} AS word", f"{bit} AS asked", "0L AS held")
-        .union(table.selectExpr(word, "0L", bit))
-        .groupBy("word")
-        .agg(*named(missing="bit_or(asked) & ~bit_or(held)"))
-        .where("missing <> 0")
-    )
+    keys = broadcast_if_small(materialize(_bit_set(table, key)))
     return (
-        rows.join(broadcast_if_small(unmatched), F.expr(f"{word} = word"), "left")
-        .withColumn(flag, F.expr(f"nvl(missing & {bit}, 0) = 0"))
-        .drop("word", "missing")
+        rows.join(keys, F.expr(f"{_word(key)} = word"), "left")
+        .withColumn(flag, F.expr(f"nvl(held & {_bit(key)}, 0) <> 0"))
+        .drop("word", "held")
     )
 
 
@@ -66,5 +71,4 @@ def having_match(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def count_distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row with the exact number of ``distinct_keys``."""
-    words = rows.groupBy(F.expr(_word(key))).agg(*named(held=f"bit_or({_bit(key)})"))
-    return words.agg(*named(distinct_keys="nvl(sum(bit_count(held)), 0)"))
+    return _bit_set(rows, key).agg(*named(distinct_keys="nvl(sum(bit_count(held)), 0)"))

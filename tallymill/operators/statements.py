@@ -24,6 +24,7 @@ INCOME_COLUMNS = (
     "revenue", "cost_of_revenue", "gross_margin", "gross_margin_pct", "sales_marketing", "research",
     "general_admin", "opex", "ebit", "other_expense", "ebt", "tax", "net_income",
 )
+INCOME_LINES = tuple(name for name in INCOME_COLUMNS if name != "gross_margin_pct")
 CASH_FLOW_COLUMNS = (
     "net_income", "non_cash", "working_capital", "operating", "capital_spend", "capitalized_software",
     "investing", "debt", "equity", "financing", "net_change", "cash_movement", "unmapped",
@@ -34,10 +35,18 @@ def _section(*names: str) -> str:
     return one_of("section", names)
 
 
-def _line(name: str) -> str:
-    return one_of("line_item", [name])
+def on_line(section: str, line_item: str) -> str:
+    """The SQL condition for a statement line. Its name alone would also fit an unmapped account of that name."""
+    return f"({_section(section)} AND {one_of('line_item', [line_item])})"
 
 
+IS_CASH = on_line(chart.CURRENT_ASSETS, chart.CASH)
+# The first and last line of the P&L straight from a row of activity, for controls.
+EARNINGS = {
+    "revenue": f"IF({_section(chart.REVENUE)}, credits - debits, 0)",
+    "net_income": "IF(statement = 'PL', credits - debits, 0)",
+}
+
 # Revenue is a credit; the P&L shows it as a positive number and leaves all other signs alone.
 _AS_SHOWN = f"IF({_section(chart.REVENUE)}, -amount, amount)"
 
@@ -75,7 +84,7 @@ def monthly_results(
 ) -> DataFrame:
     """The income statement with ``ebitda``, its add-backs as ``added_<kind>``, and ``cash_movement``."""
     added = {f"added_{kind}": total("amount", where=one_of("addback", [kind])) for kind in ADDBACKS}
-    cash = total("amount", where=_line(chart.CASH))
+    cash = total("amount", where=IS_CASH)
     results = _monthly_income(
         activity.withColumn("addback", addback(policy)), by, cash_movement=cash, **added, **further_sums
     )
@@ -104,12 +113,13 @@ def cash_flow(activity: DataFrame, by: Sequence[str] = (), policy: Policy = STAN
     Non-cash expenses are added back to operations and taken out again where their other leg was posted.
     """
     current = _section(chart.CURRENT_ASSETS, chart.CURRENT_LIABILITIES)
-    intangibles, current_debt = _line(chart.INTANGIBLES), _line(chart.CURRENT_DEBT)
+    intangibles = on_line(chart.LONG_TERM_ASSETS, chart.INTANGIBLES)
+    current_debt = on_line(chart.CURRENT_LIABILITIES, chart.CURRENT_DEBT)
     results = monthly_results(
         activity,
         by,
         policy,
-        working_capital=total("-amount", where=f"{current} AND NOT {_line(chart.CASH)} AND NOT {current_debt}"),
+        working_capital=total("-amount", where=f"{current} AND NOT {IS_CASH} AND NOT {current_debt}"),
         fixed_assets=total("amount", where=_section(chart.FIXED_ASSETS)),
         intangibles=total("amount", where=intangibles),
         other_assets=total("amount", where=f"{_section(chart.LONG_TERM_ASSETS)} AND NOT {intangibles}"),

@@ -8,12 +8,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.columns import one_of
+from tallymill.functions.columns import Expr, one_of
 from tallymill.operators import billing, close_tasks, ledger
 from tallymill.operators.accounts import classify_accounts
 from tallymill.operators.deals import current_deals
 from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.scratch import materialize
 from tallymill.sources import crm_catalog
 from tallymill.sources.budget_sheets import monthly_budget
 from tallymill.sources.extracts import read_optional_table, read_table
@@ -26,7 +27,7 @@ SALES_PROCESS = ("pipeline_id",)
 
 @dataclass(frozen=True)
 class Books:
-    """A company's extracts. Methods return lazy frames; ``during`` limits what is read and defaults to all history."""
+    """A company's extracts. ``during`` limits what is read and defaults to all history."""
 
     spark: SparkSession
     data_dir: str
@@ -45,8 +46,25 @@ class Books:
         """Ledger lines, transactions, classified accounts and periods, as the ledger operators take them."""
         return [*self.tables("ledger_lines", "erp_transactions"), self.accounts(), self.table("accounting_periods")]
 
-    def activity(self, *during: Period, by: Sequence[str] = ()) -> DataFrame:
-        return ledger.account_activity(*self.ledger(), by, during)
+    def activity(
+        self, *during: Period, by: Sequence[str] = (), only: Expr | None = None, history_of: Expr | None = None
+    ) -> DataFrame:
+        """See ``ledger.account_activity``; ``only`` is a condition that the classified accounts must meet."""
+        lines, transactions, accounts, periods = self.ledger()
+        if only is not None:
+            lines = ledger.on_accounts(lines, accounts.where(only))
+        return ledger.account_activity(lines, transactions, accounts, periods, by, during, history_of)
+
+    def billing_totals(self, **measures: billing.Measure) -> DataFrame:
+        """The ``billing.monthly_totals`` as a stored table, for reports that need several measures."""
+        tables = self.tables("erp_transactions", "transaction_lines", "gl_accounts", "org_units")
+        return materialize(billing.monthly_totals(*tables, measures, self.policy))
+
+    def growth_inputs(self, *periods: Period, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Recurring ARR at the edges of some periods, and the sales spend within them."""
+        edges = (edge for period in periods for edge in period.edges())
+        totals = self.billing_totals(fees=billing.Measure.fees(*edges), spend=billing.Measure.sales_spend(*periods))
+        return billing.arr_from(totals, "fees", self.table("erp_customers")), billing.spend_from(totals, "spend", by)
 
     def revenue(self, *during: Period) -> DataFrame:
         return billing.customer_revenue(*self.tables("erp_transactions", "transaction_lines", "erp_customers"), during)

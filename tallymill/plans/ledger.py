@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import hierarchy, ledger, ledger_audit, statements
+from tallymill.operators.accounts import addback
 from tallymill.periods import first_day
 from tallymill.plans.books import DEPARTMENT, SUBSIDIARY, Books
 from tallymill.policy import CURRENT_LIABILITIES, GENERAL_ADMIN, REVENUE, STANDARD, AccountOverride, Policy
@@ -33,7 +34,7 @@ def gl_actuals(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD)
 
 def unmapped_accounts(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
     """Accounts whose postings reach no statement, with their volume, so that the mapping can be fixed."""
-    return ledger.unmapped_accounts(Books(spark, data_dir, policy).activity())
+    return ledger.unmapped_accounts(Books(spark, data_dir, policy).activity(only="statement IS NULL"))
 
 
 def account_overrides(
@@ -72,7 +73,8 @@ def ebitda(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) ->
 
 def ebitda_addbacks(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
     """The accounts and amounts behind each subsidiary's monthly EBITDA add-backs."""
-    return statements.ebitda_addbacks(Books(spark, data_dir, policy).activity(by=SUBSIDIARY), SUBSIDIARY, policy)
+    activity = Books(spark, data_dir, policy).activity(by=SUBSIDIARY, only=addback(policy).isNotNull())
+    return statements.ebitda_addbacks(activity, SUBSIDIARY, policy)
 
 
 def balance_sheet(

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators import close_tasks, efficiency, executive, forecast, statements, variance
 from tallymill.operators.deals import sales_summary
@@ -14,6 +16,8 @@ from tallymill.periods import Period, first_day
 from tallymill.plans.books import DEPARTMENT, SUBSIDIARY, Books
 from tallymill.plans.ledger import income_statement
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.concurrency import together
+from tallymill.runtime.scratch import materialize
 from tallymill.settings import (
     AS_OF,
     BASE_CASE,
@@ -49,8 +53,11 @@ def variance_review(
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """The material and significant P&L budget variances of all closed months, each with a comment."""
-    books = Books(spark, data_dir, policy)
-    return variance.variance_review(books.activity(), books.budget(), first_day(month), material, significant, policy)
+    books, closed = Books(spark, data_dir, policy), Period.month(month)
+    budget = materialize(books.budget().where(F.col("month") < closed.end))
+    budgeted = Period("budgeted", budget.agg(F.min("month")).first()[0] or closed.end, closed.end)
+    activity = books.activity(budgeted, only="statement = 'PL'")
+    return variance.variance_review(activity, budget, closed.start, material, significant, policy)
 
 
 def bva_rollup(spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD) -> DataFrame:
@@ -96,14 +103,10 @@ def fitted_assumptions(
     return forecast.fit_assumptions(statements.income_statement(activity, SUBSIDIARY), SUBSIDIARY)
 
 
-def flash_from(books: Books, activity: DataFrame, month: str, quota: Decimal) -> DataFrame:
-    """The finance flash from account activity of all history that the caller already has."""
+def trailing_growth(books: Books, month: str) -> DataFrame:
+    """ARR, retention and the magic number over the twelve months through ``month``."""
     trailing = Period.ending(month, 12)
-    growth = efficiency.growth_efficiency(
-        books.recurring_arr(*trailing.edges()), books.sales_spend(trailing), [trailing]
-    )
-    results = statements.monthly_results(activity, policy=books.policy)
-    return executive.finance_flash(results, growth, sales_summary(books.deals(), quota), first_day(month))
+    return efficiency.growth_efficiency(*books.growth_inputs(trailing), [trailing])
 
 
 def finance_flash(
@@ -111,7 +114,13 @@ def finance_flash(
 ) -> DataFrame:
     """The executive summary of a month: thirteen figures from the ledger, subscriptions and open deals."""
     books = Books(spark, data_dir, policy)
-    return flash_from(books, books.activity(), month, quota)
+    activity, growth = together(
+        spark,
+        partial(books.activity, Period.month(month), history_of=statements.IS_CASH),
+        partial(trailing_growth, books, month),
+    )
+    results = statements.monthly_results(activity, policy=policy)
+    return executive.finance_flash(results, growth, sales_summary(books.deals(), quota), first_day(month))
 
 
 def flash_top_movers(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tallymill.operators.series import label_periods
 from tallymill.periods import Period, first_day
 from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
+from tallymill.runtime.concurrency import together
 from tallymill.runtime.scratch import materialize
 from tallymill.settings import AS_OF, CLOSE_MONTH, CLOSE_QUARTER
 
@@ -108,10 +110,11 @@ def arpu_segments(
 
 
 def _economics(books: Books, periods: Sequence[Period], by: Sequence[str] = ()) -> DataFrame:
-    recurring = books.recurring_arr(*(edge for period in periods for edge in period.edges()))
+    (recurring, spend), activity = together(
+        books.spark, partial(books.growth_inputs, *periods, by=by), partial(books.activity, *periods, by=by)
+    )
     if by:
         recurring = recurring.join(books.segments(), "customer_id")
-    spend, activity = books.sales_spend(*periods, by=by), books.activity(*periods, by=by)
     return efficiency.unit_economics(recurring, spend, activity, periods, by, books.policy)
 
 

@@ -13,12 +13,6 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark would broadcast a frame of its own accord."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(frame) <= threshold
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup table that is within the size limit, so that rows with few, hot keys stay where they are.
 

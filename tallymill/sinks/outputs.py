@@ -59,6 +59,9 @@ class Edition:
         self.datasets = datasets
         self.notes = notes
 
+    def partitions(self, name: str) -> list[str]:
+        return sorted(self.datasets[name]["parts"])
+
     def paths(self, name: str, partitions: Collection | None = None) -> list[str]:
         """The folders that hold a dataset, or some of its partitions."""
         parts = self.datasets[name]["parts"]

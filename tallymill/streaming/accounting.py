@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.columns import named
 from tallymill.functions.measures import total
 from tallymill.operators import billing, close_tasks, ledger
-from tallymill.operators.matching import in_key_range
+from tallymill.operators.matching import in_key_ranges
 from tallymill.operators.series import add_up
 from tallymill.plans.books import SUBSIDIARY, Books
+from tallymill.runtime.scratch import materialize
 from tallymill.sinks.merging import id_block, merge_into, refresh_subtotals
 from tallymill.sinks.outputs import Draft
 from tallymill.streaming.runner import CATCH_UP, Pace, follow
@@ -25,9 +26,15 @@ def stream_trial_balance(
     books, key = Books(spark, data_dir), (*SUBSIDIARY, "account_id", "month")
 
     def post(lines: DataFrame, edition: Draft) -> None:
-        headers = in_key_range(books.table("erp_transactions"), lines, "transaction_id")
+        batch = materialize(
+            lines.groupBy("transaction_id", *SUBSIDIARY, "account_id", "period_id").agg(*ledger.line_totals())
+        )
         activity = ledger.account_activity(
-            lines, headers, *books.tables("gl_accounts", "accounting_periods"), SUBSIDIARY
+            batch,
+            books.table("erp_transactions").where(in_key_ranges(batch, "transaction_id")),
+            *books.tables("gl_accounts", "accounting_periods"),
+            SUBSIDIARY,
+            totals=named(line_count="sum(line_count)", debits=total("debits"), credits=total("credits")),
         )
         # Accounts that net to zero leave the trial balance, but their turnover is needed if they come back.
         merge_into(
@@ -64,7 +71,7 @@ def stream_customer_revenue(
     books = Books(spark, data_dir)
 
     def bill(headers: DataFrame, edition: Draft) -> None:
-        lines = in_key_range(books.table("transaction_lines"), headers, "transaction_id")
+        lines = books.table("transaction_lines").where(in_key_ranges(headers, "transaction_id"))
         revenue = billing.customer_revenue(headers, lines, books.table("erp_customers"))
         merge_into(edition, "customer_revenue", revenue, _per_customer_month, partition_by="month")
 

@@ -1,10 +1,13 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tallymill.jobs import close
 from tallymill.jobs.ingest import load_budget
+from tallymill.operators import deals, executive, forecast, ledger, variance
 from tallymill.operators.controls import ControlError
 from tallymill.settings import BASE_CASE
 from tallymill.sinks.outputs import OutputFolder
@@ -119,3 +122,20 @@ def test_a_deliverable_that_does_not_tie_is_not_published(spark, april, output):
     with losing_a_row_of("trial_balance"), pytest.raises(ControlError, match="trial_balance"):
         close.close_window_job(spark, april.save(), output)
     assert OutputFolder(spark, f"{output}/2026-04").current().datasets == {}
+
+
+@pytest.mark.parametrize(
+    ("phase", "module", "calculation", "column", "mistake"),
+    [
+        ("close", ledger, "trial_balance", "balance", "-balance"),
+        ("post-close", variance, "budget_vs_actual", "budget", "budget + 0.01"),
+        ("post-close", executive, "finance_flash", "value", "value * 2"),
+        ("reforecast", forecast, "reforecast", "net_income", "revenue"),
+        ("reforecast", deals, "deal_aging", "amount", "amount / 12"),
+    ],
+)
+def test_a_wrong_calculation_fails_its_control(spark, april, phase, module, calculation, column, mistake):
+    right = getattr(module, calculation)
+    with patch.object(module, calculation, lambda *inputs: right(*inputs).withColumn(column, F.expr(mistake))):
+        with pytest.raises(ControlError):
+            close.close_cycle_job(spark, with_budget(april), phase=phase)

@@ -18,15 +18,15 @@ ESTIMATES = {
     "deal_win_model",
 }
 
-# Nothing may be broadcast, which sends small inputs down the paths for large ones; nor is the zone UTC.
+# Nothing may be broadcast, so small inputs are joined as large ones are; nor is the zone UTC.
 UNHELPFUL_SESSION = {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Chatham"}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def runs(request, spark, sample_data, tmp_path_factory):
+def runs(request, spark, tmp_path_factory):
     """The data folder and the pending result of each selected entry point; they are small, so several run at once."""
     if request.param == "sample":
-        data_dir = str(sample_data / "sf0.01")
+        data_dir = str(request.getfixturevalue("sample_data") / "sf0.01")
     else:
         company = Company(tmp_path_factory.mktemp(request.param))
         if request.param == "odd":

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from tallymill.operators.versions import latest_rows
 from tallymill.periods import Period
 from tallymill.plans import ledger, sales, subscriptions
 from tallymill.plans.books import Books
-from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING, fits_broadcast
-from tallymill.sources import pages
-from tests.support import NO_BROADCASTS, keyed, one, session_settings
+from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING
+from tests.support import NO_BROADCASTS, keyed, one, session_settings, values
 
 QUERIES = {name: query for name, query in entry_points().items() if "output" not in inspect.signature(query).parameters}
 
@@ -63,7 +63,6 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, name):
 
 def test_the_ledger_is_not_shuffled_to_find_its_headers(spark, data_dir):
     with session_settings(spark, AS_IF_LARGE):
-        assert not fits_broadcast(Books(spark, data_dir).table("erp_transactions").select("transaction_id"))
         assert shuffled_rows(
             ledger.gl_actuals(spark, data_dir)
         ) < Books(spark, data_dir).table("ledger_lines").count() / 10
@@ -93,11 +92,60 @@ def test_scans_read_only_the_columns_in_use(spark, data_dir):
     assert columns("erp_customers", subscriptions.recurring_revenue(spark, data_dir)) == {"customer_id"}
 
 
-def test_each_page_body_and_each_entry_is_parsed_once(spark, data_dir):
-    parsed = Books(spark, data_dir).pages()
-    for frame in (pages.latest_records(pages.crm_records(parsed)), pages.quarantine(pages.erp_items(parsed))):
-        plan = plan_of(frame)
-        assert (plan.count('{"page":'), plan.count("from_json(")) == (1, 2)
+def scans_of(name: str, spark, data_dir: str) -> Counter:
+    """How often each extract is read by all that an entry point runs."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def executions() -> dict:
+        bus.waitUntilEmpty()
+        listed = store.executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    before, scans = executions(), Counter()
+    entry_points()[name](spark, data_dir).collect()
+    for number in executions().keys() - before.keys():
+        nodes = store.planGraph(number).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            scans.update(re.findall(rf"FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node.desc()))
+    return scans
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("gl_actuals", "ledger_lines erp_transactions"),
+        ("finance_flash", "ledger_lines transaction_lines crm_deals"),
+        ("unit_economics", "ledger_lines transaction_lines"),
+        ("saas_metrics_job", "transaction_lines crm_deals"),
+        ("close_cycle_job", "ledger_lines transaction_lines crm_deals"),
+        ("revenue_recognition_review", "ledger_lines transaction_lines erp_transactions"),
+        ("contacts_ingest", "api_pages"),
+        ("deal_upsert", "api_pages"),
+    ],
+)
+def test_large_tables_are_read_once(spark, data_dir, name, tables):
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "5000"}):
+        scans = scans_of(name, spark, data_dir)
+    assert {table: scans[table] for table in tables.split()} == dict.fromkeys(tables.split(), 1)
+
+
+@pytest.mark.parametrize("name", ["unmapped_accounts", "ebitda_addbacks", "variance_review", "finance_flash"])
+def test_a_choice_of_accounts_reaches_the_ledger_scan(spark, data_dir, name):
+    assert "GreaterThanOrEqual(account_id," in scan_of("ledger_lines", plan_of(QUERIES[name](spark, data_dir)))
+
+
+def test_months_apart_get_separate_id_ranges(spark):
+    wanted = spark.sql("VALUES (1, 'a'), (3, 'a'), (4, 'b'), (8, 'c'), (NULL, 'd')").toDF("id", "month")
+    assert values(spark.range(10).where(matching.in_key_ranges(wanted, "id", "month")), "id") == [
+        (1,), (2,), (3,), (4,), (8,),
+    ]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_null_and_repeated_keys_match_as_in_a_semi_join(spark, settings):
+    rows, table = (spark.sql(f"VALUES {keys}").toDF("key") for keys in ("(NULL), (1), (1), (2)", "(1), (1), (NULL)"))
+    with session_settings(spark, settings):
+        assert values(matching.having_match(rows, table, "key"), "key") == [(1,), (1,)]
 
 
 def test_stage_histories_reuse_the_shuffle_that_finds_the_latest_pull(spark, data_dir):
@@ -118,7 +166,7 @@ def test_lookups_are_broadcast_only_within_their_limit(spark, data_dir, limit, b
         assert plan_of(sales.deal_aging(spark, data_dir)).count("BroadcastHashJoin") == broadcasts
 
 
-def test_a_hot_transaction_is_split_when_the_unmatched_ids_are_too_many_to_broadcast(spark):
+def test_a_hot_transaction_is_split_when_the_headers_are_too_many_to_broadcast(spark):
     lines = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS amount")
     headers = spark.range(0, 90_000, 2).toDF("key")
     scaled_down = {
@@ -132,12 +180,12 @@ def test_a_hot_transaction_is_split_when_the_unmatched_ids_are_too_many_to_broad
         assert "skew=true" in plan_of(matched)
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10m"])
-def test_bit_sets_agree_with_plain_sets_at_the_edges_of_words_and_of_the_id_range(spark, threshold):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_bit_sets_agree_with_plain_sets_at_the_edges_of_words_and_of_the_id_range(spark, settings):
     asked = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**32, 2**32 + 1, 2**63 - 1]
     held = [*asked[::2], 5, 2**40]
     rows, table = (spark.range(1).select(F.explode(F.lit(ids)).alias("key")) for ids in (asked, held))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with session_settings(spark, settings):
         assert keyed(matching.with_presence(rows, table, "key", "found"), "key", "found") == {
             key: key in held for key in asked
         }
