@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Expr, as_column
 
-# The exponent is kept short because rounding 1e-999999999 to cents would take minutes.
-_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})?"
+_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
@@ -28,7 +27,10 @@ def _has_form(text: Column, pattern: str) -> Column:
 def parse_money(text: Expr) -> Column:
     """A decimal number with optional sign and exponent, rounded to cents with halves away from zero."""
     text = F.trim(as_column(text))
-    return F.when(_has_form(text, _NUMBER), text.try_cast("decimal(18,2)"))
+    # Rounding 1e-999999999 as a decimal would take minutes, so the magnitude is judged in floating point first.
+    size = F.abs(text.try_cast("double"))
+    cents = F.when(size < 0.001, "0").when(size < 1e17, text).try_cast("decimal(18,2)")
+    return F.when(_has_form(text, _NUMBER), cents)
 
 
 def parse_double(text: Expr) -> Column:

@@ -25,7 +25,7 @@ def erp_page_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
     Returns all items; ``problem`` is null for those that went into the table.
     """
     standing = materialize(pages.standing_pages(Books(spark, data_dir).pages(pages.ERP_OBJECT)))
-    items = pages.erp_items(standing)
+    items = pages.parsed_once(pages.erp_items(standing))
     items_read = standing.where("problem IS NULL").selectExpr("array_size(entries) AS row_count")
     with OutputFolder(spark, output).publish() as load:
         load.write(
@@ -38,8 +38,9 @@ def erp_page_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
     return written
 
 
+@scratch_scope()
 def _ingest_crm_objects(books: Books, output: str | None, object_type: str, properties: Sequence[str]) -> DataFrame:
-    records = pages.crm_records(books.pages(object_type))
+    records = pages.parsed_once(pages.crm_records(books.pages(object_type)))
     table = pages.latest_records(records).select("id", *pages.property_columns(properties), "fetched_at")
     with OutputFolder(books.spark, output).publish() as load:
         load.write(**{object_type: table}, quarantine=pages.quarantine(records))

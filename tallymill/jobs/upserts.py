@@ -1,11 +1,12 @@
 """Merging newly fetched pages into stored tables.
 
-The first run starts from the extract; later runs start from the job's own table and rewrite only the
-id blocks that incoming rows fall in. The extracts are never changed.
+The first run starts from the extract. Later runs start from the job's own table, take in what is new in the
+extract, and rewrite only the id blocks that new or incoming rows fall in. The extracts are never changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tallymill.functions.columns import named
 from tallymill.functions.text import parse_digits
 from tallymill.operators.controls import require_tie
 from tallymill.operators.deals import parse_deals
-from tallymill.operators.matching import count_distinct_keys
+from tallymill.operators.matching import count_distinct_keys, having_match, with_presence
 from tallymill.operators.series import stack
 from tallymill.operators.versions import latest_rows, merge_newer
 from tallymill.plans.books import Books
@@ -37,21 +38,38 @@ class VersionedTable:
     version: str
     on_newer: str
 
-    def upsert(self, folder: OutputFolder, initial: DataFrame, incoming: DataFrame, quarantine: DataFrame) -> DataFrame:
-        """Publish the merged table and return it, with what this merge did to each row as ``action``."""
-        changes = materialize(incoming.withColumn("block", id_block(self.key)))
+    def upsert(self, folder: OutputFolder, extract: DataFrame, incoming: DataFrame, quarantine: DataFrame) -> DataFrame:
+        """Publish the merged table and return it, with what the incoming rows did to each row as ``action``.
+
+        ``incoming`` may have fewer columns than ``extract``; the others keep the values of the extract.
+        """
+        stored, blocks = extract.withColumn("extract_version", F.col(self.version)), None
         with folder.publish() as edition:
-            stored, blocks = initial, None
+            block = id_block(edition, self.name, self.key).alias("block")
+            changes = materialize(incoming)
             if self.name in edition.datasets:
-                blocks = partitions_of(changes, "block")
-                stored = edition.read(self.name, blocks).select(*initial.columns)
-            merged = merge_newer(stored, changes, self.key, self.version, self.on_newer).withColumns(
-                {"merged_in": F.lit(edition.number), "block": id_block(self.key)}
-            )
+                fresh = materialize(self._not_taken_in(stored, edition.read(self.name)))
+                blocks = partitions_of(changes.select(block).union(fresh.select(block)), "block")
+                earlier = edition.read(self.name, blocks).select(*fresh.columns)
+                stored = materialize(self._take_in(fresh, earlier, incoming.columns))
+            merged = merge_newer(stored, changes, self.key, self.version, self.on_newer)
+            merged = merged.select("*", F.lit(edition.number).alias("merged_in"), block)
             edition.write(**{self.name: Dataset(merged, partition_by="block", replacing=blocks)}, quarantine=quarantine)
             self._check(stored, edition.read(self.name, blocks))
         action = F.when(F.col("merged_in") == edition.number, F.col("action")).otherwise("kept")
-        return edition.read(self.name).select(*initial.columns, *named(action=action))
+        return edition.read(self.name).select(*extract.columns, *named(action=action))
+
+    def _not_taken_in(self, extract: DataFrame, table: DataFrame) -> DataFrame:
+        """The rows of the extract that are newer than any that the table has taken from it."""
+        taken = table.select(self.key, F.col("extract_version").alias("taken"))
+        return extract.join(taken, self.key, "left").where("taken IS NULL OR extract_version > taken").drop("taken")
+
+    def _take_in(self, fresh: DataFrame, earlier: DataFrame, page_columns: Sequence[str]) -> DataFrame:
+        """Put fresh rows of the extract in place of earlier ones, apart from what a still newer page has set."""
+        from_pages = having_match(earlier, fresh, self.key).select(*page_columns)
+        renewed = merge_newer(fresh, from_pages, self.key, self.version, self.on_newer).drop("action")
+        untouched = with_presence(earlier, fresh, self.key, "is_fresh").where("NOT is_fresh").drop("is_fresh")
+        return untouched.unionByName(renewed)
 
     def _check(self, before: DataFrame, after: DataFrame) -> None:
         """The table must have grown by exactly the inserts, in rows and in distinct keys."""
@@ -71,33 +89,33 @@ DEALS = VersionedTable("deals", key="deal_id", version="seen_at", on_newer="repl
 def transaction_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly pulled ERP transaction headers into a stored table, keeping the last edit of each."""
     books = Books(spark, data_dir)
-    items = pages.erp_items(materialize(pages.standing_pages(books.pages(pages.ERP_OBJECT))))
+    items = pages.parsed_once(pages.erp_items(pages.standing_pages(books.pages(pages.ERP_OBJECT))))
     newest = latest_rows(
         items.where("problem IS NULL"), ["transaction_id"], ["modified_at", "pull_id", "page_no", "position"]
     )
-    return TRANSACTIONS.upsert(
+    merged = TRANSACTIONS.upsert(
         OutputFolder(spark, output),
-        initial=books.table("erp_transactions").select(*TRANSACTION_COLUMNS),
+        extract=books.table("erp_transactions"),
         incoming=newest.select(*TRANSACTION_COLUMNS),
         quarantine=pages.quarantine(items),
     )
+    return merged.select(*TRANSACTION_COLUMNS, "action")
 
 
 @scratch_scope()
 def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly fetched CRM deal pages into a stored table that holds the newest version of each deal.
 
-    The table has all default properties; the result shows each deal's state and what the merge did to it.
+    The table has all columns of the extract; the result shows each deal's state and what the merge did to it.
     """
     books = Books(spark, data_dir)
-    records = pages.flag_problem(
-        pages.crm_records(books.pages("deals")).withColumn("deal_id", parse_digits("id")),
-        "CASE WHEN deal_id IS NULL THEN 'id_not_a_number' WHEN properties IS NULL THEN 'no_properties' END",
-    )
+    numbered = pages.crm_records(books.pages("deals")).withColumn("deal_id", parse_digits("id"))
+    problem = "CASE WHEN deal_id IS NULL THEN 'id_not_a_number' WHEN properties IS NULL THEN 'no_properties' END"
+    records = pages.parsed_once(pages.flag_problem(numbered, problem))
     newest = latest_rows(records.where("problem IS NULL"), ["deal_id"], pages.RECORD_ORDER).selectExpr(
         "deal_id", "fetched_at AS seen_at", *(f"properties['{name}'] AS {name}" for name in pages.DEAL_PROPERTIES)
     )
     fetched = parse_deals(newest)
-    stored = books.deals().withColumnRenamed("pulled_at", "seen_at").select(*fetched.columns)
+    stored = books.deals().withColumnRenamed("pulled_at", "seen_at")
     merged = DEALS.upsert(OutputFolder(spark, output), stored, fetched, pages.quarantine(records))
     return merged.select(*DEAL_STATE, "action")

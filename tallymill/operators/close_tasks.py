@@ -12,6 +12,7 @@ from tallymill.functions.columns import named
 from tallymill.functions.dates import add_business_days, month_of, utc_date
 from tallymill.functions.text import folded
 from tallymill.operators.versions import latest_rows
+from tallymill.runtime.scratch import materialize
 
 PHASE_KEY = ("subsidiary_id", "month", "phase")
 
@@ -81,29 +82,39 @@ def total_progress(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*PHASE_KEY).agg(*named(**counts, last_update_at="max(last_update_at)"))
 
 
-def close_timeline(log: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
+def close_timeline(log: DataFrame, as_of: date, holidays: Sequence[date] = ()) -> DataFrame:
     """Per subsidiary, month and phase: the first work on any task, the last due date, and the end.
 
-    A phase has ended once all its tasks are complete; one reopened task takes that back. A task is late if
-    it was completed on a later day (UTC) than it was due.
+    A task is completed by its first ``Complete`` since it was last open, and a phase ends with its last task; one
+    reopened task takes that back. A task is late if it was completed on a later day (UTC) than it was due, or is
+    still open and was due before ``as_of``.
     """
-    state = F.struct("subsidiary_id", "close_month", "phase", "due_rule", "status", "updated_at")
-    worked_at = F.when(folded("status").isin("in progress", "blocked", "complete"), F.col("updated_at"))
-    tasks = (
-        log.groupBy("task_id")
-        .agg(*named(state=F.max_by(state, F.struct("updated_at", "update_id")), started_at=F.min(worked_at)))
-        .select("state.*", "started_at")
+    status, order = folded("status"), F.struct("updated_at", "update_id")
+    tasks = log.groupBy("task_id").agg(
+        *named(
+            state=F.max_by(F.struct("subsidiary_id", "close_month", "phase", "due_rule", "status"), order),
+            started_at=F.min(F.when(status.isin("in progress", "blocked", "complete"), F.col("updated_at"))),
+            last_open=F.max(F.when(~status.eqNullSafe("complete"), order)),
+        )
+    )
+    tasks = materialize(tasks.select("task_id", "state.*", "started_at", "last_open"))
+    completions = (
+        log.where(status == "complete")
+        .join(tasks.select("task_id", "last_open"), "task_id")
+        .where(F.isnull("last_open") | (order > F.col("last_open")))
+        .groupBy("task_id")
+        .agg(*named(completed_at="min(updated_at)"))
     )
     return (
-        _with_due_date(_with_status(tasks), holidays)
+        _with_due_date(_with_status(tasks.join(completions, "task_id", "left")), holidays)
         .groupBy(*PHASE_KEY)
         .agg(
             *named(
                 task_count="count(*)",
                 started_at="min(started_at)",
                 due_date="max(due_date)",
-                ended_at="IF(bool_or(is_open), NULL, max(updated_at))",
-                late_count=F.count_if(~F.col("is_open") & (utc_date("updated_at") > F.col("due_date"))),
+                ended_at="IF(bool_or(is_open), NULL, max(completed_at))",
+                late_count=F.count_if(F.nvl(utc_date("completed_at"), F.lit(as_of)) > F.col("due_date")),
             )
         )
     )

@@ -104,7 +104,8 @@ def magic_number_trend(arr: DataFrame, spend: DataFrame, last_quarter: date) ->
     """Each quarter's net new ARR per unit of its own sales spend, and per unit of the quarter before's.
 
     Both definitions are in use; the lagged one allows for the time that spend takes to become revenue. The
-    series starts with the first quarter that has closing ARR or spend.
+    series starts with the first quarter that has closing ARR or spend, whose opening ARR, and so its figures, are
+    unknown.
     """
     totals = add_up(
         ["quarter"], quarter_end_arr(arr), spend.selectExpr("trunc(month, 'quarter') AS quarter", "net_amount")
@@ -114,7 +115,7 @@ def magic_number_trend(arr: DataFrame, spend: DataFrame, last_quarter: date) ->
         "quarter",
         "ending_arr",
         *named(
-            net_new_arr=F.col("ending_arr") - F.lag("ending_arr", default=0).over(in_order),
+            net_new_arr=F.col("ending_arr") - F.lag("ending_arr").over(in_order),
             spend="abs(net_amount)",
             prior_spend=F.lag(F.abs("net_amount")).over(in_order),
         ),

@@ -48,6 +48,10 @@ def _down_to_net_income(rows: DataFrame) -> DataFrame:
     )
 
 
+def _starting_point() -> list[Column]:
+    return named(base_month="max(month)", base_revenue="max_by(revenue, month)")
+
+
 def forecast_pl(
     income: DataFrame, through: date, scenarios: Sequence[Assumptions], horizon: int = 12, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,7 +61,7 @@ def forecast_pl(
     months = (
         income.where(F.col("month") <= through)
         .groupBy(*by)
-        .agg(*named(base_month="max(month)", base_revenue="max_by(revenue, month)"))
+        .agg(*_starting_point())
         .where("base_month IS NOT NULL")
         .select("*", each_scenario(scenarios))
         .selectExpr("*", f"explode(sequence(1, {horizon:d})) AS months_ahead")
@@ -91,10 +95,29 @@ def _lock_and_project(
 def full_year_outlook(
     income: DataFrame, last_closed: date, assumptions: Assumptions, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each group's P&L from its first posted month of the year through December, on an actual or forecast ``basis``."""
-    december = last_closed.replace(month=12)
-    year = fill_gaps(_booked(income, last_closed, by), by, december).withColumn("deal_revenue", F.lit(0))
-    return _lock_and_project(year, last_closed, assumptions, by).select(*by, "month", "basis", *PROJECTED_COLUMNS)
+    """Twelve months of P&L for each group that has posted by ``last_closed``, on an actual or forecast ``basis``.
+
+    Closed months without postings are 0. Later months grow from the group's latest actual month, as in ``forecast_pl``.
+    """
+    closed = income.where(F.col("month") <= last_closed)
+    booked = F.struct(*PROJECTED_COLUMNS)
+    this_year = F.when(F.year("month") == last_closed.year, F.struct("month", booked))
+    months = (
+        closed.groupBy(*by)
+        .agg(*_starting_point(), *named(by_month=F.map_from_entries(F.collect_list(this_year))))
+        .where("base_month IS NOT NULL")
+        .withColumn("month", F.explode(F.lit([last_closed.replace(month=number) for number in range(1, 13)])))
+        .select("*", each_scenario([assumptions]))
+        .withColumn("months_ahead", month_index("month") - month_index("base_month"))
+        .selectExpr("*", "try_element_at(by_month, month) AS booked", f"{_GROWN_REVENUE} AS revenue")
+    )
+    is_closed = F.col("month") <= last_closed
+    figures = {
+        name: F.when(is_closed, F.expr(f"nvl(booked.{name}, 0)")).otherwise(F.col(name))
+        for name in PROJECTED_COLUMNS
+    }
+    basis = F.when(is_closed, "actual").otherwise("forecast")
+    return _down_to_net_income(months).select(*by, "month", *named(basis=basis, **figures))
 
 
 def fit_assumptions(income: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.matching import with_presence
+from tallymill.operators.series import stack
 from tallymill.runtime.sizing import broadcast_if_small
 
 
@@ -23,18 +24,19 @@ def latest_rows(versions: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
 
 def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, version: str, on_newer: str) -> DataFrame:
-    """Upsert whole rows; both sides have the same columns and one row per key.
+    """Upsert rows; both sides have one row per key.
 
-    An incoming row wins only if its ``version`` is strictly later. The added ``action`` is
-    ``inserted``, ``on_newer`` or ``kept``. This is no full outer join, which would have to shuffle the
-    stored table however few rows come in.
+    An incoming row wins only if its ``version`` is strictly later, and then with all its columns, nulls included.
+    Columns that it lacks keep their stored values. The added ``action`` is ``inserted``, ``on_newer`` or ``kept``.
+    This is no full outer join, which would have to shuffle the stored table however few rows come in.
     """
-    columns = stored.columns
-    candidates = incoming.select(key, F.struct(*columns).alias("candidate"))
+    candidates = incoming.select(key, F.struct(*incoming.columns).alias("candidate"))
     is_newer = F.col("candidate")[version] > F.col(version)
-    known = stored.join(broadcast_if_small(candidates), key, "left").select(
-        *(F.when(is_newer, F.col("candidate")[name]).otherwise(F.col(name)).alias(name) for name in columns),
-        F.when(is_newer, on_newer).otherwise("kept").alias("action"),
+    winners = {name: F.when(is_newer, F.col("candidate")[name]).otherwise(F.col(name)) for name in incoming.columns}
+    known = (
+        stored.join(broadcast_if_small(candidates), key, "left")
+        .withColumns({**winners, "action": F.when(is_newer, on_newer).otherwise("kept")})
+        .drop("candidate")
     )
     unseen = with_presence(incoming, stored, key, "is_stored").where("NOT is_stored")
-    return known.union(unseen.select(*columns, F.lit("inserted")))
+    return stack(known, unseen.drop("is_stored").withColumn("action", F.lit("inserted")))

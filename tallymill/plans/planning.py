@@ -38,9 +38,9 @@ def close_task_status(
     return Books(spark, data_dir, policy).tasks(as_of)
 
 
-def close_timeline(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
+def close_timeline(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, policy: Policy = STANDARD) -> DataFrame:
     """When each phase of each subsidiary's close started, was due and ended, and how many of its tasks ran late."""
-    return close_tasks.close_timeline(Books(spark, data_dir).table("close_task_log"), policy.holidays)
+    return close_tasks.close_timeline(Books(spark, data_dir).table("close_task_log"), as_of, policy.holidays)
 
 
 def variance_review(
@@ -89,10 +89,8 @@ def full_year_outlook(
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Each subsidiary's monthly P&L for the year: actuals through the last closed month, and forecast after it."""
-    activity = Books(spark, data_dir, policy).activity(Period.year_to_date(month), by=SUBSIDIARY)
-    return forecast.full_year_outlook(
-        statements.income_statement(activity, SUBSIDIARY), first_day(month), assumptions, SUBSIDIARY
-    )
+    income = income_statement(spark, data_dir, policy=policy)
+    return forecast.full_year_outlook(income, first_day(month), assumptions, SUBSIDIARY)
 
 
 def fitted_assumptions(

@@ -1,26 +1,25 @@
-WITH closed AS (FROM $income_statement WHERE month BETWEEN '2026-01-01' AND '2026-04-01'),
-actuals AS (
-    SELECT
-        subsidiary_id, c.month, 'actual' AS basis,
-        sum(if(i.month = c.month, revenue, 0))::double AS revenue,
-        sum(if(i.month = c.month, gross_margin, 0)) AS gross_margin,
-        sum(if(i.month = c.month, sales_marketing, 0)) AS sales_marketing,
-        sum(if(i.month = c.month, research, 0)) AS research,
-        sum(if(i.month = c.month, general_admin, 0)) AS general_admin,
-        sum(if(i.month = c.month, ebit, 0)) AS ebit,
-        sum(if(i.month = c.month, tax, 0)) AS tax,
-        sum(if(i.month = c.month, net_income, 0)) AS net_income
-    FROM closed i JOIN $closed_months c ON c.month >= i.month
-    GROUP BY 1, 2
+WITH starts AS (
+    SELECT subsidiary_id, max(month) AS start, last(revenue ORDER BY month) AS base
+    FROM $income_statement WHERE month <= '2026-04-01' GROUP BY subsidiary_id
 ),
-grown AS (
-    SELECT subsidiary_id, make_date(2026, 4 + k, 1) AS month, revenue * pow(1.2, k / 12) AS r
-    FROM actuals, range(1, 9) AS ahead (k)
-    WHERE actuals.month = '2026-04-01'
+months AS (
+    SELECT subsidiary_id, make_date(2026, n, 1) AS month, base * pow(1.2, date_diff('month', start, month) / 12) AS r
+    FROM starts, range(1, 13) AS numbers (n)
 )
-SELECT * FROM actuals
+SELECT
+    m.subsidiary_id, m.month, 'actual' AS basis,
+    coalesce(revenue, 0)::double AS revenue,
+    coalesce(gross_margin, 0)::double AS gross_margin,
+    coalesce(sales_marketing, 0)::double AS sales_marketing,
+    coalesce(research, 0)::double AS research,
+    coalesce(general_admin, 0)::double AS general_admin,
+    coalesce(ebit, 0)::double AS ebit,
+    coalesce(tax, 0)::double AS tax,
+    coalesce(net_income, 0)::double AS net_income
+FROM months m LEFT JOIN $income_statement i ON i.subsidiary_id IS NOT DISTINCT FROM m.subsidiary_id AND i.month = m.month
+WHERE m.month <= '2026-04-01'
 UNION ALL
 SELECT
     subsidiary_id, month, 'forecast', r, 0.70 * r, 0.40 * r, 0.20 * r, 0.15 * r,
     -0.05 * r AS ebit, if(ebit > 0, 0.25 * ebit, 0) AS tax, ebit - tax
-FROM grown
+FROM months WHERE month > '2026-04-01'

@@ -14,7 +14,7 @@ WITH quarters AS (
 SELECT
     q.quarter,
     q.ending_arr,
-    q.ending_arr - coalesce(p.ending_arr, 0) AS net_new_arr,
+    q.ending_arr - p.ending_arr AS net_new_arr,
     q.spend,
     p.spend AS prior_spend,
     net_new_arr / nullif(q.spend, 0) AS magic_number,

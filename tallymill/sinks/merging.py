@@ -11,18 +11,24 @@ from tallymill.functions.columns import Expr, as_column
 from tallymill.runtime.scratch import materialize
 from tallymill.sinks.outputs import Dataset, Draft
 
-# Stored tables are laid out by these two values; changing them means rebuilding the tables.
-_IDS_PER_RUN_BITS = 20
-_BLOCKS = 512
+BLOCKS_SETTING = "spark.tallymill.blocks"
+IDS_PER_RUN_SETTING = "spark.tallymill.idsPerRun"
+_DEFAULT_LAYOUT = {BLOCKS_SETTING: 512, IDS_PER_RUN_SETTING: 2**20}
+MAX_LOG_FOLDERS = 4
 
 
-def id_block(numeric_id: Expr) -> Column:
+def id_block(draft: Draft, table: str, numeric_id: Expr) -> Column:
     """The partition of a table that is keyed by an id.
 
     Runs of consecutive ids share a block. Changes cluster on recent ids, so a merge rewrites a few
-    blocks, where hashing would spread the same changes over all of them.
+    blocks, where hashing would spread the same changes over all of them. The session's settings give a new table
+    its layout, which is stored with it.
     """
-    return F.pmod(F.shiftright(as_column(numeric_id), _IDS_PER_RUN_BITS), F.lit(_BLOCKS)).cast("int")
+    chosen = [int(draft.spark.conf.get(setting, str(default))) for setting, default in _DEFAULT_LAYOUT.items()]
+    blocks, ids_per_run = draft.notes.setdefault(f"layout_of_{table}", chosen)
+    if blocks < 1 or ids_per_run < 1 or ids_per_run.bit_count() != 1:
+        raise ValueError(f"{BLOCKS_SETTING} must be positive, and {IDS_PER_RUN_SETTING} a power of two")
+    return F.pmod(F.shiftright(as_column(numeric_id), ids_per_run.bit_length() - 1), F.lit(blocks)).cast("int")
 
 
 def partitions_of(rows: DataFrame, partition_by: str | None) -> list | None:
@@ -59,11 +65,17 @@ def refresh_subtotals(
     return draft.read(name).drop("block")
 
 
-def append_unseen(draft: Draft, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-    """Add to the log ``name`` those rows that it does not hold yet, once each; its files are never rewritten."""
+def append_unseen(draft: Draft, name: str, rows: DataFrame, partition_by: str) -> None:
+    """Add to the log ``name`` those rows that it does not hold yet, once each.
+
+    A partition that already has ``MAX_LOG_FOLDERS`` folders is rewritten as one when it grows, so the index stays
+    small however many batches there are.
+    """
     if name not in draft.datasets:
         draft.write(**{name: Dataset(rows.distinct(), partition_by=partition_by)})
         return
     candidates = materialize(rows.distinct())
-    unseen = candidates.subtract(draft.read(name, partitions_of(candidates, partition_by)))
-    draft.write(**{name: Dataset(unseen, partition_by=partition_by, replacing=())})
+    unseen = materialize(candidates.subtract(draft.read(name, partitions_of(candidates, partition_by))))
+    full = [part for part in partitions_of(unseen, partition_by) if len(draft.paths(name, [part])) >= MAX_LOG_FOLDERS]
+    written = unseen.unionByName(draft.read(name, full))
+    draft.write(**{name: Dataset(written, partition_by=partition_by, replacing=full)})

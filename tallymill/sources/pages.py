@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import Expr, as_column, fields_once, named
 from tallymill.functions.text import parse_date, parse_digits, parse_money, parse_timestamp
 from tallymill.operators.versions import latest_rows
+from tallymill.runtime.scratch import materialize
 from tallymill.sources.schemas import CRM_RECORD, CRM_RECORD_ID, ERP_ITEM, PAGE_BODY
 
 ERP_OBJECT = "transaction"
@@ -42,15 +43,43 @@ _ORIGIN = ("response_id", "pull_id", "object_type", "page_no", "fetched_at")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _is_one_json_value(text: Column) -> Column:
+    """Whether a text is valid JSON that is neither cut off nor followed by more.
+
+    from_json ignores whatever follows the first value, and recovers from some errors inside a struct. So the text is
+    read as an opaque element of a list, which must end with the text's own digest: something no text can contain.
+    """
+    digest = F.sha2(text, 256)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(digest))
+
+
+def _entries(page: Column, is_erp: Column) -> Column:
+    return F.when(is_erp, page["items"]).otherwise(page["results"])
+
+
+def _with_strings_quoted(entries: Column, is_erp: Column) -> Column:
+    """Keep an entry that is a string from passing as the object that it spells.
+
+    Both parse to the same text. But the quotes in a string are escaped, so it has none left in a copy of the body
+    without escapes. Only bodies with escaped quotes need that second look.
+    """
+    unescaped = F.from_json(F.regexp_replace("body", r"\\.", "_"), PAGE_BODY, _STRICT_JSON)
+    quoted = F.zip_with(
+        entries,
+        _entries(unescaped, is_erp),
+        lambda entry, bare: F.when(bare.contains('"'), entry).otherwise(F.concat(F.lit('"'), entry, F.lit('"'))),
+    )
+    return F.when(F.col("body").contains(r'\"') | F.col("body").contains(r"\u0022"), quoted).otherwise(entries)
+
+
 def read_pages(responses: DataFrame, erp_objects: Sequence[str] = (ERP_OBJECT,)) -> DataFrame:
     """One row per response, with its list ``entries`` as JSON texts, ``is_final`` and ``problem``.
 
     Responses for ``erp_objects`` have the ERP's layout, and all others the CRM's.
     """
-    # from_json ignores whatever follows the first value. A marker behind the body is reached only
-    # if the body is exactly one whole value, neither cut off nor followed by more text.
-    marked = F.concat(F.lit('{"page":'), "body", F.lit(',"whole":true}'))
-    parsed = F.from_json(marked, f"page struct<{PAGE_BODY}>, whole boolean", _STRICT_JSON)
+    body = F.col("body")
+    parsed = F.struct(named(page=F.from_json(body, PAGE_BODY, _STRICT_JSON), is_valid=_is_one_json_value(body)))
     is_erp = F.col("object_type").isin(*erp_objects)
     has_more = F.when(is_erp, F.expr("page.hasMore = 'true'")).otherwise(
         F.expr("get_json_object(page.paging, '$.next.after') <> ''")
@@ -58,10 +87,10 @@ def read_pages(responses: DataFrame, erp_objects: Sequence[str] = (ERP_OBJECT,))
     return responses.select("*", fields_once(parsed)).select(
         *_ORIGIN,
         *named(
-            entries=F.when(is_erp, F.col("page.items")).otherwise(F.col("page.results")),
+            entries=_with_strings_quoted(_entries(F.col("page"), is_erp), is_erp),
             is_final=~has_more.eqNullSafe(True),
             problem="""CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
-                            WHEN whole IS NULL THEN 'invalid_json'
+                            WHEN NOT is_valid THEN 'invalid_json'
                             WHEN entries IS NULL THEN 'no_record_list' END""",
             unreadable_body="CASE WHEN problem IS NOT NULL THEN body END",
         ),
@@ -106,8 +135,21 @@ def erp_items(pages: DataFrame) -> DataFrame:
 
 
 def crm_records(pages: DataFrame) -> DataFrame:
-    """Every record on the pages, repeats included, with its ``id`` and ``properties`` map."""
-    return flag_problem(page_entries(pages, CRM_RECORD), "CASE WHEN nvl(id, '') = '' THEN 'no_id' END")
+    """Every record on the pages, repeats included, with its ``id`` and ``properties`` map.
+
+    Of a property that a record has several times, the last value counts.
+    """
+    one_per_name = """CASE
+        WHEN size(properties) = size(array_distinct(map_keys(properties))) THEN properties
+        ELSE map_from_entries(filter(map_entries(properties),
+            (entry, n) -> NOT array_contains(slice(map_keys(properties), n + 2, size(properties)), entry.key))) END"""
+    records = page_entries(pages, CRM_RECORD).withColumn("properties", F.expr(one_per_name))
+    return flag_problem(records, "CASE WHEN nvl(id, '') = '' THEN 'no_id' END")
+
+
+def parsed_once(entries: DataFrame) -> DataFrame:
+    """Store entries for both a table and its quarantine. Only the unusable ones keep their text."""
+    return materialize(entries.withColumn("payload", F.expr("IF(problem IS NULL, NULL, payload)")))
 
 
 def record_ids(pages: DataFrame) -> DataFrame:

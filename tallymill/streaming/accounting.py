@@ -84,7 +84,7 @@ def stream_close_progress(
     """Keep the progress of the close per subsidiary, month and phase current as task updates arrive."""
 
     def track(updates: DataFrame, edition: Draft) -> None:
-        states = updates.drop("notes").withColumn("block", id_block("task_id"))
+        states = updates.drop("notes").withColumn("block", id_block(edition, "tasks", "task_id"))
         blocks = merge_into(edition, "tasks", states, close_tasks.latest_updates, partition_by="block")
         subtotals = refresh_subtotals(edition, "tasks", blocks, close_tasks.close_progress)
         edition.write(progress=close_tasks.total_progress(subtotals))

@@ -33,7 +33,7 @@ def stream_open_deals(
 
     def track(pulls: DataFrame, edition: Draft) -> None:
         # Closed deals stay in the state, or an older pull that arrives late would open them again.
-        states = deals.parse_deals(pulls).select(*_DEAL_STATE, *named(block=id_block("deal_id")))
+        states = deals.parse_deals(pulls).select(*_DEAL_STATE, *named(block=id_block(edition, "deals", "deal_id")))
         blocks = merge_into(edition, "deals", states, deals.latest_pulls, partition_by="block")
         edition.write(open_deals=add_up(_REP_AND_STAGE, refresh_subtotals(edition, "deals", blocks, _open_figures)))
 
@@ -46,7 +46,8 @@ def stream_stage_changes(
     """Turn overlapping deal pulls into an append-only log that holds each stage change exactly once."""
 
     def record(pulls: DataFrame, edition: Draft) -> None:
-        changes = stages.stage_changes(pulls).drop("position").withColumn("block", id_block("deal_id"))
+        block = id_block(edition, "stage_changes", "deal_id")
+        changes = stages.stage_changes(pulls).drop("position").withColumn("block", block)
         append_unseen(edition, "stage_changes", changes, partition_by="block")
 
     return follow(Books(spark, data_dir), "crm_deals", output, record, pace).read("stage_changes").drop("block")
@@ -68,14 +69,15 @@ def stream_crm_ingest(
     """
 
     def land(responses: DataFrame, edition: Draft) -> None:
-        records = pages.crm_records(pages.read_pages(responses.where(one_of("object_type", pages.CRM_OBJECTS))))
-        usable = records.where("problem IS NULL").withColumns(
-            {"first_fetched_at": F.col("fetched_at"), "block": id_block(F.nvl(parse_digits("id"), F.xxhash64("id")))}
-        )
+        crm_pages = pages.read_pages(responses.where(one_of("object_type", pages.CRM_OBJECTS)))
+        records = pages.parsed_once(pages.crm_records(crm_pages))
+        block = id_block(edition, "records", F.nvl(parse_digits("id"), F.xxhash64("id")))
+        usable = records.where("problem IS NULL").withColumns({"first_fetched_at": F.col("fetched_at"), "block": block})
+        unusable = pages.quarantine(records).withColumn("block", id_block(edition, "quarantine", "response_id"))
         together(
             spark,
             lambda: merge_into(edition, "records", usable, _newest_with_first_sighting, partition_by="block"),
-            lambda: append_unseen(edition, "quarantine", pages.quarantine(records)),
+            lambda: append_unseen(edition, "quarantine", unusable, partition_by="block"),
         )
 
     landed = follow(Books(spark, data_dir), "api_pages", output, land, pace).read("records")

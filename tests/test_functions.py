@@ -24,9 +24,13 @@ def test_money_rounds_halves_away_from_zero_and_rejects_all_that_is_not_a_plain_
         "0.005": "0.01",
         "-0.005": "-0.01",
         "+.5": "0.5",
+        "1e-10000": "0",
+        "-1e-999999999999": "0",
+        "0e999999999999": "0",
+        f"0.{'0' * 10_000}25e10002": "25",
         "9" * 16: "9" * 16,
     }
-    unreadable = [None, "", "12,500", "(350)", "NaN", "1d", "$9", "5\n", "1e16", "9" * 16 + ".995", "1e-999999999"]
+    unreadable = [None, "", "12,500", "(350)", "NaN", "1d", "$9", "5\n", "1e16", "9" * 16 + ".995", "1e999999999999"]
     expected = {value: Decimal(number) for value, number in readable.items()} | dict.fromkeys(unreadable)
     assert applied(spark, text.parse_money, expected) == expected
 

@@ -1,5 +1,6 @@
 """Loading and merging. The contacts and damaged page bodies in these tests are made up."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from tallymill.jobs.ledger_refresh import ledger_month_refresh
 from tallymill.operators.controls import ControlError
 from tallymill.sinks.outputs import OutputFolder
 from tests.company import at, day
-from tests.support import Stop, keyed, losing_a_row_of, one, pick, stopping_after_writing, values
+from tests.support import Stop, assert_same_rows, keyed, losing_a_row_of, one, pick, stopping_after_writing, values
 
 
 def item(transaction_id, modified="2026-04-01", **fields) -> dict:
@@ -43,6 +44,18 @@ def test_the_newest_contact_counts_whole_and_properties_can_be_chosen(spark, com
     assert pick(one(OutputFolder(spark, output).read("quarantine")), "position reason") == (1, "no_id")
 
 
+def test_bodies_that_are_not_one_json_value_and_entries_that_are_strings_are_quarantined(spark, company, output):
+    good = '{"results":[{"id":"1"}]}'
+    tails = [',"x":1', ',"whole":true} junk', ',"x"]', "]", ",{}", " {}"]
+    for body in [*(good + tail for tail in tails), '{"results":[{"id":"1"}],"paging":{"next":tru}}']:
+        company.page("contacts", body)
+    company.page("contacts", {"results": [json.dumps({"id": "2"}), {"id": "3", "properties": {"company": 'A "B" \\'}}]})
+    company.page("contacts", r'{"results":["{\u0022id\u0022:4}"]}')
+    assert values(ingest.contacts_ingest(spark, company.save(), output), "id company") == [("3", 'A "B" \\')]
+    reasons = OutputFolder(spark, output).read("quarantine").groupBy("reason").count()
+    assert keyed(reasons, "reason", "count") == {"invalid_json": 7, "no_id": 2}
+
+
 def test_budget_rows_add_up_and_bad_cells_are_counted(spark, company, output):
     for cell in ("100", "100", " 2.5e2 ", "0.005", "1,200", " "):
         company.budget("6000", "2026-02", cell)
@@ -128,6 +141,25 @@ def test_fetched_deals_replace_older_pulls_and_unusable_records_are_set_aside(sp
     ]
 
 
+def test_a_rerun_takes_in_what_is_new_in_the_extract(spark, company, output):
+    company.deal(1, pulled="2026-05-01", amount="10", customer_id=7)
+    company.records("deals", "2026-05-02", {"3": {"amount": "33"}})
+    upserts.deal_upsert(spark, company.save(), output)
+    company.deal(1, pulled="2026-05-03", amount="99", customer_id=7)
+    company.deal(2, amount="20")
+    company.deal(3, pulled="2026-05-01", amount="30", customer_id=8)
+    assert keyed(upserts.deal_upsert(spark, company.save(), output), "deal_id", "amount") == {1: 99, 2: 20, 3: 33}
+    assert keyed(OutputFolder(spark, output).read("deals"), "deal_id", "customer_id") == {1: 7, 2: None, 3: 8}
+
+
+def test_columns_that_pages_do_not_carry_keep_their_stored_values(spark, company, output):
+    company.header("CustInvc", "2026-03-01", transaction_id=1, memo="keep me")
+    company.page("transaction", {"items": [item(1)]})
+    upserts.transaction_upsert(spark, company.save(), output)
+    stored = one(OutputFolder(spark, output).read("transactions"))
+    assert pick(stored, "tran_type created_at memo") == ("Journal", at("2026-03-01"), "keep me")
+
+
 def post_late(company, month, entered, amount) -> int:
     return company.post(month, "6000", "1000", amount, company.header("Journal", month, created_at=at(entered)))
 
@@ -154,12 +186,22 @@ def test_late_postings_replace_only_their_months_and_count_once(spark, company,
     assert folder.current().paths("monthly_actuals")[0] == january
 
 
-def test_a_line_slipped_into_an_already_loaded_transaction_fails_the_refresh(spark, company, output):
+def test_late_lines_and_headers_out_of_order_give_the_table_of_a_rebuild(spark, company, output, tmp_path):
     loaded = post_late(company, "2026-01", "2026-01-31", 1)
+    post_late(company, "2026-02", "2026-05-02", 20)
     ledger_month_refresh(spark, company.save(), output)
     company.line(loaded, "2026-01", "6000", 5)
-    with pytest.raises(ControlError):
-        ledger_month_refresh(spark, company.save(), output)
-    post_late(company, "2026-04", "2026-05-01", 1)
-    with pytest.raises(ControlError):
+    post_late(company, "2026-04", "2026-05-01", 300)
+    refreshed = ledger_month_refresh(spark, company.save(), output).where(f"account_id = {company.account('6000')}")
+    assert values(refreshed, "amount_after month_replaced") == [(6, True), (20, False), (300, True)]
+
+    ledger_month_refresh(spark, company.save(), str(tmp_path / "rebuilt"))
+    kept, rebuilt = (OutputFolder(spark, root).read("monthly_actuals") for root in (output, tmp_path / "rebuilt"))
+    assert_same_rows(kept.toArrow(), rebuilt.toArrow())
+
+
+def test_a_refresh_that_does_not_tie_is_not_published(spark, company, output):
+    post_late(company, "2026-01", "2026-01-31", 1)
+    with losing_a_row_of("monthly_actuals"), pytest.raises(ControlError, match="source_debits"):
         ledger_month_refresh(spark, company.save(), output)
+    assert OutputFolder(spark, output).current().datasets == {}

@@ -44,7 +44,19 @@ def test_a_phase_ends_with_its_last_task_unless_one_is_reopened(spark, company):
     timeline = pick(one(planning.close_timeline(spark, company.save())), columns)
     assert timeline == (at("2026-04-29"), day("2026-05-04"), at("2026-05-04 23:59"), 1)
     company.task(1, "BD +1", "In Progress", updated="2026-05-05")
-    assert pick(one(planning.close_timeline(spark, company.save())), "ended_at late_count") == (None, 0)
+    assert pick(one(planning.close_timeline(spark, company.save())), "ended_at late_count") == (None, 1)
+
+
+def test_open_overdue_tasks_are_late_and_saving_a_completed_one_again_changes_nothing(spark, company):
+    updates = {"04-27": "Complete", "04-28": "In Progress", "04-30": "Complete", "05-04": "Complete"}
+    for updated, status in updates.items():
+        company.task(1, "BD +1", status, updated=f"2026-{updated}")
+    company.task(2, "BD +2", "Blocked", phase="Post-Close")
+    company.task(3, "BD +3", "Blocked", phase="Post-Close")
+    assert keyed(planning.close_timeline(spark, company.save()), "phase", "ended_at late_count") == {
+        "Close": (at("2026-04-30"), 0),
+        "Post-Close": (None, 1),
+    }
 
 
 def test_the_outlook_keeps_closed_months_as_booked_and_projects_the_rest(spark, company):
@@ -55,13 +67,26 @@ def test_the_outlook_keeps_closed_months_as_booked_and_projects_the_rest(spark,
         spark, company.save(), month="2026-11", assumptions=BASE_CASE._replace(growth=0.0)
     )
     assert keyed(outlook, "month", "basis revenue net_income") == {
+        **{day(f"2026-{number:02d}"): ("actual", 0, 0) for number in range(1, 11)},
         day("2026-09"): ("actual", 50, 50),
-        day("2026-10"): ("actual", 0, 0),
         day("2026-11"): ("actual", 100, 100),
         day("2026-12"): ("forecast", 100, approx(-5)),
     }
 
 
+def test_the_outlook_of_a_quiet_subsidiary_agrees_with_its_forecast(spark, company):
+    company.post("2026-03", "1100", "4000", 100, subsidiary_id=1)
+    company.post("2025-12", "1100", "4000", 100, subsidiary_id=2)
+    data_dir, columns = company.save(), "subsidiary_id month revenue net_income"
+    outlook = planning.full_year_outlook(spark, data_dir)
+    base_case = planning.forecast_pl(spark, data_dir).where("scenario = 'base'")
+    base_case = base_case.where("month BETWEEN '2026-05' AND '2026-12'")
+    assert outlook.count() == 24
+    assert values(outlook.where("basis = 'forecast'"), columns) == values(base_case, columns)
+    may = keyed(outlook.where("month = '2026-05'"), "subsidiary_id", "revenue")
+    assert may == approx({1: 103.085332, 2: 107.892731})
+
+
 def test_variance_review_words_revenue_the_way_people_read_it(spark, company):
     company.post("2026-03", "6000", "4000", 120000)
     company.budget("4000", "2026-03", -100000)

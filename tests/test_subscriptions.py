@@ -125,7 +125,7 @@ def test_the_lagged_magic_number_credits_growth_to_the_spend_of_the_quarter_befo
     assert keyed(
         subscriptions.magic_number_trend(spark, company.save()), "quarter", "magic_number lagged_magic_number"
     ) == {
-        day("2025-10"): (4, None),
+        day("2025-10"): (None, None),
         day("2026-01"): (0.5, 2),
     }
 
