@@ -105,6 +105,7 @@ def _unmatched_children(parents: DataFrame, level: str, separator: str, parent_k
     """Go down one level, and keep the nodes that one version has more often than the other."""
     children = parents.select("doc_id", *parent_key, "start", F.posexplode(f"node.{level}s").alias(level, "node"))
     extent = F.col("node.n_chars") + len(separator)
+    siblings = Window.partitionBy("doc_id", *parent_key).orderBy(level)
     alike = Window.partitionBy("doc_id", "node.hash")
     own_side = Window.partitionBy("doc_id", "node.hash", "change")
     on_other_side = F.count("*").over(alike) - F.count("*").over(own_side)
@@ -114,7 +115,7 @@ def _unmatched_children(parents: DataFrame, level: str, separator: str, parent_k
         level,
         "node",
         *named(
-            start=F.col("start") + F.sum(extent).over(Window.partitionBy("doc_id", *parent_key).orderBy(level)) - extent,
+            start=F.col("start") + F.sum(extent).over(siblings) - extent,
             unmatched=F.row_number().over(own_side.orderBy(*parent_key, level)) > on_other_side,
         ),
     )

@@ -46,7 +46,9 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return _recurring(_templated_lines(docs, tree), tree).drop("template_id")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False
+) -> DataFrame:
     """All rows and columns of ``docs``, with the lines of recurring templates removed from ``text``.
 
     ``n_lines`` (before) and ``n_dropped_lines`` are added, in place of any columns of those names. With
@@ -85,9 +87,10 @@ def _masked(tokens: Column) -> Column:
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines that are not blank, each with its ``tokens`` and its ``leaf``."""
     spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    lines = docs.select(_origin(), "text").select("origin", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
     return (
-        lines.where(F.trim("line") != "")
+        docs.select(_origin(), "text")
+        .select("origin", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+        .where(F.trim("line") != "")
         .withColumn("tokens", F.array_remove(F.split("line", " "), ""))
         .withColumn("leaf", F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens))))
     )

@@ -48,7 +48,7 @@ def held_out(folds: int) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold a benchmark item, word for word or with other numbers, names and units."""
-    return contamination(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+    return contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ def domains_named_with(pages: DataFrame, words: Sequence[str]) -> DataFrame:
     labels = hosts_and_paths(pages).select(F.split(_domain(), r"\.").alias("labels")).distinct()
     wanted = F.lit(list(words)).cast("array<string>")
     first = F.array_position(F.transform("labels", lambda label: F.arrays_overlap(F.split(label, "-"), wanted)), True)
-    return labels.select(F.array_join(F.slice("labels", F.nullifzero(first), F.size("labels")), ".").alias("key")).dropna()
+    domain = F.array_join(F.slice("labels", F.nullifzero(first), F.size("labels")), ".")
+    return labels.select(domain.alias("key")).dropna()
 
 
 def _lower(text: Column) -> Column:
@@ -118,9 +119,8 @@ def _look_up(rows: DataFrame, listed: DataFrame, keys: Column, shard: int, n_sha
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     ordered = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    table = literal_rows(
-        [(rule.verdict, rule.host.lower(), rule.path) for rule in ordered], verdict="string", host="string", path="string"
-    )
+    rows = [(rule.verdict, rule.host.lower(), rule.path) for rule in ordered]
+    table = literal_rows(rows, verdict="string", host="string", path="string")
 
     def fits(rule: Column) -> Column:
         on_host = F.endswith(F.concat(F.lit("."), "host"), F.concat(F.lit("."), rule["host"]))

@@ -11,7 +11,7 @@ from tallymill.llm.queries import BYTE_RANKS, MULTILINGUAL_RANKS, token_round_tr
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, sample_texts, table
 from tests.support import keyed, pick, records
 
-PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'", "s", "ll", "a", "aaa", "the", "0", "12", "=", "é", "確", "😀"]
+PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'", "s", "ll", "a", "aaa", "the", "12", *"0=é確😀"]
 TEXTS = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]), max_size=25).map("".join)
 
 
@@ -58,7 +58,8 @@ def test_a_table_holds_the_encoding_of_every_prefix(codec, merge):
 
 def test_edits_compute_only_the_bytes_near_them(spark, codec, merge):
     text = f"{prose(Random(2), 500)} unbeliev"
-    edits = [(0, None, None, "able"), (1, 1001, 1003, "xyz"), (2, -5, None, "A"), (3, 7, 10**9, None), (4, None, 0, "b")]
+    edits = [(0, None, None, "able"), (1, 1001, 1003, "xyz")]
+    edits += [(2, -5, None, "A"), (3, 7, 10**9, None), (4, None, 0, "b")]
     tables = bpe.prefix_tables(documents(spark, [text] * 4 + [None]), codec)
     edited = bpe.apply_edits(
         tables.join(table(spark, edits, "doc_id long, start long, end long, replacement string"), "doc_id"), codec

@@ -53,7 +53,7 @@ def test_no_text_or_role_can_forge_a_turn_and_all_come_back_unchanged(spark):
 
 
 def test_nulls_ties_repeats_and_long_texts_have_a_fixed_order(spark):
-    rows = [(None, None, "assistant", LONG_TEXT), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
+    rows = [(None, None, "assistant", LONG_TEXT), (None, 1, "user", "b"), *[(None, 1, "user", "a")] * 2]
     turns = with_clashing_columns(table(spark, [*rows, (None, 0, None, None), (3, 0, "assistant", None)], TURNS))
     assert read_back(turns) == [
         (None, [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", LONG_TEXT)], LONG_TEXT),

@@ -37,7 +37,9 @@ LEAKS = {
 }
 CLEAN = {
     "unrelated": prose(Random(5), 300),
-    "a new name in every slot": "Ann walks 2 km and Ben walks 9 miles. Cy waits for Di. How much farther than Ed does Flo walk?",
+    "a new name in every slot": (
+        "Ann walks 2 km and Ben walks 9 miles. Cy waits for Di. How much farther than Ed does Flo walk?"
+    ),
     "other verbs": ITEM.replace("walk", "swim").replace("farther", "longer"),
     "too short a passage": " ".join(LONG_ITEM.split()[20:32]),
     "another table of numbers": " ".join(map(str, range(100, 130))),

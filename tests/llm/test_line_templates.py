@@ -40,8 +40,9 @@ def by_a_plain_tree(texts: dict, tree: TemplateTree) -> dict:
     for key, own in lines.items():
         for _, tokens in own:
             holders[template(tokens)].add(key)
+    recurring = {form for form, keys in holders.items() if form and len(keys) >= tree.min_documents}
     return {
-        key: "\n".join(line for line, tokens in own if not tokens or len(holders[template(tokens)]) < tree.min_documents)
+        key: "\n".join(line for line, tokens in own if template(tokens) not in recurring)
         for key, own in lines.items()
     }
 
