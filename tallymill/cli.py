@@ -39,8 +39,10 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
         lambda text: BASE_CASE._replace(**json.loads(text)),
         "JSON object of rates that differ from the base case",
     ),
+    "bucket_bounds": (lambda text: list(map(int, text.split(","))), "last days of the age buckets, such as 30,60,90"),
     "budget": (str, "output folder of load_budget"),
     "control_sql": (str, "SQL that returns the expected row_count or control_total"),
+    "cutoffs": (lambda text: text.split(","), "months of earlier closes, separated by commas"),
     "end": (_month, "final month, YYYY-MM or 'last'"),
     "file_format": (str, ", ".join(FILE_FORMATS)),
     "filter_groups": (json.loads, "JSON list of lists of SQL conditions"),

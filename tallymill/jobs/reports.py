@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.operators import arr, deals, efficiency, executive, forecast, ledger, segments, statements
+from tallymill.operators import arr, deals, efficiency, executive, forecast, ledger, sales_periods, segments, statements
 from tallymill.operators.billing import Measure, arr_from, spend_from
 from tallymill.operators.ordering import numbered
 from tallymill.operators.series import each_period
@@ -18,7 +19,7 @@ from tallymill.periods import Period
 from tallymill.plans.books import SUBSIDIARY, Books
 from tallymill.policy import STANDARD, Policy
 from tallymill.runtime.concurrency import together
-from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.runtime.scratch import materialize, materialize_all, scratch_scope
 from tallymill.settings import AS_OF, BASE_CASE, CLOSE_MONTH, CLOSE_QUARTER, QUOTA
 from tallymill.sinks.outputs import OutputFolder
 
@@ -28,6 +29,10 @@ DEAL_DETAIL_COLUMNS = (
     "deal_name", "pipeline_id", "stage_label", "owner_name", "amount", "probability", "created_at", "closed_at",
     "is_open", "is_won", "next_step",
 )
+_OPEN_STATE = ("owner_id", "stage_id", "amount", "probability", "is_open", "since", "until")
+_DECIDED_DEAL_COLUMNS = (
+    "period", "deal_id", "deal_name", "pipeline_id", "stage_label", "owner_name", "amount", "closed_at", "is_won",
+)
 
 
 @scratch_scope()
@@ -81,10 +86,9 @@ def saas_metrics_job(
     Returns the one row of headline metrics.
     """
     books, span = Books(spark, data_dir, policy), Period.parse(period, as_of)
+    measures = {"billed": Measure.invoiced(span), "fees": Measure.fees(), "spend": Measure.sales_spend(span)}
     totals, sales = together(
-        spark,
-        lambda: books.billing_totals(billed=Measure.invoiced(span), fees=Measure.fees(), spend=Measure.sales_spend(span)),
-        lambda: materialize(deals.sales_summary(books.deals(), QUOTA)),
+        spark, lambda: books.billing_totals(**measures), lambda: materialize(deals.sales_summary(books.deals(), QUOTA))
     )
     billed, recurring = (arr_from(totals, measure, books.table("erp_customers")) for measure in ("billed", "fees"))
     spend = spend_from(totals, "spend")
@@ -132,6 +136,47 @@ def deal_report_job(
     return report.read("summary")
 
 
+@scratch_scope()
+def closed_period_sales_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    periods: Sequence[str] = ("TTM", CLOSE_QUARTER, CLOSE_MONTH),
+    sales_process: str | None = None,
+    quota: Decimal = QUOTA,
+    as_of: date = AS_OF,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Publish the sales of closed periods against the periods before, with results per rep and the decided deals.
+
+    Open deals count as they stood at each period's end, and coverage weights them by their stage's probability.
+    Returns the summary, one row per period and metric.
+    """
+    books, spans = Books(spark, data_dir), [Period.parse(text, as_of) for text in periods]
+    in_scope = F.lit(True) if sales_process is None else F.col("pipeline_id") == sales_process
+    states = deals.month_end_states(books.table("crm_deals"), max(span.last_month for span in spans))
+    decided, still_open = materialize_all(
+        books.deals().where(in_scope).where("is_won OR is_lost").select(*deals.DEAL_COLUMNS),
+        states.where(in_scope).where("is_open").select(*_OPEN_STATE),
+    )
+    stages, owners = books.stages(), books.owners()
+    results = sales_periods.period_results(decided, still_open, stages, [*spans, *map(Period.preceding, spans)], quota)
+    by_rep = sales_periods.period_results(decided, still_open, stages, spans, quota, ["owner_id"])
+    listed = deals.with_labels(sales_periods.decided_in(decided, spans), stages, owners)
+    with OutputFolder(spark, output, file_format).publish(sales_process=sales_process) as report:
+        report.write(
+            summary=sales_periods.against_preceding(results, spans).orderBy("period", "metric"),
+            rep_results=deals.with_owner_name(by_rep, owners).orderBy("period", F.desc("won_amount"), "owner_id"),
+            decided_deals=listed.select(*_DECIDED_DEAL_COLUMNS).orderBy("period", "closed_at", "deal_id"),
+        )
+    summary = report.read("summary")
+    busy = summary.where("endswith(metric, '_count') AND current_value > 0").select("period").collect()
+    for label in sorted({span.label for span in spans} - {row.period for row in busy}):
+        log.warning("no deal was decided in %s or open at its end", label)
+    return summary
+
+
 def deal_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every deal with its labels as CSV, numbered and ordered by close date with undated deals last."""
     books = Books(spark, data_dir)

@@ -90,10 +90,15 @@ def figures(*names: str) -> list[Column]:
     return named(**{name: _FIGURES[name]() for name in names})
 
 
-def _coverage(amount: str, quota: Decimal) -> Column:
+def coverage(amount: str, quota: Decimal) -> Column:
     return ratio_or_zero(amount, F.lit(max(quota, 0)))
 
 
+def velocity() -> Column:
+    """The value that the open deals can be expected to bring in per day."""
+    return ratio_or_zero("open_count * win_rate * avg_deal_size", "greatest(avg_cycle_days, 0)")
+
+
 def sales_summary(deals: DataFrame, quota: Decimal, by: Sequence[str] = ()) -> DataFrame:
     """Open value, forecast categories, outcomes of all time, velocity (value won per day) and quota coverage."""
     outcomes = ["avg_deal_size", "avg_cycle_days", "win_rate"]
@@ -103,9 +108,9 @@ def sales_summary(deals: DataFrame, quota: Decimal, by: Sequence[str] = ()) -> D
         .fillna(0, outcomes)
         .withColumns(
             {
-                "velocity": ratio_or_zero("open_count * win_rate * avg_deal_size", "greatest(avg_cycle_days, 0)"),
+                "velocity": velocity(),
                 "quota": money(F.lit(quota)),
-                "coverage": _coverage("open_amount", quota),
+                "coverage": coverage("open_amount", quota),
             }
         )
     )
@@ -118,7 +123,7 @@ def forecast_categories(deals: DataFrame, quota: Decimal, by: Sequence[str] = ()
         .groupBy(*by, *named(close_quarter=quarter_of(utc_date("closed_at"))))
         .agg(*figures(*FORECAST_FIGURES, "open_amount", "weighted_amount", "won_amount"))
         .withColumns(
-            {"coverage": _coverage("open_amount", quota), "weighted_coverage": _coverage("weighted_amount", quota)}
+            {"coverage": coverage("open_amount", quota), "weighted_coverage": coverage("weighted_amount", quota)}
         )
     )
 
@@ -139,11 +144,11 @@ def closed_deal_analysis(deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return quarterly_outcomes(deals, by).withColumn("prior_win_rate", F.max("win_rate").over(quarter_before))
 
 
-def _with_owner_name(rows: DataFrame, owners: DataFrame) -> DataFrame:
+def with_owner_name(rows: DataFrame, owners: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(owners), "owner_id", "left").fillna(UNASSIGNED, ["owner_name"])
 
 
-def _with_stage(rows: DataFrame, stages: DataFrame) -> DataFrame:
+def with_stage(rows: DataFrame, stages: DataFrame) -> DataFrame:
     """A stage that the catalog lacks is labelled with its id; one that it leaves unlabelled stays so."""
     return rows.join(broadcast_if_small(stages), "stage_id", "left").withColumns(
         {
@@ -156,7 +161,7 @@ def _with_stage(rows: DataFrame, stages: DataFrame) -> DataFrame:
 
 def with_labels(deals: DataFrame, stages: DataFrame, owners: DataFrame) -> DataFrame:
     """Add ``stage_label`` and ``owner_name`` from the lookups of ``sources.crm_catalog``."""
-    return _with_owner_name(_with_stage(deals, stages), owners)
+    return with_owner_name(with_stage(deals, stages), owners)
 
 
 def stage_funnel(deals: DataFrame, stages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -166,7 +171,7 @@ def stage_funnel(deals: DataFrame, stages: DataFrame, by: Sequence[str] = ()) ->
         .groupBy(*by, "stage_id")
         .agg(*named(deal_count="count(*)", total_amount=total("amount")))
     )
-    return _with_stage(totals, stages).select(
+    return with_stage(totals, stages).select(
         *by,
         "stage_id",
         "stage_label",
@@ -184,7 +189,7 @@ def rep_scorecard(deals: DataFrame, owners: DataFrame) -> DataFrame:
     """Open value and results per owner id, so that reps who share a name stay apart."""
     names = (*OPEN_FIGURES, "won_count", "lost_count", "won_amount", "win_rate", "avg_cycle_days")
     totals = deals.where("owner_id IS NOT NULL").groupBy("owner_id").agg(*figures(*names)).fillna(0, ["win_rate"])
-    return _with_owner_name(totals, owners).select("owner_id", "owner_name", *names)
+    return with_owner_name(totals, owners).select("owner_id", "owner_name", *names)
 
 
 def deal_aging(deals: DataFrame, stages: DataFrame, owners: DataFrame, as_of: date | datetime) -> DataFrame:
@@ -201,19 +206,23 @@ def deal_aging(deals: DataFrame, stages: DataFrame, owners: DataFrame, as_of: da
     )
 
 
-def open_deal_trend(pulls: DataFrame, through: date) -> DataFrame:
-    """The open figures as they stood at each month end, rebuilt from the history of pulls.
-
-    A deal's last pull in a month holds until its next month with a pull. Deals are added up per such
-    span first, and only the spans are spread over their months.
-    """
+def month_end_states(pulls: DataFrame, through: date) -> DataFrame:
+    """Each deal's last typed pull of every month with one, which holds at the month ends ``since`` to ``until``."""
     dated = pulls.where(F.col("pulled_at") < instant(shift_month(through, 1))).withColumn(
         "since", month_of(utc_date("pulled_at"))
     )
     next_state = F.lead("since").over(over_time(["deal_id"], "since"))
+    states = parse_deals(latest_rows(dated, ["deal_id", "since"], ["pulled_at"]))
+    return states.withColumn("until", F.coalesce(F.add_months(next_state, -1), F.lit(through)))
+
+
+def open_deal_trend(pulls: DataFrame, through: date) -> DataFrame:
+    """The open figures as they stood at each month end, rebuilt from the history of pulls.
+
+    Deals are added up per span of ``month_end_states`` first, and only the spans are spread over their months.
+    """
     spans = (
-        parse_deals(latest_rows(dated, ["deal_id", "since"], ["pulled_at"]))
-        .withColumn("until", F.coalesce(F.add_months(next_state, -1), F.lit(through)))
+        month_end_states(pulls, through)
         .groupBy("since", *named(further_months=month_index("until") - month_index("since")))
         .agg(*figures(*OPEN_FIGURES))
         .selectExpr("*", "explode(sequence(0, further_months)) AS months_on")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import literal_rows, named
 from tallymill.functions.dates import month_index, month_of, utc_date
-from tallymill.functions.measures import ratio
+from tallymill.functions.measures import ratio, total
 from tallymill.operators.accounts import classify_accounts
-from tallymill.operators.series import add_up, fill_gaps, over_time
-from tallymill.operators.statements import income_statement
+from tallymill.operators.series import add_up, as_lines, over_time
+from tallymill.operators.statements import INCOME_LINES, income_statement
 from tallymill.periods import shift_month
 from tallymill.policy import STANDARD, Policy
 from tallymill.settings import Assumptions
@@ -53,7 +53,11 @@ def _starting_point() -> list[Column]:
 
 
 def forecast_pl(
-    income: DataFrame, through: date, scenarios: Sequence[Assumptions], horizon: int = 12, by: Sequence[str] = ()
+    income: DataFrame,
+    through: date | Column,
+    scenarios: Sequence[Assumptions],
+    horizon: int = 12,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Project each group's P&L for ``horizon`` months from its last actual month, under every scenario."""
     if horizon < 1:
@@ -70,28 +74,6 @@ def forecast_pl(
     return _down_to_net_income(months).select(*by, "scenario", "month", *PROJECTED_COLUMNS)
 
 
-def _booked(income: DataFrame, last_closed: date, by: Sequence[str] = ()) -> DataFrame:
-    """The closed months of the year, with each P&L figure as ``booked_<name>``."""
-    this_year = income.where(F.col("month").between(last_closed.replace(month=1), last_closed))
-    return this_year.select(*by, "month", *named(**{f"booked_{name}": name for name in PROJECTED_COLUMNS}))
-
-
-def _lock_and_project(
-    months: DataFrame, last_closed: date, assumptions: Assumptions, by: Sequence[str] = ()
-) -> DataFrame:
-    """Keep booked figures through ``last_closed``; after it, grow that month's revenue and add ``deal_revenue``."""
-    closed = F.lit(last_closed)
-    inputs = months.withColumns(
-        {
-            "months_ahead": month_index("month") - month_index(closed),
-            "base_revenue": F.max(F.when(F.col("month") == closed, F.col("booked_revenue"))).over(over_time(by)),
-        }
-    ).select("*", each_scenario([assumptions]))
-    projected = _down_to_net_income(inputs.selectExpr("*", f"{_GROWN_REVENUE} + deal_revenue AS revenue"))
-    figures = {name: F.expr(f"IF(months_ahead > 0, {name}, booked_{name})") for name in PROJECTED_COLUMNS}
-    return projected.withColumns({**figures, "basis": F.expr("IF(months_ahead > 0, 'forecast', 'actual')")})
-
-
 def full_year_outlook(
     income: DataFrame, last_closed: date, assumptions: Assumptions, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -153,13 +135,14 @@ def planned_income(budget: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return statement.selectExpr("month", "revenue AS budget_revenue", "net_income AS budget_net_income")
 
 
-def reforecast(
-    activity: DataFrame, deals: DataFrame, planned: DataFrame, last_closed: date, assumptions: Assumptions
+def _lock_and_project(
+    income: DataFrame, deals: DataFrame, planned: DataFrame, last_closed: date, scenarios: Sequence[Assumptions]
 ) -> DataFrame:
-    """The calendar year of ``last_closed``: closed months as booked, the rest projected, against ``planned_income``.
+    """A row per scenario and month of the year, with ``basis``, all P&L lines, and the columns of ``planned``.
 
-    On top of organic growth, each open deal adds a twelfth of its weighted amount to every month from its
-    expected close on. Overdue deals count from the first projected month, and undated ones not at all.
+    Months through ``last_closed`` are as booked, and later ones grow from its revenue. On top of that, each open deal
+    adds a twelfth of its weighted amount to every month from its expected close on, as ``deal_revenue``. Overdue
+    deals count from the first projected month, and undated ones not at all.
     """
     expected = deals.where("is_open AND closed_at IS NOT NULL").select(
         *named(
@@ -167,15 +150,32 @@ def reforecast(
             starting_deals="amount * probability / 100 / 12",
         )
     )
-    months = add_up(
-        ["month"],
-        months_of(activity.sparkSession, last_closed.year),
-        _booked(income_statement(activity), last_closed),
-        planned,
-        expected,
-    ).where(F.year("month") == last_closed.year)
-    with_deals = months.withColumn("deal_revenue", F.sum("starting_deals").over(over_time([])))
-    return _lock_and_project(with_deals, last_closed, assumptions).selectExpr(
+    booked = income.select("month", *named(**{f"booked_{name}": name for name in INCOME_LINES}))
+    months = add_up(["month"], months_of(income.sparkSession, last_closed.year), booked, planned, expected)
+    inputs = months.where(F.year("month") == last_closed.year).withColumns(
+        {
+            "months_ahead": month_index("month") - month_index(F.lit(last_closed)),
+            "base_revenue": F.max(F.when(F.col("month") == last_closed, F.col("booked_revenue"))).over(over_time([])),
+            "deal_revenue": F.sum("starting_deals").over(over_time([])),
+        }
+    )
+    grown = inputs.select("*", each_scenario(scenarios)).selectExpr("*", f"{_GROWN_REVENUE} + deal_revenue AS revenue")
+    projected = {name: name for name in PROJECTED_COLUMNS} | {
+        "cost_of_revenue": "revenue - gross_margin",
+        "opex": "sales_marketing + research + general_admin",
+        "other_expense": "0D",
+        "ebt": "ebit",
+    }
+    lines = {name: F.expr(f"IF(months_ahead > 0, {formula}, booked_{name})") for name, formula in projected.items()}
+    basis = F.expr("IF(months_ahead > 0, 'forecast', 'actual')")
+    return _down_to_net_income(grown).withColumns({**lines, "basis": basis})
+
+
+def reforecast(
+    activity: DataFrame, deals: DataFrame, planned: DataFrame, last_closed: date, assumptions: Assumptions
+) -> DataFrame:
+    """The calendar year of ``last_closed``: closed months as booked, the rest projected, against ``planned_income``."""
+    return _lock_and_project(income_statement(activity), deals, planned, last_closed, [assumptions]).selectExpr(
         "month",
         "basis",
         "revenue",
@@ -186,3 +186,15 @@ def reforecast(
         "revenue - budget_revenue AS revenue_variance",
         "net_income - budget_net_income AS net_income_variance",
     )
+
+
+def reforecast_pl(
+    income: DataFrame, deals: DataFrame, budget: DataFrame, last_closed: date, scenarios: Sequence[Assumptions]
+) -> DataFrame:
+    """``reforecast`` for every P&L line and scenario, with year totals; ``budget`` is an income statement too."""
+    planned = budget.select("month", *named(**{f"budget_{name}": name for name in INCOME_LINES}))
+    months = _lock_and_project(income, deals, planned, last_closed, scenarios)
+    cells = months.select("scenario", "month", "basis", as_lines(INCOME_LINES, amount="{}", budget="budget_{}"))
+    key = ["scenario", "line", "month"]
+    sums = named(basis="IF(grouping(month) = 1, 'year', min(basis))", amount="sum(amount)", budget=total("budget"))
+    return cells.groupingSets([key, key[:2]], *key).agg(*sums).selectExpr("*", "amount - budget AS variance")

@@ -82,3 +82,9 @@ def as_metrics(figures: DataFrame, metrics: Sequence[str], keep: Sequence[str] =
     """Turn numeric columns into rows of ``metric`` and ``value``."""
     numbers = figures.select(*keep, *named(**{name: f"CAST({name} AS double)" for name in metrics}))
     return numbers.unpivot(list(keep), list(metrics), "metric", "value")
+
+
+def as_lines(lines: Sequence[str], **patterns: str) -> Column:
+    """Generator: a row per ``line`` with several values, each from the column that its pattern names for the line."""
+    rows = {line: {name: pattern.format(line) for name, pattern in patterns.items()} for line in lines}
+    return F.inline(F.array(*(F.struct(named(line=F.lit(line), **row)) for line, row in rows.items())))

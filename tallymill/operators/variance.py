@@ -1,4 +1,7 @@
-"""Budget against actuals. Both are debit positive, so a negative variance is good news on any P&L line."""
+"""Actuals against the budget and against forecasts.
+
+Budget and ledger are both debit positive, so there a negative variance is good news on any P&L line.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
-from tallymill.functions.measures import MONEY, exceeds, ratio, total
+from tallymill.functions.columns import named, one_of
+from tallymill.functions.measures import MONEY, exceeds, ratio, ratio_or_zero, total
 from tallymill.operators.accounts import classify_accounts
-from tallymill.operators.series import stack
+from tallymill.operators.forecast import PROJECTED_COLUMNS
+from tallymill.operators.series import add_up, as_lines, stack
 from tallymill.policy import STANDARD, Policy
 from tallymill.settings import MATERIAL, SIGNIFICANT, Threshold
 
+_EXPENSE_LINES = ("sales_marketing", "research", "general_admin", "tax")
 _ROLLUP_LEVELS = {
     "department_line": ["department_id", "section", "line_item"],
     "department": ["department_id"],
@@ -114,3 +119,27 @@ def variance_rollup(activity: DataFrame, budget: DataFrame, policy: Policy = STA
         .select("level", *columns, "actual", "budget")
         .select("*", *named(variance="actual - budget", variance_pct=ratio("variance", "budget")))
     )
+
+
+def forecast_variance(
+    income: DataFrame, projected: DataFrame, by: Sequence[str] = (), material: Threshold = MATERIAL
+) -> DataFrame:
+    """An income statement against a ``forecast.forecast_pl``, per month and line, with 0 for a missing side."""
+    keys = (*by, "month")
+    sides = [
+        rows.select(*keys, *named(**{f"{side}_{name}": name for name in PROJECTED_COLUMNS}))
+        for side, rows in (("actual", income), ("forecast", projected))
+    ]
+    lines = add_up(keys, *sides).select(*keys, as_lines(PROJECTED_COLUMNS, actual="actual_{}", forecast="forecast_{}"))
+    comment = f"""concat(line, ' is ', try_cast(abs(variance) AS {MONEY}), IF(variance > 0, ' over', ' under'),
+        ' forecast (', try_cast(forecast AS {MONEY}), '): ', IF(is_favorable, 'favorable', 'unfavorable'))"""
+    return lines.select(
+        "*",
+        *named(
+            variance="actual - forecast",
+            variance_pct=ratio_or_zero("variance", "forecast"),
+            is_material=(F.abs("variance") > material.amount) & (F.abs("variance_pct") > material.share),
+            is_favorable=f"IF({one_of('line', _EXPENSE_LINES)}, variance < 0, variance > 0)",
+            comment=comment,
+        ),
+    )

@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators import hierarchy, ledger, ledger_audit, statements
+from tallymill.operators import hierarchy, ledger, ledger_audit, recognition, statements
 from tallymill.operators.accounts import addback
 from tallymill.periods import first_day
 from tallymill.plans.books import DEPARTMENT, SUBSIDIARY, Books
@@ -127,3 +127,16 @@ def revenue_tie_out(spark: SparkSession, data_dir: str, *, policy: Policy = STAN
     books = Books(spark, data_dir, policy)
     tables = books.tables("erp_transactions", "transaction_lines", "ledger_lines")
     return ledger_audit.revenue_tie_out(*tables, books.accounts())
+
+
+def deferred_revenue_rollforward(
+    spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH, policy: Policy = STANDARD
+) -> DataFrame:
+    """Each subsidiary's deferred revenue by month: opening balance, additions, releases and closing balance."""
+    return recognition.deferred_revenue_rollforward(*Books(spark, data_dir, policy).ledger(), first_day(month))
+
+
+def revenue_recognition_review(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
+    """Each month's bridge from billed recurring fees to the ledger's subscription revenue."""
+    books = Books(spark, data_dir, policy)
+    return recognition.recognition_bridge(*books.ledger(), *books.tables("transaction_lines", "erp_customers"), policy)

@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Expr
-from tallymill.operators import deals, stages
-from tallymill.periods import first_day
+from tallymill.operators import deals, sales_periods, stages
+from tallymill.periods import Period, first_day
 from tallymill.plans.books import SALES_PROCESS, Books
+from tallymill.policy import STANDARD, Policy
 from tallymill.runtime.scratch import materialize
 from tallymill.settings import AS_OF, CLOSE_MONTH, QUOTA
 from tallymill.sources import crm_catalog
@@ -76,6 +77,14 @@ def closed_deal_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.closed_deal_analysis(Books(spark, data_dir).deals(), SALES_PROCESS)
 
 
+def new_arr_per_won_deal(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, policy: Policy = STANDARD
+) -> DataFrame:
+    """The new ARR that billing shows after won deals, over their number: per quarter and trailing twelve months."""
+    books, trailing = Books(spark, data_dir, policy), Period.parse("TTM", as_of)
+    return sales_periods.new_arr_per_won_deal(books.deals(), books.recurring_arr(), books.first_invoices(), trailing)
+
+
 def open_deal_trend(spark: SparkSession, data_dir: str, *, month: str = CLOSE_MONTH) -> DataFrame:
     """Open deal count and value as they stood at each month end."""
     return deals.open_deal_trend(Books(spark, data_dir).table("crm_deals"), first_day(month))

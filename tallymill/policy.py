@@ -28,10 +28,11 @@ ASSET_SECTIONS = (CURRENT_ASSETS, FIXED_ASSETS, LONG_TERM_ASSETS)
 LIABILITY_SECTIONS = (CURRENT_LIABILITIES, LONG_TERM_LIABILITIES)
 BS_SECTIONS = (*ASSET_SECTIONS, *LIABILITY_SECTIONS, EQUITY)
 
-# Lines that EBITDA and the cash flow statement treat differently from the rest of their section.
+# Lines that some reports treat differently from the rest of their section.
 CASH = "Cash & Equivalents"
 INTANGIBLES = "Intangible Assets"
 CURRENT_DEBT = "Current Debt"
+DEFERRED_REVENUE = "Deferred Revenue"
 INTEREST_INCOME = "Interest Income"
 INTEREST_EXPENSE = "Interest Expense"
 
@@ -78,7 +79,7 @@ STANDARD_RANGES = (
     AccountRange(1800, 1899, LONG_TERM_ASSETS, "Other LT Assets"),
     AccountRange(2000, 2099, CURRENT_LIABILITIES, "Accounts Payable"),
     AccountRange(2100, 2199, CURRENT_LIABILITIES, "Accrued Liabilities"),
-    AccountRange(2200, 2299, CURRENT_LIABILITIES, "Deferred Revenue"),
+    AccountRange(2200, 2299, CURRENT_LIABILITIES, DEFERRED_REVENUE),
     AccountRange(2300, 2399, CURRENT_LIABILITIES, CURRENT_DEBT),
     AccountRange(2500, 2599, LONG_TERM_LIABILITIES, "Long-Term Debt"),
     AccountRange(2600, 2699, LONG_TERM_LIABILITIES, "Other LT Liabilities"),

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 AS_OF = date(2026, 5, 5)
 CLOSE_MONTH = "2026-04"
+CLOSE_DAY = date(2026, 4, 30)
 CLOSE_QUARTER = "2026-Q1"
 QUOTA = Decimal(500_000)
 

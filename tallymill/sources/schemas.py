@@ -50,6 +50,9 @@ SCHEMAS = {
     "close_task_log": """
         update_id bigint, task_id bigint, subsidiary_id bigint, close_month date, phase string, task_name string,
         due_rule string, status string, updated_at timestamp, notes string""",
+    "balance_support": """
+        item_id bigint, submitted_at timestamp, subsidiary_id bigint, account_id bigint, balance_date date,
+        source string, amount decimal(18,2)""",
     "api_pages": """
         response_id bigint, pull_id bigint, object_type string, page_no int, fetched_at timestamp, http_status int,
         body string""",

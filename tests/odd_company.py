@@ -19,7 +19,7 @@ MONTHS = (
     "2026-03", "2026-04", "2026-04", "2026-05", "2027-02",
 )
 ACCOUNT_NUMBERS = (
-    "1000", "1099", "1100", "1-4000", "1500", "1600", "1700", "1800", "1950", "2000", "2300", "2400", "2500", "3000",
+    "1000", "1099", "1100", "1-4000", "1500", "1600", "1700", "1800", "1950", "2200", "2300", "2400", "2500", "3000",
     "3150", "3249", "4000", "4000", "4010", "4010-01", "R4099", "40100", "4100", "4299", "4300", "5000", "5110", "5500",
     "6000", "6000 ", "6300", "6700", "6999", "7000", "7099", "7100", "8000", "9000", "TEMP", "400", "٤٠٠٠", "", None,
 )
@@ -32,6 +32,10 @@ ACCOUNT_NAMES = (
     "Stock-Based pay",
     "sbc",
     "Implementation",
+    "Cash & Equivalents",
+    "Current Debt",
+    "Intangible Assets",
+    "Deferred Revenue",
     "",
 )
 AMOUNTS = (None, "0", "100", "100", "100", "-100", "250.50", "-0.01", "5000", "5000.01", "-2500", "55000", "-60000")
@@ -103,6 +107,7 @@ BROKEN_BODIES = (
     '{"results":null,"items":null}',
     '{"results":{},"items":7}',
     '{"results":[],"items":[]} tail', "{'results':[],'items':[]}", '[{"results":[],"items":[]}]',
+    '{"results":[],"items":[]},"x":1', '{"results":[],"items":[],"paging":{"next":tru}}',
 )
 SUBSIDIARIES = (None, 1, 2, 3, 4, 77)
 DEPARTMENTS = (None, None, 11, 12, 13, 14, 21, 77)
@@ -122,6 +127,7 @@ class OddCompany:
         self.catalog()
         self.deals()
         self.pages()
+        self.support()
 
     def moment(self, months=MONTHS):
         return at(f"{self.pick(months)}-01") + timedelta(hours=self.pick((0, 0, 23, 72, 96, 24 * 33 + 23, 24 * 36)))
@@ -206,6 +212,15 @@ class OddCompany:
                 units = {"subsidiary_id": pick(SUBSIDIARIES), "department_id": pick(DEPARTMENTS)}
                 self.add("ledger_lines", transaction_id=transaction_id, line_no=line_no, **line, **units)
 
+    def support(self):
+        pick = self.pick
+        for item_id in range(150):
+            for submitted_at in sorted({self.moment() for _ in range(pick((1, 1, 3)))}):
+                dated = pick((None, "2026-03-31", "2026-04-01", *["2026-04-30"] * 4, "2026-05-01"))
+                item = {"subsidiary_id": pick(SUBSIDIARIES), "account_id": pick((None, 999, *range(1, 20)))}
+                item |= {"balance_date": dated and day(dated), "amount": self.amount()}
+                self.add_with_copies("balance_support", item_id=item_id, submitted_at=submitted_at, **item)
+
     def budget_and_tasks(self):
         pick = self.pick
         for _ in range(90):
