@@ -84,16 +84,18 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     sets = materialize(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_id", "signature")
-        .agg(*named(doc_id="min(doc_id)", n_chars="min_by(n_chars, doc_id)"))
+        .agg(*named(doc_id="min(doc_id)", n_chars="min_by(n_chars, doc_id)", n_rows="count(*)"))
         .withColumn("set_no", F.monotonically_increasing_id())
     )
-    firsts = lookup_table(sets.select("set_id", F.col("doc_id").alias("right")))
+    firsts = lookup_table(sets.where("n_rows > 1").select("set_id", F.col("doc_id").alias("right")))
     copies = signed.join(firsts, "set_id").select(F.col("doc_id").alias("left"), "right")
 
     members = _bucket_members(sets, minhash)
-    links = _links(_leader_tiles(members, minhash), sets, texts, minhash)
+    sharing = sets.join(broadcast_if_small(members.select("set_no")), "set_no", "left_semi")
+    sharing = lookup_table(sharing.select("set_no", "doc_id", "signature"))
+    links = _links(_leader_tiles(members, minhash), sharing, texts, minhash)
     components = connected_components(copies.unionByName(links))
-    further = _links(_remaining_tiles(_with_component(members, components), minhash), sets, texts, minhash)
+    further = _links(_remaining_tiles(_with_component(members, components), minhash), sharing, texts, minhash)
     components = connected_components(components.toDF("left", "right").unionByName(further))
 
     return _with_component(signed, components).select(
@@ -165,7 +167,7 @@ def _blocks_needed(n_documents: Column, n_chars: Column, minhash: MinHash) -> Co
 
 def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Tiles of one leader and a block of the sets that follow it in most of their buckets."""
-    follows = members.where("set_no != leader").groupBy("set_no", "n_chars", "leader").count()
+    follows = members.where("set_no != leader").repartition("set_no").groupBy("set_no", "n_chars", "leader").count()
     preference = F.row_number().over(Window.partitionBy("set_no").orderBy(F.desc("count"), "leader"))
     chosen = materialize(follows.withColumn("preference", preference).where(f"preference <= {_LEADERS_TRIED_FIRST}"))
     blocks = chosen.groupBy("leader").agg(_blocks_needed(F.count("*"), F.sum("n_chars"), minhash).alias("blocks"))
@@ -202,10 +204,10 @@ def _remaining_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Confirmed links between the components within each tile. Texts move only if their signatures pass."""
-    signed = tiles.join(broadcast_if_small(sets).select("set_no", "doc_id", "signature"), "set_no")
+    signed = tiles.join(sets, "set_no")
     schema = "tile long, doc_id long, component long, signature binary"
     screened = materialize(map_partitions(_by_tile(signed), partial(_screen, minhash), schema))
-    needed = texts.join(lookup_table(screened.select("doc_id").distinct()), "doc_id")
+    needed = texts.join(broadcast_if_small(screened.select("doc_id")), "doc_id", "left_semi")
     candidates = _by_tile(screened.join(needed.hint("merge"), "doc_id"))
     return map_partitions(candidates, partial(_confirm, minhash), "left long, right long")
 
