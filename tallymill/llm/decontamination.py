@@ -5,6 +5,8 @@ have the same template. Windows of templates are hashed on both sides and joined
 offset form an alignment, which counts only if its slots are filled consistently: Alice is Bob throughout.
 
 Windows of the words as written are joined too, so that a change of case, which hides names, does not hide a copy.
+These always count.
+
 Before the join, a bitmap of fixed size stops nearly all windows that no item has, so the corpus is not shuffled.
 """
 
@@ -133,7 +135,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     probe = partial(_document_windows, canonicalizer, widths, _bitmap(item_windows))
     windows = map_chunks(texts_of(docs), probe, "doc_id long, window long, place int, values array<long>")
     alignments = _alignments(windows.join(broadcast_if_small(item_windows), "window"))
-    words = alignments.where(F.col("slot_consistency") >= matching.min_consistency).select("*", F.inline("words"))
+    counted = F.when(F.col("slot_consistency") >= matching.min_consistency, F.col("words")).otherwise(F.col("verbatim"))
+    words = alignments.select("*", F.inline(counted))
     matches = words.groupBy("doc_id", "item_id", "item_words").agg(
         *named(
             matched_words="size(collect_set(item_place))",
@@ -157,12 +160,13 @@ def _alignments(matches: DataFrame) -> DataFrame:
         *alignment,
         "kind",
         *named(offset="place - item_place", item_place="item_place + step"),
-        *named(item_value="item_values[step]", value="`values`[step]"),
+        *named(item_value="item_values[step]", value="`values`[step]", is_verbatim="item_values = `values`"),
     )
     return (
         words.groupBy(*alignment, "offset")
         .agg(
             *named(words="collect_set(struct(item_place, kind, item_value, value))"),
+            *named(verbatim="collect_set(if(is_verbatim, struct(item_place, kind, item_value, value), NULL))"),
             *named(fillings=f"collect_set(if(kind != {WORD}, struct(kind, item_value, value), NULL))"),
         )
         .withColumn("names", F.expr(f"filter(fillings, filling -> filling.kind = {NAME}).value"))

@@ -33,6 +33,7 @@ LEAKS = {
     "upper case and other punctuation": ITEM.upper().replace(" ", " | "),
     "short item": f"Tell me: Which river flows through the capital? {prose(Random(4), 9)}",
     "a passage of a long item": " ".join(LONG_ITEM.split()[20:33]),
+    "verbatim but for an inconsistent end": ITEM.replace("Alice walks 5 km and Bob", "Zoe walks 5 m and Zoe", 1),
     "with a word put in": " ".join([*LONG_ITEM.split()[:9], "indeed", *LONG_ITEM.split()[9:18]]),
 }
 CLEAN = {
