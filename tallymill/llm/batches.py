@@ -17,6 +17,8 @@ Columns = Mapping[str, Any]
 """Output rows as one list, numpy array or Arrow array per column name."""
 
 CHUNK_BYTES = 2**19
+BATCH_BYTES = 2**23
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 64
 
 
@@ -26,21 +28,31 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         if len(batch):
             strings = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
             sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
-            filled = np.cumsum(sizes + _ROW_OVERHEAD) // chunk_bytes
-            for start, stop in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(batch)]):
+            offsets = offsets_of(sizes + _ROW_OVERHEAD)
+            chunk_of_row = offsets[:-1] * round(offsets[-1] / chunk_bytes) // offsets[-1]
+            for start, stop in pairwise([0, *np.flatnonzero(np.diff(chunk_of_row)) + 1, len(batch)]):
                 yield batch.slice(start, stop - start)
 
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to the stream of batches in each partition."""
+    """Apply ``work`` to the stream of batches in each partition.
+
+    The JVM and Python hold several copies of a batch outside the heap. So unless the session has its own limit on
+    the bytes of an Arrow batch, this sets one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        # The worker outlives the task, and would keep its peak memory while it is idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

@@ -32,7 +32,7 @@ from tallymill.llm.frames import or_empty, texts_of
 # The pattern that cuts a text into the pieces that the 50k byte-level vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 170_000
 _NO_TOKEN = -1
 
 
@@ -46,14 +46,15 @@ def read_ranks(name: str, folder: str | None = None) -> list[bytes]:
 
 
 class _Memo(dict):
-    """The results of a function by argument. It starts afresh when it is full."""
+    """The results of a function by argument. When it is full the newest go, since frequent arguments come early."""
 
     def __init__(self, function):
         self.function = function
 
     def __missing__(self, key):
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 4):
+                self.popitem()
         self[key] = value = self.function(key)
         return value
 
@@ -104,7 +105,8 @@ class BytePairCodec:
     def _suffixes(self) -> dict[bytes, int]:
         """Every ending of a token, with its rank if it is a token itself."""
         endings = {token[start:]: _NO_TOKEN for token in self.tokens for start in range(1, len(token))}
-        return endings | {token: rank for rank, token in enumerate(self.tokens)}
+        endings.update((token, rank) for rank, token in enumerate(self.tokens))
+        return endings
 
     @cached_property
     def _compatible(self) -> _Memo:
