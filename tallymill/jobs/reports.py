@@ -90,8 +90,8 @@ def saas_metrics_job(
     totals, sales = together(
         spark, lambda: books.billing_totals(**measures), lambda: materialize(deals.sales_summary(books.deals(), QUOTA))
     )
-    billed, recurring = (arr_from(totals, measure, books.table("erp_customers")) for measure in ("billed", "fees"))
-    spend = spend_from(totals, "spend")
+    customers, spend = books.table("erp_customers"), spend_from(totals, "spend")
+    billed, recurring = arr_from(totals, "billed", customers), arr_from(totals, "fees", customers)
     with OutputFolder(spark, output, file_format).publish(period=span.label) as report:
         report.write(
             waterfall=arr.with_total_row(arr.waterfall(billed)).orderBy(F.asc_nulls_last("month")),

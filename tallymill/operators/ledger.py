@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Expr, as_column, named
+from tallymill.functions.columns import Expr, any_of, as_column, named
 from tallymill.functions.dates import within
 from tallymill.functions.measures import total
 from tallymill.operators.accounts import classify_accounts
 from tallymill.operators.matching import having_match, in_key_ranges
 from tallymill.periods import Period
 from tallymill.policy import Policy
+from tallymill.runtime.concurrency import together
 from tallymill.runtime.sizing import broadcast_if_small
 
 ACCOUNT_LABELS = ("account_number", "account_name", "account_type")
@@ -68,15 +70,16 @@ def account_activity(
     The ledger is read once, and narrowed before it meets the headers. Lines are summed on their integer keys before
     accounts are attached, so a busy account is reduced within each task.
     """
-    wanted = within("period_start", during)
+    wanted, bounds = within("period_start", during), []
     if during:
-        in_reach = in_key_ranges(posting_periods(periods, during), "period_id", per="month")
+        bounds.append(partial(in_key_ranges, posting_periods(periods, during), "period_id", per="month"))
         if history_of is not None:
-            in_reach |= _near_accounts(accounts.where(history_of))
+            bounds.append(partial(_near_accounts, accounts.where(history_of)))
             wanted |= as_column(history_of)
-        lines = lines.where(in_reach)
+    match_headers = partial(having_match, lines, transactions, "transaction_id")
+    matched, *in_reach = together(lines.sparkSession, match_headers, *bounds)
     return (
-        having_match(lines, transactions, "transaction_id")
+        (matched.where(any_of(in_reach)) if during else matched)
         .groupBy(*by, "account_id", "period_id")
         .agg(*totals or line_totals())
         .join(broadcast_if_small(posting_periods(periods)), "period_id")
