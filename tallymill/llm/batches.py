@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -16,22 +15,27 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, Any]
 """Output rows as one list, numpy array or Arrow array per column name."""
 
-CHUNK_BYTES = 2**19
-BATCH_BYTES = 2**23
+CHUNK_BYTES = 2**18
+BATCH_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 64
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``chunk_bytes`` in their string columns."""
-    for batch in batches:
-        if len(batch):
-            strings = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
-            sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
-            offsets = offsets_of(sizes + _ROW_OVERHEAD)
-            chunk_of_row = offsets[:-1] * round(offsets[-1] / chunk_bytes) // offsets[-1]
-            for start, stop in pairwise([0, *np.flatnonzero(np.diff(chunk_of_row)) + 1, len(batch)]):
-                yield batch.slice(start, stop - start)
+    """Regroup batches into runs of whole rows with about ``chunk_bytes`` in their string columns."""
+    pending, filled = [], 0
+    for batch in filter(len, batches):
+        strings = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
+        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
+        offsets, start = filled + offsets_of(sizes + _ROW_OVERHEAD), 0
+        for stop in np.flatnonzero(np.diff(offsets // chunk_bytes)) + 1:
+            yield pa.concat_batches([*pending, batch[start:stop]])
+            pending, start = [], stop
+        if start < len(batch):
+            pending.append(batch[start:])
+        filled = offsets[-1] % chunk_bytes
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def map_partitions(

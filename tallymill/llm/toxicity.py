@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.llm.batches import Columns, map_chunks
+from tallymill.llm.batches import Columns, chunks, map_chunks
 from tallymill.llm.block_max import BlockMaxIndex
 from tallymill.llm.frames import lookup_table, texts_of
 from tallymill.llm.words import LetterSplitter, Words, find
@@ -97,17 +97,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_chunks(texts_of(docs), partial(_score, model, LetterSplitter()), _SCORES)
 
 
-def _word_counts(split: LetterSplitter, chunk: pa.RecordBatch) -> Columns:
+def _distinct_words(split: LetterSplitter, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the distinct words of each text, and whether that text is toxic."""
     words = split(chunk["text"].to_pylist())
-    distinct, numbers = np.unique(words.hashes, return_inverse=True)
-    pairs, _ = np.unique(numbers * len(chunk) + words.owners(), return_counts=True)
-    numbers, owners = np.divmod(pairs, len(chunk))
-    toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
-    return {
-        "word": distinct.view(np.int64),
-        "toxic": np.bincount(numbers[toxic], minlength=len(distinct)),
-        "clean": np.bincount(numbers[~toxic], minlength=len(distinct)),
-    }
+    owners = words.owners()
+    _, firsts = np.unique(words.hashes + owners.astype(np.uint64), return_index=True)
+    return words.hashes[firsts].view(np.int64), chunk["toxic"].to_numpy(zero_copy_only=False)[owners[firsts]]
+
+
+def _word_counts(split: LetterSplitter, batch: pa.RecordBatch) -> Columns:
+    words, is_toxic = map(np.concatenate, zip(*(_distinct_words(split, chunk) for chunk in chunks([batch]))))
+    distinct, counts = np.unique(words, return_counts=True)
+    toxic = np.bincount(np.searchsorted(distinct, words[is_toxic]), minlength=len(distinct))
+    return {"word": distinct, "toxic": toxic, "clean": counts - toxic}
 
 
 def _select_cues(examples: DataFrame, fitting: Fitting) -> np.ndarray:
