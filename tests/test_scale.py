@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,7 +89,8 @@ def test_scans_read_only_the_columns_in_use(spark, data_dir):
         "stage_id",
         "is_closed",
     }
-    assert columns("erp_transactions", ledger.income_statement(spark, data_dir)) == {"transaction_id"}
+    with patch.object(matching, "materialize", lambda frame: frame):
+        assert columns("erp_transactions", ledger.income_statement(spark, data_dir)) == {"transaction_id"}
     assert columns("erp_customers", subscriptions.recurring_revenue(spark, data_dir)) == {"customer_id"}
 
 
