@@ -5,6 +5,9 @@ number of tokens, then by their leading tokens. Tokens with digits are wildcards
 similar lines one after another; here a leaf counts its tokens by position, which needs no order and so works on a
 leaf of any size. A line's *backbone* is its best supported tokens, and a token with at most half the backbone's
 support is a variable field. "Posted by our editor Ann on 3 May" becomes "Posted by our editor <*> on <*> <*>".
+
+A short line can repeat by chance, so it takes several documents to make it boilerplate. A long line is a *passage*:
+a second document with it holds a copy.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from tallymill.runtime.sizing import broadcast_if_small
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 _TOKEN_WITHOUT_DIGIT = "(?<![^ ])[^ 0-9]++(?![^ ])"
+# Up to so many distinct lines of a leaf are compared within one row, which spares shuffling each of their tokens.
+_SHAPES_IN_A_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -30,11 +35,15 @@ class TemplateTree:
 
     The backbone is ``similarity`` of a line's tokens, and at least one more than the leading ones. Fewer leading
     tokens let fields vary earlier in a line, at the cost of more lines to compare.
+
+    ``min_documents`` holds for lines of up to ``short_line_tokens``. A longer line recurs from two documents on. If
+    most of its tokens have digits, it is a row of data, and does so only where it is repeated as written.
     """
 
     leading_tokens: int = 3
     similarity: float = 0.6
     min_documents: int = 5
+    short_line_tokens: int = 50
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -43,7 +52,7 @@ class TemplateTree:
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The boilerplate of a corpus: each recurring ``template`` with ``n_documents``, ``n_lines``, ``first_doc_id``."""
-    return _recurring(_templated_lines(docs, tree), tree).drop("template_id")
+    return _recurring(_templated_lines(docs, tree), tree).drop("template_id", "is_passage")
 
 
 def drop_recurring_lines(
@@ -51,18 +60,18 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the lines of recurring templates removed from ``text``.
 
-    ``n_lines`` (before) and ``n_dropped_lines`` are added, in place of any columns of those names. With
-    ``keep_first``, the document with the smallest id keeps a template's lines, so that nothing leaves the corpus
-    altogether.
+    ``n_lines`` (before) and ``n_dropped_lines`` are added, in place of any columns of those names. The document with
+    the smallest id keeps a passage. With ``keep_first`` it keeps the lines of any template, so that nothing leaves the
+    corpus altogether.
 
     Lines end at line feeds, and tokens at spaces, tabs and carriage returns. Blank lines stay. A null text stays
     null, and like an empty one has no lines. Rows that share an id count as one document, and rows without an id as
     none, but each is cleaned by its own text.
     """
     lines = _templated_lines(docs, tree)
-    dropped = lines.join(lookup_table(_recurring(lines, tree).select("template_id", "first_doc_id")), "template_id")
-    if keep_first:
-        dropped = dropped.where("NOT origin.doc_id <=> first_doc_id")
+    recurring = lookup_table(_recurring(lines, tree).select("template_id", "first_doc_id", "is_passage"))
+    stays = (F.col("is_passage") | F.lit(keep_first)) & F.expr("origin.doc_id <=> first_doc_id")
+    dropped = lines.drop("is_passage").join(recurring, "template_id").where(~stays)
     by_text = lookup_table(dropped.groupBy("origin").agg(F.collect_set("line_no").alias("dropped")))
 
     rows = docs.select(F.struct("*").alias("row"), _origin(), F.split("text", "\n").alias("lines"))
@@ -85,7 +94,7 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that are not blank, each with its ``tokens`` and its ``leaf``."""
+    """The lines that are not blank, each with its ``tokens``, its ``leaf`` and whether it ``is_long``."""
     spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return (
         docs.select(_origin(), "text")
@@ -93,40 +102,75 @@ def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .where(F.trim("line") != "")
         .withColumn("tokens", F.array_remove(F.split("line", " "), ""))
         .withColumn("leaf", F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens))))
+        .withColumn("is_long", F.size("tokens") > tree.short_line_tokens)
     )
 
 
+def _documents_needed(is_passage: str, tree: TemplateTree) -> Column:
+    return F.when(F.col(is_passage), 2).otherwise(tree.min_documents)
+
+
+def _shapes() -> Column:
+    """The forms in which a line can recur, each with its ``leaf``, its ``shape`` and whether it ``is_passage``."""
+
+    def form(leaf: Column, shape: Column, is_passage: Column) -> Column:
+        return F.struct(*named(leaf=leaf, shape=shape, is_passage=is_passage))
+
+    leaf, is_long, has_words = F.col("leaf"), F.col("is_long"), F.col("line").rlike(_TOKEN_WITHOUT_DIGIT)
+    written, masked = F.array_join("tokens", " "), _masked(F.col("tokens"))
+    # Unrelated rows of data look alike once masked, so only the row as written, in a leaf of its own, is a passage.
+    is_row = is_long & has_words & (2 * F.regexp_count("line", F.lit(_TOKEN_WITH_DIGIT)) > F.size("tokens"))
+    row_forms = F.array(form(leaf, masked, F.lit(False)), form(F.xxhash64(written), written, F.lit(True)))
+    # A line of nothing but numbers is data, and recurs only if the numbers do.
+    shape = F.when(has_words, masked).otherwise(written)
+    return F.when(is_row, row_forms).otherwise(F.array(form(leaf, shape, is_long)))
+
+
 def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of every line in a leaf that has enough lines for one to recur."""
     lines = _lines(docs, tree)
-    busy_leaves = lookup_table(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    # A line of nothing but numbers is data, and recurs only if the numbers do.
-    shape = F.when(F.col("line").rlike(_TOKEN_WITHOUT_DIGIT), _masked(F.col("tokens")))
-    shaped = materialize(
-        lines.join(busy_leaves, "leaf").select(
-            "origin", "line_no", "leaf", shape.otherwise(F.array_join("tokens", " ")).alias("shape")
-        )
-    ).withColumn("shape_id", _digest("shape"))
+    leaves = lines.groupBy("leaf", "is_long").count()
+    busy_leaves = lookup_table(leaves.where(F.col("count") >= _documents_needed("is_long", tree)).select("leaf"))
+    shaped = materialize(lines.join(busy_leaves, "leaf").select("origin", "line_no", F.inline(_shapes())))
+    shaped = shaped.withColumn("shape_id", _digest("shape"))
     templates = _generalize(materialize(shaped.groupBy("leaf", "shape_id", "shape").count()), tree)
-    return shaped.select("origin", "line_no", "shape_id").join(broadcast_if_small(materialize(templates)), "shape_id")
+    return shaped.drop("leaf", "shape").join(broadcast_if_small(materialize(templates)), "shape_id")
 
 
 def _digest(text: str) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``template_id`` of each distinct line, given with its leaf and its count."""
+def _fields_of_small_leaves(shapes: DataFrame) -> DataFrame:
+    """The same ``fields`` as from ``_fields_of_large_leaves``, by comparing each line with the others of its leaf."""
+    leaves = shapes.groupBy("leaf").agg(*named(members="collect_list(struct(shape_id, shape, count))"))
+    peers = "transform(members, line -> struct(line.shape_id, line.count, split(line.shape, ' ') AS tokens))"
+    support = "aggregate(peers, 0L, (total, peer) -> total + if(get(peer.tokens, place) = token, peer.count, 0))"
+    field = f"named_struct('position', place, 'token', token, 'support', {support})"
+    lines = leaves.select(named(peers=peers)).select("peers", F.inline("peers"))
+    return lines.select("shape_id", *named(fields=f"transform(tokens, (token, place) -> {field})"))
+
+
+def _fields_of_large_leaves(shapes: DataFrame) -> DataFrame:
+    """Each line's ``fields``: its tokens by position, with the number of lines in its leaf that support them."""
     tokens = shapes.select("leaf", "shape_id", "count", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     tokens = tokens.withColumn("node", F.xxhash64("leaf", "position", "token"))
     # A token that only one distinct line has needs no entry: its support is that line's count.
     shared = tokens.groupBy("node").agg(*named(support="sum(count)", shapes="count(*)")).where("shapes > 1")
     field = F.struct("position", "token", F.coalesce("support", "count").alias("support"))
-    lines = (
+    return (
         tokens.join(lookup_table(shared.drop("shapes")), "node", "left")
         .groupBy("shape_id")
         .agg(F.sort_array(F.collect_list(field)).alias("fields"))
     )
+
+
+def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` and ``template_id`` of each distinct line, given with its leaf and its count."""
+    large = lookup_table(shapes.groupBy("leaf").count().where(F.col("count") > _SHAPES_IN_A_ROW).select("leaf"))
+    lines = _fields_of_large_leaves(shapes.join(large, "leaf", "left_semi")).unionByName(
+        _fields_of_small_leaves(shapes.join(large, "leaf", "left_anti"))
+    )
     n_tokens = F.size("fields")
     backbone = F.least(n_tokens, F.greatest(F.ceil(n_tokens * tree.similarity), F.lit(tree.leading_tokens + 1)))
     template = let(
@@ -140,8 +184,12 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    per_document = lines.groupBy("template_id", "origin.doc_id").agg(*named(template="min(template)", n="count(*)"))
+    is_passage = F.bool_or("is_passage").alias("is_passage")
+    per_document = lines.groupBy("template_id", "origin.doc_id").agg(
+        is_passage, *named(template="min(template)", n="count(*)")
+    )
     templates = per_document.groupBy("template_id").agg(
-        *named(template="min(template)", n_documents="count(doc_id)", n_lines="sum(n)", first_doc_id="min(doc_id)")
+        is_passage,
+        *named(template="min(template)", n_documents="count(doc_id)", n_lines="sum(n)", first_doc_id="min(doc_id)"),
     )
-    return templates.where(F.col("n_documents") >= tree.min_documents)
+    return templates.where(F.col("n_documents") >= _documents_needed("is_passage", tree))

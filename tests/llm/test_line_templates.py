@@ -36,13 +36,25 @@ def by_a_plain_tree(texts: dict, tree: TemplateTree) -> dict:
         backbone = min(sorted(counts)[-size:], default=0)
         return tuple(token if 2 * count > backbone else "<*>" for token, count in zip(tokens, counts))
 
+    def forms(line: str, tokens: tuple) -> dict:
+        """The line's templates, each with whether it stands for a passage."""
+        if len(tokens) > 50 and 2 * tokens.count("<*>") > len(tokens):
+            return {template(tokens): False, tuple(line.split()): True}
+        return {template(tokens): len(tokens) > 50} if tokens else {}
+
     holders = defaultdict(set)
     for key, own in lines.items():
-        for _, tokens in own:
-            holders[template(tokens)].add(key)
-    recurring = {form for form, keys in holders.items() if form and len(keys) >= tree.min_documents}
+        for line, tokens in own:
+            for form in forms(line, tokens):
+                holders[form].add(key)
+
+    def is_dropped(key: int, form: tuple, is_passage: bool) -> bool:
+        return key != min(holders[form]) if is_passage else len(holders[form]) >= tree.min_documents
+
     return {
-        key: "\n".join(line for line, tokens in own if template(tokens) not in recurring)
+        key: "\n".join(
+            line for line, tokens in own if not any(is_dropped(key, *form) for form in forms(line, tokens).items())
+        )
         for key, own in lines.items()
     }
 
@@ -59,6 +71,25 @@ def test_variable_fields_are_generalized_and_their_lines_dropped(spark):
     assert cleaned == {key: (body, 6, 3) for key, body in enumerate(BODIES)}
 
 
+def test_a_long_line_recurs_from_two_documents_on_and_stays_in_the_first(spark):
+    copies = {prose(Random(n), 51): n for n in range(1, 7)}
+    short = prose(Random(7), 50)
+    texts = [line for line, n in (copies | {short: 4}).items() for _ in range(n)]
+    docs = documents(spark, texts)
+    assert keyed(recurring_templates(docs), "template", "n_documents") == {t: n for t, n in copies.items() if n > 1}
+    assert keyed(drop_recurring_lines(docs), "doc_id", "text") == {
+        key: text if text == short or key == texts.index(text) else "" for key, text in enumerate(texts)
+    }
+
+
+def test_a_passage_may_vary_in_its_fields_but_a_long_row_of_other_numbers_is_no_copy(spark):
+    passage, refrain = prose(Random(1), 60), prose(Random(2), 60)
+    row, other_row = (" ".join(["Total", *map(str, range(start, start + 60))]) for start in (0, 100))
+    kept = [f"{passage} 2001", row, other_row, f"{refrain}\n{refrain}"]
+    cleaned = drop_recurring_lines(documents(spark, [*kept, f"{passage} 2002", row]))
+    assert keyed(cleaned, "doc_id", "text") == dict(enumerate([*kept, "", ""]))
+
+
 def test_the_sample_is_cleaned_as_a_plain_tree_would(spark, sample_data):
     folder = sample_data / "sf0.01"
     texts = sample_texts(folder)

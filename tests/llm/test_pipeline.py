@@ -29,23 +29,27 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
     random = Random(1)
     clean = {key: f"{prose(random, 60)}\n{prose(random, 60)}" for key in range(100, 200)}
     toxic = {key: f"{prose(random, 40)} grobnik snarfle" for key in range(200, 230)}
+    clean[104] = "\n".join(prose(Random(n), 40) for n in range(2, 5))
     with_footer = {key: f"{clean[key]}\n{FOOTER}" for key in range(110, 120)}
-    many_copies = dict.fromkeys(range(300, 310), clean[100])
-    near_copies = {400: clean[101], 401: f"{clean[102]} indeed"}
+    copies = dict.fromkeys(range(300, 310), clean[100]) | {400: clean[101]}
+    with_copied_line = {401: f"{clean[102]} indeed"}
+    near_copies = {402: clean[103].replace("\n", " indeed\n") + " indeed"}
+    near_copies |= {403: clean[104], 404: f"{clean[104]} indeed"}
     leaks = {500: f"{prose(random, 50)}. {QUESTION.format('Omar', 12, 'five')}"}
-    texts = clean | toxic | with_footer | many_copies | near_copies | leaks
+    texts = clean | toxic | with_footer | copies | with_copied_line | near_copies | leaks
     labels = [(key, int(key in toxic)) for key in range(100, 225)]
     data_dir = save_corpus(tmp_path, [*texts.items(), *ODD_ROWS], labels, [QUESTION.format("Mia", 7, 2)])
 
     docs = with_clashing_columns(read_corpus_table(spark, data_dir, "documents"))
     *filters, (_, encode) = corpus_pipeline.STAGES
-    for (name, stage), cases in zip(filters, (toxic, many_copies, near_copies, leaks), strict=True):
+    for (name, stage), cases in zip(filters, (toxic, copies, near_copies, leaks), strict=True):
         kept = materialize(stage(spark, docs, data_dir))
         assert kept.dtypes == docs.dtypes
         assert values(kept, "doc_id") == [row for row in values(docs, "doc_id") if row[0] not in cases], name
         docs = kept
 
-    expected, ordinary = clean | {110: with_footer[110]}, "doc_id BETWEEN 100 AND 999"
+    expected = clean | {110: with_footer[110], 401: with_copied_line[401].split("\n")[1]}
+    ordinary = "doc_id BETWEEN 100 AND 999"
     assert keyed(docs.where(ordinary), "doc_id", "n_chars") == {key: len(text) for key, text in expected.items()}
     assert keyed(encode(spark, docs, data_dir).where(ordinary), "doc_id", "decoded_sha256") == {
         key: sha256(text.encode()).hexdigest() for key, text in expected.items()
