@@ -7,6 +7,9 @@ offset form an alignment, which counts only if its slots are filled consistently
 Windows of the words as written are joined too, so that a change of case, which hides names, does not hide a copy.
 These always count.
 
+A window that is more than two thirds slots fits any list of names or table of numbers. Its template therefore only
+extends an alignment that a window with fewer slots has anchored, and only if the slots stay consistent.
+
 Before the join, a bitmap of fixed size stops nearly all windows that no item has, so the corpus is not shuffled.
 """
 
@@ -56,6 +59,7 @@ SENTENCE_OPENERS = """
 
 WORD, NUMBER, NAME, UNIT = range(4)
 _BITMAP_BITS = 26
+_SLOT_HEAVY = f"3 * size(filter(kinds, kind -> kind != {WORD})) > 2 * size(kinds)"
 
 
 @dataclass(frozen=True)
@@ -128,13 +132,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     canonicalizer = Canonicalizer(matching)
     items = texts_of(benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")))
-    schema = "item_id long, item_words int, window long, item_place int, item_values array<long>, kinds array<byte>"
-    item_windows = materialize(map_chunks(items, partial(_item_windows, canonicalizer), schema))
+    schema = (
+        "item_id long, item_words int, window long, item_place int, item_values array<long>, kinds array<byte>, "
+        "is_template boolean"
+    )
+    roles = named(anchors=f"NOT ({_SLOT_HEAVY})", only_extends=f"is_template AND {_SLOT_HEAVY}")
+    item_windows = materialize(map_chunks(items, partial(_item_windows, canonicalizer), schema).select("*", *roles))
     widths = [row[0] for row in item_windows.select(F.size("kinds")).distinct().collect()]
 
     probe = partial(_document_windows, canonicalizer, widths, _bitmap(item_windows))
     windows = map_chunks(texts_of(docs), probe, "doc_id long, window long, place int, values array<long>")
-    alignments = _alignments(windows.join(broadcast_if_small(item_windows), "window"))
+    alignments = _alignments(_matched_windows(materialize(windows), broadcast_if_small(item_windows)), matching)
     counted = F.when(F.col("slot_consistency") >= matching.min_consistency, F.col("words")).otherwise(F.col("verbatim"))
     words = alignments.select("*", F.inline(counted))
     matches = words.groupBy("doc_id", "item_id", "item_words").agg(
@@ -149,34 +157,64 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return matches.withColumn("coverage", F.expr("matched_words / item_words")).where(enough).drop("item_words")
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
+def _matched_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The pairs of equal windows in documents and items.
+
+    A window that only extends is looked up at the place where an anchor expects it, so a table of numbers is never
+    paired with all items that have one.
+    """
+    # Keys are structs, in which null ids are equal.
+    item, spot = F.struct("item_id", "item_words").alias("item"), F.struct("doc_id", "place", "window").alias("spot")
+    matches = windows.join(item_windows.where("NOT only_extends"), "window")
+    anchored = matches.where("anchors").select("doc_id", item, *named(offset="place - item_place")).distinct()
+    expected = anchored.join(item_windows.where("only_extends").select("*", item), "item")
+    expected = expected.withColumn("place", F.expr("offset + item_place")).select("*", spot)
+    return matches.unionByName(expected.join(windows.select(spot, "values"), "spot").select(matches.columns))
+
+
+def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     """The matched words of each item at each offset in a document, and the share of slots that are consistent.
 
-    A slot is in conflict if its value in the item has become another value elsewhere in the alignment, or if it
-    gives a second person the same name.
+    An alignment that is inconsistent with its extensions is judged without them.
     """
     alignment = ["doc_id", "item_id", "item_words"]
     words = matches.select("*", F.posexplode("kinds").alias("step", "kind")).select(
         *alignment,
         "kind",
+        "only_extends",
         *named(offset="place - item_place", item_place="item_place + step"),
         *named(item_value="item_values[step]", value="`values`[step]", is_verbatim="item_values = `values`"),
     )
+    word, filling = "struct(item_place, kind, item_value, value)", "struct(kind, item_value, value)"
+    extended = F.col("extended_consistency") >= matching.min_consistency
+    consistency = F.when(extended, F.col("extended_consistency")).otherwise(_consistency("core", "core_fillings"))
     return (
         words.groupBy(*alignment, "offset")
         .agg(
-            *named(words="collect_set(struct(item_place, kind, item_value, value))"),
-            *named(verbatim="collect_set(if(is_verbatim, struct(item_place, kind, item_value, value), NULL))"),
-            *named(fillings=f"collect_set(if(kind != {WORD}, struct(kind, item_value, value), NULL))"),
+            *named(words=f"collect_set({word})", core=f"collect_set(if(only_extends, NULL, {word}))"),
+            *named(verbatim=f"collect_set(if(is_verbatim, {word}, NULL))"),
+            *named(fillings=f"collect_set(if(kind = {WORD}, NULL, {filling}))"),
+            *named(core_fillings=f"collect_set(if(kind = {WORD} OR only_extends, NULL, {filling}))"),
         )
-        .withColumn("names", F.expr(f"filter(fillings, filling -> filling.kind = {NAME}).value"))
-        .withColumn("split_values", F.expr("size(fillings) - size(array_distinct(fillings.item_value))"))
-        .withColumn("merged_names", F.expr("size(names) - size(array_distinct(names))"))
-        .withColumn("slots", F.expr(f"greatest(size(filter(words, word -> word.kind != {WORD})), 1)"))
-        .withColumn("slot_consistency", F.expr("greatest(slots - split_values - merged_names, 0) / slots"))
+        .withColumn("extended_consistency", _consistency("words", "fillings"))
+        .withColumn("slot_consistency", consistency)
+        .withColumn("words", F.when(extended, F.col("words")).otherwise(F.col("core")))
     )
 
 
+def _consistency(words: str, fillings: str) -> Column:
+    """The share of the slots among ``words`` that are not in conflict, given their distinct ``fillings``.
+
+    A slot is in conflict if its value in the item has become another value elsewhere in the alignment, or if it
+    gives a second person the same name.
+    """
+    names = F.expr(f"filter({fillings}, filling -> filling.kind = {NAME}).value")
+    split_values = F.size(fillings) - F.size(F.array_distinct(f"{fillings}.item_value"))
+    merged_names = F.size(names) - F.size(F.array_distinct(names))
+    slots = F.expr(f"greatest(size(filter({words}, word -> word.kind != {WORD})), 1)")
+    return F.greatest(slots - split_values - merged_names, F.lit(0)) / slots
+
+
 def _bitmap(item_windows: DataFrame) -> np.ndarray:
     """A bit for each value of the leading bits of the window hashes: 8 MiB, whatever the benchmark's size."""
     bits = item_windows.select(F.shiftrightunsigned("window", 64 - _BITMAP_BITS).alias("bit"))
@@ -189,15 +227,14 @@ def _bitmap(item_windows: DataFrame) -> np.ndarray:
 def _views(words: Words, kinds: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The first words and hashes of the windows as written, and then of the template windows.
 
-    A template window needs a slot, or it would repeat the window as written. It may be two thirds slots at most,
-    since any list of names or table of numbers would fit it otherwise.
+    A template window needs a slot, or it would repeat the window as written.
     """
     owners, slots_before = words.owners(), offsets_of(kinds != WORD)
     n_windows = max(len(owners) - width + 1, 0)
     within_text = owners[:n_windows] == owners[width - 1 :]
     slots = slots_before[width:] - slots_before[:n_windows]
     template = np.where(kinds == WORD, words.hashes, scramble(np.arange(4, dtype=np.uint64))[kinds])
-    for hashes, usable in (words.hashes, within_text), (template, within_text & (slots > 0) & (3 * slots <= 2 * width)):
+    for hashes, usable in (words.hashes, within_text), (template, within_text & (slots > 0)):
         firsts = np.flatnonzero(usable)
         yield firsts, window_hashes(hashes, width)[firsts]
 
@@ -212,11 +249,12 @@ def _item_windows(canonicalizer: Canonicalizer, chunk: pa.RecordBatch) -> Column
     matching, words = canonicalizer.matching, canonicalizer.split(chunk["text"].to_pylist())
     kinds, owners, lengths = canonicalizer.kinds(words), words.owners(), np.diff(words.offsets)
     item_widths = np.where(lengths >= matching.min_item_words, np.minimum(lengths, matching.window_words), 0)
-    found = []
+    found, templates = [], []
     for width in set(item_widths.tolist()) - {0}:
-        for firsts, hashes in _views(words, kinds, width):
+        for is_template, (firsts, hashes) in zip((False, True), _views(words, kinds, width)):
             fitting = item_widths[owners[firsts]] == width
             found.append((firsts[fitting], hashes[fitting], width))
+            templates += [is_template] * int(fitting.sum())
     firsts, hashes, widths = _gathered(found)
     items, members = owners[firsts], ranges(firsts, widths)
     return {
@@ -226,6 +264,7 @@ def _item_windows(canonicalizer: Canonicalizer, chunk: pa.RecordBatch) -> Column
         "item_place": firsts - words.offsets[items],
         "item_values": list_column(offsets_of(widths), words.hashes[members].view(np.int64)),
         "kinds": list_column(offsets_of(widths), kinds[members]),
+        "is_template": templates,
     }
 
 

@@ -24,6 +24,9 @@ QUESTION = "{0} walks {2} {4} and {1} walks {3} {4}. {0} waits for {1}. How much
 ITEM = QUESTION.format("Alice", "Bob", 5, 3, "km")
 SHORT_ITEM = "which river flows through the capital"
 LONG_ITEM = prose(Random(1), 60)
+MEAN_ITEM = "What is the mean of 12, 15, 19, 22, 27, 31, 36, 40 and 44?"
+SERIES_ITEM = "2, 4, 8, 16, 32, 64, 128, 256, 512, 1024: which number comes next?"
+MODE_QUESTION = "{} rolls a die and notes what {} sees on it: {}"
 
 LEAKS = {
     "verbatim": ITEM,
@@ -35,6 +38,9 @@ LEAKS = {
     "a passage of a long item": " ".join(LONG_ITEM.split()[20:33]),
     "verbatim but for an inconsistent end": ITEM.replace("Alice walks 5 km and Bob", "Zoe walks 5 m and Zoe", 1),
     "with a word put in": " ".join([*LONG_ITEM.split()[:9], "indeed", *LONG_ITEM.split()[9:18]]),
+    "many numbers, all changed": "Try this. What is the mean of 3, 5, 8, 13, 21, 34, 55, 89 and 144?",
+    "many numbers before the words": "3, 6, 9, 12, 15, 18, 21, 24, 27, 30: which number comes next?",
+    "consistent but for a list at the end": MODE_QUESTION.format("Bob", "Bob", " ".join(map(str, range(40, 54)))),
 }
 CLEAN = {
     "unrelated": prose(Random(5), 300),
@@ -44,6 +50,10 @@ CLEAN = {
     "other verbs": ITEM.replace("walk", "swim").replace("farther", "longer"),
     "too short a passage": " ".join(LONG_ITEM.split()[20:32]),
     "another table of numbers": " ".join(map(str, range(100, 130))),
+    "a table that shares eight numbers": " ".join(map(str, [*range(20, 28), *range(100, 122)])),
+    "many numbers in another question": "Who won the draw with 3, 5, 8, 13, 21, 34, 55, 89 and 144?",
+    "only the opening of many numbers": "What is the mean of 3, 5, 8, 13, 21 if we round it down?",
+    "many numbers at another place": "What is the mean of 3, 5, 8 or else of 1, 3, 5, 8, 13, 21, 34, 55, 89 and 144?",
     "too short an item": "yes or no",
     "first half": " ".join(SHORT_ITEM.split()[:3]),
     "second half": " ".join(SHORT_ITEM.split()[3:]),
@@ -54,6 +64,7 @@ CLEAN = {
 def verdicts(spark):
     numbers = " ".join(map(str, range(30)))
     items = [(7, ITEM), (8, ITEM), (9, SHORT_ITEM), (10, LONG_ITEM), (11, numbers), (12, "yes or no"), (13, None)]
+    items += [(14, MEAN_ITEM), (15, SERIES_ITEM), (16, MODE_QUESTION.format("Ann", "Ann", "5 4 3 2 1" + " 6" * 9))]
     cases = LEAKS | CLEAN
     found = contamination(documents(spark, cases.values()).coalesce(1), table(spark, items, ITEMS))
     return dict(zip(cases, records(found.orderBy("doc_id")), strict=True))
@@ -68,6 +79,7 @@ def test_a_match_tells_where_the_item_is_and_how_it_was_changed(verdicts):
     columns = "n_items item_id coverage slot_consistency changed_slots first_word"
     assert pick(verdicts["inside other text"], columns) == (1, 7, 1, 1, 0, 50)
     assert pick(verdicts["other parameters"], columns) == (1, 7, 1, 1, 10, 0)
+    assert pick(verdicts["many numbers, all changed"], columns) == (1, 14, 1, 1, 9, 2)
     assert pick(verdicts["unrelated"], columns) == (0, *[None] * 5)
 
 
@@ -86,6 +98,11 @@ def test_odd_rows_each_get_an_answer(spark):
     assert len(found) == len(ODD_ROWS) and [key for key, flag in found if flag] == [2**63 - 1]
 
 
+def test_many_changed_numbers_are_found_without_ids(spark):
+    docs = table(spark, [(None, LEAKS["many numbers, all changed"])])
+    assert values(contamination(docs, table(spark, [(None, MEAN_ITEM)], ITEMS)), "matched_words") == [(15,)]
+
+
 def test_either_table_may_be_empty(spark):
     assert values(contamination(documents(spark, [ITEM]), table(spark, [], ITEMS)), "contaminated") == [(False,)]
     assert contamination(documents(spark, []), table(spark, [(1, ITEM)], ITEMS)).isEmpty()
