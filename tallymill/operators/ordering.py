@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import literal_rows, named
+from tallymill.runtime.scratch import materialize
 
 # The lower 33 bits of monotonically_increasing_id count the rows within a partition.
-_PLACE_IN_RANGE = f"monotonically_increasing_id() & {2**33 - 1}"
+_PLACE_BITS = 33
+_PLACE_IN_RANGE = f"monotonically_increasing_id() & {2**_PLACE_BITS - 1}"
 
 
 @contextmanager
@@ -34,3 +36,17 @@ def numbered(rows: DataFrame, order: Sequence[Column]) -> Iterator[DataFrame]:
         yield placed.select(*rows.columns, *named(row_no=row_no))
     finally:
         ranges.unpersist()
+
+
+def in_sequence(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """Store the rows with their ``number`` in an order, from 0 and without gaps. Rows that tie get different numbers.
+
+    If the order starts with the key of a group, the group's numbers are consecutive. That ranks the rows of a group
+    of any size, which a window would pass through one task. Sorting samples the rows, so store costly ones first.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+    sorted_range = F.shiftright(number, _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(sorted_range).count().collect())
+    before = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
+    first = F.get(literal_rows(zip(before), first="bigint"), sorted_range)["first"]
+    return placed.withColumn(number, first + F.col(number).bitwiseAND(2**_PLACE_BITS - 1))

@@ -44,13 +44,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now, as a table that lasts until the enclosing ``scratch_scope`` or else the application ends."""
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute a frame now, as a table that lasts until the enclosing ``scratch_scope`` or else the application ends.
+
+    Each value of the column ``partition_by`` can later be read without the others.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     storage = Storage(spark, folder)
     try:
-        frame.write.parquet(folder)
+        (frame.hint("rebalance", partition_by) if partition_by else frame).write.parquet(folder, None, partition_by)
     finally:
         if scope := _open_scope.get():
             scope.callback(storage.remove, folder)
