@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.llm import bpe
+from tallymill.llm.collocations import collocations, strongest
 from tallymill.llm.decontamination import contamination
+from tallymill.llm.embedding_dedup import embedding_groups
 from tallymill.llm.licenses import find_notices, label_list
 from tallymill.llm.line_templates import drop_recurring_lines
 from tallymill.llm.lm_scoring import fit_language_model, score_documents
@@ -144,3 +146,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "cue_words",
         "neighbours",
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """The strongest collocations of each language.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words of the language.
+    """
+    ranked = strongest(collocations(read_corpus_table(spark, data_dir, "documents")), per_language)
+    counts = named(a="count", l="left_count", r="right_count", n="n_words")
+    return ranked.select("lang", F.col("rank").cast("long"), "phrase", *counts, "score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under the same label, its group, and whether it is the one to keep."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
