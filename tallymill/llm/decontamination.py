@@ -7,8 +7,10 @@ offset form an alignment, which counts only if its slots are filled consistently
 Windows of the words as written are joined too, so that a change of case, which hides names, does not hide a copy.
 These always count.
 
-A window that is more than two thirds slots fits any list of names or table of numbers. Its template therefore only
-extends an alignment that a window with fewer slots has anchored, and only if the slots stay consistent.
+Two kinds of window say little by themselves: one that is mostly numbers and names fits any list or table, and one that
+many items share is an instruction. These only extend an alignment that another window has anchored, so a common phrase
+never pairs its documents with all its items. An item with no other kind of window is sought through the one that is
+rarest in the corpus, and must then be there whole.
 
 Before the join, a bitmap of fixed size stops nearly all windows that no item has, so the corpus is not shuffled.
 """
@@ -21,7 +23,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
@@ -55,11 +57,17 @@ SENTENCE_OPENERS = """
     and but or so if then because since while although however also now
     in on at by for from of to with after before during
     find calculate compute determine solve suppose assume given let write explain choose question answer
+    add subtract multiply divide convert evaluate simplify factor round sort list name prove show
 """
+# The signs that count as words between two numbers, and the marks that bound a sentence.
+OPERATORS = "+-*/^=<>×÷−"
+_SENTENCE_MARKS = '\n.!?:"“”。！？：'
 
 WORD, NUMBER, NAME, UNIT = range(4)
 _BITMAP_BITS = 26
-_SLOT_HEAVY = f"3 * size(filter(kinds, kind -> kind != {WORD})) > 2 * size(kinds)"
+_OPEN_SLOTS = f"size(filter(kinds, kind -> kind IN ({NUMBER}, {NAME})))"
+_ITEM_WINDOWS = """item_id long, item_words int, wording long, window long, template long, item_place int,
+    item_values array<long>, kinds array<byte>, is_template boolean"""
 
 
 @dataclass(frozen=True)
@@ -67,12 +75,17 @@ class Matching:
     """When a document counts as contaminated by an item.
 
     Its consistent alignments must cover ``min_matched_words`` of the item's words, or ``min_coverage`` of a short
-    item. An item shorter than ``window_words`` is one window; one below ``min_item_words`` is too short to tell.
+    item. Words in a window that ``common_from_items`` items share do not count towards that.
+
+    An item shorter than ``window_words`` is one window. Below ``renamed_from_words`` its names are what it is about,
+    and must be unchanged. Below ``embedded_from_words`` it would turn up by chance, and must be a sentence of its own.
     The word lists are separated by white space, and are English by default.
     """
 
     window_words: int = 8
-    min_item_words: int = 5
+    renamed_from_words: int = 5
+    embedded_from_words: int = 4
+    common_from_items: int = 3
     min_matched_words: int = 13
     min_coverage: float = 0.8
     min_consistency: float = 0.8
@@ -86,7 +99,7 @@ class Canonicalizer:
 
     def __init__(self, matching: Matching):
         self.matching = matching
-        self.split = LetterSplitter()
+        self.split = LetterSplitter(OPERATORS)
 
     @cached_property
     def _lexicon(self) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +122,12 @@ class Canonicalizer:
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``n_items`` found, and the best of ``benchmark_matches``.
 
-    A clean document has nulls for the match. Null and empty texts are clean, as is everything if the benchmark is
-    empty. Rows that share an id, or have none, are judged together.
+    The best has the highest coverage, then the most words, the fewest changed slots and the smallest id. A clean
+    document has nulls for the match. Null and empty texts are clean, as is everything if the benchmark is empty. Very
+    long texts are searched whole. Rows that share an id, or have none, are judged together.
     """
     details = ["item_id", "matched_words", "coverage", "slot_consistency", "changed_slots", "first_word"]
-    order = F.struct("coverage", "matched_words", F.bitwise_not("item_id"))
+    order = F.struct("coverage", "matched_words", -F.col("changed_slots"), F.bitwise_not("item_id"))
     found = (
         benchmark_matches(docs, benchmark, matching)
         .groupBy(F.col("doc_id").alias("found_in"))
@@ -132,29 +146,59 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     canonicalizer = Canonicalizer(matching)
     items = texts_of(benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")))
-    schema = (
-        "item_id long, item_words int, window long, item_place int, item_values array<long>, kinds array<byte>, "
-        "is_template boolean"
-    )
-    roles = named(anchors=f"NOT ({_SLOT_HEAVY})", only_extends=f"is_template AND {_SLOT_HEAVY}")
-    item_windows = materialize(map_chunks(items, partial(_item_windows, canonicalizer), schema).select("*", *roles))
+    item_windows, profiles = _with_roles(map_chunks(items, partial(_item_windows, canonicalizer), _ITEM_WINDOWS), matching)
     widths = [row[0] for row in item_windows.select(F.size("kinds")).distinct().collect()]
 
     probe = partial(_document_windows, canonicalizer, widths, _bitmap(item_windows))
-    windows = map_chunks(texts_of(docs), probe, "doc_id long, window long, place int, values array<long>")
-    alignments = _alignments(_matched_windows(materialize(windows), broadcast_if_small(item_windows)), matching)
+    windows = materialize(map_chunks(texts_of(docs), probe, "doc_id long, window long, place int, values array<long>"))
+    alignments = _alignments(_matched_windows(windows, item_windows), matching)
     counted = F.when(F.col("slot_consistency") >= matching.min_consistency, F.col("words")).otherwise(F.col("verbatim"))
     words = alignments.select("*", F.inline(counted))
-    matches = words.groupBy("doc_id", "item_id", "item_words").agg(
+    matches = words.groupBy("doc_id", "item").agg(
         *named(
-            matched_words="size(collect_set(item_place))",
+            places="collect_set(item_place)",
             slot_consistency="min(slot_consistency)",
             changed_slots="size(collect_set(if(item_value != value, item_place, NULL)))",
             first_word="min(offset + item_place)",
         )
     )
-    enough = (F.col("matched_words") >= matching.min_matched_words) | (F.col("coverage") >= matching.min_coverage)
-    return matches.withColumn("coverage", F.expr("matched_words / item_words")).where(enough).drop("item_words")
+    own_matched, own_words = F.size(F.array_except("places", "shared")), F.col("item.n_words") - F.size("shared")
+    is_telling = (own_words >= matching.window_words) | (F.col("coverage") >= matching.min_coverage)
+    is_covered = is_telling & (F.nvl(F.try_divide(own_matched, own_words), F.lit(1)) >= matching.min_coverage)
+    return (
+        matches.join(broadcast_if_small(profiles), "item")
+        .withColumns({"matched_words": F.size("places"), "coverage": F.expr("size(places) / item.n_words")})
+        .where((own_matched >= matching.min_matched_words) | is_covered)
+        .select("doc_id", "item.item_id", "matched_words", "slot_consistency", "changed_slots", "first_word", "coverage")
+    )
+
+
+def _with_roles(item_windows: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The windows with whether each ``anchors`` or ``only_extends``, and for each item the places that are ``shared``."""
+    # The key is a struct, in which null ids are equal.
+    windows = materialize(item_windows.withColumn("item", F.expr("struct(item_id, item_words AS n_words)")))
+    is_common = F.count_distinct("wording") >= matching.common_from_items
+    is_heavy = f"3 * {_OPEN_SLOTS} > 2 * size(kinds)"
+    roles = named(anchors=f"NOT (is_common OR {is_heavy})", only_extends=f"is_common OR is_template AND {is_heavy}")
+    windows = windows.join(windows.groupBy("template").agg(*named(is_common=is_common)), "template").select("*", *roles)
+    common_places = "if(is_common, sequence(item_place, item_place + size(kinds) - 1), NULL)"
+    profiles = materialize(
+        windows.groupBy("item").agg(
+            *named(shared=f"array_distinct(flatten(collect_list({common_places})))"),
+            *named(has_anchors="bool_or(anchors)", has_fixed_words=f"bool_or({_OPEN_SLOTS} < size(kinds))"),
+        )
+    )
+    return materialize(windows.join(profiles.drop("shared"), "item")), profiles
+
+
+def _rarest_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """For each item without anchors: its window as written, and its template, that the corpus has least often."""
+    unanchored = item_windows.where("NOT has_anchors")
+    seen = windows.join(broadcast_if_small(unanchored), "window", "left_semi").groupBy("window").count()
+    ranked = "struct(nvl(count, 0) AS count, item_place, window)"
+    views = (f"min(if({fits}, {ranked}, NULL))" for fits in ("NOT is_template", "window = template AND has_fixed_words"))
+    rarest = unanchored.join(seen, "window", "left").groupBy("item").agg(F.array(*map(F.expr, views)).alias("rarest"))
+    return lookup_table(rarest.select("item", F.inline("rarest")))
 
 
 def _matched_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -163,11 +207,13 @@ def _matched_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     A window that only extends is looked up at the place where an anchor expects it, so a table of numbers is never
     paired with all items that have one.
     """
-    # Keys are structs, in which null ids are equal.
-    item, spot = F.struct("item_id", "item_words").alias("item"), F.struct("doc_id", "place", "window").alias("spot")
+    start = ["doc_id", "item", *named(offset="place - item_place")]
+    sought = windows.join(_rarest_windows(windows, item_windows), "window").select(start)
+    item_windows = broadcast_if_small(item_windows)
     matches = windows.join(item_windows.where("NOT only_extends"), "window")
-    anchored = matches.where("anchors").select("doc_id", item, *named(offset="place - item_place")).distinct()
-    expected = anchored.join(item_windows.where("only_extends").select("*", item), "item")
+    anchored = matches.where("anchors").select(start).union(sought).distinct()
+    spot = F.struct("doc_id", "place", "window").alias("spot")
+    expected = anchored.join(item_windows.where("only_extends"), "item")
     expected = expected.withColumn("place", F.expr("offset + item_place")).select("*", spot)
     return matches.unionByName(expected.join(windows.select(spot, "values"), "spot").select(matches.columns))
 
@@ -175,9 +221,10 @@ def _matched_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
 def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     """The matched words of each item at each offset in a document, and the share of slots that are consistent.
 
-    An alignment that is inconsistent with its extensions is judged without them.
+    An alignment that is inconsistent with its extensions is judged without them. So is one without an anchor, unless
+    it is the whole item.
     """
-    alignment = ["doc_id", "item_id", "item_words"]
+    alignment = ["doc_id", "item", "has_anchors"]
     words = matches.select("*", F.posexplode("kinds").alias("step", "kind")).select(
         *alignment,
         "kind",
@@ -186,7 +233,8 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
         *named(item_value="item_values[step]", value="`values`[step]", is_verbatim="item_values = `values`"),
     )
     word, filling = "struct(item_place, kind, item_value, value)", "struct(kind, item_value, value)"
-    extended = F.col("extended_consistency") >= matching.min_consistency
+    may_extend = F.expr("has_anchors OR size(words) >= item.n_words")
+    extended = may_extend & (F.col("extended_consistency") >= matching.min_consistency)
     consistency = F.when(extended, F.col("extended_consistency")).otherwise(_consistency("core", "core_fillings"))
     return (
         words.groupBy(*alignment, "offset")
@@ -224,6 +272,10 @@ def _bitmap(item_windows: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _placeholders(words: Words, kinds: np.ndarray) -> np.ndarray:
+    return np.where(kinds == WORD, words.hashes, scramble(np.arange(4, dtype=np.uint64))[kinds])
+
+
 def _views(words: Words, kinds: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The first words and hashes of the windows as written, and then of the template windows.
 
@@ -233,8 +285,7 @@ def _views(words: Words, kinds: np.ndarray, width: int) -> Iterator[tuple[np.nda
     n_windows = max(len(owners) - width + 1, 0)
     within_text = owners[:n_windows] == owners[width - 1 :]
     slots = slots_before[width:] - slots_before[:n_windows]
-    template = np.where(kinds == WORD, words.hashes, scramble(np.arange(4, dtype=np.uint64))[kinds])
-    for hashes, usable in (words.hashes, within_text), (template, within_text & (slots > 0)):
+    for hashes, usable in (words.hashes, within_text), (_placeholders(words, kinds), within_text & (slots > 0)):
         firsts = np.flatnonzero(usable)
         yield firsts, window_hashes(hashes, width)[firsts]
 
@@ -248,26 +299,37 @@ def _gathered(found: list[tuple[np.ndarray, np.ndarray, int]]) -> tuple[np.ndarr
 def _item_windows(canonicalizer: Canonicalizer, chunk: pa.RecordBatch) -> Columns:
     matching, words = canonicalizer.matching, canonicalizer.split(chunk["text"].to_pylist())
     kinds, owners, lengths = canonicalizer.kinds(words), words.owners(), np.diff(words.offsets)
-    item_widths = np.where(lengths >= matching.min_item_words, np.minimum(lengths, matching.window_words), 0)
-    found, templates = [], []
+    item_widths = np.minimum(lengths, matching.window_words)
+    may_vary = (lengths >= matching.renamed_from_words) | (np.bincount(owners, kinds == NAME, len(lengths)) == 0)
+    found, views, templates = [], [], []
     for width in set(item_widths.tolist()) - {0}:
         for is_template, (firsts, hashes) in zip((False, True), _views(words, kinds, width)):
-            fitting = item_widths[owners[firsts]] == width
+            fitting = ((item_widths == width) & (may_vary | (not is_template)))[owners[firsts]]
             found.append((firsts[fitting], hashes[fitting], width))
-            templates += [is_template] * int(fitting.sum())
+            views += [is_template] * int(fitting.sum())
+            templates += window_hashes(_placeholders(words, kinds), width).view(np.int64)[firsts[fitting]].tolist()
     firsts, hashes, widths = _gathered(found)
     items, members = owners[firsts], ranges(firsts, widths)
+    placed = scramble(words.hashes + ranges(0, lengths).view(np.uint64)).view(np.int64)
     return {
         "item_id": chunk["doc_id"].take(items),
         "item_words": lengths[items],
+        "wording": np.diff(offsets_of(placed)[words.offsets])[items],
         "window": hashes,
+        "template": templates,
         "item_place": firsts - words.offsets[items],
         "item_values": list_column(offsets_of(widths), words.hashes[members].view(np.int64)),
         "kinds": list_column(offsets_of(widths), kinds[members]),
-        "is_template": templates,
+        "is_template": views,
     }
 
 
+def _are_sentences(words: Words, firsts: np.ndarray, width: int) -> np.ndarray:
+    marks = np.flatnonzero(np.isin(words.code_points, list(map(ord, _SENTENCE_MARKS))))
+    openers = np.searchsorted(words.starts, marks)
+    return np.isin(firsts, openers) & np.isin(firsts + width, openers)
+
+
 def _document_windows(
     canonicalizer: Canonicalizer, item_widths: list[int], bitmap: np.ndarray, chunk: pa.RecordBatch
 ) -> Columns:
@@ -277,6 +339,8 @@ def _document_windows(
         for firsts, hashes in _views(words, kinds, width):
             bits = hashes >> (64 - _BITMAP_BITS)
             passing = np.flatnonzero((bitmap[bits >> 6] >> (bits & 63)) & 1)
+            if width < canonicalizer.matching.embedded_from_words:
+                passing = passing[_are_sentences(words, firsts[passing], width)]
             found.append((firsts[passing], hashes[passing], width))
     firsts, hashes, widths = _gathered(found)
     texts = np.searchsorted(words.offsets, firsts, side="right") - 1

@@ -12,6 +12,11 @@ import numpy as np
 from tallymill.llm.batches import offsets_of, ranges
 
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -60,8 +65,14 @@ def _code_points(texts: Sequence[str]) -> np.ndarray:
     return np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
 
 
-def _words(texts: Sequence[str], code_points: np.ndarray, folded: np.ndarray, inside: np.ndarray) -> Words:
+def _words(
+    texts: Sequence[str], code_points: np.ndarray, folded: np.ndarray, inside: np.ndarray, alone: Sequence[int] = ()
+) -> Words:
+    """Words are the runs of characters ``inside``, except that those at the places ``alone`` are words of their own."""
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    if len(alone):
+        seams = np.union1d(alone, np.add(alone, 1))
+        edges = np.sort(np.concatenate([edges, seams[inside[seams - 1] & inside[seams]].repeat(2)]))
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts
     # A multilinear hash: each character times a random factor for its place in the word.
@@ -80,7 +91,13 @@ def split_at_spaces(texts: Sequence[str]) -> Words:
 
 
 class LetterSplitter:
-    """Words are runs of letters and digits in any script and case. ``1,200.50`` is one word."""
+    """Words are runs of letters and digits in any script and case. ``1,200.50`` is one word.
+
+    In scripts without spaces, each character is a word. So is each of the ``operators`` that stands between numbers.
+    """
+
+    def __init__(self, operators: str = ""):
+        self.operators = list(map(ord, operators))
 
     @cached_property
     def _folding(self) -> np.ndarray:
@@ -99,4 +116,17 @@ class LetterSplitter:
         between = np.flatnonzero(digits[:-2] & digits[2:]) + 1
         points = between[np.isin(codes[between], [ord("."), ord(",")])]
         inside[points], folded[points] = True, codes[points]
-        return _words(texts, codes, folded, inside)
+        signs = self._signs(codes, inside, digits)
+        inside[signs], folded[signs] = True, codes[signs]
+        high = np.flatnonzero(folded >= _UNSPACED_BLOCKS[0][0])
+        unspaced = [high[(first <= codes[high]) & (codes[high] <= last)] for first, last in _UNSPACED_BLOCKS]
+        return _words(texts, codes, folded, inside, np.concatenate([signs, *unspaced]))
+
+    def _signs(self, codes: np.ndarray, inside: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """The places of the operators for which the nearest word on either side of the same line is a number."""
+        places = np.flatnonzero(np.isin(codes, self.operators, kind="sort"))
+        if not len(places):
+            return places
+        stops = np.flatnonzero(inside | (codes == ord("\n")))
+        following = np.searchsorted(stops, places)
+        return places[digits[stops[following - 1]] & digits[stops[following]]]

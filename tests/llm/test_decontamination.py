@@ -1,10 +1,12 @@
 """The benchmark questions here are made up for the tests."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from tallymill.llm.decontamination import contamination
+from tallymill.llm import decontamination
+from tallymill.llm.decontamination import benchmark_matches, contamination
 from tallymill.llm.queries import benchmark_contamination
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -27,8 +29,20 @@ LONG_ITEM = prose(Random(1), 60)
 MEAN_ITEM = "What is the mean of 12, 15, 19, 22, 27, 31, 36, 40 and 44?"
 SERIES_ITEM = "2, 4, 8, 16, 32, 64, 128, 256, 512, 1024: which number comes next?"
 MODE_QUESTION = "{} rolls a die and notes what {} sees on it: {}"
+CHINESE_QUESTION = "小明有{}个苹果，他给了小红{}个，又买了{}个，请问他现在还有多少个苹果？"
+INSTRUCTION = "read the following question with great care and then answer it in a single short sentence please"
+INSTRUCTED = [prose(Random(n), 10) for n in range(10, 14)]
 
 LEAKS = {
+    "four words": f"{prose(Random(6), 9)} who wrote Finnegans Wake {prose(Random(7), 9)}",
+    "three words as a sentence": "So tell me. Yes or no?",
+    "no spaces": f"练习题{CHINESE_QUESTION.format(5, 2, 7)}答案见后",
+    "no spaces and other numbers": CHINESE_QUESTION.format(12, "三", 40),
+    "arithmetic with other numbers": "Compute 3 + 8 * 2 - 45 / 9 + 10 - 1",
+    "other numbers and units": "Convert 12 yards 2 feet to cm",
+    "one word and a list, whole": "Sort 9, 4, 17, 2, 30, 8, 11, 6, 25, 1",
+    "a question without its instruction": INSTRUCTED[1],
+    "a question with its instruction": f"{INSTRUCTION} {INSTRUCTED[2]}",
     "verbatim": ITEM,
     "inside other text": f"{prose(Random(2), 50)}\n{ITEM} {prose(Random(3), 50)}",
     "other parameters": QUESTION.format("Émile", "Dana", "1,200.5", "seven", "miles"),
@@ -54,7 +68,11 @@ CLEAN = {
     "many numbers in another question": "Who won the draw with 3, 5, 8, 13, 21, 34, 55, 89 and 144?",
     "only the opening of many numbers": "What is the mean of 3, 5, 8, 13, 21 if we round it down?",
     "many numbers at another place": "What is the mean of 3, 5, 8 or else of 1, 3, 5, 8, 13, 21, 34, 55, 89 and 144?",
-    "too short an item": "yes or no",
+    "three words inside a sentence": "They never say yes or no to anything.",
+    "four words about something else": "Who wrote Moby Dick?",
+    "arithmetic with other operators": "Compute 3 - 8 / 2 + 45 * 9 - 10 + 1",
+    "one word and a shorter list": "Sort 9, 4, 17, 2, 30, 8, 11, 6, 25 by size",
+    "a shared instruction before another question": f"{INSTRUCTION} {prose(Random(8), 10)}",
     "first half": " ".join(SHORT_ITEM.split()[:3]),
     "second half": " ".join(SHORT_ITEM.split()[3:]),
 }
@@ -65,6 +83,9 @@ def verdicts(spark):
     numbers = " ".join(map(str, range(30)))
     items = [(7, ITEM), (8, ITEM), (9, SHORT_ITEM), (10, LONG_ITEM), (11, numbers), (12, "yes or no"), (13, None)]
     items += [(14, MEAN_ITEM), (15, SERIES_ITEM), (16, MODE_QUESTION.format("Ann", "Ann", "5 4 3 2 1" + " 6" * 9))]
+    further = ["Who wrote Finnegans Wake?", CHINESE_QUESTION.format(5, 2, 7), "Compute 12 + 7 * 3 - 18 / 6 + 41 - 9"]
+    further += ["Convert 5 km 300 m to miles", "Sort 5, 3, 9, 1, 7, 2, 8, 4, 6, 0"]
+    items += enumerate([*further, *(f"{INSTRUCTION} {question}" for question in INSTRUCTED)], 20)
     cases = LEAKS | CLEAN
     found = contamination(documents(spark, cases.values()).coalesce(1), table(spark, items, ITEMS))
     return dict(zip(cases, records(found.orderBy("doc_id")), strict=True))
@@ -83,6 +104,53 @@ def test_a_match_tells_where_the_item_is_and_how_it_was_changed(verdicts):
     assert pick(verdicts["unrelated"], columns) == (0, *[None] * 5)
 
 
+def matched_by_sliding(document: str, item: str) -> int:
+    """The words of an item that lie in a window of eight whose template is somewhere in a document."""
+
+    def windows(text: str) -> list[tuple]:
+        words = ["#" if w.isdigit() else "N" if w.istitle() else "U" if w in ("kg", "km") else w for w in text.split()]
+        return [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+
+    present = set(windows(document))
+    return len({start + step for start, window in enumerate(windows(item)) if window in present for step in range(8)})
+
+
+def test_generated_questions_with_new_parameters_are_all_found_and_cut_ones_as_by_brute_force(spark):
+    random = Random(1)
+
+    def form() -> str:
+        slots = random.choices(["{0}", "{1}", "{2} {5}", "{3}", "{4}"], k=random.randrange(3, 8))
+        return " ".join(f"{prose(random, random.randrange(2, 5))} {slot}" for slot in slots)
+
+    def filled(question: str) -> str:
+        names = random.sample(["Ann", "Bo", "Cy", "Di", "Ed"], 2)
+        return question.format(*names, *random.sample(range(999), 3), random.choice(["kg", "km"]))
+
+    forms = [form() for _ in range(80)]
+    items, texts = list(map(filled, forms)), [f"{prose(random, 20)} {filled(own)} {prose(random, 5)}" for own in forms]
+    texts += [" ".join(filled(own).split()[: random.randrange(8, 18)]) for own in forms]
+    sizes = {(d, i): matched_by_sliding(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = [(d, i, n) for (d, i), n in sizes.items() if n >= 13 or 5 * n >= 4 * len(items[i].split())]
+    found = benchmark_matches(documents(spark, texts), table(spark, enumerate(items), ITEMS))
+    assert values(found, "doc_id item_id matched_words") == expected
+    assert [row[:2] for row in expected[:80]] == [(n, n) for n in range(80)] and 100 < len(expected) < 150
+
+
+def test_an_instruction_that_all_items_and_documents_share_pairs_none_of_them(spark):
+    random = Random(2)
+    items, texts = ([f"{INSTRUCTION} {prose(random, 12)}" for _ in range(1000)] for _ in range(2))
+    with patch.object(decontamination, "_alignments", wraps=decontamination._alignments) as aligned:
+        found = benchmark_matches(documents(spark, [*texts, items[5]]), table(spark, enumerate(items), ITEMS))
+    assert values(found, "doc_id item_id coverage") == [(1000, 5, 1)]
+    assert aligned.call_args.args[0].count() < 5000
+
+
+def test_of_equally_good_items_the_smallest_id_is_reported(spark):
+    first, second = prose(Random(1), 20), prose(Random(2), 20)
+    found = contamination(documents(spark, [f"{first} {second}"]), table(spark, [(9, first), (4, second)], ITEMS))
+    assert values(found, "n_items item_id") == [(2, 4)]
+
+
 def test_every_item_that_the_sample_quotes_is_found(spark, sample_data):
     folder = sample_data / "sf0.01"
     items = [row["text"] for row in sample_rows(folder, "benchmark")]
