@@ -9,55 +9,56 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallymill.llm.batches import ranges
+from tallymill.llm.batches import offsets_of, ranges
+
+_LEAST_PRODUCT = np.finfo(float).tiny
 
 
 class BlockMaxIndex:
     """Vectors with positive weights, given as one (vector, term, weight) entry per posting."""
 
     def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 64):
-        # Vectors with the same heaviest term go in the same blocks, which keeps the bounds tight.
-        by_weight = np.lexsort((-weights, vectors))
-        numbers, firsts, dense = np.unique(vectors[by_weight], return_index=True, return_inverse=True)
-        layout = np.lexsort((weights[by_weight][firsts], terms[by_weight][firsts]))
-        slots, terms, weights = np.argsort(layout)[dense], terms[by_weight], weights[by_weight]
+        # Vectors whose products are dominated by the same term go in the same blocks, which keeps the bounds tight.
+        by_reach = np.lexsort((-weights * np.bincount(terms, weights)[terms], vectors))
+        numbers, firsts, dense = np.unique(vectors[by_reach], return_index=True, return_inverse=True)
+        terms, weights = terms[by_reach], weights[by_reach]
+        layout = np.lexsort((weights[firsts], terms[firsts]))
+        slots = np.argsort(layout).astype(np.int32)[dense]
 
         order = np.lexsort((slots, terms))
         self._vector_in_slot = numbers[layout]
         self._slots, self._weights = slots[order], weights[order]
         self.n_blocks = -(-len(numbers) // block_size)
         runs = terms[order].astype(np.int64) * self.n_blocks + self._slots // block_size
-        runs, self._run_starts, self._run_lengths = np.unique(runs, return_index=True, return_counts=True)
-        self._run_terms, self._run_blocks = np.divmod(runs, max(self.n_blocks, 1))
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
+        runs, *extents = np.unique(runs, return_index=True, return_counts=True)
+        run_terms, blocks = np.divmod(runs, max(self.n_blocks, 1))
+        self._runs = np.column_stack([blocks, *extents]).astype(np.int32)
+        self._run_maxima = np.maximum.reduceat(self._weights, extents[0])
+        self._first_run = offsets_of(np.bincount(run_terms))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ``k`` vectors with the largest positive dot products, those products, and the number of blocks read.
 
         Of vectors with equal products, the lower number comes first.
         """
-        first_runs = np.searchsorted(self._run_terms, terms)
-        n_runs = np.searchsorted(self._run_terms, terms, side="right") - first_runs
-        runs, factors = ranges(first_runs, n_runs), np.repeat(weights, n_runs)
-        blocks = self._run_blocks[runs]
-        bounds = np.bincount(blocks, factors * self._run_maxima[runs], self.n_blocks)
-        queue = np.argsort(-bounds)
-        turn_of_run = np.argsort(queue)[blocks]
-
-        best, products = np.empty(0, np.int64), np.empty(0)
+        first_runs = self._first_run.take(terms, mode="clip")
+        n_runs = self._first_run.take(terms + 1, mode="clip") - first_runs
+        runs, factors = ranges(first_runs, n_runs), weights.repeat(n_runs)
+        blocks, starts, lengths = self._runs.take(runs, axis=0).T
+        bounds = np.bincount(blocks, factors * self._run_maxima.take(runs), self.n_blocks)
+        turn_of_run = (-bounds).argsort().argsort().take(blocks)
+
+        products, to_beat = np.zeros(len(self._vector_in_slot)), _LEAST_PRODUCT
         read, promising = 0, np.count_nonzero(bounds)
         while read < promising:
-            until = min(4 * read + 2, promising)
-            due = (turn_of_run >= read) & (turn_of_run < until)
-            lengths = self._run_lengths[runs[due]]
-            postings = ranges(self._run_starts[runs[due]], lengths)
-            slots, owners = np.unique(self._slots[postings], return_inverse=True)
-            found = np.bincount(owners, np.repeat(factors[due], lengths) * self._weights[postings])
-            contenders = found >= (products[-1] if len(best) == k else 0)
-            best = np.concatenate([best, self._vector_in_slot[slots[contenders]]])
-            products = np.concatenate([products, found[contenders]])
-            top = np.lexsort((best, -products))[:k]
-            best, products, read = best[top], products[top], until
-            if len(best) == k:
-                promising = np.count_nonzero(bounds >= products[-1])
-        return best, products, read
+            until = min(16 * read + 3, promising)
+            (due,) = ((turn_of_run >= read) & (turn_of_run < until)).nonzero()
+            postings = ranges(starts[due], lengths[due])
+            parts = factors[due].repeat(lengths[due]) * self._weights.take(postings)
+            products += np.bincount(self._slots.take(postings), parts, len(products))
+            if len(products) >= k:
+                to_beat = max(np.partition(products, -k)[-k], to_beat)
+            read, promising = until, np.count_nonzero(bounds >= to_beat)
+        (slots,) = (products >= to_beat).nonzero()
+        best = slots[np.lexsort((self._vector_in_slot[slots], -products[slots]))[:k]]
+        return self._vector_in_slot[best], products[best], read

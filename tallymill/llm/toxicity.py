@@ -1,230 +1,226 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Over all words, the nearest documents are merely those in the same language or on the same subject. So documents are
-compared by *cues*: the words that the labels show to be much likelier in toxic texts. A text's TF-IDF vector has a term
-for each cue and one for all other words together, so that a stray cue in a long text weighs little. The examples
-nearest by cosine vote, each with its squared cosine. A logistic curve, fitted to how the examples vote on each other,
-turns the toxic share of the votes into a probability.
+Every text is a TF-IDF vector over all its words, and its exact nearest examples by cosine are found in a block-max
+inverted index of all examples. They vote, each with its squared cosine. A logistic curve, fitted to how the examples
+vote on each other, turns the toxic share of the votes into a probability.
+
+With plain TF-IDF, the nearest texts are mostly those in the same language or on the same subject. So each word's weight
+also has a factor from the labels, which is highest for the words that are surely and mostly in toxic texts. No word's
+weight is 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.llm.batches import Columns, chunks, map_chunks
+from tallymill.llm.batches import Columns, chunks, list_column, map_chunks, map_partitions, offsets_of
 from tallymill.llm.block_max import BlockMaxIndex
 from tallymill.llm.frames import lookup_table, texts_of
 from tallymill.llm.words import LetterSplitter, Words, find
 from tallymill.runtime.scratch import materialize, scratch_scope
 
-_COUNTING_CHUNK_BYTES = 2**21
+_MOST_POSTINGS = 20_000_000
+_BAGS = "doc_id long, toxic boolean, words array<long>, counts array<int>"
 _SCORES = """doc_id long, score double, vote_share double, cue_words array<string>,
     neighbours array<struct<example_id long, similarity double, toxic boolean>>"""
 
+Bag = tuple[np.ndarray, np.ndarray]
+"""The hashes of a text's distinct words in order, and their counts."""
+
 
 @dataclass(frozen=True)
 class Fitting:
-    """The bounds and choices of a model.
+    """The one bound of a model, and its choices.
 
-    At most ``max_examples`` labelled rows are learned from, drawn by a hash of their ids. If their vectors have more
-    than ``max_postings`` entries, which bounds what tasks receive, the sample is thinned to about that many.
+    At most ``max_examples`` labelled rows are learned from, drawn by a hash of their ids and as evenly from both
+    classes as these allow. All of them are indexed with all their words. The time to score a text grows with them.
 
-    A cue needs a G statistic of ``min_evidence`` (15.1 is p < 0.0001) and odds of being in a toxic text that are
-    ``min_odds_ratio`` times the usual ones. ``abstention`` is a vote against, which outweighs distant neighbours.
+    A word's weight is its IDF times ``neutral_weight`` plus its toxic lean, which is from 0 to 1. The lean is halved
+    at a G statistic of ``half_evidence`` (15.1 is p < 0.0001) and fades below it; infinity gives plain TF-IDF.
+    ``abstention`` is a vote against, which outweighs distant neighbours.
     """
 
-    max_examples: int = 50_000
-    max_postings: int = 2_000_000
-    max_cues: int = 20_000
-    min_evidence: float = 15.1
-    min_odds_ratio: float = 8.0
+    max_examples: int = 2000
     neighbours: int = 15
-    abstention: float = 0.5
+    neutral_weight: float = 0.1
+    half_evidence: float = 15.1
+    abstention: float = 1.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues in order, their weights, the indexed examples, and the calibration curve."""
+    """The hashes of all words of the examples in order, their leans and weights, the examples, and the curve.
+
+    ``leans`` and ``weights`` have one more entry, for a word that no example has.
+    """
 
     fitting: Fitting
-    cues: np.ndarray
-    idf: np.ndarray
+    vocabulary: np.ndarray
+    leans: np.ndarray
+    weights: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     example_is_toxic: np.ndarray
     slope: float = 0.0
     intercept: float = 0.0
 
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and cosines of the nearest examples. A term of -1 is a word outside the vocabulary."""
+        weights, known = (1 + np.log(counts)) * self.weights[terms], terms >= 0
+        return self.index.nearest(terms[known], weights[known] / np.sqrt(weights @ weights), k)[:2]
+
+    def toxic_share(self, examples: np.ndarray, cosines: np.ndarray) -> float:
+        votes = cosines**2
+        return votes @ self.example_is_toxic[examples] / (votes.sum() + self.fitting.abstention or 1)
+
 
 @scratch_scope()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting()) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1) and their texts. Document frequencies cover all ``docs``.
 
     Labels that are null or have no document are ignored. A text that is labelled several times is one example, which
-    is toxic if at least half of its labels say so. Without examples of both kinds there are no cues, and every text
-    gets the same score: about the share of toxic examples, or 0.5 if there are none at all.
+    is toxic if at least half of its labels say so. Very long texts count whole; if the index would then be too large
+    to broadcast, that is an error and ``max_examples`` must be lowered. Without toxic examples every text gets the
+    same low score, and with empty tables 0.5.
     """
-    texts = texts_of(docs)
-    usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
-    sample = lookup_table(usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(fitting.max_examples))
-    examples = materialize(
-        texts.join(sample, "doc_id").groupBy("text").agg(*named(doc_id="min(doc_id)", toxic="avg(toxic) >= 0.5"))
-    )
-    cues = _select_cues(examples, fitting)
-    model = _index_examples(examples, cues, _inverse_frequencies(texts, cues), fitting)
-
-    votes = map_chunks(examples, partial(_vote_on_examples, model, LetterSplitter()), "share double, toxic boolean")
-    bins = votes.groupBy(F.round("share", 3).alias("share"), "toxic").count().orderBy("share", "toxic").toArrow()
-    slope, intercept = platt_scaling(*(bins[name].to_numpy() for name in ("share", "toxic", "count")))
-    return replace(model, slope=slope, intercept=intercept)
+    texts, split = texts_of(docs), LetterSplitter()
+    usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
+    sample = lookup_table(_drawn_evenly(usable, fitting.max_examples))
+    verdicts = named(doc_id="min(doc_id)", toxic="avg(int(toxic)) >= 0.5")
+    examples = texts.join(sample, "doc_id").groupBy("text").agg(*verdicts)
+    bags = materialize(map_chunks(examples, partial(_bag_columns, split), _BAGS))
+    if (bags.agg(F.sum(F.size("words"))).first()[0] or 0) > _MOST_POSTINGS:
+        raise ValueError(f"the examples have over {_MOST_POSTINGS} distinct words in all; lower max_examples")
+    table = bags.toArrow().sort_by("doc_id")
+    vocabulary = np.unique(table["words"].combine_chunks().flatten().to_numpy().view(np.uint64))
+    model = _indexed(table, vocabulary, _inverse_frequencies(texts, split, vocabulary), fitting)
+
+    votes = map_partitions(bags, partial(_vote_on_examples, model), "share double, toxic boolean").toArrow()
+    shares, is_toxic = (column.to_numpy() for column in votes.sort_by("share").columns)
+    # The curve is fitted to an even sample, and then moved to the odds among all labels.
+    labelled, drawn = (dict(rows.groupBy("toxic").count().collect()) for rows in (usable, sample))
+    toxic, clean = (labelled.get(kind, 1) / drawn.get(kind, 1) for kind in (True, False))
+    slope, intercept = platt_scaling(shares, is_toxic, np.ones(len(shares)))
+    return replace(model, slope=slope, intercept=intercept + float(np.log(toxic / clean)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id``, its ``score`` from 0 to 1, and the evidence for it.
 
-    The evidence is the toxic ``vote_share``, the text's ``cue_words``, and its ``neighbours``, nearest first, with
-    ``example_id``, ``similarity`` and ``toxic``. Equally near examples are taken in the order of their ids. The score
-    depends on the text alone. A text without cues, null and empty ones included, has no neighbours and a share of 0.
-    Null and repeated ids pass through.
+    The evidence is the toxic ``vote_share``, the ``cue_words`` with a lean of at least a half, and the ``neighbours``,
+    nearest first, with ``example_id``, ``similarity`` and ``toxic``. Equally near examples are taken in the order of
+    their ids. The score depends on the whole text, however long, and on nothing else. A text that shares no word with
+    any example, such as a null or empty one, has no neighbours and a share of 0. Null and repeated ids pass through,
+    and an empty table gives no rows.
     """
     return map_chunks(texts_of(docs), partial(_score, model, LetterSplitter()), _SCORES)
 
 
-def _distinct_words(split: LetterSplitter, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the distinct words of each text, and whether that text is toxic."""
-    words = split(chunk["text"].to_pylist())
-    owners = words.owners()
-    _, firsts = np.unique(words.hashes + owners.astype(np.uint64), return_index=True)
-    return words.hashes[firsts].view(np.int64), chunk["toxic"].to_numpy(zero_copy_only=False)[owners[firsts]]
+def _drawn_evenly(labels: DataFrame, limit: int) -> DataFrame:
+    lot = F.xxhash64("doc_id")
+    toxic, clean = (labels.where(F.col("toxic") == kind).orderBy(lot).limit(limit) for kind in (True, False))
+    ranked = toxic.union(clean).withColumn("turn", F.row_number().over(Window.partitionBy("toxic").orderBy(lot)))
+    return ranked.orderBy("turn", "toxic").limit(limit).drop("turn")
+
+
+def _bags(words: Words) -> list[Bag]:
+    return [np.unique(words.hashes[start:stop], return_counts=True) for start, stop in pairwise(words.offsets.tolist())]
 
 
-def _word_counts(split: LetterSplitter, batch: pa.RecordBatch) -> Columns:
-    words, is_toxic = map(np.concatenate, zip(*(_distinct_words(split, chunk) for chunk in chunks([batch]))))
-    distinct, counts = np.unique(words, return_counts=True)
-    toxic = np.bincount(np.searchsorted(distinct, words[is_toxic]), minlength=len(distinct))
-    return {"word": distinct, "toxic": toxic, "clean": counts - toxic}
+def _bag_columns(split: LetterSplitter, chunk: pa.RecordBatch) -> Columns:
+    hashes, counts = zip(*_bags(split(chunk["text"].to_pylist())))
+    words = [own.view(np.int64) for own in hashes]
+    return {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "words": words, "counts": counts}
 
 
-def _select_cues(examples: DataFrame, fitting: Fitting) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, split: LetterSplitter, vocabulary: np.ndarray) -> np.ndarray:
+    """The smoothed IDF of each word. Last comes that of a word in one text, which stands for all unknown words.
+
+    These are in no product. They only lengthen a text's vector, and so do not change which examples are nearest.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        for chunk in chunks(batches):
+            for hashes, _ in _bags(split(chunk["text"].to_pylist())):
+                counts[np.append(find(vocabulary, hashes), -1)] += 1
+        yield {"term": np.flatnonzero(counts), "texts": counts[counts > 0]}
+
+    partial_counts = map_partitions(texts, count, "term long, texts long")
+    sums = partial_counts.groupBy("term").agg(*named(texts="sum(texts)")).toArrow()
+    *frequencies, n_texts = np.bincount(sums["term"].to_numpy(), sums["texts"].to_numpy(), len(vocabulary) + 1)
+    return 1 + np.log((1 + n_texts) / (1 + np.array([*frequencies, 1])))
+
+
+def _leans(terms: np.ndarray, in_toxic: np.ndarray, toxic_share: float, half_evidence: float) -> np.ndarray:
+    """How far each word's share of toxic examples is above the usual one, times how surely."""
+    toxic, seen = np.bincount(terms, in_toxic), np.bincount(terms)
     # Long texts have more words, so where toxic texts are the longer ones, any word is likelier to be in one.
-    by_length = "try_divide(sum(if(toxic, length(text), 0)), sum(length(text)))"
-    usual = examples.agg(F.expr(f"greatest(avg(int(toxic)), {by_length})")).first()[0]
-    if not usual or usual == 1:
-        return np.empty(0, np.uint64)
-    count_words = partial(_word_counts, LetterSplitter())
-    counts = map_chunks(examples, count_words, "word long, toxic long, clean long", _COUNTING_CHUNK_BYTES)
-    toxic, clean = F.sum("toxic"), F.sum("clean")
-    evidence = 2 * sum(
-        seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected))
-        for seen, expected in ((toxic, usual), (clean, 1 - usual))
-    )
-    is_strong = toxic * (1 - usual) >= fitting.min_odds_ratio * clean * usual
-    words = counts.groupBy("word").agg(evidence.alias("evidence"), is_strong.alias("is_strong"))
-    cues = words.where(F.col("is_strong") & (F.col("evidence") >= fitting.min_evidence))
-    strongest = cues.orderBy(F.desc("evidence"), "word").limit(fitting.max_cues).toArrow()
-    return np.sort(strongest["word"].to_numpy().view(np.uint64))
-
-
-def _cue_counts(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and cue in it: the text, the cue, its count, and the word where it first occurs."""
-    numbers = find(cues, words.hashes)
-    places = np.flatnonzero(numbers >= 0)
-    owners = np.searchsorted(words.offsets, places, side="right") - 1
-    _, firsts, counts = np.unique(owners * len(cues) + numbers[places], return_index=True, return_counts=True)
-    return owners[firsts], numbers[places[firsts]], counts, places[firsts]
-
-
-def _inverse_frequencies(texts: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """The smoothed IDF of each cue. The last entry is for all other words, which count as being in every text."""
-    split = LetterSplitter()
-
-    def count(chunk: pa.RecordBatch) -> Columns:
-        terms, counts = np.unique(_cue_counts(split(chunk["text"].to_pylist()), cues)[1], return_counts=True)
-        return {"term": np.append(terms, len(cues)), "texts": np.append(counts, len(chunk))}
-
-    counts = map_chunks(texts, count, "term long, texts long").groupBy("term").agg(*named(texts="sum(texts)")).toArrow()
-    frequencies = np.bincount(counts["term"].to_numpy(), counts["texts"].to_numpy(), len(cues) + 1)
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
-
-
-def _unit_vectors(words: Words, cues: np.ndarray, idf: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
-    """By text with a cue: its terms, their TF-IDF weights at length 1, and the words where its cues first occur."""
-    owners, terms, counts, places = _cue_counts(words, cues)
-    vectors = {}
-    for text, start, size in zip(*(part.tolist() for part in np.unique(owners, return_index=True, return_counts=True))):
-        own = slice(start, start + size)
-        own_terms, own_counts = terms[own], counts[own]
-        if others := words.offsets[text + 1] - words.offsets[text] - own_counts.sum():
-            own_terms, own_counts = np.append(own_terms, len(cues)), np.append(own_counts, others)
-        weights = (1 + np.log(own_counts)) * idf[own_terms]
-        vectors[text] = own_terms, weights / np.linalg.norm(weights), np.sort(places[own])
-    return vectors
-
-
-def _index_examples(examples: DataFrame, cues: np.ndarray, idf: np.ndarray, fitting: Fitting) -> ToxicityModel:
-    split = LetterSplitter()
-
-    def vectorize(chunk: pa.RecordBatch) -> Columns:
-        vectors = _unit_vectors(split(chunk["text"].to_pylist()), cues, idf)
-        rows = pa.array(list(vectors), pa.int64())
-        return {
-            "doc_id": chunk["doc_id"].take(rows),
-            "toxic": chunk["toxic"].take(rows),
-            "terms": [terms for terms, _, _ in vectors.values()],
-            "weights": [weights for _, weights, _ in vectors.values()],
-        }
-
-    schema = "doc_id long, toxic boolean, terms array<long>, weights array<double>"
-    vectors = materialize(map_chunks(examples, vectorize, schema))
-    n_postings = vectors.agg(F.sum(F.size("terms"))).first()[0] or 1
-    drawn = F.pmod(F.hash("doc_id"), 2**30) / 2**30 < fitting.max_postings / n_postings
-    table = vectors.where(drawn).toArrow().sort_by("doc_id")
-    terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))
-    postings = terms.value_parent_indices(), terms.flatten(), weights.flatten()
-    index = BlockMaxIndex(*(column.to_numpy() for column in postings))
-    return ToxicityModel(fitting, cues, idf, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy())
-
-
-def _toxic_share(model: ToxicityModel, examples: np.ndarray, cosines: np.ndarray) -> float:
-    votes = cosines**2
-    return votes[model.example_is_toxic[examples]].sum() / (votes.sum() + model.fitting.abstention or 1)
-
-
-def _vote_on_examples(model: ToxicityModel, split: LetterSplitter, chunk: pa.RecordBatch) -> Columns:
+    usual = max(toxic_share, toxic.sum() / max(len(terms), 1))
+    if not 0 < usual < 1:
+        return np.zeros(len(seen))
+    outcomes = (toxic, usual), (seen - toxic, 1 - usual)
+    evidence = 2 * sum(count * np.log(count.clip(min=1) / (seen * expected)) for count, expected in outcomes)
+    return ((toxic / seen - usual) / (1 - usual)).clip(min=0) * _logistic((evidence - half_evidence) / 2)
+
+
+def _indexed(bags: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, fitting: Fitting) -> ToxicityModel:
+    words, counts = (bags[name].combine_chunks() for name in ("words", "counts"))
+    owners, is_toxic = words.value_parent_indices().to_numpy(), bags["toxic"].to_numpy()
+    terms = np.searchsorted(vocabulary, words.flatten().to_numpy().view(np.uint64))
+    leans = np.append(_leans(terms, is_toxic[owners], is_toxic.sum() / max(len(bags), 1), fitting.half_evidence), 0)
+    weights = idf * (fitting.neutral_weight + leans)
+    postings = (1 + np.log(counts.flatten().to_numpy())) * weights[terms]
+    index = BlockMaxIndex(owners, terms, postings / np.sqrt(np.bincount(owners, postings**2))[owners])
+    return ToxicityModel(fitting, vocabulary, leans, weights, index, bags["doc_id"].to_numpy(), is_toxic)
+
+
+def _vote_on_examples(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The share that each example gets from the others."""
-    ids, shares, k = chunk["doc_id"].to_numpy(), np.zeros(len(chunk)), model.fitting.neighbours
-    for text, (terms, weights, _) in _unit_vectors(split(chunk["text"].to_pylist()), model.cues, model.idf).items():
-        examples, cosines, _ = model.index.nearest(terms, weights, k + 1)
-        others = np.flatnonzero(model.example_ids[examples] != ids[text])[:k]
-        shares[text] = _toxic_share(model, examples[others], cosines[others])
-    return {"share": shares, "toxic": chunk["toxic"]}
+    k = model.fitting.neighbours
+    for batch in batches:
+        shares = []
+        for own_id, words, counts in zip(batch["doc_id"].to_pylist(), batch["words"], batch["counts"]):
+            terms = find(model.vocabulary, words.values.to_numpy().view(np.uint64))
+            examples, cosines = model.nearest(terms, counts.values.to_numpy(), k + 1)
+            others = np.flatnonzero(model.example_ids[examples] != own_id)[:k]
+            shares.append(model.toxic_share(examples[others], cosines[others]))
+        yield {"share": shares, "toxic": batch["toxic"]}
 
 
 def _score(model: ToxicityModel, split: LetterSplitter, chunk: pa.RecordBatch) -> Columns:
-    words = split(chunk["text"].to_pylist())
-    shares, cue_words, neighbours = np.zeros(len(chunk)), [[]] * len(chunk), [[]] * len(chunk)
-    for text, (terms, weights, places) in _unit_vectors(words, model.cues, model.idf).items():
-        examples, cosines, _ = model.index.nearest(terms, weights, model.fitting.neighbours)
-        shares[text] = _toxic_share(model, examples, cosines)
-        cue_words[text] = [words.spelling(place) for place in places]
-        evidence = model.example_ids[examples], cosines.clip(max=1), model.example_is_toxic[examples]
-        neighbours[text] = list(zip(*(column.tolist() for column in evidence)))
+    words, found, cue_words = split(chunk["text"].to_pylist()), [], []
+    for (start, stop), (hashes, counts) in zip(pairwise(words.offsets), _bags(words)):
+        terms, own = find(model.vocabulary, hashes), words.hashes[start:stop]
+        found.append(model.nearest(terms, counts, model.fitting.neighbours))
+        places = sorted(start + np.argmax(own == cue) for cue in hashes[model.leans[terms] >= 0.5])
+        cue_words.append(list(map(words.spelling, places)))
+    shares = np.array([model.toxic_share(*neighbours) for neighbours in found])
     return {
         "doc_id": chunk["doc_id"],
         "score": _logistic(model.slope * shares + model.intercept),
         "vote_share": shares,
         "cue_words": cue_words,
-        "neighbours": neighbours,
+        "neighbours": _evidence(model, *zip(*found)),
     }
 
 
+def _evidence(model: ToxicityModel, examples: Sequence[np.ndarray], cosines: Sequence[np.ndarray]) -> pa.ListArray:
+    numbers = np.concatenate(examples)
+    fields = model.example_ids[numbers], np.concatenate(cosines).clip(max=1), model.example_is_toxic[numbers]
+    described = pa.StructArray.from_arrays(fields, ["example_id", "similarity", "toxic"])
+    return list_column(offsets_of(list(map(len, examples))), described)
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
