@@ -7,7 +7,7 @@ leaf of any size. A line's *backbone* is its best supported tokens, and a token
 support is a variable field. "Posted by our editor Ann on 3 May" becomes "Posted by our editor <*> on <*> <*>".
 
 A short line can repeat by chance, so it takes several documents to make it boilerplate. A long line is a *passage*:
-a second document with it holds a copy.
+a second document with the same words holds a copy.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ class TemplateTree:
     The backbone is ``similarity`` of a line's tokens, and at least one more than the leading ones. Fewer leading
     tokens let fields vary earlier in a line, at the cost of more lines to compare.
 
-    ``min_documents`` holds for lines of up to ``short_line_tokens``. A longer line recurs from two documents on. If
-    most of its tokens have digits, it is a row of data, and does so only where it is repeated as written.
+    A line of more than ``short_line_tokens`` also recurs if just two documents have it with only its numbers changed.
+    If most of its tokens have digits, it is a row of data, and must be repeated as written for that.
     """
 
     leading_tokens: int = 3
@@ -52,26 +52,25 @@ class TemplateTree:
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The boilerplate of a corpus: each recurring ``template`` with ``n_documents``, ``n_lines``, ``first_doc_id``."""
-    return _recurring(_templated_lines(docs, tree), tree).drop("template_id", "is_passage")
+    widest = F.max(F.struct("n_documents", "n_lines", "first_doc_id")).alias("widest")
+    return _recurring(_templated_lines(docs, tree), tree).groupBy("template").agg(widest).select("template", "widest.*")
 
 
-def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = False
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = True) -> DataFrame:
     """All rows and columns of ``docs``, with the lines of recurring templates removed from ``text``.
 
-    ``n_lines`` (before) and ``n_dropped_lines`` are added, in place of any columns of those names. The document with
-    the smallest id keeps a passage. With ``keep_first`` it keeps the lines of any template, so that nothing leaves the
-    corpus altogether.
+    ``n_lines`` (before) and ``n_dropped_lines`` are added, in place of any columns of those names. With
+    ``keep_first``, the document with the smallest id keeps a template's lines, whatever their length, so that nothing
+    leaves the corpus altogether.
 
     Lines end at line feeds, and tokens at spaces, tabs and carriage returns. Blank lines stay. A null text stays
     null, and like an empty one has no lines. Rows that share an id count as one document, and rows without an id as
-    none, but each is cleaned by its own text.
+    none, but each is cleaned by its own text. Very long texts and lines count whole. An empty table gives no rows.
     """
     lines = _templated_lines(docs, tree)
-    recurring = lookup_table(_recurring(lines, tree).select("template_id", "first_doc_id", "is_passage"))
-    stays = (F.col("is_passage") | F.lit(keep_first)) & F.expr("origin.doc_id <=> first_doc_id")
-    dropped = lines.drop("is_passage").join(recurring, "template_id").where(~stays)
+    recurring = lookup_table(_recurring(lines, tree).select("template_id", "first_doc_id"))
+    stays = F.lit(keep_first) & F.expr("origin.doc_id <=> first_doc_id")
+    dropped = lines.join(recurring, "template_id").where(~stays)
     by_text = lookup_table(dropped.groupBy("origin").agg(F.collect_set("line_no").alias("dropped")))
 
     rows = docs.select(F.struct("*").alias("row"), _origin(), F.split("text", "\n").alias("lines"))
@@ -110,34 +109,34 @@ def _documents_needed(is_passage: str, tree: TemplateTree) -> Column:
     return F.when(F.col(is_passage), 2).otherwise(tree.min_documents)
 
 
-def _shapes() -> Column:
-    """The forms in which a line can recur, each with its ``leaf``, its ``shape`` and whether it ``is_passage``."""
-
-    def form(leaf: Column, shape: Column, is_passage: Column) -> Column:
-        return F.struct(*named(leaf=leaf, shape=shape, is_passage=is_passage))
-
-    leaf, is_long, has_words = F.col("leaf"), F.col("is_long"), F.col("line").rlike(_TOKEN_WITHOUT_DIGIT)
+def _shapes() -> list[Column]:
+    """A line's ``shape``, in which numbers are masked, and if it is a long row of data, that ``row`` as written."""
+    has_words = F.col("line").rlike(_TOKEN_WITHOUT_DIGIT)
     written, masked = F.array_join("tokens", " "), _masked(F.col("tokens"))
-    # Unrelated rows of data look alike once masked, so only the row as written, in a leaf of its own, is a passage.
-    is_row = is_long & has_words & (2 * F.regexp_count("line", F.lit(_TOKEN_WITH_DIGIT)) > F.size("tokens"))
-    row_forms = F.array(form(leaf, masked, F.lit(False)), form(F.xxhash64(written), written, F.lit(True)))
-    # A line of nothing but numbers is data, and recurs only if the numbers do.
-    shape = F.when(has_words, masked).otherwise(written)
-    return F.when(is_row, row_forms).otherwise(F.array(form(leaf, shape, is_long)))
+    # Unrelated rows of data look alike once masked.
+    is_row = F.col("is_long") & has_words & (2 * F.regexp_count("line", F.lit(_TOKEN_WITH_DIGIT)) > F.size("tokens"))
+    # A line of nothing but numbers is data too, and recurs only if the numbers do.
+    return named(shape=F.when(has_words, masked).otherwise(written), row=F.when(is_row, written))
 
 
 def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of every line in a leaf that has enough lines for one to recur."""
+    """Each line under its ``template`` if its leaf has enough lines for one to recur, and each passage under itself."""
     lines = _lines(docs, tree)
-    leaves = lines.groupBy("leaf", "is_long").count()
-    busy_leaves = lookup_table(leaves.where(F.col("count") >= _documents_needed("is_long", tree)).select("leaf"))
-    shaped = materialize(lines.join(busy_leaves, "leaf").select("origin", "line_no", F.inline(_shapes())))
-    shaped = shaped.withColumn("shape_id", _digest("shape"))
-    templates = _generalize(materialize(shaped.groupBy("leaf", "shape_id", "shape").count()), tree)
-    return shaped.drop("leaf", "shape").join(broadcast_if_small(materialize(templates)), "shape_id")
+    leaves = lines.groupBy("leaf", "is_long").count().where(F.col("count") >= _documents_needed("is_long", tree))
+    busy = lookup_table(leaves.select("leaf", (F.col("count") >= tree.min_documents).alias("is_full")))
+    shaped = materialize(lines.join(busy, "leaf").select("origin", "line_no", "leaf", "is_long", "is_full", *_shapes()))
+
+    varying = shaped.where("is_full").withColumn("shape_id", _digest("shape"))
+    templates = materialize(_generalize(materialize(varying.groupBy("leaf", "shape_id", "shape").count()), tree))
+    generalized = varying.join(broadcast_if_small(templates), "shape_id").withColumn("is_passage", F.lit(False))
+    # No template starts with a line break, so a passage never shares the id of one.
+    passage = F.coalesce("row", "shape")
+    itself = named(template=passage, template_id=_digest(F.concat(F.lit("\n"), passage)), is_passage="true")
+    passages = shaped.where("is_long").select("origin", "line_no", *itself)
+    return passages.union(generalized.select(passages.columns))
 
 
-def _digest(text: str) -> Column:
+def _digest(text: str | Column) -> Column:
     return F.unhex(F.md5(text))
 
 

@@ -36,11 +36,10 @@ def by_a_plain_tree(texts: dict, tree: TemplateTree) -> dict:
         backbone = min(sorted(counts)[-size:], default=0)
         return tuple(token if 2 * count > backbone else "<*>" for token, count in zip(tokens, counts))
 
-    def forms(line: str, tokens: tuple) -> dict:
-        """The line's templates, each with whether it stands for a passage."""
-        if len(tokens) > 50 and 2 * tokens.count("<*>") > len(tokens):
-            return {template(tokens): False, tuple(line.split()): True}
-        return {template(tokens): len(tokens) > 50} if tokens else {}
+    def forms(line: str, tokens: tuple) -> list:
+        """The forms in which a line can recur, each with the documents that this takes."""
+        passage = tuple(line.split()) if 2 * tokens.count("<*>") > len(tokens) else tokens
+        return [(template(tokens), tree.min_documents)] * bool(tokens) + [(passage, 2)] * (len(tokens) > 50)
 
     holders = defaultdict(set)
     for key, own in lines.items():
@@ -48,13 +47,11 @@ def by_a_plain_tree(texts: dict, tree: TemplateTree) -> dict:
             for form in forms(line, tokens):
                 holders[form].add(key)
 
-    def is_dropped(key: int, form: tuple, is_passage: bool) -> bool:
-        return key != min(holders[form]) if is_passage else len(holders[form]) >= tree.min_documents
+    def is_dropped(key: int, form: tuple) -> bool:
+        return len(holders[form]) >= form[1] and key != min(holders[form])
 
     return {
-        key: "\n".join(
-            line for line, tokens in own if not any(is_dropped(key, *form) for form in forms(line, tokens).items())
-        )
+        key: "\n".join(line for line, tokens in own if not any(is_dropped(key, form) for form in forms(line, tokens)))
         for key, own in lines.items()
     }
 
@@ -67,7 +64,7 @@ def test_variable_fields_are_generalized_and_their_lines_dropped(spark):
         "<*> page loaded in <*>": 6,
     }
     with session_settings(spark, NO_BROADCASTS):
-        cleaned = keyed(drop_recurring_lines(pages), "doc_id", "text n_lines n_dropped_lines")
+        cleaned = keyed(drop_recurring_lines(pages, keep_first=False), "doc_id", "text n_lines n_dropped_lines")
     assert cleaned == {key: (body, 6, 3) for key, body in enumerate(BODIES)}
 
 
@@ -90,6 +87,13 @@ def test_a_passage_may_vary_in_its_fields_but_a_long_row_of_other_numbers_is_no_
     assert keyed(cleaned, "doc_id", "text") == dict(enumerate([*kept, "", ""]))
 
 
+def test_long_lines_that_share_only_an_opening_stay_and_one_copy_of_a_poem_does(spark):
+    opening, poem = prose(Random(1), 60), "roses are red\nviolets are blue"
+    kept = [f"{opening} {prose(Random(n), 40)}" for n in (2, 3)] + [poem]
+    cleaned = drop_recurring_lines(documents(spark, kept + [poem] * 4))
+    assert keyed(cleaned, "doc_id", "text") == dict(enumerate(kept + [""] * 4))
+
+
 def test_the_sample_is_cleaned_as_a_plain_tree_would(spark, sample_data):
     folder = sample_data / "sf0.01"
     texts = sample_texts(folder)
@@ -99,7 +103,7 @@ def test_the_sample_is_cleaned_as_a_plain_tree_would(spark, sample_data):
 
 def test_documents_count_and_not_rows_or_lines_and_the_first_can_keep_its_lines(spark):
     rows = [(1, "chorus\nchorus\nmenu"), (1, "menu\nchorus"), (2, "menu"), (None, "chorus\nmenu")]
-    cleaned = drop_recurring_lines(table(spark, rows), TemplateTree(min_documents=2), keep_first=True)
+    cleaned = drop_recurring_lines(table(spark, rows), TemplateTree(min_documents=2))
     assert values(cleaned, "doc_id text") == [(None, "chorus"), *rows[:2], (2, "")]
 
 
