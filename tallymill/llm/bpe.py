@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import sys
 from array import array
 from collections.abc import Sequence
-from functools import cached_property, partial
-from itertools import accumulate, pairwise
+from functools import cache, cached_property, partial
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ from tallymill.llm.frames import or_empty, texts_of
 # The pattern that cuts a text into the pieces that the 50k byte-level vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The character classes of that pattern, each with a member that every version of Unicode agrees on; and a non-member.
+_CLASS_MEMBERS = {r"\p{L}": "\u00aa", r"\p{N}": "\u00b2", r"\s": "\u2003"}
+_IN_NO_CLASS = "\uffff"
+
 _MEMO_ENTRIES = 170_000
 _NO_TOKEN = -1
 
@@ -45,6 +52,21 @@ def read_ranks(name: str, folder: str | None = None) -> list[bytes]:
     return [tokens[rank] for rank in range(len(tokens))]
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """The characters that ``regex`` and ``tiktoken`` class differently, each with one that both class as the latter does.
+
+    The two follow different versions of Unicode. An encoding whose pattern is a class keeps just its members.
+    """
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    single_bytes, stand_ins = {bytes([byte]): byte for byte in range(256)}, {}
+    for pattern, member in _CLASS_MEMBERS.items():
+        keeping = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        wanted, found = set(bytes(keeping.encode_ordinary(everything)).decode()), set(regex.findall(pattern, everything))
+        stand_ins = dict.fromkeys(found - wanted, _IN_NO_CLASS) | stand_ins | dict.fromkeys(wanted - found, member)
+    return str.maketrans(stand_ins)
+
+
 class _Memo(dict):
     """The results of a function by argument. When it is full the newest go, since frequent arguments come early."""
 
@@ -65,6 +87,8 @@ class BytePairCodec:
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         self.tokens = list(tokens)
         self.pattern = regex.compile(pattern)
+        self._stand_ins = _stand_ins()
+        self._may_differ = re.compile(f"[{chr(min(self._stand_ins, default=sys.maxunicode))}-{chr(sys.maxunicode)}]")
         ranks = {token: rank for rank, token in enumerate(self.tokens)}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
@@ -120,6 +144,12 @@ class BytePairCodec:
     def _token_bytes(self) -> pa.Array:
         return pa.array(self.tokens, pa.binary())
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, with letters, numbers and spaces as ``tiktoken`` knows them."""
+        if text.isascii() or not self._may_differ.search(text):
+            return self.pattern.findall(text)
+        return [text[slice(*match.span())] for match in self.pattern.finditer(text.translate(self._stand_ins))]
+
     def extend(self, piece: bytes, last_tokens: list[int]) -> list[int]:
         """Complete the table of a piece, given its first entries. Entry ``i`` belongs to the first ``i + 1`` bytes."""
         suffixes, compatible = self._suffixes, self._compatible
@@ -139,7 +169,7 @@ class BytePairCodec:
         return ids[::-1]
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        packed = [b"".join(map(self._packed_ids.__getitem__, self.pattern.findall(text))) for text in texts]
+        packed = [b"".join(map(self._packed_ids.__getitem__, self.split(text))) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_column(offsets_of([len(text) // ids.itemsize for text in packed]), ids)
 
@@ -155,12 +185,12 @@ class BytePairCodec:
         A new piece inherits from the old piece that starts at the same byte, as far as both are untouched.
         """
         edited = text[:start] + insert + text[end:]
-        old_ends = dict(pairwise(accumulate((len(piece.encode()) for piece in self.pattern.findall(text)), initial=0)))
+        old_ends = dict(pairwise(accumulate((len(piece.encode()) for piece in self.split(text)), initial=0)))
         before = len(text[:start].encode())
         after = before + len(insert.encode())
         shift = after - len(text[:end].encode())
         new_table, computed = [], 0
-        for piece in map(str.encode, self.pattern.findall(edited)):
+        for piece in map(str.encode, self.split(edited)):
             position = len(new_table)
             origin, limit = (position - shift, len(table)) if position >= after else (position, before)
             known = list(table[origin : min(old_ends.get(origin, 0), limit, origin + len(piece))])
@@ -172,7 +202,8 @@ class BytePairCodec:
 def encode(docs: DataFrame, codec: BytePairCodec, *, decode_again: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row. ``decode_again`` adds the bytes ``decoded`` from them, as a check.
 
-    A null text is empty and has no tokens. Rows are encoded one by one, so null and repeated ids pass through.
+    A null text is empty and has no tokens, and a very long text or word is encoded whole, in linear time. Rows are
+    encoded one by one, so null and repeated ids pass through, and an empty table gives no rows.
     """
 
     def work(chunk: pa.RecordBatch) -> Columns:

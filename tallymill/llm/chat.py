@@ -55,7 +55,7 @@ def prefix_examples(
 
     Null roles and texts are empty. Turns without a number come last, and ties are ordered by role and text. Repeated
     rows are all kept. Rows without a ``conv_id`` form one conversation. A conversation must fit in a row, because
-    its last example is all of it.
+    its last example is all of it. Very long texts are kept whole, and an empty table gives no rows.
     """
     turn = F.struct(*named(unnumbered="turn IS NULL", turn="turn", role=or_empty("role"), text=or_empty("text")))
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

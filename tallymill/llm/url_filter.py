@@ -47,7 +47,8 @@ def judge_urls(
     ``keys_per_cascade`` bounds what a plan carries. A longer list is dealt into several cascades, one pass each.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null, empty and repeated keys do no
-    harm. Rows are judged one by one, so null and repeated ids pass through.
+    harm. Rows are judged one by one, so null and repeated ids pass through. Very long URLs are read whole, and an
+    empty table gives no rows.
     """
     entry = F.trim("key")
     key = F.concat(_lower(F.substring_index(entry, "/", 1)), F.regexp_extract(entry, "(?s)/.*", 0))

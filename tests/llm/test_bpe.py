@@ -1,3 +1,4 @@
+import sys
 from hashlib import sha256
 from random import Random
 
@@ -40,6 +41,16 @@ def test_ids_equal_those_of_merging_on_token_soup_runs_and_all_scripts(tokenizer
     assert codec.encode(texts).to_pylist() == merging.encode_ordinary_batch(texts)
 
 
+def test_every_code_point_is_cut_as_tiktoken_cuts_it(codec, merge):
+    """An apostrophe goes with the character before it, unless that is a letter, a number or a space."""
+    (ending,) = merge("'s")
+    for first in set(range(0, sys.maxunicode + 1, 0x800)) - {0xD800}:
+        text = "".join(f"{chr(code)}'s" for code in range(first, first + 0x800))
+        by_pieces = b"".join(b"|" if piece == "'s" else piece.encode() for piece in codec.split(text))
+        assert by_pieces == b"".join(b"|" if token == ending else codec.tokens[token] for token in merge(text))
+    assert codec.encode(["\u0558's"]).to_pylist() == [merge("\u0558's")]
+
+
 @settings(deadline=None, max_examples=300)
 @given(before=TEXTS, removed=TEXTS, after=TEXTS, insert=TEXTS)
 def test_an_edited_table_equals_a_fresh_one(codec, merge, before, removed, after, insert):
