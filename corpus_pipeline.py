@@ -3,8 +3,8 @@
 A stage takes a session, the documents that the stage before it kept, and the data folder, which also holds
 ``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
 
-Null and empty texts pass every filter and have no tokens. Rows that share a ``doc_id`` are one document to the
-filters, which keep or drop them together. No documents in gives no rows out.
+Null and empty texts pass every filter and have no tokens, and every stage reads very long texts whole. Rows that
+share a ``doc_id`` are one document to the filters, which keep or drop them together. No documents in gives no rows out.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.decontamination import benchmark_matches
-from tallymill.llm.frames import without_documents
+from tallymill.llm.frames import lookup_table, texts_of, without_documents
 from tallymill.llm.line_templates import drop_recurring_lines
 from tallymill.llm.minhash import near_duplicate_groups
 from tallymill.llm.queries import TOXIC_FROM_SCORE, encoded_with_digests, read_corpus_table, toxicity_model
 from tallymill.llm.toxicity import score_toxicity
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import scratch_scope
+from tallymill.sinks.outputs import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The first document with a line keeps it. Otherwise a text with many copies would vanish before the next stage
     could keep one of them.
     """
-    cleaned = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("given")), keep_first=True)
+    cleaned = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
     untouched = F.col("n_dropped_lines") == 0
     columns = {name: F.col("given")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -43,8 +44,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
-    return without_documents(docs, near_duplicate_groups(docs).where("NOT kept"))
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Removing recurring lines takes a copy's long lines and leaves the original's, after which the two no longer look
+    alike. So a document whose text has changed is compared both as it is and as it stands in ``documents``.
+    """
+    texts = texts_of(docs)
+    present = lookup_table(texts.selectExpr("doc_id AS present_id", "xxhash64(text) AS present_text").distinct())
+    has_changed = F.expr("doc_id = present_id AND xxhash64(text) != present_text")
+    originals = texts_of(read_corpus_table(spark, sf_dir, "documents")).join(present, has_changed, "left_semi")
+    return without_documents(docs, near_duplicate_groups(texts.union(originals)).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +75,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is published as Parquet and read back.
+
+    A run on an ``output`` folder that holds some stages' results goes on after them. A stage's intermediate tables are
+    removed as soon as it ends.
+    """
+    folder, docs = OutputFolder(spark, output), read_corpus_table(spark, sf_dir, "documents")
+    if folder.current().notes.get("corpus", sf_dir) != sf_dir:
+        raise ValueError(f"{output} holds the results for another corpus")
+    for name, stage in STAGES:
+        if name not in folder.current().datasets:
+            with scratch_scope(), folder.publish(corpus=sf_dir) as edition:
+                edition.write(**{name: stage(spark, docs, sf_dir)})
+        docs = folder.read(name)
     return docs
