@@ -76,6 +76,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     A null, empty or blank text has no shingles and is linked with nothing. Rows that share an id are one document,
     linked through any of its texts. A row without an id is linked with nothing, has no component and is kept.
+    Very long texts are compared whole, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     schema = "doc_id long, n_chars long, n_shingles long, set_id binary, signature binary"
@@ -147,12 +148,12 @@ def _sign(minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
 
 
 def _bucket_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """A row for each set and bucket that it shares with another, with the bucket's first set as its leader."""
+    """A row for each set and bucket that it shares with another document, with the bucket's first set as its leader."""
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     band_values = F.substring("signature", F.col("band") * minhash.band_rows + 1, minhash.band_rows)
     entries = banded.select("set_no", "doc_id", "n_chars", "band", F.xxhash64("band", band_values).alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(*named(leader="min(set_no)", size="count(*)"))
-    return materialize(entries.join(lookup_table(buckets.where("size > 1").drop("size")), "bucket"))
+    buckets = entries.groupBy("bucket").agg(*named(leader="min(set_no)", is_shared="min(doc_id) < max(doc_id)"))
+    return materialize(entries.join(lookup_table(buckets.where("is_shared").drop("is_shared")), "bucket"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

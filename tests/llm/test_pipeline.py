@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 from random import Random
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -12,7 +13,7 @@ from tallymill.llm.line_templates import drop_recurring_lines
 from tallymill.llm.queries import read_corpus_table
 from tallymill.runtime.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, prose, save, with_clashing_columns
-from tests.support import keyed, values
+from tests.support import Stop, keyed, values
 
 QUESTION = "{} buys {} pears at the market and gives {} of them to a friend, so how many pears are left in the basket?"
 FOOTER = "Subscribe to our newsletter today"
@@ -30,13 +31,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
     clean = {key: f"{prose(random, 60)}\n{prose(random, 60)}" for key in range(100, 200)}
     toxic = {key: f"{prose(random, 40)} grobnik snarfle" for key in range(200, 230)}
     clean[104] = "\n".join(prose(Random(n), 40) for n in range(2, 5))
+    clean[105] = "\n".join(prose(Random(n), 80 if n % 2 else 20) for n in range(5, 9))
     with_footer = {key: f"{clean[key]}\n{FOOTER}" for key in range(110, 120)}
     copies = dict.fromkeys(range(300, 310), clean[100]) | {400: clean[101]}
-    with_copied_line = {401: f"{clean[102]} indeed"}
-    near_copies = {402: clean[103].replace("\n", " indeed\n") + " indeed"}
-    near_copies |= {403: clean[104], 404: f"{clean[104]} indeed"}
+    near_copies = {401: f"{clean[102]} indeed", 402: clean[103].replace("\n", " indeed\n") + " indeed"}
+    near_copies |= {403: clean[104], 404: f"{clean[104]} indeed", 405: clean[105]}
     leaks = {500: f"{prose(random, 50)}. {QUESTION.format('Omar', 12, 'five')}"}
-    texts = clean | toxic | with_footer | copies | with_copied_line | near_copies | leaks
+    texts = clean | toxic | with_footer | copies | near_copies | leaks
     labels = [(key, int(key in toxic)) for key in range(100, 225)]
     data_dir = save_corpus(tmp_path, [*texts.items(), *ODD_ROWS], labels, [QUESTION.format("Mia", 7, 2)])
 
@@ -48,7 +49,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
         assert values(kept, "doc_id") == [row for row in values(docs, "doc_id") if row[0] not in cases], name
         docs = kept
 
-    expected = clean | {110: with_footer[110], 401: with_copied_line[401].split("\n")[1]}
+    expected = clean | {110: with_footer[110]}
     ordinary = "doc_id BETWEEN 100 AND 999"
     assert keyed(docs.where(ordinary), "doc_id", "n_chars") == {key: len(text) for key, text in expected.items()}
     assert keyed(encode(spark, docs, data_dir).where(ordinary), "doc_id", "decoded_sha256") == {
@@ -56,8 +57,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
     }
 
 
-def test_empty_tables_give_no_rows(spark, tmp_path, tokenizers):
-    result = corpus_pipeline.run(spark, save_corpus(tmp_path, []))
+def test_empty_tables_give_no_rows_and_a_stopped_run_goes_on_after_its_last_stage(spark, tmp_path, output, tokenizers):
+    data_dir, stages = save_corpus(tmp_path, []), corpus_pipeline.STAGES
+    dying = [(name, Mock(side_effect=Stop)) for name, _ in stages]
+    with patch.object(corpus_pipeline, "STAGES", stages[:2] + dying[2:]), pytest.raises(Stop):
+        corpus_pipeline.run(spark, data_dir, output)
+    with patch.object(corpus_pipeline, "STAGES", dying[:2] + stages[2:]):
+        result = corpus_pipeline.run(spark, data_dir, output)
     assert result.isEmpty() and "token_ids" in result.columns
 
 
