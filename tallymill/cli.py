@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from tallymill.catalog import entry_points
 from tallymill.operators.controls import ControlError
+from tallymill.operators.schedules import AssetKind
 from tallymill.periods import shift_month
 from tallymill.policy import AccountOverride, Policy
 from tallymill.runtime.session import build_session
@@ -32,6 +33,10 @@ def _month(text: str) -> str:
     return f"{shift_month(_day('today'), -1):%Y-%m}" if text == "last" else text
 
 
+def _yes_or_no(text: str) -> bool:
+    return bool(["no", "yes"].index(text))
+
+
 # How the text of each option is read, and what it holds.
 _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "as_of": (_day, "the reporting date, YYYY-MM-DD or 'today'"),
@@ -39,8 +44,11 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
         lambda text: BASE_CASE._replace(**json.loads(text)),
         "JSON object of rates that differ from the base case",
     ),
+    "batches": (int, "in how many steps to take in new pulls"),
     "bucket_bounds": (lambda text: list(map(int, text.split(","))), "last days of the age buckets, such as 30,60,90"),
+    "buckets": (int, "number of buckets; by default one per 2 GiB"),
     "budget": (str, "output folder of load_budget"),
+    "compact": (_yes_or_no, "yes or no"),
     "control_sql": (str, "SQL that returns the expected row_count or control_total"),
     "cutoffs": (lambda text: text.split(","), "months of earlier closes, separated by commas"),
     "end": (_month, "final month, YYYY-MM or 'last'"),
@@ -49,7 +57,9 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "first_load_before": (datetime.fromisoformat, "ISO 8601 date or time"),
     "horizon": (int, "months ahead"),
     "ids": (str, "name of the extract that holds the ids"),
+    "kinds": (lambda text: [AssetKind(**item) for item in json.loads(text)], "JSON list of kinds of asset"),
     "material": (lambda text: Threshold(*map(Decimal, text.split(","))), "AMOUNT,SHARE such as 5000,0.10"),
+    "moment": (datetime.fromisoformat, "ISO 8601 date or time"),
     "month": (_month, "the month to close or report through, YYYY-MM or 'last'"),
     "months": (int, "number of trailing months"),
     "overrides": (
@@ -58,6 +68,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     ),
     "pace": (lambda text: Pace(**json.loads(text)), 'JSON object such as {"interval": "5 minutes"}'),
     "parameters": (json.loads, "JSON object of values for :name markers"),
+    "partners": (json.loads, "JSON object of subsidiary ids by account number"),
     "period": (str, "TTM, YYYY-Qn, YYYY-MM or YYYY-MM:YYYY-MM"),
     "periods": (lambda text: text.split(","), "periods, separated by commas"),
     "phase": (str, "close, post-close, reforecast or all"),
@@ -72,8 +83,12 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "significant": (lambda text: Threshold(*map(Decimal, text.split(","))), "AMOUNT,SHARE such as 2500,0.05"),
     "sql": (str, "the request, in Spark SQL"),
     "start": (str, "first month, YYYY-MM"),
+    "statement": (str, "path of a table of bank statement lines"),
     "test_from": (date.fromisoformat, "YYYY-MM-DD"),
+    "threshold": (Decimal, "least similarity, above 0 and up to 1"),
     "total_column": (str, "the column whose sum is checked"),
+    "verify": (_yes_or_no, "yes or no"),
+    "window_days": (int, "how many days an entry may precede its statement line"),
 }
 
 

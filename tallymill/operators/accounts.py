@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import fields_once, first_match, literal_rows
+from tallymill.functions.columns import fields_once, first_match, literal_rows, named
 from tallymill.functions.text import mentions
+from tallymill.operators.intervals import first_covering
+from tallymill.operators.series import stack
 from tallymill.policy import (
     BS_SECTIONS,
     INCOME_TAX,
@@ -19,8 +21,11 @@ from tallymill.policy import (
     AccountRange,
     Policy,
 )
+from tallymill.runtime.scratch import materialize
+from tallymill.sources.extracts import read_file
 
 ADDBACKS = ("depreciation", "amortization", "stock_compensation", "net_interest", "tax")
+RULES_TABLE = "priority bigint, account_number string, low int, high int, section string, line_item string"
 
 
 def account_code() -> Column:
@@ -45,8 +50,11 @@ def classify_accounts(accounts: DataFrame, policy: Policy = STANDARD) -> DataFra
     """Add ``code``, ``section``, ``line_item`` and ``statement`` (``PL``, ``BS`` or null) by account number.
 
     An exact override beats the ranges, and among ranges the first wins. An account that nothing
-    covers goes to the section ``Unmapped`` under its own name.
+    covers goes to the section ``Unmapped`` under its own name. The policy's own few rules are constants
+    in the plan; with a ``rules_table``, all are joined.
     """
+    if policy.rules_table:
+        return materialize(_placed(with_winning_rule(accounts, mapping_rules(accounts.sparkSession, policy))))
     line = "struct<section string, line_item string, statement string>"
     overrides = literal_rows(
         [(rule.account_number, _placement(rule)) for rule in policy.overrides], number="string", line=line
@@ -62,6 +70,41 @@ def classify_accounts(accounts: DataFrame, policy: Policy = STANDARD) -> DataFra
     return accounts.withColumn("code", account_code()).select("*", fields_once(placement))
 
 
+def mapping_rules(spark: SparkSession, policy: Policy) -> DataFrame:
+    """All of a policy's rules as one struct column, ``rule``. Of the rules that fit an account, the least wins.
+
+    That order is: the policy's overrides, the table's exact rules, the table's ranges and the policy's ranges. A row of
+    the table (``RULES_TABLE``) is exact if it has an ``account_number``, and a lower ``priority`` comes first.
+    """
+    own = [(0, place, rule.account_number, None, None, *rule[1:]) for place, rule in enumerate(policy.overrides, 1)]
+    own += [(3, place, None, *rule) for place, rule in enumerate(policy.ranges, 1)]
+    types = dict(column.split() for column in RULES_TABLE.split(", "))
+    rules = spark.range(0, 1, 1, 1).select(F.inline(literal_rows(own, tier="int", **types)))
+    if policy.rules_table:
+        table = read_file(spark, policy.rules_table, RULES_TABLE)
+        is_whole = F.expr("priority IS NOT NULL AND line_item IS NOT NULL AND (account_number IS NOT NULL OR low <= high)")
+        is_valid = is_whole & F.col("section").isin(*PL_SECTIONS, *BS_SECTIONS)
+        if invalid := table.where(~is_valid.eqNullSafe(True)).first():
+            raise ValueError(f"a rule needs a priority, a number or range, a known section and a line: {invalid}")
+        rules = stack(rules, table.distinct().withColumn("tier", F.expr("IF(account_number IS NULL, 2, 1)")))
+    return rules.select(F.struct("tier", *types).alias("rule"))
+
+
+def with_winning_rule(accounts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add each account's ``code``, and the least of the ``mapping_rules`` that fit it as ``rule``, or null."""
+    coded, rules = accounts.withColumn("code", account_code()), rules.select("rule", "rule.*")
+    exact = rules.where("account_number IS NOT NULL").groupBy("account_number").agg(*named(exact="min(rule)"))
+    ranged = first_covering(coded, "code", rules.where("account_number IS NULL"), "rule")
+    ruled = coded.join(exact, "account_number", "left").join(ranged, "code", "left")
+    return ruled.select(*coded.columns, *named(rule="nvl(exact, rule)"))
+
+
+def _placed(ruled: DataFrame) -> DataFrame:
+    statement = F.when(F.col("rule.section").isin(*PL_SECTIONS), "PL").when(F.isnotnull("rule"), "BS")
+    line = named(section=f"nvl(rule.section, '{UNMAPPED}')", line_item="nvl(rule.line_item, account_name)")
+    return ruled.select("*", *line, *named(statement=statement)).drop("rule")
+
+
 def addback(policy: Policy = STANDARD) -> Column:
     """Which of ``ADDBACKS`` a classified account is added back to EBITDA under, or null.
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Expr, named
+from tallymill.functions.columns import Expr, named, quoted
 from tallymill.functions.measures import money, total
 from tallymill.operators.series import add_up
 
@@ -63,3 +63,40 @@ def require_items_tie(controls: Mapping[str, tuple[DataFrame, DataFrame]]) -> No
     n_gaps, example = gaps.agg(F.count("*"), F.min(F.to_json(F.struct("*")))).first()
     if n_gaps:
         raise ControlError(f"{n_gaps} figures do not tie to their source, such as {example}")
+
+
+def require_none(subject: str, offending: DataFrame) -> None:
+    """Raise ``ControlError`` if there is any such row."""
+    n_rows, example = offending.agg(F.count("*"), F.min(F.to_json(F.struct("*")))).first()
+    if n_rows:
+        raise ControlError(f"there are {n_rows} {subject}, such as {example}")
+
+
+def content_totals(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that differ if a row is lost, doubled or changed, in whatever order the rows come."""
+    return named(row_count="count(*)", checksum=f"nvl(sum(hash({', '.join(map(quoted, columns))})), 0)")
+
+
+class Tally:
+    """Control totals of a source that are taken while ``rows`` is being written, and so cost no scan of their own."""
+
+    def __init__(self, source: DataFrame, totals: Sequence[Column]):
+        self._source, self._totals, self._observation = source, totals, Observation()
+        self.rows = source.observe(self._observation, *totals)
+
+    def require_tie(self, subject: str, output: DataFrame) -> None:
+        """After the write, raise ``ControlError`` unless ``output`` has the same totals.
+
+        A stage that ran again because an executor was lost has counted its rows twice. So if the totals differ, the
+        source is counted once more before the output is blamed.
+        """
+        found = self._counted(output)
+        if found != self._observed() and found != (expected := self._counted(self._source)):
+            raise ControlError(f"{subject} does not tie to its source: {found} instead of {expected}")
+
+    def _counted(self, rows: DataFrame) -> dict:
+        return rows.agg(*self._totals).first().asDict()
+
+    def _observed(self) -> dict:
+        # Where Spark has optimized an empty source away, it reports a row without fields, which Python cannot read.
+        return self._observation.get if self._observation._jo.getRow().length() else {}

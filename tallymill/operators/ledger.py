@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import Expr, any_of, as_column, named
 from tallymill.functions.dates import within
 from tallymill.functions.measures import total
-from tallymill.operators.accounts import classify_accounts
-from tallymill.operators.matching import having_match, in_key_ranges
+from tallymill.operators.accounts import classify_accounts, with_winning_rule
+from tallymill.operators.matching import covering, having_match, in_key_ranges, occupied_ranges
+from tallymill.operators.series import add_up
 from tallymill.periods import Period
 from tallymill.policy import Policy
 from tallymill.runtime.concurrency import together
@@ -21,6 +22,7 @@ from tallymill.runtime.sizing import broadcast_if_small
 
 ACCOUNT_LABELS = ("account_number", "account_name", "account_type")
 IS_POSTING_PERIOD = "is_adjust = 'F' AND is_quarter = 'F' AND is_year = 'F'"
+_DAYS_OF_A_SHORT_REPORT = 366
 
 
 def posting_periods(periods: DataFrame, during: Sequence[Period] = ()) -> DataFrame:
@@ -44,13 +46,20 @@ def line_totals() -> list[Column]:
 
 def on_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """The lines on some classified accounts, with bounds on their ids that reach the scan."""
-    return lines.where(_near_accounts(accounts)).join(broadcast_if_small(accounts), "account_id", "left_semi")
+    return lines.where(near_accounts(accounts)).join(broadcast_if_small(accounts), "account_id", "left_semi")
 
 
-def _near_accounts(accounts: DataFrame) -> Column:
+def near_accounts(accounts: DataFrame) -> Column:
+    """Bounds on ``account_id`` that let a scan skip most lines that are not on some classified accounts."""
     return in_key_ranges(accounts, "account_id", per="code DIV 100")
 
 
+def lines_in_periods(lines: DataFrame, accounts: DataFrame, periods: DataFrame) -> DataFrame:
+    """The single lines on some classified accounts in ordinary periods, with their ``month`` and the account's columns."""
+    months = broadcast_if_small(posting_periods(periods).select("period_id", "month"))
+    return lines.where(near_accounts(accounts)).join(broadcast_if_small(accounts), "account_id").join(months, "period_id")
+
+
 def account_activity(
     lines: DataFrame,
     transactions: DataFrame,
@@ -59,32 +68,67 @@ def account_activity(
     by: Sequence[str] = (),
     during: Sequence[Period] = (),
     history_of: Expr | None = None,
-    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """The ``line_totals`` of posted lines per account, period and ``by``, with all account columns and the month.
 
     A line is posted if its transaction, account and ordinary period exist. The classified accounts that meet
-    ``history_of`` are exempt from ``during``, as balances need. Lines that are partly summed already bring their
-    own ``totals``.
+    ``history_of`` are exempt from ``during``, as balances need.
 
-    The ledger is read once, and narrowed before it meets the headers. Lines are summed on their integer keys before
-    accounts are attached, so a busy account is reduced within each task.
+    The ledger's amounts are read once, and narrowed before they meet the headers. For up to a year, the ids of the
+    lines are looked at first, and only the headers near them are read.
     """
-    wanted, bounds = within("period_start", during), []
+    bounds = []
     if during:
         bounds.append(partial(in_key_ranges, posting_periods(periods, during), "period_id", per="month"))
         if history_of is not None:
-            bounds.append(partial(_near_accounts, accounts.where(history_of)))
-            wanted |= as_column(history_of)
+            bounds.append(partial(near_accounts, accounts.where(history_of)))
+        elif sum((period.end - period.start).days for period in during) <= _DAYS_OF_A_SHORT_REPORT:
+            lines = lines.where(bounds.pop()())
+            transactions = transactions.where(covering("transaction_id", occupied_ranges(lines, "transaction_id")))
     match_headers = partial(having_match, lines, transactions, "transaction_id")
     matched, *in_reach = together(lines.sparkSession, match_headers, *bounds)
+    return _summed(matched.where(any_of(in_reach)) if bounds else matched, accounts, periods, by, during, history_of)
+
+
+def stored_activity(
+    lines: DataFrame,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    periods: DataFrame,
+    posting_months: DataFrame,
+    by: Sequence[str] = (),
+    during: Sequence[Period] = (),
+    history_of: Expr | None = None,
+) -> DataFrame:
+    """``account_activity`` from the tables of a store, whose lines meet their headers bucket by bucket.
+
+    Only the ledger's folders for ``during`` are read. Which folders hold their headers is known from ``posting_months``
+    alone, and Spark prunes the others dynamically.
+    """
+    if during and history_of is not None:
+        lines = lines.where(within("month", during) | near_accounts(accounts.where(history_of)))
+    elif during:
+        lines, referred_to = (rows.where(within("month", during)) for rows in (lines, posting_months))
+        header_months = broadcast_if_small(referred_to.selectExpr("header_month AS month"))
+        transactions = transactions.join(header_months, "month", "left_semi")
+    return _summed(lines.join(transactions, "transaction_id", "left_semi"), accounts, periods, by, during, history_of)
+
+
+def _summed(
+    lines: DataFrame,
+    accounts: DataFrame,
+    periods: DataFrame,
+    by: Sequence[str],
+    during: Sequence[Period],
+    history_of: Expr | None,
+) -> DataFrame:
+    """Lines are summed on their integer keys before accounts are attached, so a busy account shrinks in each task."""
     return (
-        (matched.where(any_of(in_reach)) if during else matched)
-        .groupBy(*by, "account_id", "period_id")
-        .agg(*totals or line_totals())
+        lines.groupBy(*by, "account_id", "period_id")
+        .agg(*line_totals())
         .join(broadcast_if_small(posting_periods(periods)), "period_id")
         .join(broadcast_if_small(accounts), "account_id")
-        .where(wanted)
+        .where(within("period_start", during) | as_column("false" if history_of is None else history_of))
     )
 
 
@@ -133,3 +177,13 @@ def restate_with_overrides(activity: DataFrame, policy: Policy) -> DataFrame:
             *named(amount_before=total("amount", where="NOT restated"), amount_after=total("amount", where="restated"))
         )
     )
+
+
+def rule_usage(rules: DataFrame, accounts: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each mapping rule with the accounts that it wins and their postings. A row without a rule has the unmapped ones."""
+    postings = add_up(["account_id"], activity.select("account_id", "line_count", "amount"))
+    won = with_winning_rule(accounts, rules).join(postings, "account_id", "left")
+    usage = add_up(["rule"], rules, won.select("rule", *named(account_count="1L"), "line_count", "amount"))
+    status = """CASE WHEN rule IS NULL THEN 'unmapped' WHEN account_count = 0 THEN 'places_nothing'
+                     WHEN line_count = 0 THEN 'no_postings' ELSE 'in_use' END"""
+    return usage.select("rule.*", "account_count", "line_count", "amount", *named(status=status)).drop("tier")

@@ -6,6 +6,8 @@ These functions first run a small job on the table that is matched against. The
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from heapq import nlargest
+from itertools import accumulate, batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from tallymill.functions.columns import Expr, any_of, as_column, named
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizing import broadcast_if_small
 
+_ZONE_BITS = 13
+
 
 def covering(key: str, ranges: Iterable[Sequence[int | None]]) -> Column:
     """Whether the key lies in any of some ranges, both ends included. A range of nulls is empty."""
@@ -36,6 +40,22 @@ def in_key_ranges(wanted: DataFrame, key: str, per: Expr | None = None) -> Colum
     return covering(key, (row[-2:] for row in groups.agg(F.min(key), F.max(key)).collect()))
 
 
+def occupied_ranges(rows: DataFrame, key: str, most: int = 16) -> list[tuple[int, int]]:
+    """A few ranges that hold all keys and leave out the widest gaps, so that one stray key does not bring in all between.
+
+    Keys are first gathered into zones of equal leading bits, whose number does not grow with the rows.
+    """
+    dropped = f"greatest(int(log2(abs(double({key})) + 1)) - {_ZONE_BITS}, 0)"
+    zones = rows.where(f"{key} IS NOT NULL").groupBy(F.expr(f"shiftleft(shiftright({key}, {dropped}), {dropped})"))
+    spans = sorted(row[-2:] for row in zones.agg(F.min(key), F.max(key)).collect())
+    if not spans:
+        return []
+    highest = list(accumulate((high for _, high in spans), max))
+    gaps = [(before, low) for before, (low, _) in zip(highest, spans[1:]) if low > before + 1]
+    widest = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([spans[0][0], *chain(*widest), highest[-1]], 2))
+
+
 # Ids come in runs, so a set of them is held as words of 64 bits, one bit for each id.
 def _word(key: str) -> str:
     return f"shiftright({key}, 6)"
@@ -45,8 +65,30 @@ def _bit(key: str) -> str:
     return f"shiftleft(1L, int({key} & 63))"
 
 
-def _bit_set(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(*named(word=_word(key))).agg(*named(held=f"bit_or({_bit(key)})"))
+def bit_set(rows: DataFrame, key: str, by: Sequence[str] = (), *others: Column) -> DataFrame:
+    """The keys of each group as rows of ``word`` and the bits ``held`` in it, with any other aggregates."""
+    return rows.groupBy(*by, *named(word=_word(key))).agg(*named(held=f"bit_or({_bit(key)})"), *others)
+
+
+def union_of(bit_sets: DataFrame) -> DataFrame:
+    return bit_sets.groupBy("word").agg(*named(held="bit_or(held)"))
+
+
+def keys_missing_from(bit_sets: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The keys of some bit sets that another one lacks."""
+    compared = bit_sets.join(other.selectExpr("word", "held AS also_held"), "word", "left")
+    missing = compared.selectExpr("word", "held & ~nvl(also_held, 0) AS bits").where("bits <> 0")
+    places = missing.selectExpr("*", "explode(sequence(0, 63)) AS place").where("getbit(bits, place) = 1")
+    return places.selectExpr(f"shiftleft(word, 6) + place AS {key}")
+
+
+def with_membership(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a stored bit set holds the row's key."""
+    return (
+        rows.join(broadcast_if_small(keys), F.expr(f"{_word(key)} = word"), "left")
+        .withColumn(flag, F.expr(f"nvl(held & {_bit(key)}, 0) <> 0"))
+        .drop("word", "held")
+    )
 
 
 def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
@@ -56,12 +98,7 @@ def with_presence(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Dat
     broadcast, and the rows stay where they are, for tables far too large to broadcast themselves. Beyond the size
     limit the join shuffles, and adaptive execution splits the partition of a hot key.
     """
-    keys = broadcast_if_small(materialize(_bit_set(table, key)))
-    return (
-        rows.join(keys, F.expr(f"{_word(key)} = word"), "left")
-        .withColumn(flag, F.expr(f"nvl(held & {_bit(key)}, 0) <> 0"))
-        .drop("word", "held")
-    )
+    return with_membership(rows, materialize(bit_set(table, key)), key, flag)
 
 
 def having_match(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -69,6 +106,11 @@ def having_match(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return with_presence(rows, table, key, "has_match").where("has_match").drop("has_match")
 
 
+def lacking_match(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An anti join by way of ``with_presence``."""
+    return with_presence(rows, table, key, "has_match").where("NOT has_match").drop("has_match")
+
+
 def count_distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """One row with the exact number of ``distinct_keys``."""
-    return _bit_set(rows, key).agg(*named(distinct_keys="nvl(sum(bit_count(held)), 0)"))
+    return bit_set(rows, key).agg(*named(distinct_keys="nvl(sum(bit_count(held)), 0)"))

@@ -14,7 +14,7 @@ from tallymill.functions.columns import named, one_of
 from tallymill.functions.dates import month_of
 from tallymill.functions.measures import total
 from tallymill.operators.billing import CREDIT_NOTE, INVOICE, subscription_accounts
-from tallymill.operators.ledger import on_accounts, posting_periods
+from tallymill.operators.ledger import near_accounts, on_accounts, posting_periods
 from tallymill.operators.series import add_up, fill_gaps, over_time
 from tallymill.operators.statements import on_line
 from tallymill.policy import CURRENT_LIABILITIES, DEFERRED_REVENUE, REVENUE, STANDARD, Policy
@@ -74,10 +74,12 @@ def recognition_bridge(
     other_entries``. Each large table is read once.
     """
     fee_accounts = subscription_accounts(accounts, policy)
-    billed = document_lines.where("is_mainline = 'F'").join(fee_accounts, "account_id", "left_semi")
-    posted = lines.join(fee_accounts, "account_id", "left_semi").join(
-        broadcast_if_small(posting_periods(periods)), "period_id"
+    near = near_accounts(accounts.where(F.col("code").between(*policy.recurring_codes)))
+    billed, posted = (
+        rows.where(near).join(fee_accounts, "account_id", "left_semi")
+        for rows in (document_lines.where("is_mainline = 'F'"), lines)
     )
+    posted = posted.join(broadcast_if_small(posting_periods(periods)), "period_id")
     per_document = add_up(
         ["transaction_id", "posted_in"],
         billed.selectExpr("transaction_id", "amount AS billed"),

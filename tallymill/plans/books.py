@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Expr, one_of
+from tallymill.functions.dates import within
 from tallymill.operators import billing, close_tasks, ledger
 from tallymill.operators.accounts import classify_accounts
 from tallymill.operators.deals import current_deals
+from tallymill.operators.store import DOCUMENT_LINES, HEADERS, LEDGER, POSTING_MONTHS
 from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
 from tallymill.runtime.scratch import materialize
+from tallymill.sinks.outputs import Edition, OutputFolder
 from tallymill.sources import crm_catalog
 from tallymill.sources.budget_sheets import monthly_budget
 from tallymill.sources.extracts import read_optional_table, read_table
@@ -23,18 +27,40 @@ from tallymill.sources.pages import read_pages
 SUBSIDIARY = ("subsidiary_id",)
 DEPARTMENT = ("department_id",)
 SALES_PROCESS = ("pipeline_id",)
+EXTRACTS_NOTE = "store_of_extracts"
 
 
 @dataclass(frozen=True)
 class Books:
-    """A company's extracts. ``during`` limits what is read and defaults to all history."""
+    """A company's extracts, or a store that was loaded from them. ``during`` limits what is read; by default nothing.
+
+    Tables that a store does not hold are read from the extracts that it was loaded from.
+    """
 
     spark: SparkSession
     data_dir: str
     policy: Policy = STANDARD
 
+    @cached_property
+    def store(self) -> Edition | None:
+        edition = OutputFolder(self.spark, self.data_dir).current()
+        return edition if EXTRACTS_NOTE in edition.notes else None
+
+    @property
+    def extracts_dir(self) -> str:
+        return self.store.notes[EXTRACTS_NOTE] if self.store else self.data_dir
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if self.store and name in self.store.datasets:
+            return self.store.read(name).drop("month")
+        return read_table(self.spark, self.extracts_dir, name)
+
+    def documents(self, *during: Period) -> list[DataFrame]:
+        """Headers and document lines. A store leaves out the months outside ``during``; extracts cannot."""
+        if not self.store:
+            return self.tables(HEADERS, DOCUMENT_LINES)
+        stored = map(self.store.read, (HEADERS, DOCUMENT_LINES))
+        return [rows.where(within("month", during)).drop("month") for rows in stored]
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
@@ -51,8 +77,13 @@ class Books:
     ) -> DataFrame:
         """See ``ledger.account_activity``; ``only`` is a condition that the classified accounts must meet."""
         lines, transactions, accounts, periods = self.ledger()
+        if self.store:
+            lines, transactions = self.store.read(LEDGER), self.store.read(HEADERS)
         if only is not None:
             lines = ledger.on_accounts(lines, accounts.where(only))
+        if self.store:
+            months = self.store.read(POSTING_MONTHS)
+            return ledger.stored_activity(lines, transactions, accounts, periods, months, by, during, history_of)
         return ledger.account_activity(lines, transactions, accounts, periods, by, during, history_of)
 
     def billing_totals(self, **measures: billing.Measure) -> DataFrame:
@@ -67,14 +98,14 @@ class Books:
         return billing.arr_from(totals, "fees", self.table("erp_customers")), billing.spend_from(totals, "spend", by)
 
     def revenue(self, *during: Period) -> DataFrame:
-        return billing.customer_revenue(*self.tables("erp_transactions", "transaction_lines", "erp_customers"), during)
+        return billing.customer_revenue(*self.documents(*during), self.table("erp_customers"), during)
 
     def invoiced_arr(self, *during: Period) -> DataFrame:
         """ARR from everything that was invoiced, one-time charges included."""
         return billing.annualized(self.revenue(*during)).drop("mrr")
 
     def recurring_arr(self, *during: Period) -> DataFrame:
-        tables = self.tables("erp_transactions", "transaction_lines", "erp_customers", "gl_accounts")
+        tables = [*self.documents(*during), *self.tables("erp_customers", "gl_accounts")]
         return billing.recurring_revenue(*tables, during, self.policy)
 
     def first_invoices(self) -> DataFrame:
@@ -84,11 +115,11 @@ class Books:
         return billing.customer_segments(self.table("erp_customers"))
 
     def sales_spend(self, *during: Period, by: Sequence[str] = ()) -> DataFrame:
-        tables = self.tables("erp_transactions", "transaction_lines", "org_units")
+        tables = [*self.documents(*during), self.table("org_units")]
         return billing.sales_spend(*tables, by, during, self.policy)
 
     def budget(self, during: Period | None = None) -> DataFrame:
-        return monthly_budget(read_optional_table(self.spark, self.data_dir, "budget_lines"), during)
+        return monthly_budget(read_optional_table(self.spark, self.extracts_dir, "budget_lines"), during)
 
     def tasks(self, as_of: date) -> DataFrame:
         latest = close_tasks.latest_updates(self.table("close_task_log"))

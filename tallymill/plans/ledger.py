@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import hierarchy, ledger, ledger_audit, recognition, statements
-from tallymill.operators.accounts import addback
+from tallymill.operators.accounts import addback, mapping_rules
 from tallymill.periods import first_day
 from tallymill.plans.books import DEPARTMENT, SUBSIDIARY, Books
 from tallymill.policy import CURRENT_LIABILITIES, GENERAL_ADMIN, REVENUE, STANDARD, AccountOverride, Policy
@@ -48,6 +48,12 @@ def account_overrides(
     return ledger.restate_with_overrides(Books(spark, data_dir).activity(), replace(policy, overrides=tuple(overrides)))
 
 
+def mapping_rule_review(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
+    """What each account mapping rule places, to find the rules that are shadowed or unused and what none covers."""
+    books = Books(spark, data_dir)
+    return ledger.rule_usage(mapping_rules(spark, policy), books.table("gl_accounts"), books.activity())
+
+
 def income_statement(spark: SparkSession, data_dir: str, *, policy: Policy = STANDARD) -> DataFrame:
     """Each subsidiary's monthly income statement, from revenue to net income."""
     return statements.income_statement(Books(spark, data_dir, policy).activity(by=SUBSIDIARY), SUBSIDIARY)

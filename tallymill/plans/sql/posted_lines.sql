@@ -1,6 +1,6 @@
 -- Ledger lines with a header, an account and an ordinary period; in_pl marks those on the income statement.
 SELECT
-    l.transaction_id, l.account_id, l.subsidiary_id, l.department_id, coalesce(l.amount, 0) AS amount,
+    l.transaction_id, l.line_no, l.account_id, l.subsidiary_id, l.department_id, coalesce(l.amount, 0) AS amount,
     t.tran_type, t.tran_date, t.created_at,
     a.account_number, a.account_name, a.account_type,
     c.code, c.section, c.line_item, c.section <> 'Unmapped' AND c.code >= 4000 AS in_pl,

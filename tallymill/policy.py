@@ -96,11 +96,15 @@ class Policy:
 
     ranges: tuple[AccountRange, ...] = STANDARD_RANGES
     overrides: tuple[AccountOverride, ...] = ()
+    # The path of a table of further mapping rules, of any size; see ``operators.accounts.mapping_rules``.
+    rules_table: str | None = None
     # Parts of account names that mark the non-cash expenses added back to EBITDA.
     depreciation_names: tuple[str, ...] = ("depr",)
     amortization_names: tuple[str, ...] = ("amort",)
     stock_compensation_names: tuple[str, ...] = ("stock comp", "sbc", "stock-based")
     recurring_codes: tuple[int, int] = (4000, 4099)
+    cash_codes: tuple[int, int] = (1000, 1099)
+    intercompany_names: tuple[str, ...] = ("intercompany", "inter-company", "group clearing")
     sales_department_names: tuple[str, ...] = ("sales",)
     implementation_codes: tuple[int, int] = (5000, 6999)
     implementation_names: tuple[str, ...] = ("implementation",)

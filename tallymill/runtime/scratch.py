@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -64,3 +64,21 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
+def materialize_under(settings: Mapping[str, str], rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialize ``step(rows)`` under other SQL settings. It runs in a session of its own, so the caller's stay."""
+    spark = rows.sparkSession
+    apart = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - apart.conf.getAll.items():
+        apart.conf.set(name, value)
+    return _seen_from(spark, materialize(step(_seen_from(apart, rows))))
+
+
+def _seen_from(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    view = f"tallymill_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

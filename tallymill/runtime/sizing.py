@@ -9,7 +9,7 @@ LOOKUP_BYTES_SETTING = "spark.tallymill.lookupBytes"
 _DEFAULT_LOOKUP_BYTES = 16 * 2**20
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -19,4 +19,4 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Beyond the limit the join shuffles, and adaptive execution splits the partitions of its hot keys.
     """
     limit = int(lookup.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(_DEFAULT_LOOKUP_BYTES)))
-    return F.broadcast(lookup) if _estimated_bytes(lookup) <= limit else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= limit else lookup

@@ -12,6 +12,10 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path in a form that means the same in any session and working folder."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tallymill.runtime.concurrency import together
 from tallymill.runtime.scratch import new_folder
 from tallymill.runtime.storage import Storage
+from tallymill.sinks.buckets import Buckets, read_bucketed, write_bucketed
 from tallymill.sources.formats import READ_OPTIONS, WRITE_OPTIONS, known_format
 
 _WHOLE = ""
@@ -37,13 +38,14 @@ class Dataset:
 
     ``partition_by`` names a non-null date or integer column with few values. If ``replacing`` lists
     some of these values, only their partitions are replaced and the files of all others stay; if it is
-    empty, the rows are appended.
+    empty, the rows are appended. A dataset with ``buckets`` is Parquet, and is always written and read whole.
     """
 
     frame: DataFrame
     file_format: str = "parquet"
     partition_by: str | None = None
     replacing: Collection | None = None
+    buckets: Buckets | None = None
 
     def __post_init__(self) -> None:
         known_format(self.file_format)
@@ -74,8 +76,17 @@ class Edition:
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         file_format = self.datasets[name]["format"]
         schema = StructType.fromJson(self.datasets[name]["schema"])
+        if buckets := self.datasets[name].get("buckets"):
+            return read_bucketed(self.spark, *self.paths(name), schema, Buckets(*buckets))
         if paths := self.paths(name, partitions):
             return self.spark.read.load(paths, file_format, schema, **READ_OPTIONS[file_format])
+        return self._no_rows(schema)
+
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """A dataset that a job's first run does not find yet."""
+        return self.read(name) if name in self.datasets else self._no_rows(StructType.fromDDL(schema))
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
@@ -91,6 +102,11 @@ class Draft(Edition):
         """Write datasets together, each replacing its earlier version."""
         together(self.spark, *(partial(self._write, name, data) for name, data in datasets.items()))
 
+    def append(self, **frames: DataFrame) -> None:
+        """Add a folder of rows to each of some Parquet datasets, creating those that do not exist yet."""
+        kept = {name: () if name in self.datasets else None for name in frames}
+        self.write(**{name: Dataset(frame, replacing=kept[name]) for name, frame in frames.items()})
+
     def _write(self, name: str, data: DataFrame | Dataset) -> None:
         dataset = data if isinstance(data, Dataset) else Dataset(data, self.file_format)
         parts = {}
@@ -103,11 +119,15 @@ class Draft(Edition):
             "format": dataset.file_format,
             "schema": dataset.frame.schema.jsonValue(),
             "parts": parts,
+            "buckets": dataset.buckets,
         }
 
     def _write_files(self, dataset: Dataset, folder: str) -> dict[str, str]:
         """Write under a new folder and return where each partition went."""
         path, options = f"{self.root}/{folder}", WRITE_OPTIONS[dataset.file_format]
+        if dataset.buckets:
+            write_bucketed(dataset.frame, path, dataset.buckets)
+            return {_WHOLE: folder}
         if dataset.partition_by is None:
             dataset.frame.write.save(path, dataset.file_format, **options)
             return {_WHOLE: folder}

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime.storage import Storage
-from tallymill.sources.formats import FILE_FORMATS, READ_OPTIONS
+from tallymill.sources.formats import FILE_FORMATS, READ_OPTIONS, known_format
 from tallymill.sources.schemas import ERP_SCHEMAS, SCHEMAS
 
 
@@ -23,9 +23,18 @@ def _required_format(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"there is no extract {name} in {data_dir} as any of {', '.join(FILE_FORMATS)}")
 
 
+def extract_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.{_required_format(spark, data_dir, name)}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    file_format = _required_format(spark, data_dir, name)
-    return spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, SCHEMAS[name], **READ_OPTIONS[file_format])
+    return read_file(spark, extract_path(spark, data_dir, name), SCHEMAS[name])
+
+
+def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A file or folder in the format that its name ends with."""
+    file_format = known_format(path.rstrip("/").rpartition(".")[2])
+    return spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format])
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

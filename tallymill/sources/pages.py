@@ -73,10 +73,10 @@ def _with_strings_quoted(entries: Column, is_erp: Column) -> Column:
     return F.when(F.col("body").contains(r'\"') | F.col("body").contains(r"\u0022"), quoted).otherwise(entries)
 
 
-def read_pages(responses: DataFrame, erp_objects: Sequence[str] = (ERP_OBJECT,)) -> DataFrame:
+def read_pages(responses: DataFrame, erp_objects: Sequence[str] = (ERP_OBJECT,), keep: Sequence[str] = ()) -> DataFrame:
     """One row per response, with its list ``entries`` as JSON texts, ``is_final`` and ``problem``.
 
-    Responses for ``erp_objects`` have the ERP's layout, and all others the CRM's.
+    Responses for ``erp_objects`` have the ERP's layout, and all others the CRM's. ``keep`` names further columns.
     """
     body = F.col("body")
     parsed = F.struct(named(page=F.from_json(body, PAGE_BODY, _STRICT_JSON), is_valid=_is_one_json_value(body)))
@@ -86,6 +86,7 @@ def read_pages(responses: DataFrame, erp_objects: Sequence[str] = (ERP_OBJECT,))
     )
     return responses.select("*", fields_once(parsed)).select(
         *_ORIGIN,
+        *keep,
         *named(
             entries=_with_strings_quoted(_entries(F.col("page"), is_erp), is_erp),
             is_final=~has_more.eqNullSafe(True),

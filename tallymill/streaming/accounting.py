@@ -10,7 +10,6 @@ from tallymill.operators import billing, close_tasks, ledger
 from tallymill.operators.matching import in_key_ranges
 from tallymill.operators.series import add_up
 from tallymill.plans.books import SUBSIDIARY, Books
-from tallymill.runtime.scratch import materialize
 from tallymill.sinks.merging import id_block, merge_into, refresh_subtotals
 from tallymill.sinks.outputs import Draft
 from tallymill.streaming.runner import CATCH_UP, Pace, follow
@@ -26,16 +25,9 @@ def stream_trial_balance(
     books, key = Books(spark, data_dir), (*SUBSIDIARY, "account_id", "month")
 
     def post(lines: DataFrame, edition: Draft) -> None:
-        batch = materialize(
-            lines.groupBy("transaction_id", *SUBSIDIARY, "account_id", "period_id").agg(*ledger.line_totals())
-        )
-        activity = ledger.account_activity(
-            batch,
-            books.table("erp_transactions").where(in_key_ranges(batch, "transaction_id")),
-            *books.tables("gl_accounts", "accounting_periods"),
-            SUBSIDIARY,
-            totals=named(line_count="sum(line_count)", debits=total("debits"), credits=total("credits")),
-        )
+        headers = books.table("erp_transactions").where(in_key_ranges(lines, "transaction_id"))
+        dimensions = books.tables("gl_accounts", "accounting_periods")
+        activity = ledger.account_activity(lines, headers, *dimensions, SUBSIDIARY)
         # Accounts that net to zero leave the trial balance, but their turnover is needed if they come back.
         merge_into(
             edition,

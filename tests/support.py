@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -94,6 +96,42 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def executed_nodes(frame: DataFrame) -> list:
+    """Run a query and list the nodes of its final plan."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        is_stage = node.nodeName().endswith("QueryStage")
+        nodes += [node.plan()] if is_stage else map(children.apply, range(children.size()))
+    return nodes
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query and count the rows of its largest shuffle."""
+    shuffles = [node for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
+    return max((node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles), default=0)
+
+
+@contextmanager
+def scans_during(spark: SparkSession, data_dir: str) -> Iterator[Counter]:
+    """Count, once the block has ended, how often each extract was read by all that ran in it."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def executions() -> set:
+        bus.waitUntilEmpty()
+        listed = store.executionsList()
+        return {run.executionId() for run in map(listed.apply, range(listed.size()))}
+
+    before, scans = executions(), Counter()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield scans
+    for number in executions() - before:
+        nodes = store.planGraph(number).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            scans.update(re.findall(rf"FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node.desc()))
+
+
 class Stop(Exception):
     """Stands for a job that dies."""
 

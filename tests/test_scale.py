@@ -2,7 +2,6 @@
 
 import inspect
 import re
-from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -11,13 +10,14 @@ from pyspark.sql import functions as F
 from tallymill.catalog import entry_points
 from tallymill.operators import matching
 from tallymill.operators.billing import document_totals
-from tallymill.operators.ordering import numbered
+from tallymill.operators.ordering import in_sequence, numbered
 from tallymill.operators.versions import latest_rows
 from tallymill.periods import Period
 from tallymill.plans import ledger, sales, subscriptions
 from tallymill.plans.books import Books
 from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING
-from tests.support import NO_BROADCASTS, keyed, one, session_settings, values
+from tallymill.streaming import accounting
+from tests.support import NO_BROADCASTS, keyed, one, scans_during, session_settings, shuffled_rows, values
 
 QUERIES = {name: query for name, query in entry_points().items() if "output" not in inspect.signature(query).parameters}
 
@@ -39,21 +39,6 @@ def scan_of(table: str, plan: str) -> str:
     return next(line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line)
 
 
-def shuffled_rows(frame) -> int:
-    """Run a query and count the rows of its largest shuffle."""
-    frame.collect()
-    pending, sizes = [frame._jdf.queryExecution().executedPlan().executedPlan()], [0]
-    while pending:
-        node = pending.pop()
-        if node.nodeName() == "Exchange":
-            sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
-        children = node.children()
-        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else map(
-            children.apply, range(children.size())
-        )
-    return max(sizes)
-
-
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, name):
     assert not re.findall(
@@ -94,24 +79,6 @@ def test_scans_read_only_the_columns_in_use(spark, data_dir):
     assert columns("erp_customers", subscriptions.recurring_revenue(spark, data_dir)) == {"customer_id"}
 
 
-def scans_of(name: str, spark, data_dir: str) -> Counter:
-    """How often each extract is read by all that an entry point runs."""
-    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
-
-    def executions() -> dict:
-        bus.waitUntilEmpty()
-        listed = store.executionsList()
-        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
-
-    before, scans = executions(), Counter()
-    entry_points()[name](spark, data_dir).collect()
-    for number in executions().keys() - before.keys():
-        nodes = store.planGraph(number).allNodes()
-        for node in map(nodes.apply, range(nodes.size())):
-            scans.update(re.findall(rf"FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node.desc()))
-    return scans
-
-
 @pytest.mark.parametrize(
     ("name", "tables"),
     [
@@ -126,8 +93,8 @@ def scans_of(name: str, spark, data_dir: str) -> Counter:
     ],
 )
 def test_large_tables_are_read_once(spark, data_dir, name, tables):
-    with session_settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "5000"}):
-        scans = scans_of(name, spark, data_dir)
+    with session_settings(spark, NO_BROADCASTS), scans_during(spark, data_dir) as scans:
+        entry_points()[name](spark, data_dir).collect()
     assert {table: scans[table] for table in tables.split()} == dict.fromkeys(tables.split(), 1)
 
 
@@ -136,6 +103,47 @@ def test_a_choice_of_accounts_reaches_the_ledger_scan(spark, data_dir, name):
     assert "GreaterThanOrEqual(account_id," in scan_of("ledger_lines", plan_of(QUERIES[name](spark, data_dir)))
 
 
+def test_fee_accounts_reach_both_scans_of_the_recognition_review(spark, data_dir):
+    plan = plan_of(ledger.revenue_recognition_review(spark, data_dir))
+    for table in ("ledger_lines", "transaction_lines"):
+        assert "GreaterThanOrEqual(account_id," in scan_of(table, plan)
+
+
+def test_a_month_of_the_ledger_reads_only_the_headers_near_its_lines(spark, data_dir):
+    books = Books(spark, data_dir)
+    with patch.object(matching, "bit_set", wraps=matching.bit_set) as gathered:
+        books.activity(Period.month("2026-04"))
+    headers = gathered.call_args.args[0]
+    assert "GreaterThanOrEqual(transaction_id," in scan_of("erp_transactions", plan_of(headers))
+    assert headers.count() < books.table("erp_transactions").count() / 10
+
+
+def test_the_streamed_trial_balance_sums_a_batch_before_any_shuffle(spark, data_dir):
+    sizes, merge = [], accounting.merge_into
+
+    def measure_and_merge(draft, name, rows, combine):
+        sizes.append(shuffled_rows(rows) / rows.count())
+        return merge(draft, name, rows, combine)
+
+    with patch.object(accounting, "merge_into", measure_and_merge):
+        accounting.stream_trial_balance(spark, data_dir)
+    assert sizes and max(sizes) < 1.1
+
+
+def test_stray_keys_get_ranges_of_their_own_and_the_narrowest_gaps_are_closed(spark):
+    keys = [-(2**63), -7, 0, 1, 2, 5, 1000, 2**63 - 1, None]
+    rows = spark.range(1).select(F.explode(F.lit(keys)).alias("key"))
+    assert matching.occupied_ranges(rows, "key", most=4) == [(-(2**63),) * 2, (-7, 5), (1000, 1000), (2**63 - 1,) * 2]
+
+
+def test_a_sequence_numbers_a_hot_group_in_several_tasks(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, id, 0) AS kind", "-id AS place")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered_rows = in_sequence(rows, ["kind", "place"], "number")
+    assert [number for *_, number in values(numbered_rows, "kind place number")] == list(range(9000))
+    assert len(numbered_rows.inputFiles()) == 8
+
+
 def test_months_apart_get_separate_id_ranges(spark):
     wanted = spark.sql("VALUES (1, 'a'), (3, 'a'), (4, 'b'), (8, 'c'), (NULL, 'd')").toDF("id", "month")
     assert values(spark.range(10).where(matching.in_key_ranges(wanted, "id", "month")), "id") == [
