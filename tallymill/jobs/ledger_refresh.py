@@ -7,14 +7,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import instant
-from tallymill.operators.controls import compare_totals, require_tie
-from tallymill.operators.ledger import account_activity
-from tallymill.operators.series import add_up
+from tallymill.functions.dates import epoch_micros, instant
+from tallymill.operators import file_totals
+from tallymill.operators.controls import compare_totals, require_none, require_tie
+from tallymill.operators.ledger import posting_periods
+from tallymill.operators.matching import union_of
+from tallymill.operators.series import add_up, stack
+from tallymill.operators.store import HEADERS, LEDGER
 from tallymill.plans.books import Books
 from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.runtime.sizing import broadcast_if_small
 from tallymill.sinks.merging import partitions_of
 from tallymill.sinks.outputs import Dataset, Edition, OutputFolder
+from tallymill.sources.extracts import read_table
+from tallymill.sources.files import list_files, rows_of_files
 
 TABLE = "monthly_actuals"
 KEY = ("account_id", "month")
@@ -25,39 +31,91 @@ FIRST_LOAD_BEFORE = date(2026, 4, 4)
 def load_postings(books: Books, folder: OutputFolder, entered_before: date | datetime | None = None) -> Edition:
     """Make the table equal the posted lines, or those of the transactions entered before an instant.
 
-    Lines carry no time of their own and headers can be delivered out of order, so no mark could tell which are new.
-    Instead the ledger is summed in one pass, and only the months whose sums differ from the table's are rewritten.
-    A restart therefore cannot skip or repeat a line. The notes record the latest entry that the table holds.
+    Beside the table lie a manifest of the extract files that it covers, each header file's ids, and each ledger file's
+    sums. Only files that the manifest lacks are read, and the ids and sums of files that are gone are dropped. Lines
+    that came before their header are posted from the sums when it arrives. A ledger file is read a second time only if
+    one of its headers may have been deleted.
+
+    Only the months whose sums then differ are rewritten. All of this is published at once, so a restart cannot skip or
+    repeat a line.
     """
-    lines, transactions, accounts, periods = books.ledger()
-    if entered_before is not None:
-        transactions = transactions.where(F.col("created_at") < instant(entered_before))
-    activity = account_activity(lines, transactions, accounts, periods)
-    posted = materialize(add_up(KEY, activity.select(*KEY, "line_count", "debits", "credits", "amount")))
+    current, cutoff = folder.current(), entered_before and epoch_micros(entered_before)
+    files = materialize(stack(*(list_files(books.spark, books.extracts_dir, name) for name in (HEADERS, LEDGER))))
+    known = current.read_or_empty("files", files.schema.toDDL())
+    if cutoff != current.notes.get("entered_before_micros"):
+        known = known.where(F.col("extract") == LEDGER)
+    is_unchanged = "files" in current.datasets and _without(files, known).union(_without(known, files)).isEmpty()
+    state = {} if is_unchanged else _read_changes(books, current, files, _among(files, known), entered_before)
+    posted = materialize(_posted(current.read("file_totals") if is_unchanged else state["file_totals"], books))
 
-    current, months, changed = folder.current(), None, posted
+    months, changed = None, posted
     if TABLE in current.datasets:
         months = partitions_of(compare_totals(posted, current.read(TABLE), KEY).where("NOT ties"), "month")
-        if not months:
+        if is_unchanged and not months:
             return current
         changed = posted.where(F.col("month").isin(list(map(date.fromisoformat, months))))
-    last_entry = transactions.selectExpr("unix_micros(max(created_at))").first()[0]
-    with folder.publish(entered_through_micros=last_entry) as edition:
-        edition.write(**{TABLE: Dataset(changed, partition_by="month", replacing=months)})
+    with folder.publish(entered_before_micros=cutoff) as edition:
+        edition.write(**{TABLE: Dataset(changed, partition_by="month", replacing=months)}, **state)
         require_tie(TABLE, posted.drop(*KEY), edition.read(TABLE))
+        last_entry = edition.read("header_sets").selectExpr("unix_micros(max(last_entry))").first()[0]
+        edition.notes["entered_through_micros"] = last_entry
     return edition
 
 
+def _among(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(files), "file_id", "left_semi")
+
+
+def _without(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(files), "file_id", "left_anti")
+
+
+def _read_changes(
+    books: Books, current: Edition, files: DataFrame, unchanged: DataFrame, entered_before: date | datetime | None
+) -> dict[str, DataFrame]:
+    """The manifest, header sets and file totals for ``files``, taking over those of the ``unchanged`` ones."""
+
+    def read(extract: str, spared: DataFrame) -> DataFrame:
+        wanted = _without(files.where(F.col("extract") == extract), spared) if "files" in current.datasets else None
+        return rows_of_files(read_table(books.spark, books.extracts_dir, extract), wanted)
+
+    transactions, old_sets = read(HEADERS, unchanged), current.read_or_empty("header_sets", file_totals.HEADER_SETS)
+    if entered_before is not None:
+        transactions = transactions.where(F.col("created_at") < instant(entered_before))
+    sets = materialize(stack(_among(old_sets, unchanged), file_totals.header_sets(transactions)))
+    headers = materialize(union_of(sets))
+
+    old_totals = current.read_or_empty("file_totals", file_totals.FILE_TOTALS)
+    valid = _without(unchanged, file_totals.losing_headers(old_totals, _without(old_sets, unchanged), headers))
+    totals = materialize(file_totals.updated(_among(old_totals, valid), read(LEDGER, valid), headers))
+    return {"files": files, "header_sets": sets, "file_totals": totals}
+
+
+def _posted(totals: DataFrame, books: Books) -> DataFrame:
+    accounts, periods = books.tables("gl_accounts", "accounting_periods")
+    return _monthly(
+        totals.where("waiting_for IS NULL")
+        .join(broadcast_if_small(posting_periods(periods)), "period_id")
+        .join(broadcast_if_small(accounts), "account_id", "left_semi")
+    )
+
+
+def _monthly(sums: DataFrame) -> DataFrame:
+    return add_up(KEY, sums.selectExpr(*KEY, "line_count", "debits", "credits", "debits - credits AS amount"))
+
+
 def ledger_month_refresh(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     *,
     first_load_before: date | datetime = FIRST_LOAD_BEFORE,
+    verify: bool = False,
 ) -> DataFrame:
     """Bring the table of monthly account actuals up to date, replacing only the months that late postings touch.
 
     A folder without a table first gets one with the transactions entered before ``first_load_before``.
+    Later runs read only new and changed files; ``verify`` also holds the table against the whole ledger.
     Returns each account and month before and after the refresh.
     """
     books, folder = Books(spark, data_dir), OutputFolder(spark, output)
@@ -65,6 +123,9 @@ def ledger_month_refresh(
     if TABLE not in before.datasets:
         before = load_postings(books, folder, first_load_before)
     after = load_postings(books, folder)
+    if verify:
+        compared = compare_totals(_monthly(books.activity()), after.read(TABLE), KEY)
+        require_none("monthly actuals that differ from the ledger", compared.where("NOT ties"))
 
     changes = add_up(
         KEY,
