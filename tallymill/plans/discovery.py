@@ -10,7 +10,7 @@ from tallymill.operators import estimates, hierarchy, profiling
 from tallymill.operators.reconciliation import compare_customer_lists
 from tallymill.operators.series import stack
 from tallymill.plans.books import Books
-from tallymill.sources import crm_catalog
+from tallymill.sources import crm_catalog, records
 from tallymill.sources.pages import CRM_OBJECTS, crm_records, latest_records, property_columns, record_ids
 
 PROFILED_TABLES = ("erp_transactions", "transaction_lines", "ledger_lines", "erp_customers")
@@ -81,3 +81,8 @@ def customer_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     books = Books(spark, data_dir)
     companies = latest_records(crm_records(books.pages("companies"))).select(*property_columns(["name", "customer_id"]))
     return compare_customer_lists(books.table("erp_customers"), companies)
+
+
+def pull_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which record fields, nested ones included, are new, vanished or retyped from each complete pull to the next."""
+    return records.field_drift(records.open_pages(Books(spark, data_dir).table("api_pages")))
