@@ -7,17 +7,19 @@ the sum costs no extra shuffle, and a document with very many lines arrives as o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import any_of, named, one_of
-from tallymill.functions.dates import month_of, within
-from tallymill.functions.measures import total
+from tallymill.functions.dates import month_index, month_of, within
+from tallymill.functions.measures import money, total
 from tallymill.functions.text import folded, mentions
 from tallymill.operators.accounts import account_code
 from tallymill.operators.matching import covering, in_key_ranges
+from tallymill.operators.series import over_time
 from tallymill.periods import Period
 from tallymill.policy import STANDARD, Policy
 from tallymill.runtime.sizing import broadcast_if_small
@@ -25,6 +27,7 @@ from tallymill.runtime.sizing import broadcast_if_small
 # The ERP's codes for document types.
 INVOICE = "CustInvc"
 PAYMENT = "CustPymt"
+SUPPLIER_PAYMENT = "VendPymt"
 CREDIT_NOTE = "CustCred"
 SALES_ORDER = "SalesOrd"
 SPEND_DOCUMENTS = ("VendBill", "Journal", "ExpRept")
@@ -102,6 +105,26 @@ def recurring_revenue(
     return annualized(customer_revenue(transactions, fees, customers, during))
 
 
+def billing_gaps(billed: DataFrame, closing: date) -> DataFrame:
+    """Each run of unbilled months that follows a paid one, in the ``customer_revenue`` through a closing month.
+
+    A gap is ``to_confirm`` if it starts in the closing month, and ``lapsed`` if it lasts until then. Otherwise it was
+    ``caught_up`` if the next month has an invoice for itself and each missed month, or else ``skipped``.
+    """
+    after = F.lead(F.struct("month", "revenue", "invoice_count")).over(over_time(["customer_id"]))
+    missed = F.nvl(month_index("after.month") - 1, month_index(F.lit(closing))) - month_index("month")
+    status = """CASE WHEN after IS NULL THEN IF(months_missed = 1, 'to_confirm', 'lapsed')
+                     ELSE IF(after.invoice_count > months_missed, 'caught_up', 'skipped') END"""
+    gaps = billed.withColumn("after", after).withColumn("months_missed", missed).where("revenue > 0 AND months_missed > 0")
+    return gaps.select(
+        "customer_id",
+        *named(gap_start="add_months(month, 1)", gap_end="add_months(month, months_missed)"),
+        "months_missed",
+        *named(mrr_before="revenue", expected_amount=money("revenue * months_missed"), mrr_after="after.revenue"),
+        *named(invoices_after="after.invoice_count", status=status),
+    )
+
+
 def first_invoices(transactions: DataFrame) -> DataFrame:
     """The date of each customer's earliest invoice, and its quarter."""
     return invoices(transactions).groupBy("customer_id").agg(
