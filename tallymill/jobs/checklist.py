@@ -142,7 +142,8 @@ def intercompany_reconciliation(
     which are returned, and the ``differences``, once per pair and largest first.
     """
     books, end = Books(spark, data_dir, policy), Period.month(month).end
-    units, accounts = books.table("org_units"), intercompany.intercompany_accounts(books.accounts(), policy, partners or {})
+    accounts = intercompany.intercompany_accounts(books.accounts(), policy, partners or {})
+    units = books.table("org_units")
     headers = books.table("erp_transactions").selectExpr(
         "transaction_id", "tran_date", "subsidiary_id AS header_subsidiary_id"
     )

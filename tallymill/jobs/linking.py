@@ -32,7 +32,8 @@ def company_linking_job(
     """
     books = Books(spark, data_dir)
     records = pages.latest_records(pages.crm_records(books.pages("companies")))
-    crm, erp = materialize(records.select("id", *pages.property_columns(["name", "customer_id"]))), books.table("erp_customers")
+    crm = materialize(records.select("id", *pages.property_columns(["name", "customer_id"])))
+    erp = books.table("erp_customers")
     companies = lacking_match(crm, erp, "customer_id").selectExpr("id AS company_id", "name AS company_name")
     customers = lacking_match(erp, crm, "customer_id").select("customer_id", "customer_name")
     outcomes = link_by_name(companies.toDF("id", "name"), customers.toDF("id", "name"), threshold).selectExpr(
@@ -46,8 +47,9 @@ def company_linking_job(
         review.write(companies=outcomes)
         decided = review.read("companies").join(companies, "company_id")
         links = decided.where("status = 'linked'").join(customers, "customer_id")
+        proposed = links.select(*companies.columns, *customers.columns, "similarity")
         review.write(
-            links=links.select(*companies.columns, *customers.columns, "similarity").orderBy("similarity", "company_id"),
+            links=proposed.orderBy("similarity", "company_id"),
             unlinked_companies=decided.where("status <> 'linked'").drop("customer_id", "similarity"),
             unlinked_customers=customers.join(links, "customer_id", "left_anti"),
         )

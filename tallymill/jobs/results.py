@@ -45,9 +45,8 @@ def erp_result_tables_job(spark: SparkSession, data_dir: str, output: str | None
         keys = records.fields_of(rows, "record").groupBy("pull_id", *named(column_name="key"))
         load.write(columns=keys.agg(*named(types=F.sort_array(F.collect_set(kind)), first_row_no="min(row_no)")))
         landed = rows.select("pull_id").union(load.read("quarantine").where("position IS NOT NULL").select("pull_id"))
-        require_items_tie(
-            {"the ERP results": (itemized(used, ["pull_id"], items="n_items"), itemized(landed, ["pull_id"], items="1"))}
-        )
+        read, written = itemized(used, ["pull_id"], items="n_items"), itemized(landed, ["pull_id"], items="1")
+        require_items_tie({"the ERP results": (read, written)})
     return records.cells(rows, load.read("columns"))
 
 
@@ -56,8 +55,8 @@ def read_result(spark: SparkSession, output: str, pull_id: int) -> DataFrame:
     load, is_wanted = OutputFolder(spark, output).current(), F.col("pull_id") == pull_id
     if load.read("pulls").where(is_wanted).isEmpty():
         raise KeyError(f"{output} holds no complete pull {pull_id}")
-    columns = load.read("columns").where(is_wanted).orderBy("first_row_no", "column_name").select("column_name", "types")
+    columns = load.read("columns").where(is_wanted).orderBy("first_row_no", "column_name").collect()
+    types = {column.column_name: _PLAIN_TYPES.get(tuple(column.types), "variant") for column in columns}
     rows = load.read("rows").where(is_wanted).orderBy("row_no")
-    return rows.select(fields_once(F.expr("struct(record::map<string, variant> AS own)"))).select(
-        [F.col("own")[name].cast(_PLAIN_TYPES.get(tuple(types), "variant")).alias(name) for name, types in columns.collect()]
-    )
+    opened = rows.select(fields_once(F.expr("struct(record::map<string, variant> AS own)")))
+    return opened.select([F.col("own")[name].cast(kind).alias(name) for name, kind in types.items()])

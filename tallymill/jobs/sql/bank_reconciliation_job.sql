@@ -24,8 +24,8 @@ claims AS (
     UNION ALL
     SELECT c.subsidiary_id, c.amount, c.turn, c.bank_id,
         list_append(taken, [item FOR item IN in_reach IF NOT list_contains(taken, item)][1])
-    FROM claims JOIN choices c
-        ON c.amount = claims.amount AND c.subsidiary_id IS NOT DISTINCT FROM claims.subsidiary_id AND c.turn = claims.turn + 1
+    FROM claims JOIN choices c ON c.turn = claims.turn + 1
+        AND c.amount = claims.amount AND c.subsidiary_id IS NOT DISTINCT FROM claims.subsidiary_id
 )
 SELECT bank_id, transaction_id, line_no, coalesce(bank.subsidiary_id, book.subsidiary_id) AS subsidiary_id,
     coalesce(bank.amount, book.amount) AS amount, bank_date, book_date,

@@ -18,8 +18,8 @@ given AS (
     ORDER BY place DESC
 )
 SELECT pull_id, row_no, column_name,
-    coalesce(regexp_replace(replace(lower(json_type(cell)), 'varchar', 'string'), 'u?bigint|double', 'number'), 'absent')
-        AS value_type,
+    coalesce(regexp_replace(replace(lower(json_type(cell)), 'varchar', 'string'), 'u?bigint|double', 'number'),
+        'absent') AS value_type,
     if(value_type = 'string', cell ->> '$', NULL) AS text_value,
     if(value_type IN ('string', 'null'), NULL, cell::varchar) AS json_value
 FROM items JOIN (SELECT DISTINCT pull_id, column_name FROM given) USING (pull_id)

@@ -1,7 +1,7 @@
 WITH stored AS (
     SELECT 'erp_transactions' AS table_name, tran_date AS day, transaction_id, NULL AS amount,
-        transaction_id NOT IN (SELECT transaction_id FROM transaction_lines UNION SELECT transaction_id FROM ledger_lines)
-            AS unmatched
+        transaction_id NOT IN (SELECT transaction_id FROM transaction_lines
+            UNION SELECT transaction_id FROM ledger_lines) AS unmatched
     FROM erp_transactions
     UNION ALL
     SELECT 'transaction_lines', tran_date, transaction_id, amount, tran_date IS NULL

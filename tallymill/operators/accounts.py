@@ -82,7 +82,7 @@ def mapping_rules(spark: SparkSession, policy: Policy) -> DataFrame:
     rules = spark.range(0, 1, 1, 1).select(F.inline(literal_rows(own, tier="int", **types)))
     if policy.rules_table:
         table = read_file(spark, policy.rules_table, RULES_TABLE)
-        is_whole = F.expr("priority IS NOT NULL AND line_item IS NOT NULL AND (account_number IS NOT NULL OR low <= high)")
+        is_whole = F.expr("priority IS NOT NULL AND line_item IS NOT NULL AND nvl2(account_number, true, low <= high)")
         is_valid = is_whole & F.col("section").isin(*PL_SECTIONS, *BS_SECTIONS)
         if invalid := table.where(~is_valid.eqNullSafe(True)).first():
             raise ValueError(f"a rule needs a priority, a number or range, a known section and a line: {invalid}")

@@ -34,7 +34,8 @@ def payments_as_statement(transactions: DataFrame, lines: DataFrame) -> DataFram
     totals = lines.where("is_mainline = 'T'").groupBy("transaction_id").agg(*named(paid="sum(amount)"))
     payments = documents(transactions, [PAYMENT, SUPPLIER_PAYMENT]).join(totals, "transaction_id")
     amount = f"IF({one_of('tran_type', [PAYMENT])}, paid, -paid)"
-    return payments.select("subsidiary_id", *named(bank_id="transaction_id", bank_date=utc_date("created_at"), amount=amount))
+    line = named(bank_id="transaction_id", bank_date=utc_date("created_at"), amount=amount)
+    return payments.select("subsidiary_id", *line)
 
 
 def with_an_amount(rows: DataFrame) -> DataFrame:
@@ -70,13 +71,13 @@ def match_statement(statement: DataFrame, items: DataFrame, window_days: int) ->
             *named(subsidiary_id="nvl(bank, kind).subsidiary_id", amount="nvl(bank, kind).amount"),
             "bank_date",
             "book_date",
-            *named(status="CASE WHEN line IS NULL THEN 'book_only' WHEN kind IS NULL THEN 'bank_only' ELSE 'matched' END"),
+            *named(status="IF(line IS NULL, 'book_only', IF(kind IS NULL, 'bank_only', 'matched'))"),
         )
     )
 
 
 def _claimed_runs(lines: DataFrame, items: DataFrame, window_days: int) -> DataFrame:
-    """Per ``kind`` and ``day``: the lines from ``first_line`` on claim the items from ``start`` until before ``stop``."""
+    """Per ``kind`` and ``day``: the lines from ``first_line`` on claim items ``start`` to before ``stop``."""
     reach = Window.partitionBy("kind").orderBy("day").rangeBetween(-window_days, 0)
     return (
         stack(lines, items)

@@ -115,8 +115,8 @@ def billing_gaps(billed: DataFrame, closing: date) -> DataFrame:
     missed = F.nvl(month_index("after.month") - 1, month_index(F.lit(closing))) - month_index("month")
     status = """CASE WHEN after IS NULL THEN IF(months_missed = 1, 'to_confirm', 'lapsed')
                      ELSE IF(after.invoice_count > months_missed, 'caught_up', 'skipped') END"""
-    gaps = billed.withColumn("after", after).withColumn("months_missed", missed).where("revenue > 0 AND months_missed > 0")
-    return gaps.select(
+    gaps = billed.withColumn("after", after).withColumn("months_missed", missed)
+    return gaps.where("revenue > 0 AND months_missed > 0").select(
         "customer_id",
         *named(gap_start="add_months(month, 1)", gap_end="add_months(month, months_missed)"),
         "months_missed",

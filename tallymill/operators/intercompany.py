@@ -35,7 +35,7 @@ def intercompany_accounts(accounts: DataFrame, policy: Policy, partners: Mapping
 
 
 def with_counterparty(lines: DataFrame, units: DataFrame) -> DataFrame:
-    """Add ``counterparty_id`` and ``basis`` to posted lines that have their ``partner_id`` and their header's fields."""
+    """Add ``counterparty_id`` and ``basis`` to posted lines with their ``partner_id`` and header fields."""
     parties = lines.select("transaction_id", F.explode(F.array("subsidiary_id", "header_subsidiary_id")).alias("party"))
     two_sided = (
         parties.groupBy("transaction_id")
@@ -64,7 +64,7 @@ def agree_balances(lines: DataFrame, units: DataFrame, end: date) -> DataFrame:
     """What each subsidiary records with each other one before ``end``, debit positive, beside the other's record.
 
     The two should add up to 0, and their sum is the ``difference``. It is one of ``timing`` if entries that are dated
-    before ``end`` but were ``posted_later`` clear it. ``assumed`` is the part of a balance that was put down to the parent.
+    before ``end`` but were ``posted_later`` clear it. ``assumed`` is what was merely put down to the parent.
     """
     in_time = F.col("month") < end
     posted, later = F.when(in_time, F.col("amount")), F.when(~in_time, F.col("amount"))

@@ -55,9 +55,10 @@ def near_accounts(accounts: DataFrame) -> Column:
 
 
 def lines_in_periods(lines: DataFrame, accounts: DataFrame, periods: DataFrame) -> DataFrame:
-    """The single lines on some classified accounts in ordinary periods, with their ``month`` and the account's columns."""
+    """The lines on some classified accounts in ordinary periods, each with its ``month`` and account columns."""
     months = broadcast_if_small(posting_periods(periods).select("period_id", "month"))
-    return lines.where(near_accounts(accounts)).join(broadcast_if_small(accounts), "account_id").join(months, "period_id")
+    near = lines.where(near_accounts(accounts))
+    return near.join(broadcast_if_small(accounts), "account_id").join(months, "period_id")
 
 
 def account_activity(
@@ -180,7 +181,7 @@ def restate_with_overrides(activity: DataFrame, policy: Policy) -> DataFrame:
 
 
 def rule_usage(rules: DataFrame, accounts: DataFrame, activity: DataFrame) -> DataFrame:
-    """Each mapping rule with the accounts that it wins and their postings. A row without a rule has the unmapped ones."""
+    """Each mapping rule with the accounts that it wins and their postings. A null rule has the unmapped ones."""
     postings = add_up(["account_id"], activity.select("account_id", "line_count", "amount"))
     won = with_winning_rule(accounts, rules).join(postings, "account_id", "left")
     usage = add_up(["rule"], rules, won.select("rule", *named(account_count="1L"), "line_count", "amount"))

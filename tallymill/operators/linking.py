@@ -1,6 +1,6 @@
 """Linking the records of two systems one to one by similar names, where they share no key.
 
-The links are those of a greedy pass over all candidate pairs: most similar first, then by the left id, then by the right.
+The links are those of a greedy pass over all candidate pairs: most similar first, then by left and right id.
 They are found in parallel rounds, since a pair that is the best for both its records is a link whatever else happens.
 
 Records whose names read the same form a *set* and have the same candidates, so pairs are kept between sets. A set's

@@ -41,7 +41,7 @@ def in_key_ranges(wanted: DataFrame, key: str, per: Expr | None = None) -> Colum
 
 
 def occupied_ranges(rows: DataFrame, key: str, most: int = 16) -> list[tuple[int, int]]:
-    """A few ranges that hold all keys and leave out the widest gaps, so that one stray key does not bring in all between.
+    """A few ranges that hold all keys and leave out the widest gaps, so a stray key brings in no others.
 
     Keys are first gathered into zones of equal leading bits, whose number does not grow with the rows.
     """

@@ -18,7 +18,7 @@ SERIES = ("subsidiary_id", "kind")
 
 
 class AssetKind(NamedTuple):
-    """Debits within ``cost_codes`` are charged over ``life`` months. Credits within ``booked_codes`` are the entries."""
+    """Debits within ``cost_codes`` are charged over ``life`` months. Credits within ``booked_codes`` book that."""
 
     kind: str
     cost_codes: tuple[int, int]

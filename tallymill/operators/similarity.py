@@ -18,6 +18,7 @@ from tallymill.runtime.sizing import broadcast_if_small
 
 _PAIRS_PER_SLICE = 10**6
 _THRESHOLD_DIGITS = 9
+_PAIRS = "double(count_if(is_left)) * count_if(NOT is_left)"
 
 
 def letters_and_digits(name: str) -> Column:
@@ -46,7 +47,7 @@ def similar_sets(
     prefixes = _rarest_first(left, right).selectExpr(
         "*", f"posexplode(slice(elements, 1, int(n * ({whole} - {part}) DIV {whole}) + 1)) AS (place, element)"
     )
-    loads = prefixes.groupBy("element").agg(*named(n_left="count_if(is_left)", pairs=_pairs())).where("pairs > 0")
+    loads = prefixes.groupBy("element").agg(*named(n_left="count_if(is_left)", pairs=_PAIRS)).where("pairs > 0")
     slices = loads.selectExpr("element", f"least(ceil(pairs / {pairs_per_slice}), n_left) AS n_slices")
     prefixes = prefixes.join(broadcast_if_small(materialize(slices)), "element")
     own = F.struct("set_id", "elements", "n", "place")
@@ -62,18 +63,15 @@ def similar_sets(
         .where(suffice("least(a.n - a.place, b.n - b.place)"))
         .select("*", fields_once(F.expr("struct(array_intersect(a.elements, b.elements) AS shared)")))
         .where(f"shared[0] = element AND {suffice('size(shared)')}")
-        .select(named(left_set="a.set_id", right_set="b.set_id", similarity="size(shared) / (a.n + b.n - size(shared))"))
+        .withColumn("similarity", F.expr("size(shared) / (a.n + b.n - size(shared))"))
+        .select(*named(left_set="a.set_id", right_set="b.set_id"), "similarity")
     )
 
 
-def _pairs() -> str:
-    return "double(count_if(is_left)) * count_if(NOT is_left)"
-
-
 def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
     """The sets of both sides, each with its size ``n`` and ordered by how many pairs an element would make."""
     both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
     members = both.select("is_left", "set_id", F.explode("elements").alias("element"))
-    rarity = broadcast_if_small(materialize(members.groupBy("element").agg(*named(pairs=_pairs()))))
+    rarity = broadcast_if_small(materialize(members.groupBy("element").agg(*named(pairs=_PAIRS))))
     ordered = named(elements="sort_array(collect_list(struct(pairs, element))).element", n="count(*)")
     return materialize(members.join(rarity, "element").groupBy("is_left", "set_id").agg(*ordered))

@@ -66,7 +66,9 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def materialize_under(settings: Mapping[str, str], rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def materialize_under(
+    settings: Mapping[str, str], rows: DataFrame, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Materialize ``step(rows)`` under other SQL settings. It runs in a session of its own, so the caller's stay."""
     spark = rows.sparkSession
     apart = spark.newSession()

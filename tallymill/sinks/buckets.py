@@ -1,8 +1,8 @@
 """Tables that are stored for their join: partitioned by one column, and hashed into sorted buckets by another.
 
-Tables with the same buckets are joined and grouped on that column as they lie, without a shuffle. Spark knows of buckets
-only through its catalog. So a session that reads such a table registers the folder as an external table, and no
-metastore has to outlive the session that wrote it.
+Tables with the same buckets are joined and grouped on that column as they lie, without a shuffle. Spark knows of
+buckets only through its catalog. So a session that reads such a table registers the folder as an external table, and
+no metastore has to outlive the session that wrote it.
 """
 
 from __future__ import annotations

@@ -18,7 +18,8 @@ _LAST_VALUE_OF_A_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
     kind = F.lower(F.substring_index(F.nvl(F.schema_of_variant(value), F.lit("VOID")), "<", 1))
-    return F.when(kind == "void", "null").when(kind.isin("string", "boolean", "object", "array"), kind).otherwise("number")
+    names = {"void": "null"} | {name: name for name in ("string", "boolean", "object", "array")}
+    return F.nvl(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[kind], F.lit("number"))
 
 
 def open_pages(responses: DataFrame) -> DataFrame:
@@ -79,12 +80,13 @@ def cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
     names = columns.groupBy("pull_id").agg(F.collect_list("column_name").alias("names"))
     placed = rows.join(names, "pull_id").select("*", fields_once(F.expr("struct(record::map<string, variant> AS own)")))
     valued = placed.withColumn("column_name", F.explode("names")).withColumn("value", F.expr("own[column_name]"))
+    is_given = F.expr("map_contains_key(own, column_name)")
     return valued.select(
         "pull_id",
         "row_no",
         "column_name",
         *named(
-            value_type=F.when(F.expr("map_contains_key(own, column_name)"), json_type(F.col("value"))).otherwise("absent"),
+            value_type=F.when(is_given, json_type(F.col("value"))).otherwise("absent"),
             text_value="IF(value_type = 'string', value::string, NULL)",
             json_value="IF(value_type IN ('string', 'null'), NULL, to_json(value))",
         ),
@@ -129,7 +131,8 @@ def field_drift(pages: DataFrame) -> DataFrame:
         .groupBy(*PULL, "path", "previous_pull_id")
         .agg(
             *named(filled_count="sum(IF(is_own, filled_count, 0))", types="max(IF(is_own, types, NULL))"),
-            *named(previous_types="max(IF(is_own, NULL, types))", is_new="bool_and(is_own)", is_there="bool_or(is_own)"),
+            *named(previous_types="max(IF(is_own, NULL, types))"),
+            *named(is_new="bool_and(is_own)", is_there="bool_or(is_own)"),
         )
     )
     change = """CASE WHEN previous_pull_id IS NULL THEN 'first' WHEN is_new THEN 'new' WHEN NOT is_there THEN 'vanished'

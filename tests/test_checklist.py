@@ -39,7 +39,8 @@ def test_claims_equal_those_made_line_by_line_when_a_few_amounts_fill_the_statem
 
 
 def test_a_statement_file_is_reconciled_and_a_lost_open_item_fails_the_control(spark, company, output, tmp_path):
-    early, late = (company.post("2026-04", "1000", "1100", 50, company.header("Journal", f"2026-04-0{n}")) for n in (1, 6))
+    early = company.post("2026-04", "1000", "1100", 50)
+    late = company.post("2026-04", "1000", "1100", 50, company.header("Journal", "2026-04-06"))
     path = tmp_path / "statement.csv"
     path.write_text("bank_id,subsidiary_id,bank_date,amount\n1,1,2026-04-08,50\n2,1,2026-04-08,50\n3,1,2026-04-08,0\n")
     rows = checklist.bank_reconciliation_job(spark, company.save(), output, statement=str(path), window_days=2)
