@@ -54,7 +54,7 @@ def read_ranks(name: str, folder: str | None = None) -> list[bytes]:
 
 @cache
 def _stand_ins() -> dict[int, str]:
-    """The characters that ``regex`` and ``tiktoken`` class differently, each with one that both class as the latter does.
+    """The characters that ``regex`` and ``tiktoken`` class differently, each with a stand-in of the latter's class.
 
     The two follow different versions of Unicode. An encoding whose pattern is a class keeps just its members.
     """
@@ -62,7 +62,8 @@ def _stand_ins() -> dict[int, str]:
     single_bytes, stand_ins = {bytes([byte]): byte for byte in range(256)}, {}
     for pattern, member in _CLASS_MEMBERS.items():
         keeping = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
-        wanted, found = set(bytes(keeping.encode_ordinary(everything)).decode()), set(regex.findall(pattern, everything))
+        wanted = set(keeping.decode(keeping.encode_ordinary(everything)))
+        found = set(regex.findall(pattern, everything))
         stand_ins = dict.fromkeys(found - wanted, _IN_NO_CLASS) | stand_ins | dict.fromkeys(wanted - found, member)
     return str.maketrans(stand_ins)
 

@@ -66,6 +66,7 @@ _SENTENCE_MARKS = '\n.!?:"“”。！？：'
 WORD, NUMBER, NAME, UNIT = range(4)
 _BITMAP_BITS = 26
 _OPEN_SLOTS = f"size(filter(kinds, kind -> kind IN ({NUMBER}, {NAME})))"
+_DETAILS = ("matched_words", "coverage", "slot_consistency", "changed_slots", "first_word")
 _ITEM_WINDOWS = """item_id long, item_words int, wording long, window long, template long, item_place int,
     item_values array<long>, kinds array<byte>, is_template boolean"""
 
@@ -126,12 +127,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     document has nulls for the match. Null and empty texts are clean, as is everything if the benchmark is empty. Very
     long texts are searched whole. Rows that share an id, or have none, are judged together.
     """
-    details = ["item_id", "matched_words", "coverage", "slot_consistency", "changed_slots", "first_word"]
     order = F.struct("coverage", "matched_words", -F.col("changed_slots"), F.bitwise_not("item_id"))
     found = (
         benchmark_matches(docs, benchmark, matching)
         .groupBy(F.col("doc_id").alias("found_in"))
-        .agg(F.count("*").alias("n_items"), F.max_by(F.struct(*details), order).alias("best"))
+        .agg(F.count("*").alias("n_items"), F.max_by(F.struct("item_id", *_DETAILS), order).alias("best"))
     )
     judged = texts_of(docs).select("doc_id").join(lookup_table(found), F.expr("doc_id <=> found_in"), "left")
     return judged.select("doc_id", *named(contaminated="n_items IS NOT NULL", n_items="coalesce(n_items, 0)"), "best.*")
@@ -146,7 +146,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     canonicalizer = Canonicalizer(matching)
     items = texts_of(benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")))
-    item_windows, profiles = _with_roles(map_chunks(items, partial(_item_windows, canonicalizer), _ITEM_WINDOWS), matching)
+    item_windows = map_chunks(items, partial(_item_windows, canonicalizer), _ITEM_WINDOWS)
+    item_windows, profiles = _with_roles(item_windows, matching)
     widths = [row[0] for row in item_windows.select(F.size("kinds")).distinct().collect()]
 
     probe = partial(_document_windows, canonicalizer, widths, _bitmap(item_windows))
@@ -169,12 +170,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
         matches.join(broadcast_if_small(profiles), "item")
         .withColumns({"matched_words": F.size("places"), "coverage": F.expr("size(places) / item.n_words")})
         .where((own_matched >= matching.min_matched_words) | is_covered)
-        .select("doc_id", "item.item_id", "matched_words", "slot_consistency", "changed_slots", "first_word", "coverage")
+        .select("doc_id", "item.item_id", *_DETAILS)
     )
 
 
 def _with_roles(item_windows: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
-    """The windows with whether each ``anchors`` or ``only_extends``, and for each item the places that are ``shared``."""
+    """The windows with whether each ``anchors`` or ``only_extends``, and each item's ``shared`` places."""
     # The key is a struct, in which null ids are equal.
     windows = materialize(item_windows.withColumn("item", F.expr("struct(item_id, item_words AS n_words)")))
     is_common = F.count_distinct("wording") >= matching.common_from_items
@@ -196,8 +197,9 @@ def _rarest_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     unanchored = item_windows.where("NOT has_anchors")
     seen = windows.join(broadcast_if_small(unanchored), "window", "left_semi").groupBy("window").count()
     ranked = "struct(nvl(count, 0) AS count, item_place, window)"
-    views = (f"min(if({fits}, {ranked}, NULL))" for fits in ("NOT is_template", "window = template AND has_fixed_words"))
-    rarest = unanchored.join(seen, "window", "left").groupBy("item").agg(F.array(*map(F.expr, views)).alias("rarest"))
+    views = "NOT is_template", "window = template AND has_fixed_words"
+    least = F.array(*(F.expr(f"min(if({in_view}, {ranked}, NULL))") for in_view in views))
+    rarest = unanchored.join(seen, "window", "left").groupBy("item").agg(least.alias("rarest"))
     return lookup_table(rarest.select("item", F.inline("rarest")))
 
 
