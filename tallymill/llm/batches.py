@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, Any]
 """Output rows as one list, numpy array or Arrow array per column name."""
 
+PACKS = "range long, packed binary"
 CHUNK_BYTES = 2**18
 BATCH_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -68,6 +70,25 @@ def map_chunks(
     return map_partitions(rows, lambda batches: map(work, chunks(batches, chunk_bytes)), schema)
 
 
+def reduce_ranges(packed: DataFrame, merge: Callable[[int, Iterator[list[bytes]]], Columns], schema: str) -> DataFrame:
+    """Shuffle partial results that tasks have ``packed`` by ``range`` of keys, and merge those of each range.
+
+    This moves a row per range where an aggregate would move one per key. ``merge`` gets the range and its packs, a
+    batch of them at a time, so a range need not fit in memory before it is merged.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch["range"].to_numpy())) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for number, own in groupby(runs(batches), lambda run: run["range"][0].as_py()):
+            yield merge(number, (run["packed"].to_pylist() for run in own))
+
+    return map_partitions(packed.repartition("range").sortWithinPartitions("range"), work, schema)
+
+
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

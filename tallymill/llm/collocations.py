@@ -15,6 +15,7 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.llm.batches import Columns, chunks, map_chunks, map_partitions, ranges
+from tallymill.llm.batches import PACKS, Columns, chunks, map_chunks, map_partitions, ranges, reduce_ranges
 from tallymill.llm.double_array import DEAD, NONE, ROOT, DoubleArrayTrie, build_trie
 from tallymill.llm.frames import lookup_table, or_empty
 from tallymill.llm.phrase_candidates import TEXT_CHUNK_BYTES, Pieces, Sieve, candidate_phrases, longest_survivors
@@ -34,6 +35,7 @@ from tallymill.runtime.sizing import broadcast_if_small
 UNKNOWN_LANGUAGE = "und"
 # How many phrases a candidate counts for in a trie: a long one counts once for every 64 bytes.
 _LOAD = "ceil((octet_length(lang) + octet_length(phrase)) / 64)"
+_COUNTS_PER_PACK = 2**12
 _RANKING_SLICES = 256
 
 
@@ -84,8 +86,7 @@ def score_phrases(counts: DataFrame, fragment_percent: int) -> DataFrame:
     cuts = phrases.withColumn("cut", F.explode(F.expr("sequence(1, size(words) - 1)")))
     for side, words in ("left", "slice(words, 1, cut)"), ("right", "slice(words, cut + 1, size(words))"):
         parts = counts.select("lang", *named(part="phrase", **{f"{side}_count": "count"}))
-        cuts = cuts.withColumn("part", F.array_join(F.expr(words), " "))
-        cuts = cuts.join(broadcast_if_small(parts), ["lang", "part"])
+        cuts = cuts.withColumn("part", F.array_join(F.expr(words), " ")).join(parts.hint("merge"), ["lang", "part"])
     dice = f"2000000 * {_wide('count')} DIV ({_wide('left_count')} + right_count)"
     weakest = F.min(F.struct(*named(score=dice), "cut", "left_count", "right_count"))
     scored = cuts.groupBy("lang", "phrase", "count").agg(weakest.alias("weakest"))
@@ -128,54 +129,56 @@ def _frequent_phrases(texts: DataFrame, n_words: int, mining: Mining) -> DataFra
     """A stored table of every ``lang`` and ``phrase``, single words included, whose ``count`` is high enough."""
     sieve = Sieve.empty(n_words, mining.sieve_bytes)
     candidates, sieve = candidate_phrases(texts, sieve, mining.min_count, mining.max_words)
-    candidates = materialize(candidates.withColumn("phrase_no", F.monotonically_increasing_id()))
+    candidates = materialize(candidates)
     n_shards = math.ceil((candidates.agg(F.sum(F.expr(_LOAD))).first()[0] or 0) / mining.trie_phrases)
     if not n_shards:
         return candidates.select("lang", "phrase", *named(count="bigint(NULL)"))
 
     shard = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 1)), n_shards)
-    tries = _compiled(candidates.withColumn("shard", shard), mining.trie_phrases)
+    keys = _numbered(candidates.withColumn("shard", shard), mining.trie_phrases)
+    tries = materialize(keys.groupBy("shard", "part").applyInArrow(_compile, "shard long, part long, packed binary"))
     dealt = _dealt(longest_survivors(texts, sieve, mining.max_words), shard) if n_shards > 1 else None
     sums = []
     for number, part in tries.select("shard", "part").collect():
         in_shard = F.col("shard") == number
         (packed,) = tries.where(in_shard & (F.col("part") == part)).select("packed").collect()[0]
-        sums.append(_summed(texts if dealt is None else dealt.where(in_shard), packed, from_every_word=dealt is None))
+        counts = _summed(texts if dealt is None else dealt.where(in_shard), packed, from_every_word=dealt is None)
+        sums.append(counts.withColumns({"shard": F.lit(number), "part": F.lit(part)}))
     frequent = reduce(DataFrame.union, sums).where(F.col("count") >= mining.min_count)
-    return materialize(candidates.join(frequent, "phrase_no").drop("phrase_no"))
+    return materialize(keys.join(frequent.hint("merge"), ["shard", "part", "key_no"]).select("lang", "phrase", "count"))
 
 
 def _dealt(phrases: DataFrame, shard: Column) -> DataFrame:
     return materialize(phrases.select("lang", *named(text="phrase", shard=shard)), partition_by="shard")
 
 
-def _compiled(candidates: DataFrame, trie_phrases: int) -> DataFrame:
-    """The tries, each built by a task. A shard that a common first word has overfilled gets several parts."""
+def _numbered(candidates: DataFrame, trie_phrases: int) -> DataFrame:
+    """Give each candidate its trie and its number there. A shard that a common word overfills gets several parts."""
     sizes = candidates.groupBy("shard").agg(*named(n_parts=f"ceil(sum({_LOAD}) / {trie_phrases})"))
-    parts = candidates.join(lookup_table(sizes), "shard").withColumn("part", F.pmod(F.xxhash64("phrase_no"), "n_parts"))
-    tries = parts.groupBy("shard", "part").applyInArrow(_compile, "shard long, part long, packed binary")
-    return materialize(tries)
+    parts = candidates.join(lookup_table(sizes), "shard").selectExpr("*", "pmod(hash(lang, phrase), n_parts) AS part")
+    in_trie = Window.partitionBy("shard", "part").orderBy("lang", "phrase")
+    return materialize(parts.withColumn("key_no", F.row_number().over(in_trie) - 1))
 
 
 def _compile(candidates: pa.Table) -> pa.Table:
     """A key is the language and then the words, each as its number in a dictionary."""
+    candidates = candidates.sort_by("key_no")
     phrases = pc.split_pattern(candidates["phrase"].combine_chunks().cast(pa.string()), " ")
     langs = candidates["lang"].combine_chunks().cast(pa.string()).dictionary_encode()
     words, lengths = phrases.flatten().dictionary_encode(), phrases.value_lengths().to_numpy()
     keys = np.full((len(phrases), 1 + lengths.max()), NONE, np.int32)
     keys[:, 0] = langs.indices.to_numpy()
     keys[phrases.value_parent_indices().to_numpy(), ranges(1, lengths)] = words.indices.to_numpy()
-    contents = langs.dictionary, words.dictionary, candidates["phrase_no"].to_numpy(), *build_trie(keys)
+    contents = langs.dictionary, words.dictionary, len(keys), *build_trie(keys)
     return candidates.select(["shard", "part"])[:1].append_column("packed", pa.array([pickle.dumps(contents)]))
 
 
 def _summed(texts: DataFrame, packed: bytes, from_every_word: bool) -> DataFrame:
-    """The ``count`` of each ``phrase_no`` of one trie, which is dropped from the executors once that is stored."""
+    """The ``count`` of each ``key_no`` of one trie, which is dropped from the executors once that is stored."""
     shared = texts.sparkSession.sparkContext.broadcast(packed)
     try:
-        count = partial(_count_phrases, shared, from_every_word)
-        counts = map_partitions(texts.select("lang", "text"), count, "phrase_no long, count long")
-        return materialize(counts.groupBy("phrase_no").agg(*named(count="sum(count)")))
+        counts = map_partitions(texts.select("lang", "text"), partial(_count_phrases, shared, from_every_word), PACKS)
+        return materialize(reduce_ranges(counts, _add_counts, "key_no long, count long"))
     finally:
         shared.destroy()
 
@@ -185,8 +188,8 @@ def _symbols(values: pa.Array, dictionary: pa.Array) -> np.ndarray:
 
 
 def _count_phrases(shared: Broadcast, from_every_word: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    langs, words, phrase_nos, *arrays = pickle.loads(shared.value)
-    trie, counts = DoubleArrayTrie(*arrays), np.zeros(len(phrase_nos), np.int64)
+    langs, words, n_keys, *arrays = pickle.loads(shared.value)
+    trie, counts = DoubleArrayTrie(*arrays), np.zeros(n_keys + -n_keys % _COUNTS_PER_PACK, np.int64)
     for pieces in map(Pieces, chunks(batches, TEXT_CHUNK_BYTES)):
         symbols, lengths = _symbols(pieces.words.dictionary, words)[pieces.words.indices], np.diff(pieces.offsets)
         n_starts = lengths if from_every_word else lengths.clip(max=1)
@@ -198,4 +201,13 @@ def _count_phrases(shared: Broadcast, from_every_word: bool, batches: Iterator[p
             counts += np.bincount(accepted[accepted != NONE], minlength=len(counts))
             alive = np.flatnonzero((states != DEAD) & pieces.goes_on[places])
             places, states = places[alive] + 1, states[alive]
-    yield {"phrase_no": phrase_nos[counts > 0], "count": counts[counts > 0]}
+    packs = counts.reshape(-1, _COUNTS_PER_PACK)
+    used = np.flatnonzero(packs.any(axis=1))
+    yield {"range": used, "packed": [pack.astype(np.min_scalar_type(pack.max())).tobytes() for pack in packs[used]]}
+
+
+def _add_counts(number: int, batches: Iterator[list[bytes]]) -> Columns:
+    totals = np.zeros(_COUNTS_PER_PACK, np.uint64)
+    for pack in chain.from_iterable(batches):
+        totals += np.frombuffer(pack, f"u{len(pack) // _COUNTS_PER_PACK}")
+    return {"key_no": number * _COUNTS_PER_PACK + np.flatnonzero(totals), "count": totals[totals > 0]}

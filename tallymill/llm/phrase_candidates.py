@@ -11,8 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallymill.functions.columns import named
-from tallymill.llm.batches import Columns, chunks, list_column, map_chunks, map_partitions, offsets_of, ranges
+from tallymill.llm.batches import (
+    PACKS,
+    Columns,
+    chunks,
+    list_column,
+    map_chunks,
+    map_partitions,
+    offsets_of,
+    ranges,
+    reduce_ranges,
+)
 from tallymill.llm.words import scramble
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizing import broadcast_if_small
@@ -38,6 +46,7 @@ _BUCKETS_PER_WORD = 4
 _RANGE_BITS, _COUNT_BITS = 22, 10
 _ENOUGH = 2**_COUNT_BITS - 1
 _REMEMBERED_BITS = 21
+_NOMINEES = pa.schema({"lang": pa.string(), "phrase": pa.string(), "bucket": pa.int64()})
 
 
 class Phrases(NamedTuple):
@@ -144,13 +153,13 @@ def candidate_phrases(texts: DataFrame, sieve: Sieve, min_count: int, max_words:
     """Each ``lang`` and ``phrase`` of up to ``max_words`` that may occur ``min_count`` times, and their sieve."""
     levels = []
     for length in range(1, max_words + 1):
-        tallies = map_chunks(texts, partial(_tally, sieve, length), "range long, tallies binary", TEXT_CHUNK_BYTES)
-        by_range = tallies.repartition("range").sortWithinPartitions("range")
-        levels.append(materialize(map_partitions(by_range, partial(_full_buckets, min_count), "bucket long")))
+        tallies = map_chunks(texts, partial(_tally, sieve, length), PACKS, TEXT_CHUNK_BYTES)
+        levels.append(materialize(reduce_ranges(tallies, partial(_full_buckets, min_count), "bucket long")))
         sieve = sieve.widened(levels[-1])
-    nominees = map_partitions(texts, partial(_nominate, sieve, max_words), "lang string, phrase string, bucket long")
+    nominated = map_partitions(texts, partial(_nominate, sieve, max_words), PACKS)
+    nominees = reduce_ranges(nominated, _distinct_nominees, "lang string, phrase string, bucket long")
     full = broadcast_if_small(reduce(DataFrame.union, levels))
-    return nominees.distinct().join(full, "bucket", "left_semi").drop("bucket"), sieve
+    return nominees.join(full, "bucket", "left_semi").drop("bucket"), sieve
 
 
 def longest_survivors(texts: DataFrame, sieve: Sieve, max_words: int) -> DataFrame:
@@ -174,32 +183,40 @@ def _tally(sieve: Sieve, length: int, chunk: pa.RecordBatch) -> Columns:
     buckets, counts = np.unique(sieve.buckets(phrases), return_counts=True)
     tallies = (buckets << _COUNT_BITS | counts.clip(max=_ENOUGH)).astype(np.uint32)
     numbers, starts = np.unique(buckets >> _RANGE_BITS, return_index=True)
-    return {"range": numbers, "tallies": [part.tobytes() for part in np.split(tallies, starts)[1:]]}
+    return {"range": numbers, "packed": [part.tobytes() for part in np.split(tallies, starts)[1:]]}
 
 
-def _tallies_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for number, rows in groupby(zip(*batch.to_pydict().values()), itemgetter(0)):
-            yield number, np.frombuffer(b"".join(tallies for _, tallies in rows), np.uint32).astype(np.int64)
-
-
-def _full_buckets(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    totals = np.empty(2**_RANGE_BITS, np.int64)
-    for number, parts in groupby(_tallies_by_range(batches), itemgetter(0)):
-        totals.fill(0)
-        for _, tallies in parts:
-            counts = tallies & _ENOUGH
-            np.add.at(totals, tallies >> _COUNT_BITS, np.where(counts == _ENOUGH, min_count, counts))
-        yield {"bucket": number << _RANGE_BITS | np.flatnonzero(totals >= min_count)}
+def _full_buckets(min_count: int, number: int, batches: Iterator[list[bytes]]) -> Columns:
+    totals = np.zeros(2**_RANGE_BITS, np.int64)
+    for packs in batches:
+        tallies = np.frombuffer(b"".join(packs), np.uint32).astype(np.int64)
+        counts = tallies & _ENOUGH
+        np.add.at(totals, tallies >> _COUNT_BITS, np.where(counts == _ENOUGH, min_count, counts))
+    return {"bucket": number << _RANGE_BITS | np.flatnonzero(totals >= min_count)}
 
 
 def _nominate(sieve: Sieve, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Spell out the survivors, leaving out most repeats within a task by their 64-bit hashes."""
     remembered = np.zeros(2**_REMEMBERED_BITS, np.uint64)
     for pieces in map(Pieces, chunks(batches, TEXT_CHUNK_BYTES)):
+        found = []
         for length, phrases in sieve.survivors(pieces, max_words):
             slots = (phrases.hashes >> (64 - _REMEMBERED_BITS)).view(np.int64)
             unseen = phrases.only(remembered[slots] != phrases.hashes)
             remembered[slots] = phrases.hashes
             new = unseen.only(np.unique(unseen.hashes, return_index=True)[1])
-            yield pieces.spelled(new.places, np.full(len(new.places), length)) | {"bucket": sieve.buckets(new)}
+            found.append(np.stack([sieve.buckets(new), new.places, np.full(len(new.places), length)]))
+        merged = np.hstack(found)
+        buckets, places, lengths = merged.take(merged[0].argsort(), axis=1)
+        nominees = pa.record_batch(pieces.spelled(places, lengths) | {"bucket": buckets}, _NOMINEES)
+        numbers, *extents = np.unique(buckets >> _RANGE_BITS, return_index=True, return_counts=True)
+        yield {"range": numbers, "packed": [own.serialize().to_pybytes() for own in map(nominees.slice, *extents)]}
+
+
+def _distinct_nominees(number: int, batches: Iterator[list[bytes]]) -> Columns:
+    distinct = _NOMINEES.empty_table()
+    for packs in batches:
+        arrived = pa.concat_batches([pa.ipc.read_record_batch(pa.py_buffer(pack), _NOMINEES) for pack in packs])
+        both = pa.concat_tables([distinct, pa.table(arrived)])
+        distinct = both.group_by(_NOMINEES.names, use_threads=False).aggregate([])
+    return {name: distinct[name].combine_chunks() for name in _NOMINEES.names}
