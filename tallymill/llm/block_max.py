@@ -3,15 +3,27 @@
 The indexed vectors are cut into blocks, and each term's postings into one run per block, which records its largest
 weight. A query adds these up to a bound for each block, reads the blocks from the highest bound down, and stops when
 no unread block can hold a better neighbour.
+
+Queries are whole texts, so nearly all of them have the commonest terms, whose maxima would rule out no block. These few
+lists are kept dense and are added up for many queries at once. A block's bound then starts from its best such sum.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
 import numpy as np
 
 from tallymill.llm.batches import offsets_of, ranges
 
-_LEAST_PRODUCT = np.finfo(float).tiny
+Query = tuple[np.ndarray, np.ndarray]
+"""Distinct terms and their positive weights."""
+
+_COMMON_SHARE = 1 / 24
+_QUERIES_AT_ONCE = 128
+# Products are compared to so many digits, so that the order of addition does not break ties.
+_DIGITS = 12
 
 
 class BlockMaxIndex:
@@ -23,12 +35,18 @@ class BlockMaxIndex:
         numbers, firsts, dense = np.unique(vectors[by_reach], return_index=True, return_inverse=True)
         terms, weights = terms[by_reach], weights[by_reach]
         layout = np.lexsort((weights[firsts], terms[firsts]))
-        slots = np.argsort(layout).astype(np.int32)[dense]
+        slots = np.argsort(layout)[dense]
+        self._vector_in_slot, self._block_size = numbers[layout], block_size
+        self.n_blocks = -(-len(numbers) // block_size)
 
-        order = np.lexsort((slots, terms))
-        self._vector_in_slot = numbers[layout]
+        # Row 0 of the dense lists is empty, and stands for all other terms.
+        is_common = np.append(np.bincount(terms) >= max(_COMMON_SHARE * len(numbers), block_size), False)
+        self._row_of_term, common = np.cumsum(is_common) * is_common, is_common[terms]
+        self._dense = np.zeros((is_common.sum() + 1, self.n_blocks * block_size))
+        self._dense[self._row_of_term[terms[common]], slots[common]] = weights[common]
+
+        order = np.flatnonzero(~common)[np.lexsort((slots[~common], terms[~common]))]
         self._slots, self._weights = slots[order], weights[order]
-        self.n_blocks = -(-len(numbers) // block_size)
         runs = terms[order].astype(np.int64) * self.n_blocks + self._slots // block_size
         runs, *extents = np.unique(runs, return_index=True, return_counts=True)
         run_terms, blocks = np.divmod(runs, max(self.n_blocks, 1))
@@ -36,29 +54,41 @@ class BlockMaxIndex:
         self._run_maxima = np.maximum.reduceat(self._weights, extents[0])
         self._first_run = offsets_of(np.bincount(run_terms))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ``k`` vectors with the largest positive dot products, those products, and the number of blocks read.
+    def nearest(self, queries: Iterable[Query], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each query: the ``k`` vectors with the largest positive dot products, those, and the blocks read.
 
         Of vectors with equal products, the lower number comes first.
         """
+        for some in batched(queries, _QUERIES_AT_ONCE):
+            common_weights = np.zeros((len(some), len(self._dense)))
+            for row, (terms, weights) in zip(common_weights, some):
+                row[self._row_of_term.take(terms, mode="clip")] = weights
+            for sums, (terms, weights) in zip(common_weights @ self._dense, some):
+                yield self._search(sums, terms, weights, k)
+
+    def _search(
+        self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Complete the ``sums`` over the common terms in those blocks that can hold one of the best."""
         first_runs = self._first_run.take(terms, mode="clip")
         n_runs = self._first_run.take(terms + 1, mode="clip") - first_runs
         runs, factors = ranges(first_runs, n_runs), weights.repeat(n_runs)
         blocks, starts, lengths = self._runs.take(runs, axis=0).T
         bounds = np.bincount(blocks, factors * self._run_maxima.take(runs), self.n_blocks)
+        bounds = bounds + sums.reshape(-1, self._block_size).max(axis=1)
         turn_of_run = (-bounds).argsort().argsort().take(blocks)
 
-        products, to_beat = np.zeros(len(self._vector_in_slot)), _LEAST_PRODUCT
-        read, promising = 0, np.count_nonzero(bounds)
+        read, promising, to_beat = 0, np.count_nonzero(bounds), 0.0
         while read < promising:
-            until = min(16 * read + 3, promising)
+            until = min(8 * read + 4, promising)
             (due,) = ((turn_of_run >= read) & (turn_of_run < until)).nonzero()
             postings = ranges(starts[due], lengths[due])
             parts = factors[due].repeat(lengths[due]) * self._weights.take(postings)
-            products += np.bincount(self._slots.take(postings), parts, len(products))
-            if len(products) >= k:
-                to_beat = max(np.partition(products, -k)[-k], to_beat)
-            read, promising = until, np.count_nonzero(bounds >= to_beat)
-        (slots,) = (products >= to_beat).nonzero()
-        best = slots[np.lexsort((self._vector_in_slot[slots], -products[slots]))[:k]]
-        return self._vector_in_slot[best], products[best], read
+            sums += np.bincount(self._slots.take(postings), parts, len(sums))
+            if len(sums) >= k:
+                to_beat = max(np.partition(sums, -k)[-k] - 10.0**-_DIGITS, 0)
+            read, promising = until, np.count_nonzero(bounds > to_beat)
+        (slots,) = (sums > to_beat).nonzero()
+        vectors, products = self._vector_in_slot[slots], sums[slots].round(_DIGITS)
+        best = np.lexsort((vectors, -products))[:k]
+        return vectors[best], products[best], read

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
 from tallymill.llm.batches import Columns, chunks, list_column, map_chunks, map_partitions, offsets_of
-from tallymill.llm.block_max import BlockMaxIndex
+from tallymill.llm.block_max import BlockMaxIndex, Query
 from tallymill.llm.frames import lookup_table, texts_of
 from tallymill.llm.words import LetterSplitter, Words, find
 from tallymill.runtime.scratch import materialize, scratch_scope
@@ -73,10 +73,10 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and cosines of the nearest examples. A term of -1 is a word outside the vocabulary."""
+    def query(self, terms: np.ndarray, counts: np.ndarray) -> Query:
+        """What the index needs of a text's unit vector. A term of -1 is a word outside the vocabulary."""
         weights, known = (1 + np.log(counts)) * self.weights[terms], terms >= 0
-        return self.index.nearest(terms[known], weights[known] / np.sqrt(weights @ weights), k)[:2]
+        return terms[known], weights[known] / np.sqrt(weights @ weights)
 
     def toxic_share(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         votes = cosines**2
@@ -188,22 +188,22 @@ def _vote_on_examples(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -
     """The share that each example gets from the others."""
     k = model.fitting.neighbours
     for batch in batches:
-        shares = []
-        for own_id, words, counts in zip(batch["doc_id"].to_pylist(), batch["words"], batch["counts"]):
-            terms = find(model.vocabulary, words.values.to_numpy().view(np.uint64))
-            examples, cosines = model.nearest(terms, counts.values.to_numpy(), k + 1)
+        hashes, counts = ([own.values.to_numpy() for own in batch[name]] for name in ("words", "counts"))
+        queries, shares = map(model.query, (find(model.vocabulary, own.view(np.uint64)) for own in hashes), counts), []
+        for own_id, (examples, cosines, _) in zip(batch["doc_id"].to_pylist(), model.index.nearest(queries, k + 1)):
             others = np.flatnonzero(model.example_ids[examples] != own_id)[:k]
             shares.append(model.toxic_share(examples[others], cosines[others]))
         yield {"share": shares, "toxic": batch["toxic"]}
 
 
 def _score(model: ToxicityModel, split: LetterSplitter, chunk: pa.RecordBatch) -> Columns:
-    words, found, cue_words = split(chunk["text"].to_pylist()), [], []
+    words, queries, cue_words = split(chunk["text"].to_pylist()), [], []
     for (start, stop), (hashes, counts) in zip(pairwise(words.offsets), _bags(words)):
         terms, own = find(model.vocabulary, hashes), words.hashes[start:stop]
-        found.append(model.nearest(terms, counts, model.fitting.neighbours))
+        queries.append(model.query(terms, counts))
         places = sorted(start + np.argmax(own == cue) for cue in hashes[model.leans[terms] >= 0.5])
         cue_words.append(list(map(words.spelling, places)))
+    found = [(examples, cosines) for examples, cosines, _ in model.index.nearest(queries, model.fitting.neighbours)]
     shares = np.array([model.toxic_share(*neighbours) for neighbours in found])
     return {
         "doc_id": chunk["doc_id"],
