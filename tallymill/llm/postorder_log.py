@@ -33,7 +33,7 @@ class Shape:
     """A parent has up to ``arity`` children. A builder makes ``segment_levels`` levels, which changes no digest."""
 
     arity: int = 8
-    segment_levels: int = 3
+    segment_levels: int = 4
 
     def __post_init__(self) -> None:
         if self.arity < 2 or self.segment_levels < 1:
@@ -95,7 +95,7 @@ class Forest:
         return _per_row(self.segments, partial(_nodes, self.shape), schema)
 
     def proofs(self, wanted: DataFrame, above: DataFrame) -> DataFrame:
-        """Add the ``proof`` to each leaf that is ``wanted`` (``tree``, ``index``), which may be named once.
+        """Add the ``proof`` to each leaf that is ``wanted`` (``tree``, ``index``). Repeated rows count once.
 
         A proof goes on with the ``proof`` that ``above`` has for the ``tree``. It is put together from the top tier
         down, so the part that a segment's leaves share is shuffled once, and the proofs of leaves not at all.
@@ -103,13 +103,13 @@ class Forest:
         size = self.shape.segment_inputs
         shared = above.select("tree", *named(segment="0L"), "proof")
         for tier in range(self.n_tiers - 1, 0, -1):
-            below = wanted.select("tree", *named(index=f"index DIV {size**tier}")).distinct()
+            below = wanted.select("tree", *named(index=f"index DIV {size**tier}"))
             shared = self._proofs_in(tier, below, shared).withColumnRenamed("index", "segment")
         return self._proofs_in(0, wanted, shared)
 
     def _proofs_in(self, tier: int, wanted: DataFrame, shared: DataFrame) -> DataFrame:
         segment = named(segment=f"index DIV {self.shape.segment_inputs}")
-        asked = wanted.groupBy("tree", *segment).agg(F.collect_list(F.struct("*")).alias("wanted"))
+        asked = wanted.groupBy("tree", *segment).agg(F.collect_set(F.struct("*")).alias("wanted"))
         segments = self._tier(tier).join(asked.hint("merge"), ["tree", "segment"])
         segments = segments.join(shared.hint("merge"), ["tree", "segment"])
         return _per_row(segments, partial(_extract, self.shape), f"{wanted.schema.toDDL()}, proof {PROOF}")
