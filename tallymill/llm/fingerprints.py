@@ -72,6 +72,7 @@ def likeness(tree: Column, other: Column) -> Column:
     """The share of two texts' characters that lie in paragraphs that both have, from their trees alone.
 
     A repeated paragraph counts once. The root counts as one more character, so only equal texts reach 1.
+    Very long texts are hashed whole, and an empty table gives no rows.
     """
     return let(
         F.array(_weighted_nodes(tree), _weighted_nodes(other)),

@@ -152,6 +152,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     ``similarity`` from 0 to 1, the number of its ``first_word``, and its span in the text as code points from
     ``start`` up to ``end``. All count from 0. Null and empty texts have no words and no matches. Rows are scanned
     one by one, so null and repeated ids pass through.
+    Very long texts are searched whole, and an empty table gives no rows.
     """
     return map_chunks(texts_of(docs), NoticeFinder(notices), f"doc_id long, n_words long, matches array<{_MATCH}>")
 

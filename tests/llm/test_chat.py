@@ -65,3 +65,9 @@ def test_nulls_ties_repeats_and_long_texts_have_a_fixed_order(spark):
 def test_markers_that_escaping_would_not_protect_are_refused():
     with pytest.raises(ValueError):
         ChatTemplate("[INST]", "[/INST]")
+
+
+def test_a_conversation_of_many_turns_has_an_example_for_each_reply(spark):
+    turns = [("assistant" if number % 2 else "user", str(number)) for number in range(400)]
+    expected = [(1, turns[: number + 1], str(number)) for number in range(1, 400, 2)]
+    assert read_back(table(spark, conversation(1, *turns)[::-1], TURNS)) == expected

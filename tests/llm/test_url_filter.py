@@ -71,3 +71,10 @@ def test_the_sample_is_judged_as_in_sql_without_a_join_or_a_shuffle(spark, sampl
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
     assert not judged.where("rule IS NULL AND verdict = 'block'").isEmpty()
+
+
+def test_of_equally_long_rules_the_first_decides(spark):
+    pages = table(spark, [(1, "https://a.example/x/y")], "page_id long, url string")
+    rules = [Rule("allow", "a.example", "/x"), Rule("block", "example", "/x/y")]
+    for ordered in rules, rules[::-1]:
+        assert judge_urls(pages, table(spark, [], "key string"), ordered).first().verdict == ordered[0].verdict
