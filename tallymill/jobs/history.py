@@ -85,7 +85,7 @@ def _brought_up_to_date(books: Books, output: str | None, batches: int, compact:
 
 def _take_in_extract(books: Books, folder: OutputFolder) -> None:
     current, place = folder.current(), (books.spark, books.extracts_dir, "erp_transactions")
-    files, added = list_files(*place), None
+    files, added = materialize(list_files(*place)), None
     if HEADERS.name in current.datasets:
         added = materialize(files.join(current.read("extract_files"), "file_id", "left_anti"))
         if added.isEmpty():

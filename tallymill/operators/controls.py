@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,6 +12,8 @@ from tallymill.functions.columns import Expr, named, quoted
 from tallymill.functions.measures import money, total
 from tallymill.operators.series import add_up
 
+_SECONDS_TO_AWAIT_TOTALS = 30
+
 
 class ControlError(RuntimeError):
     """An output does not tie to its source."""
@@ -98,5 +101,8 @@ class Tally:
         return rows.agg(*self._totals).first().asDict()
 
     def _observed(self) -> dict:
-        # Where Spark has optimized an empty source away, it reports a row without fields, which Python cannot read.
-        return self._observation.get if self._observation._jo.getRow().length() else {}
+        """The totals, or none: Spark reports them by an event that can be lost, and has none for an empty source."""
+        reported, deadline = self._observation._jo.future(), time.monotonic() + _SECONDS_TO_AWAIT_TOTALS
+        while not reported.isCompleted() and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return self._observation.get if reported.isCompleted() and self._observation._jo.getRow().length() else {}

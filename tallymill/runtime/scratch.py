@@ -69,10 +69,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 def materialize_under(
     settings: Mapping[str, str], rows: DataFrame, step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Materialize ``step(rows)`` under other SQL settings. It runs in a session of its own, so the caller's stay."""
+    """Materialize ``step(rows)`` under other SQL settings. It runs in a copy of the session, so the caller's stay."""
     spark = rows.sparkSession
-    apart = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - apart.conf.getAll.items():
+    apart = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         apart.conf.set(name, value)
     return _seen_from(spark, materialize(step(_seen_from(apart, rows))))
 
