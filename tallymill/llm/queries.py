@@ -17,7 +17,7 @@ from tallymill.llm.line_templates import drop_recurring_lines
 from tallymill.llm.lm_scoring import fit_language_model, score_documents
 from tallymill.llm.minhash import MinHash, near_duplicate_groups
 from tallymill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tallymill.llm.url_filter import Rule, domains_named_with, judge_urls
+from tallymill.llm.url_filter import Rule, domains_named_with, judge_urls, thin_pages
 
 TOXIC_FROM_SCORE = 0.7
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -34,6 +34,7 @@ URL_RULES = (
 )
 # Words in the names of gambling, adult and drug-selling sites.
 UNWANTED_SITE_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "pills", "viagra")
+THIN_BELOW_CHARS = 500
 
 _LANGUAGE_MODEL_FOLDS = 5
 _TOXICITY_FOLDS = 3
@@ -99,17 +100,22 @@ def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_recurring_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def corpus_blocklist(pages: DataFrame) -> DataFrame:
+    """The domains whose names advertise unwanted content, and the addresses of pages with next to no text."""
+    return domains_named_with(pages, UNWANTED_SITE_WORDS).union(thin_pages(pages, THIN_BELOW_CHARS))
+
+
 def url_verdicts(
     spark: SparkSession, data_dir: str, blocklist_path: str | None = None, rules: Sequence[Rule] = URL_RULES
 ) -> DataFrame:
     """Whether each page is allowed, by the rules and then by a text file with one blocked domain or page per line.
 
-    Without such a file, the blocked domains are those of the corpus whose names advertise unwanted content.
+    Without such a file, the list is the ``corpus_blocklist``.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
     if blocklist_path:
         return judge_urls(pages, spark.read.text(blocklist_path).toDF("key"), rules)
-    return judge_urls(pages, domains_named_with(pages, UNWANTED_SITE_WORDS), rules)
+    return judge_urls(pages, corpus_blocklist(pages), rules)
 
 
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Allowing and blocking pages by their URLs, in built-in expressions only and without a join.
 
 A few hand-written rules come first. All other pages are looked up in a blocklist of any size, which is compiled into
-Bloom filter cascades over the keys of these very pages, so the answer is exact and no page is shuffled.
+Bloom filter cascades over the keys of these very pages, so the answer is exact. A list that fits one cascade is
+probed where the pages lie. A longer one is dealt into shards together with the pages, and each cascade reads only
+the pages of its shard.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +21,15 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import first_match, literal_rows, named
 from tallymill.llm.bloom_cascade import build_cascade
 from tallymill.llm.frames import let, or_empty
+from tallymill.runtime.concurrency import together
 from tallymill.runtime.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# Scripts, styles, tags and white space. Whatever is left open runs to the end, so no text is scanned twice.
+_NOT_VISIBLE = r"(?is)<script.*?(</script>|\z)|<style.*?(</style>|\z)|<[^>]*+(>|\z)|[ \t\n\r]++"
+# The kind of a domain's key is its number of labels. A page has at most one key of each kind.
+_PAGE_KIND = 0
+_CASCADES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -44,21 +54,27 @@ def judge_urls(
     ``listed``. A ``key`` of the blocklist is a domain, which covers its subdomains, or a host and a path, which
     covers that page. The list ignores a URL's user, port and final dot.
 
-    ``keys_per_cascade`` bounds what a plan carries. A longer list is dealt into several cascades, one pass each.
+    ``keys_per_cascade`` bounds what a plan carries. For a longer list the pages are dealt out once for each kind of key
+    that is numerous in it (pages, domains of two labels, of three and so on), however many keys there are.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null, empty and repeated keys do no
     harm. Rows are judged one by one, so null and repeated ids pass through. Very long URLs are read whole, and an
     empty table gives no rows.
     """
+    if keys_per_cascade < 1:
+        raise ValueError("keys_per_cascade must be at least 1")
     entry = F.trim("key")
     key = F.concat(_lower(F.substring_index(entry, "/", 1)), F.regexp_extract(entry, "(?s)/.*", 0))
-    listed = materialize(blocklist.select(key.alias("key")).where("key != ''").distinct())
-    n_keys, most_labels = listed.agg(F.count("*"), F.max(_n_labels(F.substring_index("key", "/", 1)))).first()
+    kind = F.when(F.col("key").contains("/"), _PAGE_KIND).otherwise(_n_labels(F.col("key")))
+    listed = materialize(blocklist.select(key.alias("key")).where("key != ''").distinct().withColumn("kind", kind))
+    sizes = dict(listed.groupBy("kind").count().collect())
 
     rows = hosts_and_paths(pages).withColumn("listed", F.lit(False))
-    n_shards = math.ceil(n_keys / keys_per_cascade)
-    for shard in range(n_shards):
-        rows = _look_up(materialize(rows) if shard else rows, listed, _keys(most_labels), shard, n_shards)
+    while sum(sizes.values()) > keys_per_cascade:
+        commonest = max(sizes, key=sizes.get)
+        rows = _look_up_by_shard(rows, listed, commonest, math.ceil(sizes.pop(commonest) / keys_per_cascade))
+    if sizes:
+        rows = _look_up(rows, listed, sorted(sizes))
 
     return rows.withColumn("rule", _longest_rule(rules)).select(
         "page_id",
@@ -69,10 +85,10 @@ def judge_urls(
     )
 
 
-def hosts_and_paths(pages: DataFrame) -> DataFrame:
+def hosts_and_paths(pages: DataFrame, *others: Column) -> DataFrame:
     """``page_id``, the ``host`` after the first ``://`` with A to Z in lower case, and the ``path`` after it."""
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    return pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
+    return pages.select("page_id", _lower(host).alias("host"), path.alias("path"), *others)
 
 
 def domains_named_with(pages: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -84,6 +100,17 @@ def domains_named_with(pages: DataFrame, words: Sequence[str]) -> DataFrame:
     return labels.select(domain.alias("key")).dropna()
 
 
+def thin_pages(pages: DataFrame, min_chars: int) -> DataFrame:
+    """A blocklist drawn from the pages' ``html``: the addresses at which no capture shows ``min_chars`` characters.
+
+    Those are stubs, error pages and bare menus. Captures without a host or with null markup count for nothing.
+    """
+    visible = F.length(F.regexp_replace("html", _NOT_VISIBLE, "")).alias("visible")
+    captures = hosts_and_paths(pages, visible).where("host != ''")
+    addresses = captures.groupBy(_page_key(_domain()).alias("key")).agg(F.max("visible").alias("visible"))
+    return addresses.where(F.col("visible") < min_chars).select("key")
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -96,26 +123,44 @@ def _n_labels(domain: Column) -> Column:
     return F.size(F.split(domain, r"\."))
 
 
-def _keys(most_labels: int) -> Column:
-    """All keys under which a page could be listed."""
+def _page_key(domain: Column) -> Column:
+    return F.concat(domain, F.expr("if(path = '', '/', path)"))
+
+
+def _keys(kinds: Sequence[int]) -> Column:
+    """The keys of some kinds under which a page could be listed. A domain with too few labels stands for itself."""
 
-    def of_domain(domain: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(_n_labels(domain), F.lit(most_labels)))
-        suffixes = F.transform(lengths, lambda n: F.call_function("substring_index", domain, F.lit("."), -n))
-        return F.array_append(suffixes, F.concat(domain, F.expr("if(path = '', '/', path)")))
+    def key(domain: Column, kind: int) -> Column:
+        return _page_key(domain) if kind == _PAGE_KIND else F.substring_index(domain, ".", -kind)
 
-    return let(_domain(), of_domain)
+    return let(_domain(), lambda domain: F.array(*(key(domain, kind) for kind in kinds)))
+
+
+def _look_up(rows: DataFrame, listed: DataFrame, kinds: Sequence[int]) -> DataFrame:
+    """Mark the rows that have a listed key of some kinds, by one cascade."""
+    keys = _keys(kinds)
+    cascade = build_cascade(listed.where(F.col("kind").isin(*kinds)), rows.select(F.explode(keys).alias("key")))
+    return rows.withColumn("listed", F.col("listed") | F.exists(keys, cascade.contains))
+
+
+def _look_up_by_shard(rows: DataFrame, listed: DataFrame, kind: int, n_shards: int) -> DataFrame:
+    """Mark the rows that have a listed key of one kind, by a cascade for each shard of those keys.
+
+    A shard is a folder that any number of tasks write and read, so a host with a third of all pages does no harm.
+    Each result is stored, so that no plan carries more than one cascade.
+    """
 
+    def dealt(frame: DataFrame, key: Column) -> DataFrame:
+        return materialize(frame.withColumn("shard", F.pmod(F.xxhash64(key), n_shards)), partition_by="shard")
 
-def _look_up(rows: DataFrame, listed: DataFrame, keys: Column, shard: int, n_shards: int) -> DataFrame:
-    """Mark the rows that have a key in one shard of the list."""
+    pages, keys = dealt(rows, _keys([kind])[0]), dealt(listed.where(F.col("kind") == kind), F.col("key"))
 
-    def in_shard(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), n_shards) == shard
+    def marked(shard: int) -> DataFrame:
+        own = F.col("shard") == shard
+        return materialize(_look_up(pages.where(own), keys.where(own), [kind]).drop("shard"))
 
-    own_keys = F.filter(keys, in_shard)
-    cascade = build_cascade(listed.where(in_shard(F.col("key"))), rows.select(F.explode(own_keys).alias("key")))
-    return rows.withColumn("listed", F.col("listed") | F.exists(own_keys, cascade.contains))
+    turns = batched((partial(marked, shard) for shard in range(n_shards)), _CASCADES_AT_ONCE)
+    return reduce(DataFrame.union, (part for steps in turns for part in together(rows.sparkSession, *steps)))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

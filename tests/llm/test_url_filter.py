@@ -1,12 +1,14 @@
 """All addresses here are made up for the tests."""
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tallymill.crosscheck import sql_for
+from tallymill.llm import url_filter
 from tallymill.llm.bloom_cascade import build_cascade
 from tallymill.llm.queries import URL_RULES, url_verdicts
-from tallymill.llm.url_filter import judge_urls
+from tallymill.llm.url_filter import Rule, judge_urls, thin_pages
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same_rows, keyed, values
 
@@ -17,6 +19,19 @@ def blocklist(spark, *keys):
     return table(spark, [(key,) for key in keys], "key string")
 
 
+@pytest.fixture
+def cascades(monkeypatch) -> list:
+    """Every cascade that the filter builds, with the number of keys in its universe."""
+    built = []
+
+    def recording(listed, universe):
+        built.append((cascade := build_cascade(listed, universe), universe.count()))
+        return cascade
+
+    monkeypatch.setattr(url_filter, "build_cascade", recording)
+    return built
+
+
 def test_a_cascade_is_exact_where_its_first_level_is_not(spark):
     universe = spark.range(60_000).selectExpr("string(id % 50000) AS key")
     listed = spark.range(0, 70_000, 7).selectExpr("string(id) AS key")
@@ -57,14 +72,42 @@ def test_a_list_that_needs_several_cascades_gives_the_same_answers(spark):
     assert judged == {key: key % 10 == 0 for key in range(3000)}
 
 
+@pytest.mark.parametrize(("keys_per_cascade", "n_cascades"), [(250, 5), (100, 8)])
+def test_more_cascades_do_not_read_more_pages(spark, cascades, keys_per_cascade, n_cascades):
+    site = "if(id % 3 = 0, 'hot.example', concat('site', id, '.example'))"
+    pages = spark.range(3000).selectExpr("id AS page_id", f"concat('http://w', id % 2, '.', {site}, '/', id) AS url")
+    domains = spark.range(0, 3000, 10).selectExpr("concat('site', id, '.example') AS key")
+    addresses = spark.range(0, 3000, 9).selectExpr("concat('w0.hot.example/', id) AS key")
+    listed = domains.union(addresses).union(blocklist(spark, "w1.site1.example", "w1.site2.example", "test"))
+    judged = keyed(judge_urls(pages, listed, keys_per_cascade=keys_per_cascade), "page_id", "listed")
+    assert judged == {key: key % 18 == 0 if key % 3 == 0 else key % 10 == 0 or key == 1 for key in range(3000)}
+    assert len(cascades) == n_cascades and sum(n_keys for _, n_keys in cascades) == 4 * 3000
+
+
+def test_an_address_is_thin_if_none_of_its_captures_shows_enough_text(spark):
+    captures = [
+        ("http://a.example/stub?x", "<SCRIPT>var long = '</p>';</script><style>p {}</style><p>a b\nc d</p>"),
+        ("http://a.example/mended", ""),
+        ("https://A.example:443/mended#top", "<p>abcde</p>"),
+        ("http://open.example", "ab" + "<script <" * 100_000),
+        ("http://a.example/unfetched", None),
+        (None, ""),
+    ]
+    pages = table(spark, [(1, *capture) for capture in captures], f"{PAGES}, html string")
+    assert values(thin_pages(pages, 5), "key") == [("a.example/stub",), ("open.example/",)]
+
+
 def test_empty_tables_and_null_or_repeated_ids_pass_through(spark):
     pages = table(spark, [(None, "http://a.example/"), *[(1, "http://a.example/")] * 2], PAGES)
     assert values(judge_urls(pages, blocklist(spark)), "page_id verdict") == [(None, "allow"), *[(1, "allow")] * 2]
     assert judge_urls(pages.limit(0), blocklist(spark, "a.example")).isEmpty()
+    assert judge_urls(pages.limit(0), blocklist(spark, "a.example", "b.example"), keys_per_cascade=1).isEmpty()
 
 
-def test_the_sample_is_judged_as_in_sql_without_a_join_or_a_shuffle(spark, sample_data):
+def test_the_sample_is_judged_as_in_sql_without_a_join_or_a_shuffle(spark, sample_data, cascades):
     judged = url_verdicts(spark, str(sample_data / "sf0.1"))
+    ((cascade, _),) = cascades
+    assert len(cascade.levels) > 1
     with duckdb.connect() as connection:
         connection.read_parquet(str(sample_data / "sf0.1" / "pages.parquet")).create_view("pages")
         assert_same_rows(judged.toArrow(), connection.sql(sql_for("url_verdicts")).to_arrow_table())
