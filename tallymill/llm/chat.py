@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named
-from tallymill.llm.frames import let, or_empty
+from tallymill.llm.frames import let, lookup_table, or_empty
+from tallymill.operators.ordering import in_sequence
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,10 @@ class ChatTemplate:
         if len(markers) < 2 or not all(re.fullmatch(r"<\|\w+\|>", marker) for marker in markers):
             raise ValueError("the markers must be two different strings of the form <|name|>")
 
+    @property
+    def closing(self) -> str:
+        return f"{self.turn_end}\n"
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
@@ -45,6 +50,7 @@ def prefix_examples(
     *,
     train_on_end: bool = False,
     keep_unanswered: bool = False,
+    block_turns: int = 128,
 ) -> DataFrame:
     """One example for each assistant turn of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -53,33 +59,74 @@ def prefix_examples(
     end marker. With ``keep_unanswered``, a conversation that does not end in a reply gets a last example with an
     empty mask, so that every turn is in the output.
 
+    A conversation is cut into ``n_blocks`` of ``block_turns``, and each example names the ``block`` (from 0) that it
+    ends in. A task gathers the turns of one block and the finished text of each earlier one, so the examples of a long
+    conversation are written by many tasks. The result is partitioned by ``conv_id`` and ``block``.
+
     Null roles and texts are empty. Turns without a number come last, and ties are ordered by role and text. Repeated
     rows are all kept. Rows without a ``conv_id`` form one conversation. A conversation must fit in a row, because
     its last example is all of it. Very long texts are kept whole, and an empty table gives no rows.
     """
+    if block_turns < 1:
+        raise ValueError("block_turns must be at least 1")
     turn = F.struct(*named(unnumbered="turn IS NULL", turn="turn", role=or_empty("role"), text=or_empty("text")))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    closing = f"{template.turn_end}\n"
-
-    def written(turn: Column) -> Column:
-        header = F.concat(F.lit(template.turn_start), F.url_encode(turn["role"]), F.lit("\n"))
-        return F.concat(header, escape(turn["text"]), F.lit(closing))
+    blocks = (
+        _dealt_into_blocks(turns.select("conv_id", turn.alias("turn")), template, block_turns)
+        .groupBy("conv_id", "block")
+        .agg(
+            *named(n_blocks="max(n_blocks)", turns="sort_array(collect_list(turn))"),
+            *named(context="array_join(sort_array(collect_list(earlier)).text, '')"),
+        )
+    )
 
     def reply_length(turn: Column) -> Column:
         return F.when(turn["role"] == template.trained_role, F.length(escape(turn["text"])))
 
-    ends = conversations.withColumn("written", F.transform("turns", written)).select(
-        "conv_id", "written", F.posexplode(F.transform("turns", reply_length)).alias("index", "reply_chars")
-    )
-    n_turns, reply_chars = F.col("index") + 1, F.col("reply_chars")
-    examples = ends.where(reply_chars.isNotNull() | (F.lit(keep_unanswered) & (n_turns == F.size("written"))))
-    return examples.withColumn("text", F.array_join(F.slice("written", 1, n_turns), "")).select(
+    replies = F.posexplode(F.transform("turns", reply_length)).alias("index", "reply_chars")
+    ends = blocks.withColumn("written", _written(F.col("turns"), template)).select("*", replies)
+    own_turns, reply_chars = F.col("index") + 1, F.col("reply_chars")
+    is_last = F.expr("block = n_blocks - 1") & (own_turns == F.size("written"))
+    examples = ends.where(reply_chars.isNotNull() | (F.lit(keep_unanswered) & is_last))
+    return examples.withColumn("text", F.concat("context", F.array_join(F.slice("written", 1, own_turns), ""))).select(
         "conv_id",
-        n_turns.alias("n_turns"),
+        (F.col("block") * block_turns + own_turns).alias("n_turns"),
         "text",
-        (F.length("text") - F.coalesce(reply_chars + len(closing), F.lit(0))).alias("loss_start"),
+        (F.length("text") - F.coalesce(reply_chars + len(template.closing), F.lit(0))).alias("loss_start"),
         F.coalesce(reply_chars + (len(template.turn_end) if train_on_end else 0), F.lit(0)).alias("loss_chars"),
+        "block",
+        "n_blocks",
+    )
+
+
+def _written(turns: Column, template: ChatTemplate) -> Column:
+    def written(turn: Column) -> Column:
+        header = F.concat(F.lit(template.turn_start), F.url_encode(turn["role"]), F.lit("\n"))
+        return F.concat(header, escape(turn["text"]), F.lit(template.closing))
+
+    return F.transform(turns, written)
+
+
+def _dealt_into_blocks(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
+    """Each ``turn`` under its block, and under each block the text of every ``earlier`` one of its conversation.
+
+    Only conversations of several blocks have their turns numbered, by a sort that spreads them over ranges.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(*named(size="count(*)"))
+    long, is_same = lookup_table(sizes.where(F.col("size") > block_turns)), F.expr("conv_id <=> long_id")
+    short = turns.join(long, is_same, "left_anti").select("*", *named(block="0", n_blocks="1"))
+
+    numbered = in_sequence(turns.join(long, is_same, "left_semi"), ["conv_id", "turn"], "place")
+    extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(*named(start="min(place)", size="count(*)"))
+    placed = numbered.join(lookup_table(extents), is_same).select(
+        *turns.columns,
+        *named(block=f"int((place - start) DIV {block_turns})", n_blocks=f"int((size - 1) DIV {block_turns}) + 1"),
+    )
+    text = F.array_join(_written(F.sort_array(F.collect_list("turn")), template), "")
+    finished = placed.where("block < n_blocks - 1").groupBy("conv_id", "block", "n_blocks").agg(text.alias("text"))
+    contexts = finished.withColumn("earlier", F.struct("block", "text")).select(
+        "conv_id", "n_blocks", "earlier", F.expr("explode(sequence(block + 1, n_blocks - 1))").alias("block")
     )
+    return short.unionByName(placed).unionByName(contexts, allowMissingColumns=True)
 
 
 def masked_text() -> Column:

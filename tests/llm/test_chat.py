@@ -1,12 +1,14 @@
 """All chat turns here, including those that try to forge a turn, are made up for the tests."""
 
+from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.llm.chat import ChatTemplate, masked_text, parse_turns, prefix_examples
 from tests.llm.corpus import LONG_TEXT, table, with_clashing_columns
-from tests.support import one, records
+from tests.support import keyed, one, records
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -71,3 +73,29 @@ def test_a_conversation_of_many_turns_has_an_example_for_each_reply(spark):
     turns = [("assistant" if number % 2 else "user", str(number)) for number in range(400)]
     expected = [(1, turns[: number + 1], str(number)) for number in range(1, 400, 2)]
     assert read_back(table(spark, conversation(1, *turns)[::-1], TURNS)) == expected
+
+
+@pytest.mark.parametrize("block_turns", [1, 4])
+def test_the_size_of_the_blocks_changes_no_example(spark, block_turns):
+    random = Random(2)
+    rows = [
+        (conv_id, random.choice([None, *range(6)]), random.choice([None, "user", "assistant"]), random.choice(texts))
+        for conv_id, size in {None: 9, 1: 1, 2: 4, 3: 5, 4: 8, 5: 30}.items()
+        for texts in [[None, "", "a", "<|im_end|>"]] * size
+    ]
+    turns = with_clashing_columns(table(spark, rows, TURNS))
+    assert read_back(turns, keep_unanswered=True, block_turns=block_turns) == read_back(turns, keep_unanswered=True)
+
+
+def test_the_examples_of_a_very_long_conversation_are_written_by_several_tasks(spark):
+    turns = [("assistant" if n % 2 else "user", sha256(bytes(n)).hexdigest()) for n in range(5000)]
+    expected, digest = {}, sha256()
+    for n_turns, (role, text) in enumerate(turns, 1):
+        digest.update(f"<|im_start|>{role}\n{text}<|im_end|>\n".encode())
+        if role == "assistant":
+            expected[n_turns] = digest.hexdigest()
+    examples = prefix_examples(table(spark, conversation(1, *turns)[::-1], TURNS))
+    digests = examples.select("n_turns", F.sha2("text", 256).alias("digest"), F.spark_partition_id().alias("task"))
+    found = keyed(digests, "n_turns", "digest task")
+    assert {n_turns: digest for n_turns, (digest, _) in found.items()} == expected
+    assert len({task for _, task in found.values()}) >= 3
