@@ -7,6 +7,9 @@ a task compares the members of a tile, first by signature and then by set, and o
 That happens twice. First each document meets the leaders of its buckets, which joins a group of any size at linear
 cost. Then, in the buckets that still hold several components, everything outside the largest meets all other members.
 So no link within a bucket is lost, however large the bucket.
+
+Pages made from one template crowd a bucket without being copies. Before such a bucket is tiled, the shingles that
+only one of its sets has are counted, which proves for most of the sets that they cannot be linked with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from tallymill.runtime.sizing import broadcast_if_small
 
 _LEADERS_TRIED_FIRST = 2
 _SCREEN_DEVIATIONS = 5
+_SEVERAL = -1
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     # A set is known by a number of its own, since one id may come with several texts.
     sets = materialize(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("set_id", "signature")
+        .groupBy("set_id", "signature", "n_shingles")
         .agg(*named(doc_id="min(doc_id)", n_chars="min_by(n_chars, doc_id)", n_rows="count(*)"))
         .withColumn("set_no", F.monotonically_increasing_id())
     )
@@ -96,7 +100,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     sharing = lookup_table(sharing.select("set_no", "doc_id", "signature"))
     links = _links(_leader_tiles(members, minhash), sharing, texts, minhash)
     components = connected_components(copies.unionByName(links))
-    further = _links(_remaining_tiles(_with_component(members, components), minhash), sharing, texts, minhash)
+    unsettled = _without_hopeless_pairs(_unsettled(_with_component(members, components)), sets, texts, minhash)
+    further = _links(_remaining_tiles(unsettled, minhash), sharing, texts, minhash)
     components = connected_components(components.toDF("left", "right").unionByName(further))
 
     return _with_component(signed, components).select(
@@ -135,6 +140,10 @@ def signatures(sets: Sequence[np.ndarray], minhash: MinHash) -> np.ndarray:
     return result
 
 
+def _set_id(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def _sign(minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
     texts = chunk["text"].to_pylist()
     sets = shingle_sets(texts, minhash.shingle_words)
@@ -142,7 +151,7 @@ def _sign(minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
         "doc_id": chunk["doc_id"],
         "n_chars": [len(text) for text in texts],
         "n_shingles": [len(shingles) for shingles in sets],
-        "set_id": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
+        "set_id": [_set_id(shingles) for shingles in sets],
         "signature": [row.tobytes() for row in signatures(sets, minhash)],
     }
 
@@ -183,21 +192,70 @@ def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """A grid of tiles per bucket: blocks of the sets outside its largest component by blocks of all its sets."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components. Any link still to be found has an end that ``seeks``.
+
+    Those are the ``n_seeking`` sets outside the bucket's largest component.
+    """
     parts = members.groupBy("bucket", "component").agg(*named(size="count(*)", chars="sum(n_chars)"))
-    largest = F.max(F.struct("size", "chars", "component"))
-    size, chars = F.sum("size"), F.sum("chars")
-    grids = parts.groupBy("bucket").agg(
-        largest["component"].alias("largest"),
-        _blocks_needed(size - largest["size"], chars - largest["chars"], minhash).alias("n_rows"),
-        _blocks_needed(size, chars, minhash).alias("n_columns"),
+    buckets = parts.groupBy("bucket").agg(
+        *named(largest="max(struct(size, chars, component)).component", n_seeking="sum(size) - max(size)")
+    )
+    mixed = members.join(lookup_table(buckets.where("n_seeking > 0")), "bucket")
+    return mixed.withColumn("seeks", F.expr("component != largest")).drop("largest")
+
+
+def _without_hopeless_pairs(members: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Where more sets seek than fit a tile, let only the possible hubs seek, if these are fewer. No link is lost."""
+    is_crowded = F.col("n_seeking") > minhash.tile_documents
+    crowds = members.where(is_crowded)
+    if not crowds.count():
+        return members
+    crowded_sets = sets.join(lookup_table(crowds.select("set_no").distinct()), "set_no")
+    able = crowds.join(lookup_table(_linkable_sets(crowded_sets, texts, minhash)), "set_no")
+    choices = able.groupBy("bucket").agg(*named(by_hubs="count_if(is_hub) < count_if(seeks)"))
+    thinned = able.join(lookup_table(choices), "bucket").withColumn("seeks", F.expr("if(by_hubs, is_hub, seeks)"))
+    return members.where(~is_crowded).union(thinned.select(members.columns))
+
+
+def _linkable_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Those of some sets that could be linked with another of them. Every such link has an end that ``is_hub``.
+
+    Let a set have ``n`` shingles, ``u`` of them in no other of the sets. It shares at most ``n - u`` with a partner
+    that has ``v`` such shingles, and their union is at least ``n + v``. So both ends of a link reach the threshold with
+    ``(n - u) / n``, and the end with ``u <= v`` even does so with ``(n - u) / (n + u)``.
+    """
+    own_texts = texts.join(lookup_table(sets.select("doc_id", "set_no", "set_id")), "doc_id")
+    holders = map_chunks(own_texts, partial(_sole_holders, minhash), "shingle long, set_no long")
+    sole = holders.groupBy("shingle").agg(*named(set_no="min(set_no)", last="max(set_no)"))
+    counts = sole.where(f"set_no = last AND set_no != {_SEVERAL}").groupBy("set_no").agg(*named(u="count(*)"))
+    sizes = sets.select("set_no", *named(n="n_shingles")).join(counts, "set_no", "left").fillna(0, ["u"])
+    percent = minhash.threshold_percent
+    return sizes.where(f"100 * (n - u) >= {percent} * n").select(
+        "set_no", *named(is_hub=f"100 * (n - u) >= {percent} * (n + u)")
+    )
+
+
+def _sole_holders(minhash: MinHash, chunk: pa.RecordBatch) -> Columns:
+    """Each shingle of a chunk once, with the one set that has it. An id's texts with other sets are passed over."""
+    sets = shingle_sets(chunk["text"].to_pylist(), minhash.shingle_words)
+    sets = [own if _set_id(own) == set_id else own[:0] for own, set_id in zip(sets, chunk["set_id"].to_pylist())]
+    holders = np.repeat(chunk["set_no"].to_numpy(), [len(own) for own in sets])
+    shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    return {"shingle": shingles.view(np.int64), "set_no": np.where(counts == 1, holders[firsts], _SEVERAL)}
+
+
+def _remaining_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """A grid of tiles per bucket: blocks of the sets that seek by blocks of all its sets."""
+    grids = members.groupBy("bucket").agg(
+        _blocks_needed(F.count_if("seeks"), F.expr("sum(if(seeks, n_chars, 0))"), minhash).alias("n_rows"),
+        _blocks_needed(F.count("*"), F.sum("n_chars"), minhash).alias("n_columns"),
     )
     row, column = F.pmod(F.xxhash64("set_no"), "n_rows"), F.pmod(F.xxhash64("set_no"), "n_columns")
     zero = F.lit(0).cast("long")
     own_column = F.transform(F.sequence(zero, F.col("n_rows") - 1), lambda other: F.xxhash64("bucket", other, column))
     own_row = F.transform(F.sequence(zero, F.col("n_columns") - 1), lambda other: F.xxhash64("bucket", row, other))
-    tiles = F.when(F.col("component") == F.col("largest"), own_column).otherwise(F.array_union(own_column, own_row))
+    tiles = F.when(F.col("seeks"), F.array_union(own_column, own_row)).otherwise(own_column)
     return members.join(lookup_table(grids.where("n_rows > 0")), "bucket").select(
         F.explode(tiles).alias("tile"), "set_no", "component", "band"
     )
