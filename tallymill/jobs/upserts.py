@@ -2,6 +2,9 @@
 
 The first run starts from the extract. Later runs start from the job's own table, take in what is new in the
 extract, and rewrite only the id blocks that new or incoming rows fall in. The extracts are never changed.
+
+With ``max_deltas``, up to so many runs in a row append just their changed rows, and the next folds them into the
+blocks. Read such a table with ``TRANSACTIONS.read`` or ``DEALS.read``, since its base alone is out of date.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
 from tallymill.functions.text import parse_digits
 from tallymill.operators.controls import require_tie
 from tallymill.operators.deals import parse_deals
@@ -21,8 +23,8 @@ from tallymill.operators.series import stack
 from tallymill.operators.versions import latest_rows, merge_newer
 from tallymill.plans.books import Books
 from tallymill.runtime.scratch import materialize, scratch_scope
-from tallymill.sinks.merging import id_block, partitions_of
-from tallymill.sinks.outputs import Dataset, OutputFolder
+from tallymill.sinks.layers import LayeredTable
+from tallymill.sinks.outputs import Draft, OutputFolder
 from tallymill.sources import pages
 
 TRANSACTION_COLUMNS = ("transaction_id", "tran_type", "tran_date", "customer_id", "subsidiary_id", "modified_at")
@@ -30,34 +32,54 @@ DEAL_STATE = ("deal_id", "amount", "probability", "stage_id", "owner_id", "close
 
 
 @dataclass(frozen=True)
-class VersionedTable:
+class VersionedTable(LayeredTable):
     """A stored table with one row per ``key``, in which a later ``version`` replaces an earlier one."""
 
-    name: str
-    key: str
     version: str
     on_newer: str
 
-    def upsert(self, folder: OutputFolder, extract: DataFrame, incoming: DataFrame, quarantine: DataFrame) -> DataFrame:
+    def upsert(
+        self, folder: OutputFolder, extract: DataFrame, incoming: DataFrame, quarantine: DataFrame, max_deltas: int = 0
+    ) -> DataFrame:
         """Publish the merged table and return it, with what the incoming rows did to each row as ``action``.
 
         ``incoming`` may have fewer columns than ``extract``; the others keep the values of the extract.
         """
-        stored, blocks = extract.withColumn("extract_version", F.col(self.version)), None
+        if max_deltas < 0:
+            raise ValueError("max_deltas must not be negative")
+        stored = extract.withColumn("extract_version", F.col(self.version))
         with folder.publish() as edition:
-            block = id_block(edition, self.name, self.key).alias("block")
             changes = materialize(incoming)
-            if self.name in edition.datasets:
-                fresh = materialize(self._not_taken_in(stored, edition.read(self.name)))
-                blocks = partitions_of(changes.select(block).union(fresh.select(block)), "block")
-                earlier = edition.read(self.name, blocks).select(*fresh.columns)
-                stored = materialize(self._take_in(fresh, earlier, incoming.columns))
-            merged = merge_newer(stored, changes, self.key, self.version, self.on_newer)
-            merged = merged.select("*", F.lit(edition.number).alias("merged_in"), block)
-            edition.write(**{self.name: Dataset(merged, partition_by="block", replacing=blocks)}, quarantine=quarantine)
-            self._check(stored, edition.read(self.name, blocks))
-        action = F.when(F.col("merged_in") == edition.number, F.col("action")).otherwise("kept")
-        return edition.read(self.name).select(*extract.columns, *named(action=action))
+            if self.name not in edition.datasets:
+                self._merge_blocks(edition, stored, changes)
+            else:
+                fresh = materialize(self._not_taken_in(stored, self.read(edition)))
+                touched = changes.select(self.key).union(fresh.select(self.key))
+                if self.n_deltas(edition) < max_deltas:
+                    self._merge_as_delta(edition, fresh, changes, touched)
+                else:
+                    blocks = self.blocks_to_rewrite(edition, touched)
+                    stored = self._take_in(fresh, self.read(edition, blocks), changes.columns)
+                    self._merge_blocks(edition, stored, changes, blocks)
+            edition.write(quarantine=quarantine)
+        return self._with_actions(edition).select(*extract.columns, "action")
+
+    def _merge_blocks(self, draft: Draft, stored: DataFrame, changes: DataFrame, blocks: list | None = None) -> None:
+        self.rewrite(draft, merge_newer(stored, changes, self.key, self.version, self.on_newer), blocks)
+        self._check(stored, self.read(draft, blocks))
+
+    def _merge_as_delta(self, draft: Draft, fresh: DataFrame, changes: DataFrame, touched: DataFrame) -> None:
+        stored = self._take_in(fresh, materialize(having_match(self.read(draft), touched, self.key)), changes.columns)
+        merged = merge_newer(stored, changes, self.key, self.version, self.on_newer)
+        altered = with_presence(merged, fresh, self.key, "is_fresh").where("is_fresh OR action != 'kept'")
+        if not (delta := materialize(altered.drop("is_fresh"))).isEmpty():
+            self.append(draft, delta)
+            self._check(stored, having_match(self._with_actions(draft), touched, self.key))
+
+    def _with_actions(self, draft: Draft) -> DataFrame:
+        """The table, where every row that an earlier edition wrote counts as kept."""
+        action = F.when(F.col("merged_in") == draft.number, F.col("action")).otherwise("kept")
+        return self.read(draft).withColumn("action", action)
 
     def _not_taken_in(self, extract: DataFrame, table: DataFrame) -> DataFrame:
         """The rows of the extract that are newer than any that the table has taken from it."""
@@ -68,8 +90,8 @@ class VersionedTable:
         """Put fresh rows of the extract in place of earlier ones, apart from what a still newer page has set."""
         from_pages = having_match(earlier, fresh, self.key).select(*page_columns)
         renewed = merge_newer(fresh, from_pages, self.key, self.version, self.on_newer).drop("action")
-        untouched = with_presence(earlier, fresh, self.key, "is_fresh").where("NOT is_fresh").drop("is_fresh")
-        return untouched.unionByName(renewed)
+        untouched = with_presence(earlier, fresh, self.key, "is_fresh").where("NOT is_fresh").select(fresh.columns)
+        return materialize(untouched.unionByName(renewed))
 
     def _check(self, before: DataFrame, after: DataFrame) -> None:
         """The table must have grown by exactly the inserts, in rows and in distinct keys."""
@@ -86,7 +108,9 @@ DEALS = VersionedTable("deals", key="deal_id", version="seen_at", on_newer="repl
 
 
 @scratch_scope()
-def transaction_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def transaction_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, max_deltas: int = 0
+) -> DataFrame:
     """Merge newly pulled ERP transaction headers into a stored table, keeping the last edit of each."""
     books = Books(spark, data_dir)
     items = pages.parsed_once(pages.erp_items(pages.standing_pages(books.pages(pages.ERP_OBJECT))))
@@ -98,12 +122,13 @@ def transaction_upsert(spark: SparkSession, data_dir: str, output: str | None =
         extract=books.table("erp_transactions"),
         incoming=newest.select(*TRANSACTION_COLUMNS),
         quarantine=pages.quarantine(items),
+        max_deltas=max_deltas,
     )
     return merged.select(*TRANSACTION_COLUMNS, "action")
 
 
 @scratch_scope()
-def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None, *, max_deltas: int = 0) -> DataFrame:
     """Merge newly fetched CRM deal pages into a stored table that holds the newest version of each deal.
 
     The table has all columns of the extract; the result shows each deal's state and what the merge did to it.
@@ -117,5 +142,5 @@ def deal_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
     )
     fetched = parse_deals(newest)
     stored = books.deals().withColumnRenamed("pulled_at", "seen_at")
-    merged = DEALS.upsert(OutputFolder(spark, output), stored, fetched, pages.quarantine(records))
+    merged = DEALS.upsert(OutputFolder(spark, output), stored, fetched, pages.quarantine(records), max_deltas)
     return merged.select(*DEAL_STATE, "action")
