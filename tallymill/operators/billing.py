@@ -157,22 +157,23 @@ def sales_spend(
 
 
 class Measure(NamedTuple):
-    """An amount to be summed: which detail lines count, and on which documents."""
+    """An amount to be summed: which detail lines count, and on which documents. All those lie in ``during``."""
 
     lines: Column
     headers: Column
+    during: Sequence[Period] = ()
 
     @classmethod
     def invoiced(cls, *during: Period) -> Measure:
-        return cls(F.lit(True), _is_document([INVOICE], during))
+        return cls(F.lit(True), _is_document([INVOICE], during), during)
 
     @classmethod
     def fees(cls, *during: Period) -> Measure:
-        return cls(F.col("is_fee"), _is_document([INVOICE], during))
+        return cls(F.col("is_fee"), _is_document([INVOICE], during), during)
 
     @classmethod
     def sales_spend(cls, *during: Period) -> Measure:
-        return cls(F.col("is_sales"), _is_document(SPEND_DOCUMENTS, during))
+        return cls(F.col("is_sales"), _is_document(SPEND_DOCUMENTS, during), during)
 
 
 def monthly_totals(

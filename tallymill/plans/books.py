@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,7 +89,9 @@ class Books:
 
     def billing_totals(self, **measures: billing.Measure) -> DataFrame:
         """The ``billing.monthly_totals`` as a stored table, for reports that need several measures."""
-        tables = self.tables("erp_transactions", "transaction_lines", "gl_accounts", "org_units")
+        spans = [measure.during for measure in measures.values()]
+        during = chain(*spans) if all(spans) else ()
+        tables = [*self.documents(*during), *self.tables("gl_accounts", "org_units")]
         return materialize(billing.monthly_totals(*tables, measures, self.policy))
 
     def growth_inputs(self, *periods: Period, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

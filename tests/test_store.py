@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.store import erp_store_job
 from tallymill.models.classifier import predict
 from tallymill.operators import store
+from tallymill.operators.billing import Measure
 from tallymill.operators.controls import ControlError, Tally, content_totals
 from tallymill.periods import Period
 from tallymill.plans import ledger, planning, subscriptions
@@ -70,12 +71,22 @@ def test_without_broadcasts_lines_meet_their_headers_without_a_shuffle(spark, lo
     assert "Exchange" not in by_transaction and by_transaction.count("Bucketed: true") == 2
 
 
-def test_a_month_reads_only_its_own_folders_and_those_of_its_headers(spark, loaded):
-    def folders_read(frame) -> dict:
-        scans = [node for node in executed_nodes(frame) if "tallymill_" in node.nodeName()]
-        kinds = ("lines" if "amount" in scan.requiredSchema().simpleString() else "headers" for scan in scans)
-        return {kind: scan.metrics().apply("numPartitions").value() for kind, scan in zip(kinds, scans)}
+def folders_read(frame) -> dict:
+    scans = [node for node in executed_nodes(frame) if "tallymill_" in node.nodeName()]
+    kinds = ("lines" if "amount" in scan.requiredSchema().simpleString() else "headers" for scan in scans)
+    return {kind: scan.metrics().apply("numPartitions").value() for kind, scan in zip(kinds, scans)}
+
+
+def test_several_measures_read_only_the_months_that_one_of_them_needs(spark, loaded, monkeypatch):
+    monkeypatch.setattr("tallymill.plans.books.materialize", lambda frame: frame)
+    january, april = Measure.invoiced(Period.month("2026-01")), Measure.fees(Period.month("2026-04"))
+    for other, n_months in (january, 2), (Measure.invoiced(), 4):
+        plain, stored = (Books(spark, folder).billing_totals(fees=april, billed=other) for folder in loaded[:2])
+        assert folders_read(stored) == {"lines": n_months, "headers": n_months}
+        assert_same_rows(stored.toArrow(), plain.toArrow())
 
+
+def test_a_month_reads_only_its_own_folders_and_those_of_its_headers(spark, loaded):
     books, april = Books(spark, loaded[1]), Period.month("2026-04")
     assert folders_read(books.revenue(april)) == {"lines": 1, "headers": 1}
     assert folders_read(books.activity(Period.month("2026-02"))) == {"lines": 1, "headers": 1}
