@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.operators.controls import require_none
 from tallymill.operators.linking import link_by_name
