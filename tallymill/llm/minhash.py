@@ -202,7 +202,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         *named(largest="max(struct(size, chars, component)).component", n_seeking="sum(size) - max(size)")
     )
     mixed = members.join(lookup_table(buckets.where("n_seeking > 0")), "bucket")
-    return mixed.withColumn("seeks", F.expr("component != largest")).drop("largest")
+    return materialize(mixed.withColumn("seeks", F.expr("component != largest")).drop("largest"))
 
 
 def _without_hopeless_pairs(members: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -215,7 +215,7 @@ def _without_hopeless_pairs(members: DataFrame, sets: DataFrame, texts: DataFram
     able = crowds.join(lookup_table(_linkable_sets(crowded_sets, texts, minhash)), "set_no")
     choices = able.groupBy("bucket").agg(*named(by_hubs="count_if(is_hub) < count_if(seeks)"))
     thinned = able.join(lookup_table(choices), "bucket").withColumn("seeks", F.expr("if(by_hubs, is_hub, seeks)"))
-    return members.where(~is_crowded).union(thinned.select(members.columns))
+    return members.where(~is_crowded).union(materialize(thinned.select(members.columns)))
 
 
 def _linkable_sets(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
