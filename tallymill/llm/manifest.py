@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named, quoted
 from tallymill.llm.frames import lookup_table
-from tallymill.llm.postorder_log import PROOF, Forest, Shape, build_forest, fold
+from tallymill.llm.postorder_log import PROOF, Forest, Prefix, Shape, build_forest, fold
 from tallymill.operators.ordering import in_sequence
+from tallymill.operators.series import add_up
 from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizing import broadcast_if_small
 from tallymill.runtime.storage import Storage
@@ -81,17 +82,61 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout(), shape: Shape = Sh
     repeated ones too; rows that share an id are ordered by their digests. A very long text is hashed whole. Columns
     outside the layout are ignored. An empty table has no entries, no parts and no root.
     """
-    described = named(part=F.col(quoted(layout.part_by)), doc_id="bigint(doc_id)", leaf=layout.leaf())
-    # The stored serial number lets the sort spread even a flood of equal rows over its tasks.
-    hashed = materialize(docs.select(*described, F.monotonically_increasing_id().alias("serial")))
-    leaves = in_sequence(hashed, ["part", "doc_id", "leaf", "serial"], "serial")
-    extents = leaves.groupBy("part").agg(*named(first="min(serial)", n_leaves="count(*)"))
+    leaves, extents = _in_order(_hashed(docs, layout))
     trees = in_sequence(extents, ["part"], "tree")
-    n_trees, most_leaves = trees.agg(F.count("*"), F.max("n_leaves")).first()
+    return _over_entries(_in_trees(leaves, trees, "serial - first"), trees, layout, shape)
+
+
+def extend_manifest(manifest: Manifest, docs: DataFrame) -> Manifest:
+    """The manifest that ``build_manifest`` would give with ``docs`` added, made without the earlier rows' texts.
+
+    Rows that sort after those of their part are appended: only they are sorted, and of the earlier log only the last,
+    unfinished segment of each tier is built again. A row with an earlier id also moves the leaves after it in its
+    part. New parts may appear. Rows are treated as in ``build_manifest``, so one that is listed already becomes a
+    second leaf, and an empty table changes nothing. The result reads the earlier manifest's tables; ``save`` it to
+    have one that stands alone.
+    """
+    added = materialize(_hashed(docs, manifest.layout))
+    firsts = lookup_table(added.groupBy(*named(own="part")).agg(*named(first_added="min(struct(doc_id, leaf))")))
+    listed = manifest.entries.join(broadcast_if_small(manifest.parts.select("tree", "part")), "tree")
+    listed = listed.join(firsts, F.expr("part <=> own"), "left")
+    stays = F.expr("first_added IS NULL OR struct(doc_id, leaf) <= first_added")
+    settled = listed.where(stays)
+    leaves, extents = _in_order(listed.where(~stays).select(added.columns).union(added))
+    kept = settled.groupBy("part").agg(*named(earlier_tree="min(tree)", n_settled="count(*)", n_leaves="count(*)"))
+    trees = in_sequence(materialize(add_up(["part"], kept, extents)), ["part"], "tree")
+
+    renumbered = broadcast_if_small(trees.where("n_settled > 0").select("earlier_tree", "tree", "n_leaves"))
+    segments = manifest.forest.segments.withColumnRenamed("tree", "earlier_tree").drop("n_leaves")
+    prefix = Prefix(segments.join(renumbered, "earlier_tree").drop("earlier_tree"), trees.select("tree", "n_settled"))
+    entries = _in_trees(settled.select(*added.columns, "index"), trees, "index").union(
+        _in_trees(leaves, trees, "n_settled + serial - first")
+    )
+    return _over_entries(entries, trees, manifest.layout, manifest.forest.shape, prefix)
+
 
+def _hashed(docs: DataFrame, layout: Layout) -> DataFrame:
+    return docs.select(named(part=F.col(quoted(layout.part_by)), doc_id="bigint(doc_id)", leaf=layout.leaf()))
+
+
+def _in_order(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Leaves with a ``serial`` number through all parts, and each part's ``first`` number and ``n_leaves``."""
+    # The stored serial number lets the sort spread even a flood of equal rows over its tasks.
+    stored = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()))
+    leaves = in_sequence(stored, ["part", "doc_id", "leaf", "serial"], "serial")
+    return leaves, leaves.groupBy("part").agg(*named(first="min(serial)", n_leaves="count(*)"))
+
+
+def _in_trees(leaves: DataFrame, trees: DataFrame, index: str) -> DataFrame:
     placed = leaves.join(broadcast_if_small(trees.withColumnRenamed("part", "own")), F.expr("part <=> own"))
-    entries = placed.select("doc_id", "leaf", "tree", "n_leaves", *named(index="serial - first"))
-    forest = build_forest(entries.withColumnRenamed("leaf", "digest"), most_leaves or 0, shape)
+    return placed.select("doc_id", "leaf", "tree", "n_leaves", *named(index=index))
+
+
+def _over_entries(
+    entries: DataFrame, trees: DataFrame, layout: Layout, shape: Shape, prefix: Prefix | None = None
+) -> Manifest:
+    n_trees, most_leaves = trees.agg(F.count("*"), F.max("n_leaves")).first()
+    forest = build_forest(entries.withColumnRenamed("leaf", "digest"), most_leaves or 0, shape, prefix)
     subroots = forest.roots().select(named(index="tree", digest="digest", tree="0L", n_leaves=f"{n_trees}L"))
     top = build_forest(subroots, n_trees, shape)
     root = F.lit(top.roots().agg(F.max("digest")).first()[0]).cast("string")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import named
 from tallymill.llm.batches import Columns, list_column, map_partitions, offsets_of, ranges
 from tallymill.runtime.scratch import materialize
+from tallymill.runtime.sizing import broadcast_if_small
 
 PROOF = "array<struct<before string, after string>>"
 """For each level from the leaf up: the siblings to the left and those to the right, each as one text."""
@@ -115,15 +116,45 @@ class Forest:
         return _per_row(segments, partial(_extract, self.shape), f"{wanted.schema.toDDL()}, proof {PROOF}")
 
 
-def build_forest(leaves: DataFrame, most_leaves: int, shape: Shape) -> Forest:
-    """Log ``leaves``, each with ``tree``, its ``n_leaves`` (up to ``most_leaves``), ``index`` from 0 and ``digest``."""
+@dataclass(frozen=True)
+class Prefix:
+    """An earlier forest's ``segments``, and in ``settled`` the ``n_settled`` first leaves that each ``tree`` keeps.
+
+    A segment over settled leaves alone is a full subtree, which no later leaf can change.
+    """
+
+    segments: DataFrame
+    settled: DataFrame
+
+    def finished(self, tier: int, shape: Shape) -> DataFrame:
+        return self._select(self.segments.where(F.col("tier") == tier), self._is_finished(tier, shape))
+
+    def unfinished(self, inputs: DataFrame, tier: int, shape: Shape) -> DataFrame:
+        return self._select(inputs, ~self._is_finished(tier, shape))
+
+    def _select(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.join(broadcast_if_small(self.settled), "tree").where(condition).drop("n_settled")
+
+    @staticmethod
+    def _is_finished(tier: int, shape: Shape) -> Column:
+        return F.expr(f"segment < n_settled DIV {shape.segment_inputs ** (tier + 1)}")
+
+
+def build_forest(leaves: DataFrame, most_leaves: int, shape: Shape, prefix: Prefix | None = None) -> Forest:
+    """Log ``leaves``, each with ``tree``, its ``n_leaves`` (up to ``most_leaves``), ``index`` from 0 and ``digest``.
+
+    The segments that a ``prefix`` has finished are taken over; their inputs are neither shuffled nor hashed again.
+    """
     schema = "tree long, n_leaves long, tier int, segment long, n_inputs int, log array<string>"
     tiers, inputs = [], leaves
     for tier in range(max(-(-shape.height(most_leaves) // shape.segment_levels), 1)):
-        runs = inputs.groupBy("tree", "n_leaves", *named(segment=f"index DIV {shape.segment_inputs}")).agg(
+        inputs = inputs.withColumn("segment", F.expr(f"index DIV {shape.segment_inputs}"))
+        pending = prefix.unfinished(inputs, tier, shape) if prefix else inputs
+        runs = pending.groupBy("tree", "n_leaves", "segment").agg(
             *named(inputs="sort_array(collect_list(struct(index, digest))).digest")
         )
-        tiers.append(materialize(_per_row(runs, partial(_build, shape, tier), schema)))
+        built = materialize(_per_row(runs, partial(_build, shape, tier), schema))
+        tiers.append(built.unionByName(prefix.finished(tier, shape)) if prefix else built)
         inputs = tiers[-1].select("tree", "n_leaves", *named(index="segment", digest="element_at(log, -1)"))
     return Forest(reduce(DataFrame.union, tiers), len(tiers), shape)
 

@@ -1,11 +1,13 @@
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tallymill.llm.manifest import Manifest, audit, build_manifest, prove, unlisted
+from tallymill.llm.manifest import Manifest, audit, build_manifest, extend_manifest, prove, unlisted
 from tallymill.llm.postorder_log import Shape, fold, siblings_digest
 from tests.llm.corpus import ODD_ROWS, prose, sample_rows, table, with_clashing_columns
 from tests.support import NO_BROADCASTS, keyed, session_settings, values
@@ -58,10 +60,14 @@ def by_plain_trees(rows, arity: int = 8) -> list[tuple]:
 
 
 def assert_equals_plain_trees(docs, rows, shape: Shape = Shape()) -> None:
-    audited = audit(build_manifest(docs, shape=shape), docs).withColumn("proof_sha256", siblings_digest("proof"))
+    assert_commits_to(build_manifest(docs, shape=shape), docs, rows)
+
+
+def assert_commits_to(manifest: Manifest, docs, rows) -> None:
+    audited = audit(manifest, docs).withColumn("proof_sha256", siblings_digest("proof"))
     expected = [
         (row[0], leaf_of(row), subroot, root, digest(*map("".join, path)), True)
-        for row, subroot, root, path in by_plain_trees(rows, shape.arity)
+        for row, subroot, root, path in by_plain_trees(rows, manifest.forest.shape.arity)
     ]
     assert sorted(values(audited, f"{COLUMNS} verified"), key=str) == sorted(expected, key=str)
 
@@ -102,6 +108,32 @@ def test_segments_form_one_log_to_which_new_documents_only_append(spark):
     assert before[:-3] == after[: len(before) - 3]
 
 
+def test_appending_builds_only_the_segments_that_were_unfinished(spark, tmp_path):
+    rows = corpus({"en": 150})
+    build_manifest(table(spark, rows[:140], ROWS), shape=Shape(8, 1)).save(str(tmp_path / "first"))
+    extended = extend_manifest(Manifest.load(spark, str(tmp_path / "first")), table(spark, rows[140:], ROWS))
+    written = [path for path in extended.forest.segments.inputFiles() if tmp_path.name not in path]
+    logs = [path for path in written if "log" in pq.read_schema(urlparse(path).path).names]
+    assert values(spark.read.parquet(*logs), "tier segment") == [(0, 17), (0, 18), (1, 2), (2, 0)]
+    extended.save(str(tmp_path / "second"))
+    assert_commits_to(Manifest.load(spark, str(tmp_path / "second")), table(spark, rows, ROWS), rows)
+
+
+LISTED = corpus({None: 4, "de": 9, "en": 30, "fr": 20})
+LATE = [(40, None, "en", None, None), (None, "web", None, 0, ""), (7, "web", "aa", 1, "x"), LISTED[-1], LISTED[-1]]
+
+
+@pytest.mark.parametrize(
+    "earlier, added",
+    [(LISTED, LATE + [(900 + key, "web", "de", 1, "y") for key in range(80)]), (LISTED[:5], []), ([], LATE)],
+    ids=["earlier ids, repeats, a new part and a new tier", "nothing added", "nothing before"],
+)
+def test_an_extended_manifest_equals_plain_trees_over_all_rows(spark, earlier, added):
+    manifest = build_manifest(table(spark, earlier, ROWS), shape=Shape(3, 2))
+    extended = extend_manifest(manifest, table(spark, added, ROWS).selectExpr("*", "1 leaf", "2 part", "3 serial"))
+    assert_commits_to(extended, table(spark, earlier + added, ROWS), earlier + added)
+
+
 def test_a_saved_manifest_exposes_changed_missing_and_added_rows(spark, tmp_path):
     rows = [(key, "web", "en" if key % 3 else None, 4, "Text") for key in range(30)]
     build_manifest(table(spark, rows, ROWS)).save(str(tmp_path / "manifest"))
