@@ -78,6 +78,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "quarter": (str, "YYYY-Qn"),
     "quota": (Decimal, "amount"),
     "record_type": (str, "customer, transaction, account, period or unit"),
+    "refresh": (_yes_or_no, "yes or no"),
     "sales_process": (str, "pipeline id"),
     "scenarios": (lambda text: [BASE_CASE._replace(**item) for item in json.loads(text)], "JSON list of assumptions"),
     "significant": (lambda text: Threshold(*map(Decimal, text.split(","))), "AMOUNT,SHARE such as 2500,0.05"),

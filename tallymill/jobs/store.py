@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.dates import month_of
 from tallymill.operators import store
-from tallymill.operators.controls import Tally, content_totals
+from tallymill.operators.controls import ControlError, Tally, content_totals
 from tallymill.operators.ledger import line_totals
 from tallymill.operators.store import DOCUMENT_LINES, HEADERS, LEDGER
 from tallymill.plans.books import EXTRACTS_NOTE, Books
@@ -17,15 +18,17 @@ from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.runtime.sizing import estimated_bytes
 from tallymill.runtime.storage import Storage
 from tallymill.sinks.buckets import Buckets
-from tallymill.sinks.outputs import Dataset, OutputFolder
+from tallymill.sinks.outputs import Dataset, Draft, OutputFolder
 
+_TABLES = (HEADERS, DOCUMENT_LINES, LEDGER)
+_DIGESTS_NOTE = "month_digests"
 _BYTES_PER_BUCKET = 2**31
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 2**16
 
 
 @scratch_scope()
 def erp_store_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, buckets: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, *, buckets: int | None = None, refresh: bool = False
 ) -> DataFrame:
     """Load ERP headers, document lines and ledger lines into a store that is laid out by month and transaction.
 
@@ -35,9 +38,19 @@ def erp_store_job(
 
     Each extract is read once. Its counts, amounts and a checksum of all values are taken on the way, and the store is
     published only if it reads back with the same. Returns the store's control totals per table and month.
+
+    With ``refresh``, a store that is already in ``output`` keeps its buckets, and only the months in which a table
+    differs from its extract are written again. Added, changed, moved and removed rows are all noticed. That takes one
+    scan of each extract, and a second of those that differ.
     """
-    books = Books(spark, data_dir)
-    extracts = {name: books.table(name) for name in (HEADERS, DOCUMENT_LINES, LEDGER)}
+    books, folder = Books(spark, data_dir), OutputFolder(spark, output)
+    notes = {EXTRACTS_NOTE: Storage(spark, books.extracts_dir).qualified(books.extracts_dir)}
+    if refresh and EXTRACTS_NOTE in folder.current().notes:
+        with folder.publish(**notes) as load:
+            _refresh(load, books, buckets)
+        return load.read("control_totals")
+
+    extracts = {name: books.table(name) for name in _TABLES}
     layout = Buckets("month", "transaction_id", _buckets_for(*extracts.values()) if buckets is None else buckets)
     if not 1 <= layout.count <= _MOST_BUCKETS:
         raise ValueError(f"buckets must be from 1 to {_MOST_BUCKETS}")
@@ -45,30 +58,63 @@ def erp_store_job(
         name: Tally(rows, content_totals(rows.columns) + (line_totals() if name != HEADERS else []))
         for name, rows in extracts.items()
     }
-    origin = Storage(spark, books.extracts_dir).qualified(books.extracts_dir)
-    with OutputFolder(spark, output).publish(**{EXTRACTS_NOTE: origin}) as load:
+    with folder.publish(**notes, **{_DIGESTS_NOTE: {}}) as load:
 
         def write(name: str, rows: DataFrame) -> None:
             load.write(**{name: Dataset(rows, buckets=layout)})
 
-        def load_documents() -> None:
-            write(HEADERS, sources[HEADERS].rows.withColumn("month", month_of("tran_date")))
-            write(DOCUMENT_LINES, store.with_document_month(sources[DOCUMENT_LINES].rows, load.read(HEADERS)))
-
-        def load_ledger() -> None:
-            load.write(accounting_periods=books.table("accounting_periods"))
-            write(LEDGER, store.with_posting_month(sources[LEDGER].rows, load.read("accounting_periods")))
-
-        together(spark, load_documents, load_ledger)
+        _lay_out(load, books, {name: source.rows for name, source in sources.items()}, write)
         stored = {name: load.read(name) for name in sources}
         controls = [partial(sources[name].require_tie, f"the stored {name}", rows) for name, rows in stored.items()]
         totals, *_ = together(spark, partial(materialize, store.store_totals(stored.pop(HEADERS), **stored)), *controls)
-        load.write(
-            control_totals=store.monthly_control_totals(totals), **{store.POSTING_MONTHS: store.posting_months(totals)}
-        )
+        _write_totals(load, totals)
     return load.read("control_totals")
 
 
+def _lay_out(load: Draft, books: Books, rows: Mapping[str, DataFrame], write: Callable[[str, DataFrame], None]) -> None:
+    """Hand each table's rows to ``write`` with their month. Document lines follow the headers as they were stored."""
+
+    def documents() -> None:
+        write(HEADERS, rows[HEADERS].withColumn("month", month_of("tran_date")))
+        write(DOCUMENT_LINES, store.with_document_month(rows[DOCUMENT_LINES], load.read(HEADERS)))
+
+    def ledger() -> None:
+        load.write(accounting_periods=books.table("accounting_periods"))
+        write(LEDGER, store.with_posting_month(rows[LEDGER], load.read("accounting_periods")))
+
+    together(load.spark, documents, ledger)
+
+
+def _refresh(load: Draft, books: Books, buckets: int | None) -> None:
+    """Replace the months whose digests differ. The store's digests are noted, so only its first refresh takes them."""
+    layout, noted = Buckets(*load.datasets[HEADERS]["buckets"]), load.notes[_DIGESTS_NOTE]
+    if buckets not in (None, layout.count):
+        raise ValueError(f"the store has {layout.count} buckets; to change that, load it without refresh")
+    paths_before = [load.paths(name) for name in _TABLES]
+
+    def write_changes(name: str, rows: DataFrame) -> None:
+        wanted = store.month_digests(rows)
+        present = noted[name] if name in noted else store.month_digests(store.with_row_hash(load.read(name)))
+        if stale := {month for month, _ in wanted.items() ^ present.items()}:
+            changed = store.in_months(rows, stale).drop("row_hash")
+            load.write(**{name: Dataset(changed, replacing=stale, buckets=layout)})
+            written = store.month_digests(store.with_row_hash(load.read(name, stale)))
+            if faulty := sorted(month for month in stale if written.get(month) != wanted.get(month)):
+                raise ControlError(f"the stored {name} does not tie to its source in the months {faulty}")
+        noted[name] = wanted
+
+    _lay_out(load, books, {name: store.with_row_hash(books.table(name)) for name in _TABLES}, write_changes)
+    if paths_before != [load.paths(name) for name in _TABLES]:
+        stored = {name: load.read(name) for name in _TABLES}
+        _write_totals(load, materialize(store.store_totals(stored.pop(HEADERS), **stored)))
+
+
+def _write_totals(load: Draft, totals: DataFrame) -> None:
+    load.write(
+        control_totals=store.monthly_control_totals(totals), **{store.POSTING_MONTHS: store.posting_months(totals)}
+    )
+
+
 def _buckets_for(*tables: DataFrame) -> int:
     needed = max(map(estimated_bytes, tables)) // _BYTES_PER_BUCKET
     return min(max(2 ** needed.bit_length(), _FEWEST_BUCKETS), _MOST_BUCKETS)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import named
+from tallymill.functions.columns import named, quoted
 from tallymill.functions.dates import month_of
 from tallymill.functions.measures import total
 from tallymill.operators.ledger import line_totals
@@ -28,6 +30,27 @@ def with_posting_month(lines: DataFrame, periods: DataFrame) -> DataFrame:
     return lines.join(months, "period_id", "left").select(*lines.columns, "month")
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Each row with a ``row_hash`` of all but its month. Taken before a join, it spares shuffling the other columns.
+
+    Spark's hashes pass over nulls, so it also covers which columns are null. Otherwise a value could move to the next
+    column unnoticed.
+    """
+    columns = [F.col(quoted(name)) for name in sorted(rows.columns) if name != "month"]
+    return rows.withColumn("row_hash", F.xxhash64(*columns, *map(F.isnull, columns)))
+
+
+def month_digests(rows: DataFrame) -> dict[str, str]:
+    """By the ``str`` of each ``month``: a text that changes with any of its rows, in whatever order they come."""
+    totals = rows.groupBy("month").agg(*named(n_rows="count(*)", checksum="sum(CAST(row_hash AS decimal(20, 0)))"))
+    return {str(month): f"{n_rows}:{checksum}" for month, n_rows, checksum in totals.collect()}
+
+
+def in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    """The rows of some months, which are named as in ``month_digests``."""
+    return rows.where(F.nvl(F.col("month").cast("string"), F.lit(str(None))).isin(*months))
+
+
 def store_totals(headers: DataFrame, **line_tables: DataFrame) -> DataFrame:
     """Counts and amounts per ``table_name``, ``month`` and the ``header_month`` of the rows' transactions.
 

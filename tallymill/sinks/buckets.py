@@ -1,14 +1,16 @@
 """Tables that are stored for their join: partitioned by one column, and hashed into sorted buckets by another.
 
 Tables with the same buckets are joined and grouped on that column as they lie, without a shuffle. Spark knows of
-buckets only through its catalog. So a session that reads such a table registers the folder as an external table, and
-no metastore has to outlive the session that wrote it.
+buckets only through its catalog. So a session that reads such a table registers its folders as an external table, and
+no metastore has to outlive the session that wrote it. Each partition is registered with its own location, so one can be
+replaced without moving the others.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Mapping
 from functools import cache
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.columns import quoted, text_literal
 from tallymill.runtime.storage import Storage
 
+_NULL_KEY, _NULL_IN_FOLDER_NAMES = str(None), "__HIVE_DEFAULT_PARTITION__"
 _registering = threading.Lock()
 
 
@@ -29,17 +32,25 @@ class Buckets(NamedTuple):
     count: int
 
 
-def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:
-    location = Storage(rows.sparkSession, path).qualified(path)
+def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> dict[str, str]:
+    """Write under a new folder, and return the subfolder of each partition by the ``str`` of its value."""
+    storage = Storage(rows.sparkSession, path)
+    location = storage.qualified(path)
+    name, prefix = _table_name(location), f"{buckets.partition_by}="
     writer = rows.repartition(buckets.count, buckets.column).write.partitionBy(buckets.partition_by)
-    writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).saveAsTable(
-        _table_name(location), "parquet", path=location
-    )
+    writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).saveAsTable(name, "parquet", path=location)
+    # The table is external, so its files stay.
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+    folders = {folder.removeprefix(prefix): folder for folder in storage.names(path) if folder.startswith(prefix)}
+    return {_NULL_KEY if value == _NULL_IN_FOLDER_NAMES else value: folder for value, folder in folders.items()}
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: Buckets) -> DataFrame:
+def read_bucketed(spark: SparkSession, folders: Mapping[str, str], schema: StructType, buckets: Buckets) -> DataFrame:
+    """One table over the folders of one or more partitions, which different writes may have made."""
+    storage = Storage(spark, min(folders.values()))
+    locations = tuple((key, storage.qualified(folder)) for key, folder in sorted(folders.items()))
     with _registering:
-        name = _registered(spark, Storage(spark, path).qualified(path), schema.toNullable().toDDL(), buckets)
+        name = _registered(spark, locations, schema.toNullable().toDDL(), buckets)
     return spark.table(name)
 
 
@@ -48,10 +59,15 @@ def _table_name(location: str) -> str:
 
 
 @cache
-def _registered(spark: SparkSession, location: str, columns: str, buckets: Buckets) -> str:
-    name, column = _table_name(location), quoted(buckets.column)
+def _registered(spark: SparkSession, locations: tuple[tuple[str, str], ...], columns: str, buckets: Buckets) -> str:
+    name, column, partition_by = _table_name(repr(locations)), quoted(buckets.column), quoted(buckets.partition_by)
+    home = text_literal(locations[0][1].rpartition("/")[0])
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({quoted(buckets.partition_by)})
-        CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets.count} BUCKETS LOCATION {text_literal(location)}""")
-    spark.catalog.recoverPartitions(name)
+        CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({partition_by})
+        CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets.count} BUCKETS LOCATION {home}""")
+    partitions = (
+        f"PARTITION ({partition_by} = {'NULL' if key == _NULL_KEY else text_literal(key)}) LOCATION {text_literal(at)}"
+        for key, at in locations
+    )
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
     return name

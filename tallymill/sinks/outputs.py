@@ -38,7 +38,8 @@ class Dataset:
 
     ``partition_by`` names a non-null date or integer column with few values. If ``replacing`` lists
     some of these values, only their partitions are replaced and the files of all others stay; if it is
-    empty, the rows are appended. A dataset with ``buckets`` is Parquet, and is always written and read whole.
+    empty, the rows are appended. A dataset with ``buckets`` is Parquet, and is partitioned as they say, by null
+    too; its partitions can be replaced, but not appended to.
     """
 
     frame: DataFrame
@@ -61,14 +62,14 @@ class Edition:
         self.datasets = datasets
         self.notes = notes
 
-    def partitions(self, name: str) -> list[str]:
-        return sorted(self.datasets[name]["parts"])
+    def partitions(self, name: str, among: Collection | None = None) -> list[str]:
+        keys = self.datasets[name]["parts"].keys()
+        return sorted(keys if among is None else keys & set(map(str, among)))
 
     def paths(self, name: str, partitions: Collection | None = None) -> list[str]:
         """The folders that hold a dataset, or some of its partitions."""
         parts = self.datasets[name]["parts"]
-        wanted = parts.keys() if partitions is None else parts.keys() & set(map(str, partitions))
-        return [f"{self.root}/{folder}" for key in sorted(wanted) for folder in parts[key]]
+        return [f"{self.root}/{folder}" for key in self.partitions(name, partitions) for folder in parts[key]]
 
     def all_paths(self) -> list[str]:
         return [path for name in self.datasets for path in self.paths(name)]
@@ -76,11 +77,12 @@ class Edition:
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         file_format = self.datasets[name]["format"]
         schema = StructType.fromJson(self.datasets[name]["schema"])
+        if not (paths := self.paths(name, partitions)):
+            return self._no_rows(schema)
         if buckets := self.datasets[name].get("buckets"):
-            return read_bucketed(self.spark, *self.paths(name), schema, Buckets(*buckets))
-        if paths := self.paths(name, partitions):
-            return self.spark.read.load(paths, file_format, schema, **READ_OPTIONS[file_format])
-        return self._no_rows(schema)
+            folders = dict(zip(self.partitions(name, partitions), paths, strict=True))
+            return read_bucketed(self.spark, folders, schema, Buckets(*buckets))
+        return self.spark.read.load(paths, file_format, schema, **READ_OPTIONS[file_format])
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A dataset that a job's first run does not find yet."""
@@ -114,6 +116,8 @@ class Draft(Edition):
             replaced = set(map(str, dataset.replacing))
             parts = {key: folders for key, folders in self.datasets[name]["parts"].items() if key not in replaced}
         for key, folder in self._write_files(dataset, f"{self.folder}/{name}").items():
+            if dataset.buckets and key in parts:
+                raise ValueError(f"{name} has rows for the bucketed partition {key}, which is not being replaced")
             parts[key] = [*parts.get(key, []), folder]
         self.datasets[name] = {
             "format": dataset.file_format,
@@ -126,8 +130,8 @@ class Draft(Edition):
         """Write under a new folder and return where each partition went."""
         path, options = f"{self.root}/{folder}", WRITE_OPTIONS[dataset.file_format]
         if dataset.buckets:
-            write_bucketed(dataset.frame, path, dataset.buckets)
-            return {_WHOLE: folder}
+            written = write_bucketed(dataset.frame, path, dataset.buckets)
+            return {key: f"{folder}/{name}" for key, name in written.items()}
         if dataset.partition_by is None:
             dataset.frame.write.save(path, dataset.file_format, **options)
             return {_WHOLE: folder}
