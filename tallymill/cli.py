@@ -59,6 +59,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "ids": (str, "name of the extract that holds the ids"),
     "kinds": (lambda text: [AssetKind(**item) for item in json.loads(text)], "JSON list of kinds of asset"),
     "material": (lambda text: Threshold(*map(Decimal, text.split(","))), "AMOUNT,SHARE such as 5000,0.10"),
+    "max_deltas": (int, "how many runs in a row may append their changes before these are folded in"),
     "moment": (datetime.fromisoformat, "ISO 8601 date or time"),
     "month": (_month, "the month to close or report through, YYYY-MM or 'last'"),
     "months": (int, "number of trailing months"),
