@@ -18,11 +18,12 @@ from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.runtime.sizing import estimated_bytes
 from tallymill.runtime.storage import Storage
 from tallymill.sinks.buckets import Buckets
-from tallymill.sinks.outputs import Dataset, Draft, OutputFolder
+from tallymill.sinks.outputs import Dataset, Draft, Edition, OutputFolder
 
 _TABLES = (HEADERS, DOCUMENT_LINES, LEDGER)
 _DIGESTS_NOTE = "month_digests"
-_BYTES_PER_BUCKET = 2**31
+# One task sorts, joins and sums a bucket, and in memory its rows take some 30 times their bytes in Parquet.
+_BYTES_PER_BUCKET = 16 * 2**20
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 2**16
 
 
@@ -33,25 +34,27 @@ def erp_store_job(
     """Load ERP headers, document lines and ledger lines into a store that is laid out by month and transaction.
 
     The store's folder then serves any report as its ``data_dir``: a month is read without the others, however ids
-    were assigned, and lines meet their headers without a shuffle. ``buckets`` defaults to one per 2 GiB of the
-    largest table, as a power of two.
+    were assigned, and lines meet their headers without a shuffle. A bucket is the work of one task, here and in
+    those reports. So ``buckets`` defaults to one per 16 MiB of the largest table's files, rounded up to a power of two.
 
     Each extract is read once. Its counts, amounts and a checksum of all values are taken on the way, and the store is
     published only if it reads back with the same. Returns the store's control totals per table and month.
 
     With ``refresh``, a store that is already in ``output`` keeps its buckets, and only the months in which a table
     differs from its extract are written again. Added, changed, moved and removed rows are all noticed. That takes one
-    scan of each extract, and a second of those that differ.
+    scan of each extract, and a second of those that differ. Unless ``buckets`` is given, a store whose buckets would
+    hold over twice the default is loaded whole instead, into more buckets.
     """
     books, folder = Books(spark, data_dir), OutputFolder(spark, output)
     notes = {EXTRACTS_NOTE: Storage(spark, books.extracts_dir).qualified(books.extracts_dir)}
-    if refresh and EXTRACTS_NOTE in folder.current().notes:
+    largest = max(_file_bytes(books, name) for name in _TABLES)
+    if refresh and _can_refresh(folder.current(), buckets, largest):
         with folder.publish(**notes) as load:
             _refresh(load, books, buckets)
         return load.read("control_totals")
 
     extracts = {name: books.table(name) for name in _TABLES}
-    layout = Buckets("month", "transaction_id", _buckets_for(*extracts.values()) if buckets is None else buckets)
+    layout = Buckets("month", "transaction_id", _buckets_for(largest) if buckets is None else buckets)
     if not 1 <= layout.count <= _MOST_BUCKETS:
         raise ValueError(f"buckets must be from 1 to {_MOST_BUCKETS}")
     sources = {
@@ -85,6 +88,14 @@ def _lay_out(load: Draft, books: Books, rows: Mapping[str, DataFrame], write: Ca
     together(load.spark, documents, ledger)
 
 
+def _can_refresh(present: Edition, buckets: int | None, table_bytes: int) -> bool:
+    """Whether there is a store, and its buckets are either the caller's choice or not yet outgrown."""
+    if EXTRACTS_NOTE not in present.notes:
+        return False
+    count = Buckets(*present.datasets[HEADERS]["buckets"]).count
+    return buckets is not None or count == _MOST_BUCKETS or table_bytes <= 2 * count * _BYTES_PER_BUCKET
+
+
 def _refresh(load: Draft, books: Books, buckets: int | None) -> None:
     """Replace the months whose digests differ. The store's digests are noted, so only its first refresh takes them."""
     layout, noted = Buckets(*load.datasets[HEADERS]["buckets"]), load.notes[_DIGESTS_NOTE]
@@ -115,6 +126,13 @@ def _write_totals(load: Draft, totals: DataFrame) -> None:
     )
 
 
-def _buckets_for(*tables: DataFrame) -> int:
-    needed = max(map(estimated_bytes, tables)) // _BYTES_PER_BUCKET
+def _file_bytes(books: Books, name: str) -> int:
+    """The size of a source table. Spark has no estimate for those of a store, and takes them to be endless."""
+    if books.store:
+        return sum(map(Storage(books.spark, books.data_dir).size, books.store.paths(name)))
+    return estimated_bytes(books.table(name))
+
+
+def _buckets_for(table_bytes: int) -> int:
+    needed = table_bytes // _BYTES_PER_BUCKET
     return min(max(2 ** needed.bit_length(), _FEWEST_BUCKETS), _MOST_BUCKETS)
