@@ -17,7 +17,7 @@ from tallymill.runtime.concurrency import together
 from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.runtime.sizing import estimated_bytes
 from tallymill.runtime.storage import Storage
-from tallymill.sinks.buckets import Buckets
+from tallymill.sinks.buckets import Buckets, catalog_scope
 from tallymill.sinks.outputs import Dataset, Draft, Edition, OutputFolder
 
 _TABLES = (HEADERS, DOCUMENT_LINES, LEDGER)
@@ -49,7 +49,7 @@ def erp_store_job(
     notes = {EXTRACTS_NOTE: Storage(spark, books.extracts_dir).qualified(books.extracts_dir)}
     largest = max(_file_bytes(books, name) for name in _TABLES)
     if refresh and _can_refresh(folder.current(), buckets, largest):
-        with folder.publish(**notes) as load:
+        with catalog_scope(spark), folder.publish(**notes) as load:
             _refresh(load, books, buckets)
         return load.read("control_totals")
 
@@ -61,7 +61,7 @@ def erp_store_job(
         name: Tally(rows, content_totals(rows.columns) + (line_totals() if name != HEADERS else []))
         for name, rows in extracts.items()
     }
-    with folder.publish(**notes, **{_DIGESTS_NOTE: {}}) as load:
+    with catalog_scope(spark), folder.publish(**notes, **{_DIGESTS_NOTE: {}}) as load:
 
         def write(name: str, rows: DataFrame) -> None:
             load.write(**{name: Dataset(rows, buckets=layout)})

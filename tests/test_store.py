@@ -111,6 +111,19 @@ def test_a_stopped_or_faulty_load_leaves_the_old_store_which_a_new_catalog_can_r
     assert values(totals, "table_name row_count debits") == [(store.HEADERS, 2, 0), (store.LEDGER, 4, 75)]
 
 
+def test_loading_leaves_the_catalog_as_it_was_and_earlier_readers_working(spark, company, output):
+    company.post("2026-04", "6000", "1000", 5)
+    tables_before = spark.catalog.listTables()
+    erp_store_job(spark, company.save(), output, buckets=1)
+    assert spark.catalog.listTables() == tables_before
+
+    lines = OutputFolder(spark, output).read(store.LEDGER)
+    tables_before = spark.catalog.listTables()
+    erp_store_job(spark, company.save(), output, refresh=True)
+    assert spark.catalog.listTables() == tables_before
+    assert values(lines, "amount") == [(-5,), (5,)]
+
+
 def test_a_tally_notices_a_changed_value_but_forgives_a_source_that_was_computed_twice(spark):
     source = spark.range(100).selectExpr("id", "id % 2 = 0 AS label")
     tally = Tally(source.union(source), content_totals(source.columns))
