@@ -46,7 +46,7 @@ _BUCKETS_PER_WORD = 4
 _RANGE_BITS, _COUNT_BITS = 22, 10
 _ENOUGH = 2**_COUNT_BITS - 1
 _REMEMBERED_BITS = 21
-_NOMINEES = pa.schema({"lang": pa.string(), "phrase": pa.string(), "bucket": pa.int64()})
+_NOMINEES = pa.schema({"lang": pa.string(), "lines": pa.string()})
 
 
 class Phrases(NamedTuple):
@@ -58,6 +58,9 @@ class Phrases(NamedTuple):
     def only(self, chosen: np.ndarray) -> Phrases:
         return Phrases(self.places[chosen], self.hashes[chosen])
 
+    def buckets(self, bucket_bits: int) -> np.ndarray:
+        return (self.hashes >> (64 - bucket_bits)).view(np.int64)
+
 
 class Pieces:
     """The words of a chunk of ``lang`` and ``text``, end to end and with A to Z in lower case."""
@@ -93,6 +96,15 @@ class Pieces:
         heads = np.flatnonzero((np.diff(parts.places) == 1) & self.goes_on[parts.places[:-1]])
         return Phrases(parts.places[heads], scramble(3 * parts.hashes[heads] + parts.hashes[heads + 1]))
 
+    def whole_texts(self) -> Phrases:
+        """Each text as one phrase. All of them must have words and no breaks."""
+        starts, lengths = self.offsets[:-1], np.diff(self.offsets)
+        hashes, phrases = np.zeros(len(starts), np.uint64), self.single_words()
+        for length in range(1, lengths.max() + 1):
+            hashes[lengths == length] = phrases.hashes[np.searchsorted(phrases.places, starts[lengths == length])]
+            phrases = self.extended(phrases)
+        return Phrases(starts, hashes)
+
     def spelled(self, places: np.ndarray, lengths: np.ndarray) -> Columns:
         words = self.words.take(ranges(places, lengths)).dictionary_decode()
         return {
@@ -126,7 +138,7 @@ class Sieve:
         return cls(bucket_bits, np.zeros(2 ** min(bucket_bits - 6, max_bytes.bit_length() - 4), np.int64))
 
     def buckets(self, phrases: Phrases) -> np.ndarray:
-        return (phrases.hashes >> (64 - self.bucket_bits)).view(np.int64)
+        return phrases.buckets(self.bucket_bits)
 
     def passing(self, phrases: Phrases) -> Phrases:
         buckets = self.buckets(phrases)
@@ -157,7 +169,8 @@ def candidate_phrases(texts: DataFrame, sieve: Sieve, min_count: int, max_words:
         levels.append(materialize(reduce_ranges(tallies, partial(_full_buckets, min_count), "bucket long")))
         sieve = sieve.widened(levels[-1])
     nominated = map_partitions(texts, partial(_nominate, sieve, max_words), PACKS)
-    nominees = reduce_ranges(nominated, _distinct_nominees, "lang string, phrase string, bucket long")
+    distinct = partial(_distinct_nominees, sieve.bucket_bits)
+    nominees = reduce_ranges(nominated, distinct, "lang string, phrase string, bucket long")
     full = broadcast_if_small(reduce(DataFrame.union, levels))
     return nominees.join(full, "bucket", "left_semi").drop("bucket"), sieve
 
@@ -196,7 +209,10 @@ def _full_buckets(min_count: int, number: int, batches: Iterator[list[bytes]]) -
 
 
 def _nominate(sieve: Sieve, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Spell out the survivors, leaving out most repeats within a task by their 64-bit hashes."""
+    """Spell out the survivors, leaving out most repeats within a task by their 64-bit hashes.
+
+    Most candidates are still named by most tasks. So only their words are sent, as ``lines`` of text per language.
+    """
     remembered = np.zeros(2**_REMEMBERED_BITS, np.uint64)
     for pieces in map(Pieces, chunks(batches, TEXT_CHUNK_BYTES)):
         found = []
@@ -206,17 +222,22 @@ def _nominate(sieve: Sieve, max_words: int, batches: Iterator[pa.RecordBatch]) -
             remembered[slots] = phrases.hashes
             new = unseen.only(np.unique(unseen.hashes, return_index=True)[1])
             found.append(np.stack([sieve.buckets(new), new.places, np.full(len(new.places), length)]))
-        merged = np.hstack(found)
-        buckets, places, lengths = merged.take(merged[0].argsort(), axis=1)
-        nominees = pa.record_batch(pieces.spelled(places, lengths) | {"bucket": buckets}, _NOMINEES)
-        numbers, *extents = np.unique(buckets >> _RANGE_BITS, return_index=True, return_counts=True)
+        buckets, places, lengths = np.hstack(found)
+        spelled = pa.table(pieces.spelled(places, lengths) | {"range": buckets >> _RANGE_BITS})
+        listed = spelled.group_by(["range", "lang"], use_threads=False).aggregate([("phrase", "list")]).sort_by("range")
+        langs, phrases = (listed[name].combine_chunks() for name in ("lang", "phrase_list"))
+        nominees = pa.record_batch([langs, pc.binary_join(phrases, "\n")], _NOMINEES)
+        numbers, *extents = np.unique(listed["range"].to_numpy(), return_index=True, return_counts=True)
         yield {"range": numbers, "packed": [own.serialize().to_pybytes() for own in map(nominees.slice, *extents)]}
 
 
-def _distinct_nominees(number: int, batches: Iterator[list[bytes]]) -> Columns:
-    distinct = _NOMINEES.empty_table()
+def _distinct_nominees(bucket_bits: int, number: int, batches: Iterator[list[bytes]]) -> Columns:
+    """Each ``lang`` and ``phrase`` of a range once, with the ``bucket`` that its words hash to."""
+    distinct = pa.schema({"lang": pa.string(), "text": pa.string()}).empty_table()
     for packs in batches:
         arrived = pa.concat_batches([pa.ipc.read_record_batch(pa.py_buffer(pack), _NOMINEES) for pack in packs])
-        both = pa.concat_tables([distinct, pa.table(arrived)])
-        distinct = both.group_by(_NOMINEES.names, use_threads=False).aggregate([])
-    return {name: distinct[name].combine_chunks() for name in _NOMINEES.names}
+        lines = pc.split_pattern(arrived["lines"], "\n")
+        phrases = pa.table({"lang": arrived["lang"].take(lines.value_parent_indices()), "text": lines.flatten()})
+        distinct = pa.concat_tables([distinct, phrases]).group_by(["lang", "text"], use_threads=False).aggregate([])
+    found = pa.concat_batches(distinct.to_batches())
+    return {"lang": found["lang"], "phrase": found["text"], "bucket": Pieces(found).whole_texts().buckets(bucket_bits)}

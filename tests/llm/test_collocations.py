@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallymill.crosscheck import sql_for
 from tallymill.llm.collocations import Mining, collocations, score_phrases, strongest
@@ -15,7 +16,7 @@ from tallymill.llm.double_array import NONE, ROOT, build_trie
 from tallymill.llm.phrase_candidates import Sieve, candidate_phrases
 from tallymill.llm.queries import top_collocations
 from tests.llm.corpus import ODD_ROWS, prose, table, with_clashing_columns
-from tests.support import NO_BROADCASTS, assert_same_rows, keyed, session_settings, values
+from tests.support import NO_BROADCASTS, assert_same_rows, keyed, session_settings, shuffled_bytes, values
 
 TEXTS = "lang string, text string"
 COUNTS = "lang string, phrase string, count long"
@@ -117,6 +118,24 @@ def test_candidates_hold_every_frequent_phrase_and_few_others(spark):
     assert frequent <= found and len(found) < 1.1 * len(frequent) < len(counts) / 100
 
 
+def test_a_task_sends_no_more_than_the_words_of_the_candidates_that_it_names(spark):
+    n_tasks, text = 4, prose(Random(3), 3000)
+    texts = spark.range(n_tasks, numPartitions=n_tasks).select(F.lit("en").alias("lang"), F.lit(text).alias("text"))
+    candidates, _ = candidate_phrases(texts, Sieve.empty(n_tasks * 3000, 2**20), n_tasks, 2)
+    spelled = sum(len(f"{phrase}\n".encode()) for (phrase,) in values(candidates, "phrase"))
+    assert 0 < shuffled_bytes(candidates.select("phrase")) < 1.1 * n_tasks * spelled
+
+
+def test_candidates_keep_their_language_and_every_character_that_is_no_break(spark):
+    # The odd languages and words are made up for the test.
+    text = "\0 x\x85y \u2028 😀. \\n \ufeff"
+    rows = [(lang, text) for lang in ("", "a\nb", "a b")] * 2 + [("en", text), ("en", "")]
+    candidates, _ = candidate_phrases(table(spark, rows, TEXTS), Sieve.empty(50, 8), 2, 4)
+    counts = phrase_counts(rows, 4)
+    frequent = [(lang, " ".join(words)) for (lang, words), count in counts.items() if words and count >= 2]
+    assert values(candidates, "lang phrase") == sorted(frequent)
+
+
 def test_products_beyond_64_bits_are_exact_and_equal_scores_take_the_first_cut(spark):
     big = 2**62
     counts = {"a": big + 1, "b": big + 9, "c": big + 2, "a b": big, "b c": big, "a b c": big * 4 // 5}

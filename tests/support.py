@@ -113,6 +113,12 @@ def shuffled_rows(frame: DataFrame) -> int:
     return max((node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles), default=0)
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a query and add up the bytes that its shuffles wrote."""
+    shuffles = [node for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
+    return sum(node.metrics().apply("shuffleBytesWritten").value() for node in shuffles)
+
+
 @contextmanager
 def scans_during(spark: SparkSession, data_dir: str) -> Iterator[Counter]:
     """Count, once the block has ended, how often each extract was read by all that ran in it."""
