@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,7 @@ from tallymill.operators.ledger import line_totals
 from tallymill.operators.store import DOCUMENT_LINES, HEADERS, LEDGER
 from tallymill.plans.books import EXTRACTS_NOTE, Books
 from tallymill.runtime.concurrency import together
-from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.runtime.scratch import scratch_scope
 from tallymill.runtime.sizing import estimated_bytes
 from tallymill.runtime.storage import Storage
 from tallymill.sinks.buckets import Buckets, catalog_scope
@@ -38,7 +37,8 @@ def erp_store_job(
     those reports. So ``buckets`` defaults to one per 16 MiB of the largest table's files, rounded up to a power of two.
 
     Each extract is read once. Its counts, amounts and a checksum of all values are taken on the way, and the store is
-    published only if it reads back with the same. Returns the store's control totals per table and month.
+    published only if it reads back with the same. That one reading also gives the store's control totals per table and
+    month, which are returned.
 
     With ``refresh``, a store that is already in ``output`` keeps its buckets, and only the months in which a table
     differs from its extract are written again. Added, changed, moved and removed rows are all noticed. That takes one
@@ -67,9 +67,11 @@ def erp_store_job(
             load.write(**{name: Dataset(rows, buckets=layout)})
 
         _lay_out(load, books, {name: source.rows for name, source in sources.items()}, write)
-        stored = {name: load.read(name) for name in sources}
-        controls = [partial(sources[name].require_tie, f"the stored {name}", rows) for name, rows in stored.items()]
-        totals, *_ = together(spark, partial(materialize, store.store_totals(stored.pop(HEADERS), **stored)), *controls)
+        copies = {name: source.of_copy(load.read(name)) for name, source in sources.items()}
+        stored = {name: copy.rows for name, copy in copies.items()}
+        totals = store.store_totals(stored.pop(HEADERS), **stored)
+        for name, source in sources.items():
+            source.require_same(f"the stored {name}", copies[name])
         _write_totals(load, totals)
     return load.read("control_totals")
 
@@ -117,7 +119,7 @@ def _refresh(load: Draft, books: Books, buckets: int | None) -> None:
     _lay_out(load, books, {name: store.with_row_hash(books.table(name)) for name in _TABLES}, write_changes)
     if paths_before != [load.paths(name) for name in _TABLES]:
         stored = {name: load.read(name) for name in _TABLES}
-        _write_totals(load, materialize(store.store_totals(stored.pop(HEADERS), **stored)))
+        _write_totals(load, store.store_totals(stored.pop(HEADERS), **stored))
 
 
 def _write_totals(load: Draft, totals: DataFrame) -> None:

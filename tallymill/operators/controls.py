@@ -81,7 +81,7 @@ def content_totals(columns: Sequence[str]) -> list[Column]:
 
 
 class Tally:
-    """Control totals of a source that are taken while ``rows`` is being written, and so cost no scan of their own."""
+    """Control totals of a source that are taken while ``rows`` is being used, and so cost no scan of their own."""
 
     def __init__(self, source: DataFrame, totals: Sequence[Column]):
         self._source, self._totals, self._observation = source, totals, Observation()
@@ -97,6 +97,16 @@ class Tally:
         if found != self._observed() and found != (expected := self._counted(self._source)):
             raise ControlError(f"{subject} does not tie to its source: {found} instead of {expected}")
 
+    def of_copy(self, output: DataFrame) -> Tally:
+        """The same totals of an output that is going to be read anyway."""
+        return Tally(output, self._totals)
+
+    def require_same(self, subject: str, copy: Tally) -> None:
+        """Like ``require_tie``, once the ``rows`` of both were used. The copy is read again only if totals differ."""
+        observed = self._observed()
+        if not observed or observed != copy._observed():
+            self.require_tie(subject, copy._source)
+
     def _counted(self, rows: DataFrame) -> dict:
         return rows.agg(*self._totals).first().asDict()
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import named, quoted
 from tallymill.functions.dates import month_of
-from tallymill.functions.measures import total
 from tallymill.operators.ledger import line_totals
 from tallymill.operators.series import add_up, stack
+from tallymill.runtime.scratch import materialize
 from tallymill.runtime.sizing import broadcast_if_small
 
 HEADERS, DOCUMENT_LINES, LEDGER = "erp_transactions", "transaction_lines", "ledger_lines"
@@ -54,26 +54,43 @@ def in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
 def store_totals(headers: DataFrame, **line_tables: DataFrame) -> DataFrame:
     """Counts and amounts per ``table_name``, ``month`` and the ``header_month`` of the rows' transactions.
 
-    ``unmatched_rows`` are lines without a header, and headers without any line. In a store, all that is done per
-    transaction happens within a bucket, and only the monthly sums are shuffled.
+    ``unmatched_rows`` are lines without a header, and headers without any line. Each table is read once, when this is
+    called. In a store, all that is done per transaction happens within a bucket, and only monthly sums are shuffled.
     """
-    dated = headers.select("transaction_id", *named(header_month="month"))
-    per_transaction, bare = [], dated
-    for name, lines in line_tables.items():
-        sums = lines.groupBy("transaction_id", "month").agg(*line_totals()).join(dated, "transaction_id", "left")
-        counts = named(row_count="line_count", unmatched_rows="IF(header_month IS NULL, line_count, 0)")
-        per_transaction.append(sums.select(*named(table_name=F.lit(name)), "month", "header_month", *counts, *_SIDES))
-        bare = bare.join(lines, "transaction_id", "left_anti")
-    place = named(table_name=F.lit(HEADERS), month="header_month", header_month="header_month")
-    per_transaction += [dated.select(*place, *named(row_count="1L")), bare.select(*place, *named(unmatched_rows="1L"))]
-    return (
-        stack(*per_transaction)
-        .groupBy("table_name", "month", "header_month")
-        .agg(
-            *named(row_count="sum(row_count)", transaction_count="count(row_count)"),
-            *named(unmatched_rows="sum(unmatched_rows)", **{side: total(side) for side in _SIDES}),
-        )
+    keys = ["table_name", "month", "header_month"]
+    dated = headers.select("transaction_id", *named(header_month="month", is_header="true"))
+    # A header is counted with its first line, or by itself if it has none.
+    sums = materialize(
+        _numbered_lines(line_tables)
+        .join(dated, F.expr("owner_id = transaction_id"), "full")
+        .groupBy(*keys)
+        .agg(*line_totals(), *named(n_firsts="count_if(is_first)", n_headers="count_if(is_header AND nvl(no, 1) = 1)"))
     )
+    of_lines = sums.where("table_name IS NOT NULL").select(
+        *keys,
+        *named(row_count="line_count", transaction_count="n_firsts"),
+        *named(unmatched_rows="IF(header_month IS NULL, line_count, 0)"),
+        *_SIDES,
+    )
+    of_headers = sums.where("n_headers > 0").select(
+        *named(table_name=F.lit(HEADERS), month="header_month", header_month="header_month"),
+        *named(row_count="n_headers", transaction_count="n_headers"),
+        *named(unmatched_rows="IF(table_name IS NULL, n_headers, 0)"),
+    )
+    return add_up(keys, of_lines, of_headers)
+
+
+def _numbered_lines(line_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All lines with their ``no`` in the transaction, and whether each ``is_first`` of it in its table and month."""
+    # Spark keeps the buckets through a union only if the id has a new name, free of that of its table.
+    lines = (
+        rows.select("month", "amount", *named(owner_id="transaction_id", table_no=F.lit(number)))
+        for number, rows in enumerate(line_tables.values())
+    )
+    in_transaction = Window.partitionBy("owner_id").orderBy("table_no", "month")
+    no = F.row_number().over(in_transaction)
+    numbered = stack(*lines).withColumns({"no": no, "is_first": F.rank().over(in_transaction) == no})
+    return numbered.withColumn("table_name", F.get(F.lit(list(line_tables)), "table_no"))
 
 
 def monthly_control_totals(totals: DataFrame) -> DataFrame:

@@ -122,6 +122,16 @@ def shuffled_bytes(frame: DataFrame) -> int:
 @contextmanager
 def scans_during(spark: SparkSession, data_dir: str) -> Iterator[Counter]:
     """Count, once the block has ended, how often each extract was read by all that ran in it."""
+    scans = Counter()
+    with nodes_during(spark) as nodes:
+        yield scans
+    for node in nodes:
+        scans.update(re.findall(rf"FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node))
+
+
+@contextmanager
+def nodes_during(spark: SparkSession) -> Iterator[list[str]]:
+    """List, once the block has ended, the plan nodes of all that ran in it."""
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
 
     def executions() -> set:
@@ -129,13 +139,12 @@ def scans_during(spark: SparkSession, data_dir: str) -> Iterator[Counter]:
         listed = store.executionsList()
         return {run.executionId() for run in map(listed.apply, range(listed.size()))}
 
-    before, scans = executions(), Counter()
+    before, described = executions(), []
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-        yield scans
+        yield described
     for number in executions() - before:
         nodes = store.planGraph(number).allNodes()
-        for node in map(nodes.apply, range(nodes.size())):
-            scans.update(re.findall(rf"FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node.desc()))
+        described += [node.desc() for node in map(nodes.apply, range(nodes.size()))]
 
 
 class Stop(Exception):

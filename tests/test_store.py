@@ -1,6 +1,8 @@
 """The store that is laid out by month and transaction."""
 
 import re
+from collections import Counter
+from datetime import date
 from random import Random
 
 import pytest
@@ -22,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     executed_nodes,
     losing_a_row_of,
+    nodes_during,
     scans_during,
     session_settings,
     stopping_after_writing,
@@ -56,6 +59,44 @@ def test_loading_reads_each_extract_once_and_keeps_every_row(spark, loaded):
         assert_same_rows(Books(spark, output).table(name).toArrow(), Books(spark, data_dir).table(name).toArrow())
 
 
+def test_one_reading_of_the_store_gives_its_totals_and_ties_it_without_shuffling_lines(spark, loaded, output):
+    with session_settings(spark, NO_BROADCASTS), nodes_during(spark) as nodes:
+        erp_store_job(spark, loaded[0], output)
+    scans = [re.search(rf"{re.escape(output)}/edition-[^/]+/(\w+)", node) for node in nodes if "FileScan" in node]
+    read = Counter(scan[1] for scan in scans if scan)
+    # The document lines also take their months from the stored headers.
+    assert [read[name] for name in TABLES] == [2, 1, 1]
+    by_transaction = [node for node in nodes if node.startswith("Exchange hashpartitioning(transaction_id")]
+    assert len(by_transaction) == len(TABLES)
+
+
+def test_totals_of_repeated_undated_and_lone_rows_and_of_null_ids(spark):
+    may, june = date(2026, 5, 1), date(2026, 6, 1)
+    headers = [(1, may), (2, may), (2, june), (3, None), (4, june), (4, june), (None, may)]
+    documents = [(1, may, 5), (1, may, 5), (3, None, None), (9, None, -2)]
+    postings = [(1, may, 1), (1, june, -1), (1, june, -3), (2, None, 7), (None, may, 2), (None, may, 2)]
+    lines = {
+        name: spark.createDataFrame(rows, "transaction_id long, month date, amount int")
+        for name, rows in zip(TABLES[1:], (documents, postings))
+    }
+    totals = store.store_totals(spark.createDataFrame(headers, "transaction_id long, month date"), **lines)
+    assert values(totals, "table_name month header_month row_count transaction_count debits credits") == [
+        (store.HEADERS, None, None, 1, 1, 0, 0),
+        (store.HEADERS, may, may, 3, 3, 0, 0),
+        (store.HEADERS, june, june, 3, 3, 0, 0),
+        (store.LEDGER, None, may, 1, 1, 7, 0),
+        (store.LEDGER, None, june, 1, 1, 7, 0),
+        (store.LEDGER, may, None, 2, 1, 4, 0),
+        (store.LEDGER, may, may, 1, 1, 1, 0),
+        (store.LEDGER, june, may, 2, 1, 0, 4),
+        (store.DOCUMENT_LINES, None, None, 2, 2, 0, 2),
+        (store.DOCUMENT_LINES, may, may, 2, 1, 10, 0),
+    ]
+    assert values(store.monthly_control_totals(totals).where("unmatched_rows > 0"), "table_name unmatched_rows") == [
+        (store.HEADERS, 1), (store.HEADERS, 2), (store.LEDGER, 2), (store.DOCUMENT_LINES, 2),
+    ]
+
+
 @pytest.mark.parametrize(
     "report", [ledger.gl_actuals, subscriptions.customer_revenue, planning.bva_rollup, planning.finance_flash]
 )
