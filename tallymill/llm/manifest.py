@@ -145,12 +145,15 @@ def _over_entries(
 
 
 def prove(manifest: Manifest, entries: DataFrame) -> DataFrame:
-    """Add ``subroot``, ``root`` and ``proof`` to some or all of a manifest's entries. ``fold`` checks a proof."""
+    """Add ``subroot``, ``root`` and ``proof`` to some or all of a manifest's entries. ``fold`` checks a proof.
+
+    Entries that come without their ``leaf`` get it from the log, which spares shuffling it.
+    """
     subroots = manifest.parts.select(named(index="tree", tree="0L"))
     nothing_above = manifest.top.roots().withColumn("proof", F.array().cast(PROOF))
     above = manifest.top.proofs(subroots, nothing_above).select(*named(tree="index"), "proof")
     roots = broadcast_if_small(manifest.parts.select("tree", "subroot", "root"))
-    return manifest.forest.proofs(entries.join(roots, "tree"), above)
+    return manifest.forest.proofs(entries.join(roots, "tree"), above, None if "leaf" in entries.columns else "leaf")
 
 
 def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
@@ -160,18 +163,30 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     rows with that id an unchanged one counts, or else the one with the least digest. ``unlisted`` finds added rows.
     """
     found = materialize(docs.select(named(found_id="bigint(doc_id)", leaf=manifest.layout.leaf())))
-    by_id = lookup_table(found.groupBy("found_id").agg(*named(least="min(leaf)", is_shared="count(*) > 1")))
-    shared_ids = by_id.where("is_shared").select(named(shared_id="found_id"))
-    rivals = found.join(shared_ids, F.expr("found_id <=> shared_id"), "left_semi").select(named(same="leaf"))
+    by_id, rivals = _least_by_id(found)
     presented = (
-        manifest.entries.join(by_id, F.expr("doc_id <=> found_id"), "left")
-        .join(lookup_table(rivals.distinct()), F.expr("leaf = same"), "left")
-        .select(*manifest.entries.columns, *named(found_leaf="coalesce(same, least)"))
+        manifest.entries.join(lookup_table(rivals.select(named(same="leaf"))), F.expr("leaf = same"), "left")
+        .join(broadcast_if_small(by_id), F.expr("doc_id <=> found_id"), "left")
+        .select(*manifest.entries.drop("leaf").columns, *named(found_leaf="coalesce(same, least)"))
     )
-    folded = prove(manifest, presented).withColumn("folded_root", fold("found_leaf", "proof"))
+    listed = ["tree", *manifest.entries.drop("tree").columns]
+    proven = prove(manifest, presented).select(*listed, "found_leaf", "subroot", "root", "proof")
+    folded = proven.withColumn("folded_root", fold("found_leaf", "proof"))
     return folded.withColumn("verified", F.expr("folded_root <=> root"))
 
 
+def _least_by_id(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``least`` leaf of each ``found_id``, and the distinct rows of the ids that several rows share.
+
+    Shared ids are found from the ids alone, so the digests of all other rows need no shuffle for this.
+    """
+    shared_ids = lookup_table(found.groupBy(*named(shared_id="found_id")).count().where("count > 1").drop("count"))
+    is_shared = F.expr("found_id <=> shared_id")
+    rivals = materialize(found.join(shared_ids, is_shared, "left_semi").distinct())
+    alone = found.join(shared_ids, is_shared, "left_anti").withColumnRenamed("leaf", "least")
+    return alone.unionByName(rivals.groupBy("found_id").agg(*named(least="min(leaf)"))), rivals
+
+
 def unlisted(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``leaf`` of the rows that the manifest does not commit to, because they are new or changed."""
     return docs.select("doc_id", *named(leaf=manifest.layout.leaf())).join(manifest.entries, "leaf", "left_anti")

@@ -95,25 +95,27 @@ class Forest:
         schema = "tree long, position long, level int, digest string"
         return _per_row(self.segments, partial(_nodes, self.shape), schema)
 
-    def proofs(self, wanted: DataFrame, above: DataFrame) -> DataFrame:
+    def proofs(self, wanted: DataFrame, above: DataFrame, digest_as: str | None = None) -> DataFrame:
         """Add the ``proof`` to each leaf that is ``wanted`` (``tree``, ``index``). Repeated rows count once.
 
         A proof goes on with the ``proof`` that ``above`` has for the ``tree``. It is put together from the top tier
-        down, so the part that a segment's leaves share is shuffled once, and the proofs of leaves not at all.
+        down, so the part that a segment's leaves share is shuffled once, and the proofs of leaves not at all. That part
+        is made for every segment, so ``wanted`` is computed only once. ``digest_as`` names a column for the leaf's own
+        digest, which is then read from the log.
         """
-        size = self.shape.segment_inputs
         shared = above.select("tree", *named(segment="0L"), "proof")
         for tier in range(self.n_tiers - 1, 0, -1):
-            below = wanted.select("tree", *named(index=f"index DIV {size**tier}"))
+            below = self._tier(tier - 1).select("tree", *named(index="segment"))
             shared = self._proofs_in(tier, below, shared).withColumnRenamed("index", "segment")
-        return self._proofs_in(0, wanted, shared)
+        return self._proofs_in(0, wanted, shared, digest_as)
 
-    def _proofs_in(self, tier: int, wanted: DataFrame, shared: DataFrame) -> DataFrame:
+    def _proofs_in(self, tier: int, wanted: DataFrame, shared: DataFrame, digest_as: str | None = None) -> DataFrame:
         segment = named(segment=f"index DIV {self.shape.segment_inputs}")
         asked = wanted.groupBy("tree", *segment).agg(F.collect_set(F.struct("*")).alias("wanted"))
         segments = self._tier(tier).join(asked.hint("merge"), ["tree", "segment"])
         segments = segments.join(shared.hint("merge"), ["tree", "segment"])
-        return _per_row(segments, partial(_extract, self.shape), f"{wanted.schema.toDDL()}, proof {PROOF}")
+        added = f"{digest_as} string, proof {PROOF}" if digest_as else f"proof {PROOF}"
+        return _per_row(segments, partial(_extract, self.shape, digest_as), f"{wanted.schema.toDDL()}, {added}")
 
 
 @dataclass(frozen=True)
@@ -197,7 +199,7 @@ def _nodes(shape: Shape, segment: pa.StructScalar) -> Columns:
     return {"tree": pa.repeat(segment["tree"], len(own)), "position": positions, "level": levels, "digest": digests}
 
 
-def _extract(shape: Shape, segment: pa.StructScalar) -> Columns:
+def _extract(shape: Shape, digest_as: str | None, segment: pa.StructScalar) -> Columns:
     """The wanted inputs of a segment with their proofs. Siblings are read from the log at their computed positions."""
     tier, n_inputs, n_leaves = (segment[name].as_py() for name in ("tier", "n_inputs", "n_leaves"))
     log, wanted, shared = (segment[name].values for name in ("log", "wanted", "proof"))
@@ -216,4 +218,5 @@ def _extract(shape: Shape, segment: pa.StructScalar) -> Columns:
     steps += [pa.repeat(step, len(inputs)) for step in shared]
     by_input = np.arange(len(steps) * len(inputs)).reshape(len(steps), len(inputs)).T.ravel()
     proofs = list_column(np.arange(len(inputs) + 1) * len(steps), pa.concat_arrays([shared[:0], *steps]).take(by_input))
-    return {field.name: wanted.field(field.name) for field in wanted.type} | {"proof": proofs}
+    digests = {digest_as: log.take(shape.position(0, inputs, n_inputs))} if digest_as else {}
+    return {field.name: wanted.field(field.name) for field in wanted.type} | digests | {"proof": proofs}

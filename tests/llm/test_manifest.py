@@ -9,8 +9,9 @@ import pytest
 
 from tallymill.llm.manifest import Manifest, audit, build_manifest, extend_manifest, prove, unlisted
 from tallymill.llm.postorder_log import Shape, fold, siblings_digest
+from tallymill.runtime.sizing import LOOKUP_BYTES_SETTING
 from tests.llm.corpus import ODD_ROWS, prose, sample_rows, table, with_clashing_columns
-from tests.support import NO_BROADCASTS, keyed, session_settings, values
+from tests.support import NO_BROADCASTS, executed_nodes, keyed, session_settings, values
 
 ROWS = "doc_id long, source string, lang string, n_chars long, text string"
 COLUMNS = "doc_id leaf subroot root proof_sha256"
@@ -149,6 +150,28 @@ def test_a_saved_manifest_exposes_changed_missing_and_added_rows(spark, tmp_path
     assert values(proven, "folded") == [(by_plain_trees(rows)[0][2],)]
 
 
+def test_an_audit_meets_the_copy_once_however_many_tiers_and_shuffles_no_listed_leaf(spark):
+    docs = table(spark, corpus({"en": 150}), ROWS)
+    manifest = build_manifest(docs, shape=Shape(8, 1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", LOOKUP_BYTES_SETTING: "2000"}):
+        nodes = executed_nodes(audit(manifest, docs))
+    joins = [node.simpleString(100) for node in nodes if node.nodeName() == "SortMergeJoin"]
+    shuffled = [node.schema().fieldNames() for node in nodes if node.nodeName() == "Exchange"]
+    assert manifest.forest.n_tiers == 3 and sum("found_id" in join for join in joins) == 1
+    assert not any("leaf" in columns for columns in shuffled)
+
+
+def test_of_rows_that_share_an_id_an_unchanged_one_is_audited_or_else_the_least(spark):
+    listed = [(key, "web", "en", 1, text) for key, text in zip([None, None, 1, 1, 2, 3, 4, 5], "abccdefg")]
+    # Made-up damage: other texts beside and instead of the listed ones, and a missing row.
+    copy = [(key, "web", "en", 1, text) for key, text in zip([None, None, 1, 2, 2, 2, 3, 3, 4], "axcddxxyx")]
+    audited = audit(build_manifest(table(spark, listed, ROWS)), table(spark, copy, ROWS))
+    least = {key: min((leaf_of(row) for row in copy if row[0] == key), default=None) for key, *_ in listed}
+    expected = [(leaf_of(row), leaf_of(row) if row in copy else least[row[0]], row in copy) for row in listed]
+    assert values(audited, "leaf found_leaf verified") == sorted(expected)
+    assert audited.columns == "tree doc_id leaf index found_leaf subroot root proof folded_root verified".split()
+
+
 @pytest.mark.parametrize(
     "rows",
     [[], [(1, None, None, None, None)], [(key, None, "en", len(text or ""), text) for key, text in ODD_ROWS]],
